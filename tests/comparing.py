@@ -15,7 +15,7 @@ from tickloom.sources.datasets import TABLES, location
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """A result's rows as dictionaries, with timestamps in plain UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    plain = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    plain = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
     return table.cast(pa.schema(plain)).to_pylist()
 
 

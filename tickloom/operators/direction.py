@@ -15,19 +15,23 @@ from tickloom.operators.volatility import with_price_ratios
 from tickloom.sources.scratch import materialize
 
 # Every feature is -1, 0 or 1, so none depends on a symbol's price level or on the size of a misprint.
-FEATURES = ("rose", "fell", "move_before", "last_direction", "large_move", "jump")
+FEATURES = ("rose", "fell", "move_before", "last_direction", "large_move", "jump", "habit")
 
 _LARGE_MOVE = 2.0  # times the mean size of the moves before
 _JUMP = 0.05
+_HABIT_TICKS = 50  # over which a symbol shows whether its moves tend to continue or to reverse
+_CLEAR_HABIT = 0.15
 _PRIOR_EXAMPLES = 0.5  # of each outcome in each cell, so that a rare cell never looks certain
 
 
 def direction_examples(ticks: DataFrame, min_history: int = 10) -> DataFrame:
     """Ticks past the warm-up whose next price differs, with ``FEATURES`` from their past and ``went_up``."""
-    series = split_series(priced(ticks), before=min_history - 1, after=1)
+    series = split_series(priced(ticks), before=max(min_history, _HABIT_TICKS + 1), after=1)
     move = F.col("log_return")
     recent = series.window.rowsBetween(2 - min_history, -1)
-    rows = with_price_ratios(series).withColumns(
+    tendency = F.avg("continued").over(series.window.rowsBetween(1 - _HABIT_TICKS, 0))
+    rows = with_price_ratios(series).withColumn("continued", F.signum(move) * F.signum(series.previous(move)))
+    rows = rows.withColumns(
         {
             "rose": (move > 0).cast("double"),
             "fell": (move < 0).cast("double"),
@@ -35,6 +39,7 @@ def direction_examples(ticks: DataFrame, min_history: int = 10) -> DataFrame:
             "last_direction": F.when(move == 0, F.signum(F.last(F.nullif(move, F.lit(0.0)), True).over(recent))),
             "large_move": F.when(F.abs(move) > _LARGE_MOVE * F.avg(F.abs(move)).over(recent), F.signum(move)),
             "jump": F.when((F.abs(move) > _JUMP) & (F.abs(series.previous(move)) <= _JUMP), F.signum(move)),
+            "habit": F.when(F.abs(tendency) > _CLEAR_HABIT, F.signum(tendency) * F.signum(move)),
             "history": series.depth(min_history),
             "next_price": series.next("price"),
             "next_timestamp": series.next("timestamp"),

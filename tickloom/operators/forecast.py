@@ -23,14 +23,12 @@ from tickloom.sources.scratch import materialize
 
 FORECAST_COLUMNS = ("final_forecast", "arima_pred", "xgboost_resid", "forecast_status")
 
-FIT_COST = 16  # an iterative fit per row, compared with a plain window function
-
 
 def split_for_ensemble(
     ticks: DataFrame, model: ForecastModel, order: Sequence[str] = TRADE_ORDER, after: int = 0, distinct: bool = True
 ) -> Series:
     """Lay out usable ticks with the look-back that the ensemble needs, in tasks sized for its cost."""
-    return split_series(ticks, order, before=model.reach, after=after, distinct=distinct, row_cost=FIT_COST)
+    return split_series(ticks, order, before=model.reach, after=after, distinct=distinct, costly=True)
 
 
 def fit_corrections(
@@ -153,7 +151,7 @@ def arima_likelihood_forecast(ticks: DataFrame, model: ForecastModel = STANDARD_
         return *coefficients.T, log_likelihood, converged, forecast
 
     outputs = f"{_coefficient_fields(model)}, log_likelihood double, converged boolean, arima_pred double"
-    return _fit_every_tick(ticks, fit, outputs, model, row_cost=FIT_COST // 4).drop("window_size")
+    return _fit_every_tick(ticks, fit, outputs, model, costly=True).drop("window_size")
 
 
 def arima_residuals(ticks: DataFrame, model: ForecastModel = STANDARD_MODEL) -> DataFrame:
@@ -236,9 +234,9 @@ def _fit_every_tick(
     outputs: str,
     model: ForecastModel,
     keep: Sequence[str] = ("seq", "symbol"),
-    row_cost: int = 1,
+    costly: bool = False,
 ) -> DataFrame:
-    series = split_series(usable(ticks), before=model.history - 1, row_cost=row_cost)
+    series = split_series(usable(ticks), before=model.history - 1, costly=costly)
     return _fit(series, series.rows, fit, outputs, keep, model).where(F.col("window_size") >= model.min_history)
 
 

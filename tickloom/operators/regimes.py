@@ -44,7 +44,7 @@ def cluster_levels(rows: DataFrame, clusters: int) -> DataFrame:
     intervals = [slice(start, end) for start, end in pairwise([*starts, len(means)])]
     centres = [float(np.average(means[bins], weights=counts[bins])) for bins in intervals]
     regime = sum(((F.col("level") >= float(lows[start])).cast("int") for start in starts[1:]), F.lit(1))
-    return rows.withColumns({"regime": regime, "centre": F.element_at(F.lit(centres).cast("array<double>"), regime)})
+    return rows.withColumns({"regime": regime, "centre": F.get(F.lit(centres).cast("array<double>"), regime - 1)})
 
 
 def _histogram(rows: DataFrame, width: float) -> np.ndarray:

@@ -4,56 +4,36 @@
 the market. ``split_series`` cuts long series into blocks of consecutive rows and copies the rows next
 to each cut into the neighbouring block. Ordinary window functions then run per block and give the
 same values as on the unbroken series.
-
-The cuts come from a sample of the full sort key, so they also divide a crowd of ticks that share a
-timestamp. The sample decides only how even the blocks are: the copied stretch spans as many *sampled*
-rows as the window needs, and so at least that many real ones.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import broadcast_limit
+from tickloom.operators.blocks import BLOCK, OWN, TASK, Cuts, Sizes
 from tickloom.sources.scratch import materialize
 
 TRADE_ORDER = ("timestamp", "seq")
 ARRIVAL_ORDER = ("seq",)
 
-BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"  # overrides the block size that is derived from the input
-
-_BLOCK = "_block"  # null in a series that was short enough to stay whole
-_OWN = "_own"
-
-_MIN_TASK_ROWS = 16_000
-_MAX_TASK_ROWS = 8_000_000
-_BLOCKS_PER_TASK = 4  # several small blocks even out what hashing deals to each task
-_MAX_CUTS = 250_000  # larger inputs get larger blocks
-_MIN_SAMPLE_PER_BLOCK = 64
-_BLOCK_PER_CONTEXT = 8  # copies add at most an eighth to a block
-
 
 @dataclass(frozen=True)
 class Series:
-    """Rows laid out in blocks. Add window columns to ``rows``, then keep ``own`` rows only."""
+    """Rows laid out in blocks of bounded size. Add window columns to ``rows``, then keep ``own`` rows only."""
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_split: bool = False
-    few_blocks: bool = True  # whether one row per block is small enough to broadcast
+    cuts: Cuts | None = None  # none if every series is short enough to be one block
     wanted: Column | None = None
 
     @property
     def block(self) -> list[str]:
         """The columns that identify a block."""
-        return [*self.keys, _BLOCK] if self.is_split else list(self.keys)
+        return [BLOCK, TASK, *self.keys] if self.cuts else list(self.keys)
 
     @cached_property
     def window(self) -> WindowSpec:
@@ -63,7 +43,7 @@ class Series:
     @property
     def own(self) -> Column:
         """False on the rows that a block holds only as context."""
-        is_original = F.col(_OWN) if self.is_split else F.lit(True)
+        is_original = F.col(OWN) if self.cuts else F.lit(True)
         return is_original if self.wanted is None else is_original & self.wanted
 
     def narrowed(self, wanted: Column) -> "Series":
@@ -93,18 +73,18 @@ class Series:
         folds = {name: (F.sum, _add) for name in sums or {}} | {name: (F.max, F.greatest) for name in maxima or {}}
         rows = rows.withColumns({**(sums or {}), **(maxima or {})}).where(self.own)
         within = _fold_columns(folds, self.window, Window.currentRow)
-        if not self.is_split:
+        if not self.cuts:
             return rows.withColumns(within)
 
-        totals = rows.where(F.col(_BLOCK).isNotNull()).groupBy(*self.block)
+        totals = rows.where(F.col(BLOCK).isNotNull()).groupBy(*self.block)
         totals = totals.agg(*[fold(name).alias(name) for name, (fold, _) in folds.items()])
-        across = _fold_columns(folds, Window.partitionBy(*self.keys).orderBy(_BLOCK), -1)
+        across = _fold_columns(folds, Window.partitionBy(*self.keys).orderBy(BLOCK), -1)
         carried = totals.select(*self.block, F.struct(*[c.alias(name) for name, c in across.items()]).alias("_carried"))
-        rows = rows.withColumns(within).join(F.broadcast(carried) if self.few_blocks else carried, self.block, "left")
         combined = {}
         for name, (_, combine) in folds.items():
             combined[name] = combine(F.col(name), F.col(f"_carried.{name}"))
             combined[f"{name}_overall"] = F.coalesce(f"_carried.{name}_overall", f"{name}_overall")
+        rows = rows.withColumns(within).join(self.cuts.broadcast_if_few(carried), self.block, "left")
         return rows.withColumns(combined).drop("_carried")
 
     def ranked(self, rows: DataFrame | None = None) -> DataFrame:
@@ -120,109 +100,59 @@ def split_series(
     before: int = 0,
     after: int = 0,
     distinct: bool = True,
-    row_cost: int = 1,
+    costly: bool = False,
     like: DataFrame | None = None,
 ) -> Series:
-    """Shuffle rows into blocks in which each own row sees ``before`` and ``after`` neighbours.
+    """Shuffle rows, once, into blocks in which each own row sees ``before`` and ``after`` neighbours.
 
     Rows that agree in ``keys`` and ``order`` must be copies of each other. They count once; pass
     ``distinct=False`` to skip that step where there are none. Without keys, all rows form one series.
-    ``row_cost`` says how many times dearer than a plain window the work per row is, and shrinks the
-    tasks accordingly.
+    ``costly`` asks for smaller tasks, as suits fitting a model to every row.
 
-    This runs a counting job at once, and a sampling job if a series is long. If ``rows`` are costly,
+    This runs a counting job at once, and a sampling job if a series is long. If ``rows`` take much work,
     give those jobs a cheaper table to read, ``like``, that has the same keys and order values.
     """
-    keys, order = tuple(keys), tuple(order)
+    series = Series(rows, tuple(keys), tuple(order))
     outline = (rows if like is None else like).select(*keys, *order)
-    total, longest = outline.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).fillna(0).collect()[0]
-    block_rows = _block_rows(rows, total, before + after, row_cost)
-    task_rows = block_rows * _BLOCKS_PER_TASK
-    block, few_blocks = keys, True
-    if longest > 2 * task_rows:
-        cuts = _sample_cuts(outline, keys, order, max(before, 1), max(after, 1), block_rows, longest)
-        if distinct and pc.any(cuts["crowded"]).as_py():
-            rows = rows.dropDuplicates([*keys, *order])
-        if cuts.num_rows:
-            block, few_blocks = (*keys, _BLOCK), cuts.nbytes <= broadcast_limit(rows)
-            rows = _assign_blocks(rows, keys, order, cuts, few_blocks, before, after)
-    rows = rows.repartition(max(1, math.ceil(total / task_rows)), *block) if block else rows.repartition(1)
+    sizes = Sizes.measure(outline, keys, before, after, costly)
+    cuts = Cuts.pick(_ranked_sample(outline, series, sizes), keys, order, sizes) if sizes.has_long_series else None
+    if cuts and cuts.has_crowd and distinct:
+        rows = rows.dropDuplicates([*keys, *order])
+    if cuts:
+        series = replace(series, rows=cuts.distribute(rows), cuts=cuts)
+    else:
+        series = replace(series, rows=rows.repartition(sizes.tasks, *keys) if keys else rows)
     if distinct:
-        rows = rows.dropDuplicates([*block, *order])
-    return Series(rows, keys, order, _BLOCK in block, few_blocks)
-
+        is_copy = F.equal_null(F.struct(*order), series.previous(F.struct(*order)))
+        series = replace(series, rows=series.rows.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy"))
+    return series
 
-def _block_rows(rows: DataFrame, total: int, context: int, row_cost: int) -> int:
-    spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism * (2 if row_cost == 1 else 4)
-    task_rows = min(max(total / tasks, _MIN_TASK_ROWS / row_cost), _MAX_TASK_ROWS / row_cost)
-    derived = max(task_rows / _BLOCKS_PER_TASK, context * _BLOCK_PER_CONTEXT / row_cost)
-    return math.ceil(max(int(spark.conf.get(BLOCK_ROWS_SETTING, "0")) or derived, total / _MAX_CUTS))
 
+def newest(rows: DataFrame, count: int, order: Sequence[str] = TRADE_ORDER) -> Series:
+    """The last ``count`` of each symbol's rows, which must be distinct.
 
-def _sample_cuts(
-    rows: DataFrame,
-    keys: tuple[str, ...],
-    order: tuple[str, ...],
-    before: int,
-    after: int,
-    block_rows: int,
-    longest: int,
-) -> pa.Table:
-    """One row per long series, with three ``marks`` per cut: start of the context, cut, end of the context.
-
-    ``crowded`` warns of a row with more copies than a block should hold. No cut can part those, so
-    they have to be merged before the shuffle.
+    Spark trims each input partition before the shuffle, and a salted first pass keeps what is left
+    of a busy symbol from meeting in one task.
     """
-    context = before + after
-    stride = max(min(max(_MIN_SAMPLE_PER_BLOCK, context * _BLOCK_PER_CONTEXT), block_rows), context + 1)
-    fraction = min(1.0, stride / block_rows)
-    sample = rows.sample(fraction, seed=0).groupBy(*keys, *order).count()
-    if longest * fraction > _MAX_TASK_ROWS and fraction < 1:
-        sample = split_series(materialize(sample, "sample"), order, keys, distinct=False).ranked()
-    else:
-        sample = sample.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    place = F.col("rank") - 1 + before
-    is_mark = (place >= stride) & (place % stride).isin(0, before, context)
-    is_crowded = F.col("count") > stride
-    marks = F.sort_array(F.collect_list(F.when(is_mark, F.struct(*order))))
-    cuts = sample.where(is_mark | is_crowded).groupBy(*keys)
-    return cuts.agg(marks.alias("marks"), F.bool_or(is_crowded).alias("crowded")).toArrow()
+    backwards = [F.desc(column) for column in order]
+    salt = F.pmod(F.xxhash64(*order), F.lit(rows.sparkSession.sparkContext.defaultParallelism))
+    for partition in (["symbol", salt], ["symbol"]):
+        age = F.row_number().over(Window.partitionBy(*partition).orderBy(*backwards))
+        rows = rows.withColumn("_age", age).where(F.col("_age") <= count)
+    return Series(rows.drop("_age"), ("symbol",), tuple(order))
 
 
-def _assign_blocks(
-    rows: DataFrame,
-    keys: tuple[str, ...],
-    order: tuple[str, ...],
-    cuts: pa.Table,
-    few_blocks: bool,
-    before: int,
-    after: int,
-) -> DataFrame:
-    """Count the marks at or before each row by binary search, and send the row to one block or two."""
-    columns = rows.columns
-    marks = rows.sparkSession.createDataFrame(cuts).select(*keys, F.col("marks").alias("_marks"))
-    if keys:
-        rows = rows.join(F.broadcast(marks) if few_blocks else marks, list(keys), "left")
-    else:
-        rows = rows.withColumn("_marks", marks.scalar())
-    passed = F.col("_passed")
-    rows = rows.withColumn("_passed", F.when(F.col("_marks").isNotNull(), 0))
-    for bit in reversed(range(pc.max(pc.list_value_length(cuts["marks"])).as_py().bit_length())):
-        further = passed + (1 << bit)
-        reached = F.try_element_at("_marks", further) <= F.struct(*order)
-        rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
-
-    def blocks(*offsets: int) -> Column:
-        home = F.floor((passed + 1) / 3)
-        return F.array(*[F.struct((home + step).alias(_BLOCK), F.lit(step == 0).alias(_OWN)) for step in offsets])
-
-    targets = (
-        F.when((passed % 3 == 1) & F.lit(before > 0), blocks(0, 1))
-        .when((passed % 3 == 2) & F.lit(after > 0), blocks(0, -1))
-        .otherwise(blocks(0))
-    )
-    return rows.select(*columns, F.inline(targets))
+def value_at_rank(column: str, rank: Column) -> Column:
+    """Aggregate over ``Series.ranked`` rows: the column's value at that rank, as for an exact median."""
+    return F.max(F.when(F.col("rank") == rank, F.col(column)))
+
+
+def _ranked_sample(outline: DataFrame, series: Series, sizes: Sizes) -> DataFrame:
+    """Distinct sampled rows with their ``rank`` and ``count``. A large sample is itself split to rank it."""
+    sample = outline.sample(sizes.sample_fraction, seed=0).groupBy(outline.columns).count()
+    if sizes.has_long_sample:
+        return split_series(materialize(sample, "sample"), series.order, series.keys, distinct=False).ranked()
+    return sample.withColumn("rank", F.row_number().over(series.window))
 
 
 def _fold_columns(folds: Mapping[str, tuple], window: WindowSpec, through: int) -> dict[str, Column]:
@@ -237,22 +167,3 @@ def _fold_columns(folds: Mapping[str, tuple], window: WindowSpec, through: int)
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
-
-
-def newest(rows: DataFrame, count: int, order: Sequence[str] = TRADE_ORDER) -> Series:
-    """The last ``count`` of each symbol's rows, which must be distinct.
-
-    Spark trims each input partition before the shuffle, and a salted first pass keeps what is left
-    of a busy symbol from meeting in one task.
-    """
-    backwards = [F.desc(column) for column in order]
-    salt = F.pmod(F.xxhash64(*order), F.lit(rows.sparkSession.sparkContext.defaultParallelism))
-    for partition in (["symbol", salt], ["symbol"]):
-        age = F.row_number().over(Window.partitionBy(*partition).orderBy(*backwards))
-        rows = rows.withColumn("_age", age).where(F.col("_age") <= count)
-    return Series(rows.drop("_age"), ("symbol",), tuple(order))
-
-
-def value_at_rank(column: str, rank: Column) -> Column:
-    """Aggregate over ``Series.ranked`` rows: the column's value at that rank, as for an exact median."""
-    return F.max(F.when(F.col("rank") == rank, F.col(column)))

@@ -43,6 +43,7 @@ def approx_hot_symbols(ticks: DataFrame, share: float = 0.01) -> DataFrame:
         .select("symbol", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(symbol, {_TRACKED_SYMBOLS}) AS sketch"))
+        .groupBy(F.lit(True))  # an aggregate without a key would fail on an empty partition, which has no sketch
         .agg(F.sum("rows").alias("total_ticks"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_SYMBOLS}) AS sketch"))
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / floor)})"))

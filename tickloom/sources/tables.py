@@ -88,8 +88,11 @@ class ParquetTable:
 
     def superseded(self) -> list[str]:
         """Subfolders that later writes have replaced, for a retention policy to clear."""
-        live = set(self._live())
-        return [write.name for write in self._writes() if write.name not in live]
+        live, stale = set(self._live()), []
+        for write in self._writes():
+            parts = set(self._parts(write).values())
+            stale += sorted(parts - live) if parts & live else [write.name]
+        return stale
 
     def _is_foreign(self) -> bool:
         return not all(_WRITE_NAME.fullmatch(name) for name in self.folder.names())
@@ -100,13 +103,21 @@ class ParquetTable:
             if match and (without is None or match[3] != without) and self.folder.has(f"{match[0]}/_SUCCESS"):
                 yield _Write(match[0], match[2], match[3])
 
+    def _parts(self, write: _Write) -> dict[str, str]:
+        """A write's subfolders, by what each stands for: one date of a merge, or else the write itself."""
+        if write.kind != "merge":
+            return {write.name: write.name}
+        return {date: f"{write.name}/{date}" for date in self.folder.names(write.name)}
+
     def _live(self, without: str | None = None) -> list[str]:
-        names = []
+        """The subfolders that hold the current rows, newest first."""
+        live = {}
         for write in self._writes(without):
-            names.append(write.name)
+            for part, name in self._parts(write).items():
+                live.setdefault(part, name)
             if write.kind == "replace":
                 break
-        return names
+        return list(live.values())
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if not names:
@@ -145,20 +156,6 @@ class DatedTable(ParquetTable):
         old = self._scan([name for name in self._live() if name.partition("/")[2] in touched])
         self._write(combine(old.unionByName(rows)).withColumn("date", self._date), "merge", batch, ["date"])
 
-    def superseded(self) -> list[str]:
-        live, stale = set(self._live()), []
-        for write in self._writes():
-            dates = {f"{write.name}/{date}" for date in self.folder.names(write.name)}
-            stale += sorted(dates - live) if dates & live else [write.name]
-        return stale
-
-    def _live(self, without: str | None = None) -> list[str]:
-        newest = {}
-        for write in self._writes(without):
-            for date in self.folder.names(write.name):
-                newest.setdefault(date, f"{write.name}/{date}")
-        return list(newest.values())
-
 
 def scratch_table(spark: SparkSession, purpose: str) -> ParquetTable:
     """A new table in the shared scratch space."""
