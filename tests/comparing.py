@@ -49,4 +49,5 @@ def _close(left, right, rel: float) -> bool:
 def _sort_key(row: dict) -> tuple:
     """Exact values first, so that rounding in a double seldom decides the order."""
     exact = [repr(value) for value in row.values() if isinstance(value, (str, int, bytes, date))]
-    return exact, [f"{value:.6e}" if isinstance(value, float) else "" for value in row.values()]
+    doubles = [value if isinstance(value, float) else math.inf for value in row.values()]
+    return exact, [f"{value:.6e}" for value in doubles], list(map(repr, doubles))

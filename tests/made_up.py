@@ -114,6 +114,7 @@ def awkward_ticks(with_overflow: bool = True) -> list[dict]:
     damage = [{name: None} for name in ("symbol", "price", "volume", "timestamp")]
     damage += [{"price": NAN}, {"price": INF}, {"price": -INF}, {"volume": NAN}, {"volume": -2.0}]
     damage += [{"timestamp": datetime(1970, 1, 21)}, {"timestamp": datetime(1969, 12, 31, 23, 59, 59, 500_000)}]
+    damage += [{"timestamp": datetime(9999, 12, 31, 22, 30)}, {"timestamp": datetime(1500, 6, 1)}]
     damage += [dict.fromkeys(["symbol", "price", "volume", "timestamp"])]
     for fields in damage * 2:
         place = chance.randrange(len(ticks))

@@ -111,7 +111,8 @@ def test_the_gate_runs_every_check_and_passes_an_empty_mart(spark):
 
 
 def test_checks_take_any_table(spark):
-    report = quality_report(spark.range(4).selectExpr("id", "id % 3 AS n"), [Check("unique", "id"), Check("unique", "n")])
+    rows = spark.range(4).selectExpr("id", "id % 3 AS n")
+    report = quality_report(rows, [Check("unique", "id"), Check("unique", "n")])
     assert [row[2:] for row in report.collect()] == [(0, True, False), (1, False, False)]
     with pytest.raises(ValueError, match="positive"):
         quality_report(spark.range(1), [Check("positive", "id")])

@@ -49,7 +49,7 @@ def test_a_job_fills_its_target(tickloom, table, line):
 
 def test_the_separate_stages_give_the_mart_of_the_single_job(tickloom, table):
     feed = "{data}/feed_frames.parquet --subscriptions {data}/subscriptions.parquet"
-    assert tickloom(f"publish-feed --source {feed} --topic {{out}}/topic --checkpoint {{out}}/feed --until-drained") == 0
+    assert tickloom(f"publish-feed --source {feed} --topic {{out}}/topic --checkpoint {{out}}/c --until-drained") == 0
     assert tickloom("enrich --topic {out}/topic --target {out}/enriched --rejects {out}/rejects " + STREAM) == 0
     assert tickloom("price-mart --source {out}/enriched --target {out}/mart") == 0
     assert tickloom(f"run-all --frames {feed} --warehouse {{out}}/all") == tickloom("quality-gate --mart {out}/mart")

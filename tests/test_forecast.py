@@ -11,7 +11,7 @@ from tests.brute_force import window
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import NAN, frame_of, tick, ticks_of, walk
 from tickloom import schemas
-from tickloom.operators import backtests, forecast
+from tickloom.operators import backtests, forecast, recovery
 from tickloom.settings import ForecastModel
 
 pytestmark = pytest.mark.usefixtures("small_blocks")
@@ -144,6 +144,32 @@ def test_booster_tuning(ticks, enriched):
     assert_same_rows(found, expected)
 
 
+def test_restating_refits_only_near_a_change_and_gives_the_table_of_a_backfill(spark):
+    ticks = ticks_of(walk(1200, seed=4)) + ticks_of(walk(30, seed=5), "B", 2000)
+    fetches = [ticks[50], ticks[100] | {"price": 99.0}, ticks[500] | {"symbol": "B"}, tick(5000, 98.0, seconds=900.5)]
+    archived = frame_of(spark, ticks)
+    recovered = frame_of(spark, [row | {"fetch_id": n} for n, row in enumerate(fetches)], schemas.RECOVERED_TICK)
+    restated = {row["seq"]: row for row in rows_of(recovery.restate_enriched(archived, recovered))}
+    assert set(restated) == {*range(100, 299), *range(500, 700), 5000, *range(901, 1100), *range(2000, 2030)}
+    mended = {row["seq"]: row for row in rows_of(forecast.enrich(archived))} | restated
+    assert_same_rows(mended.values(), forecast.enrich(recovery.merge_recovered(archived, recovered)), rel=0)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        forecast.arima_likelihood_forecast,
+        forecast.arima_residuals,
+        forecast.residual_features,
+        forecast.multi_step_forecast,
+        backtests.history_length_sweep,
+        backtests.booster_tuning,
+    ],
+)
+def test_nothing_is_fitted_while_every_symbol_warms_up(spark, operator):
+    assert not operator(frame_of(spark, ticks_of(walk(9, seed=1)))).collect()
+
+
 @pytest.mark.parametrize("settings", [{"min_history": 6}, {"history": 9}, {"trees": 0}, {"ar_order": 0}])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):

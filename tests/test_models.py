@@ -66,7 +66,7 @@ def test_regimes_are_the_best_clustering_of_hourly_levels(spark):
     assert_well_clustered(found)
 
 
-@pytest.mark.parametrize("levels", [[-5.0] * 3, [-5.0, -5.0, 2.0], [-9, -9 + 1e-7, -9 + 9e-7, 4.0], [0, 1e-5, 2e-5, 9e-5]])
+@pytest.mark.parametrize("levels", [[-5] * 3, [-5, -5, 2], [-9, -9 + 1e-7, -9 + 9e-7, 4], [0, 1e-5, 2e-5, 9e-5]])
 def test_few_or_nearly_equal_levels_are_clustered_too(spark, levels):
     rows = frame_of(spark, [{"level": level} for level in levels], "level double")
     assert_well_clustered(rows_of(regimes.cluster_levels(rows, 3)))
@@ -122,7 +122,8 @@ def test_return_quantiles_are_close_in_rank(spark):
     found = volatility_reports.approx_return_quantiles(frame_of(spark, ticks)).collect()
     assert sorted(row[:2] for row in found) == sorted(product(returns, (0.01, 0.05, 0.5, 0.95, 0.99)))
     for symbol, probability, count, quantile in found:
-        first, last = bisect_left(returns[symbol], quantile - 1e-12) + 1, bisect_right(returns[symbol], quantile + 1e-12)
+        first = bisect_left(returns[symbol], quantile - 1e-12) + 1
+        last = bisect_right(returns[symbol], quantile + 1e-12)
         slack = 0.001 * count + 1
         assert count == len(returns[symbol]) and first <= last
         assert first - slack <= probability * count <= last + slack

@@ -47,18 +47,15 @@ def test_neighbours_are_those_of_the_whole_series(spark, configured, before, aft
 def test_running_aggregates_cross_the_cuts(spark, configured, keys, broadcast_bytes):
     rows = skewed(spark)
     with configured(BLOCK_ROWS_SETTING, 200), configured(BROADCAST_BYTES_SETTING, broadcast_bytes):
-        series = split_series(rows, keys=keys)
-        found = series.running(series.rows, sums={"total": F.col("price")}, maxima={"peak": F.col("price")})
-    overall = Window.partitionBy(*keys)
-    expected = rows.select(
-        "seq",
-        F.sum("price").over(overall.orderBy("timestamp", "seq")).alias("total"),
-        F.max("price").over(overall.orderBy("timestamp", "seq")).alias("peak"),
-        F.sum("price").over(overall).alias("total_overall"),
-        F.max("price").over(overall).alias("peak_overall"),
-    )
+        series = split_series(rows.union(rows.where("price < 50")), keys=keys)
+        price = {"price": F.col("price")}
+        found = {F.sum: series.running_sums(price), F.max: series.running_maxima(price)}
     assert series.cuts
-    assert_same_rows(found.select(expected.columns), expected)
+    overall = Window.partitionBy(*keys)
+    for fold, result in found.items():
+        so_far = fold("price").over(overall.orderBy("timestamp", "seq")).alias("price")
+        expected = rows.select("seq", so_far, fold("price").over(overall).alias("price_overall"))
+        assert_same_rows(result.select(expected.columns), expected)
 
 
 def test_a_busy_symbol_and_a_crowded_instant_are_spread_without_any_setting(spark):
@@ -67,7 +64,7 @@ def test_a_busy_symbol_and_a_crowded_instant_are_spread_without_any_setting(spar
 
 def test_a_crowd_of_copies_is_merged_before_the_shuffle(spark, configured):
     rows = skewed(spark, 2000)
-    copies = rows.where("timestamp = timestamp_seconds(3)").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5000))))
+    copies = rows.where("timestamp = timestamp_seconds(3)").withColumn("n", F.expr("explode(sequence(1, 5000))"))
     with configured(BLOCK_ROWS_SETTING, 200):
         series = split_series(rows.unionByName(copies.drop("n")))
     assert series.cuts.has_crowd
@@ -85,7 +82,7 @@ def test_a_sample_too_long_for_one_task_is_split_too(spark, configured):
 
 @pytest.mark.parametrize("before", [1, 198, 999])
 def test_large_blocks_need_few_copies_and_a_small_sample(before):
-    sizes = Sizes(total=3 * 10**12, longest=10**12, before=before, after=0, block_rows=12_000_000)
+    sizes = Sizes(3 * 10**12, 10**12, before, after=0, block_rows=12_000_000, task_rows=16_000_000)
     assert sizes.marks[-1] / sizes.stride <= 1 / 8
     assert sizes.sample_fraction < 0.001
 

@@ -28,9 +28,9 @@ def run(tmp_path) -> Run:
 def deliver(spark, table):
     """Add rows to the test's input folder as one file, and give that folder as a stream."""
 
-    def add(rows: list[dict], schema: str = schemas.TOPIC_RECORD, max_files: int | None = None):
+    def add(rows: list[dict], schema: str = schemas.TOPIC_RECORD):
         table("inbox").append(frame_of(spark, rows, schema).coalesce(1))
-        return table("inbox", schema).read_stream(max_files)
+        return table("inbox", schema).read_stream()
 
     return add
 
@@ -88,8 +88,8 @@ def test_a_warm_start_goes_on_as_if_the_state_had_never_been_lost(spark, table,
     ticks += ticks_of(walk(11, 5), "NEW", 3000)
     stored = [stored_row(row) for row in ticks if row["seq"] < 440] * 2 + [stored_row(tick(-1, NAN))]
     stream = deliver([record(row) for row in ticks if row["seq"] >= 440])
-    warm_start = frame_of(spark, stored, schemas.STORED_TICK)
-    enrich_topic(stream, run, table("enriched"), table("rejects"), warm_start=warm_start, count_stored=True).awaitTermination()
+    options = {"warm_start": frame_of(spark, stored, schemas.STORED_TICK), "count_stored": True}
+    enrich_topic(stream, run, table("enriched"), table("rejects"), **options).awaitTermination()
 
     found = table("enriched").read()
     assert_same_rows(found.drop("stored_in_window"), enrich(frame_of(spark, ticks)).where("seq >= 440"), rel=0)
@@ -150,23 +150,26 @@ def test_ticks_wait_for_late_ones_and_are_written_once(spark, table, run, delive
 
     first = [tick(1, 100.0, seconds=0), tick(2, 99.0, seconds=300), tick(3, 5.0, seconds=-0.001)]
     second = [first[2], first[1], tick(4, 110.0, seconds=0)]
-    for rows, released in ((first, {1: False, 3: True}), ([], {1: False, 3: True}), (second, {1: False, 3: True, 4: False})):
+    for rows, seqs in ((first, [1, 3]), ([], [1, 3]), (second, [1, 3, 4])):
         reordering.reorder_volatility(deliver(rows, schemas.TICK), run, table("output")).awaitTermination()
-        assert written() == released
+        assert written() == {seq: seq == 3 for seq in seqs}
         lose_last_commit(run)
     for _ in range(2):
         reordering.release_waiting(spark, run, table("output"))
     assert len(written()) == 4
-    assert dict(table("output").read().select("seq", "realized_volatility").collect()) == {1: 0, 4: 0, 2: 0.100335, 3: None}
+    volatilities = table("output").read().select("seq", "realized_volatility")
+    assert dict(volatilities.collect()) == {1: 0, 4: 0, 2: 0.100335, 3: None}
     with pytest.raises(RuntimeError, match="has ended"):
         reordering.reorder_volatility(deliver([], schemas.TICK), run, table("output"))
 
 
-def test_a_row_replayed_in_a_later_batch_is_scored_once(table, run, deliver):
-    rows = [stored_row(row) for row in ticks_of([1.0, 2.0, 5.0])]
-    for batch in (rows[:2], rows):
-        signals.score_forecasts(deliver(batch, schemas.STORED_TICK), run, table("scores")).awaitTermination()
-    assert sorted(table("scores").read().select("seq", "error", "running_mae").collect()) == [(0, -1, 1), (1, -3, 2)]
+def test_a_replay_is_scored_once_and_symbols_may_run_at_their_own_pace(table, run, deliver):
+    ahead, behind = ticks_of([1.0, 2.0, 5.0], "AHEAD", 100), ticks_of([9.0, 2.0], "BEHIND")
+    for batch in (ahead[:2], ahead + behind):
+        stream = deliver(list(map(stored_row, batch)), schemas.STORED_TICK)
+        signals.score_forecasts(stream, run, table("scores")).awaitTermination()
+    scores = table("scores").read().select("seq", "error", "running_mae")
+    assert sorted(scores.collect()) == [(0, 7, 7), (100, -1, 1), (101, -3, 2)]
 
 
 def test_retries_chain_across_batches_and_old_values_are_forgotten(spark, table, run, deliver):
@@ -178,5 +181,6 @@ def test_retries_chain_across_batches_and_old_values_are_forgotten(spark, table,
         topic_jobs.drop_retries(stream, run, table("ticks"), max_disorder=1).awaitTermination()
     assert sorted(row["seq"] for row in rows_of(table("ticks").read())) == [0, 1, 4, 5]
 
-    topic_jobs.drop_retries(deliver([record(trade, 9, at(9000))]), run, table("ticks"), max_disorder=1).awaitTermination()
+    stream = deliver([record(trade, 9, at(9000))])
+    topic_jobs.drop_retries(stream, run, table("ticks"), max_disorder=1).awaitTermination()
     assert run.state(spark, "sightings", "seq bigint").read().agg(F.collect_list("seq")).first()[0] == [9]

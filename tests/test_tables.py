@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +16,7 @@ from tickloom.operators.ticks import archive_records
 from tickloom.plans.marts import refresh_price_mart, refresh_trade_mart
 from tickloom.plans.storage import append_unseen
 from tickloom.sources.locations import open_table, open_topic
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import clearing_intermediates, materialize, scratch_folder
 from tickloom.sources.tables import DatedTable
 from tickloom.sources.topics import from_kafka, to_kafka
 
@@ -88,13 +89,23 @@ def test_a_merge_rewrites_only_the_dates_that_it_touches(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_shared_folder():
     def session(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=cluster)
 
     assert scratch_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/tick")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session({}), "x")
 
 
+def test_only_the_intermediates_of_a_job_are_cleared_after_it(spark):
+    earlier = materialize(spark.range(2), "earlier")
+    with clearing_intermediates():
+        files = [Path(urlsplit(file).path) for file in materialize(spark.range(3), "own").inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert ids(earlier) == [0, 1]
+
+
 @pytest.fixture
 def database(spark, tmp_path: Path) -> str:
     """The URL of a Derby database in this process's memory; there is no server."""
@@ -138,7 +149,7 @@ def test_records_go_to_kafka_keyed_by_symbol_with_their_origin(spark):
 
 def test_kafka_rows_get_a_unique_seq_that_rises_in_each_partition(spark):
     places = [(0, 5), (1, 5), (0, 6), (2, 4_000_000_000)]
-    rows = [{"value": b"v", "partition": partition, "offset": offset, "timestamp": at(0)} for partition, offset in places]
+    rows = [{"value": b"v", "partition": number, "offset": offset, "timestamp": at(0)} for number, offset in places]
     records = from_kafka(frame_of(spark, rows, "value binary, partition int, offset bigint, timestamp timestamp"))
     assert records.dtypes == frame_of(spark, [], schemas.TOPIC_RECORD).dtypes
     assert [(row.partition_no, row.offset_no) for row in sorted(records.dropDuplicates(["seq"]).collect())] == places

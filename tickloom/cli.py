@@ -9,6 +9,7 @@ from tickloom import commands
 from tickloom.plans.marts import QualityGateError
 from tickloom.queries.catalog import public_functions
 from tickloom.session import build_session
+from tickloom.sources.scratch import clearing_intermediates
 from tickloom.streaming.runner import Run
 
 _LOCATIONS = (
@@ -21,9 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if "checkpoint" in options:
-        options["run"] = Run(options.pop("checkpoint"), options.pop("until_drained"))
+        options["run"] = Run(options.pop("checkpoint"), options.pop("until_drained"), options.pop("every"))
     try:
-        command(build_session(), **options)
+        with clearing_intermediates():
+            command(build_session(), **options)
     except QualityGateError as error:
         print(f"Quality checks failed: {error}", file=sys.stderr)
         return 1
@@ -46,6 +48,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         if parameter.annotation is Run:
             parser.add_argument("--checkpoint", required=True, help="folder for progress and state; reuse it to resume")
             parser.add_argument("--until-drained", action="store_true", help="end once the input is used up")
+            parser.add_argument("--every", type=int, default=0, help="seconds from one micro-batch to the next")
         elif parameter.annotation is bool:
             parser.add_argument(flag, action="store_true")
         else:

@@ -53,9 +53,9 @@ def price_mart(spark: SparkSession, source: str, target: str, symbol: str = MART
     marts.refresh_price_mart(_read(spark, source, schemas.STORED_TICK), open_table(spark, target), symbol)
 
 
-def trade_mart(spark: SparkSession, source: str, target: str, symbol: str = MART_SYMBOL):
-    """Rebuild the mart with side, price and amount, using the source's own where it has them."""
-    marts.refresh_trade_mart(_read(spark, source, None), open_table(spark, target), symbol)
+def trade_mart(spark: SparkSession, source: str, target: str, symbol: str = MART_SYMBOL, infer_sides: bool = False):
+    """Rebuild the mart with side, price and amount; --infer-sides is for a source that has no side."""
+    marts.refresh_trade_mart(_read(spark, source, None), open_table(spark, target), symbol, infer_sides)
 
 
 def quality_gate(spark: SparkSession, mart: str):

@@ -34,10 +34,9 @@ def digits(log_return: str) -> dict[str, Column]:
 
 def deviation() -> Column:
     """Population standard deviation, given ``COLUMNS`` summed over a window; null for an empty one."""
-    mean, mean_square = _mean(*_SUM), _mean(*_SQUARES)
-    variance = mean_square - mean * mean
-    # Equal returns can leave a rounding residue in place of 0.
-    return F.when(F.col(COUNT) > 0, F.when(variance > mean_square * 1e-15, F.sqrt(variance)).otherwise(0.0))
+    # The factor absorbs the rounding residue that equal returns would leave in place of 0.
+    variance = _mean(*_SQUARES) * (1 - 1e-15) - _mean(*_SUM) ** 2
+    return F.when(F.col(COUNT) > 0, F.sqrt(F.greatest(variance, F.lit(0.0))))
 
 
 def _mean(names: tuple[str, ...], unit: float) -> Column:

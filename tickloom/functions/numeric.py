@@ -28,7 +28,8 @@ def log_ratio(price: Column, earlier: Column) -> Column:
 
 def round_volatility(volatility: Column) -> Column:
     """Round half up to the precision at which volatility is stored and used as a feature."""
-    return F.round(volatility, VOLATILITY_DECIMALS)
+    scale = 10.0**VOLATILITY_DECIMALS
+    return F.floor(volatility * scale + 0.5) / scale  # Spark's own function goes through decimal text, and is slow
 
 
 def root_mean_square(value: Column) -> Column:

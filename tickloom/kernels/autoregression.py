@@ -24,24 +24,20 @@ def row_dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 
 
-def raise_order(coefficients: np.ndarray, reflection: np.ndarray) -> np.ndarray:
-    """Durbin's step from the coefficients of one order to those of the next."""
-    return np.column_stack([coefficients - reflection[:, None] * coefficients[:, ::-1], reflection])
-
-
 def next_difference(differences: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """Each window's predicted next move under the given coefficients."""
     return row_dot(coefficients, differences[:, : -coefficients.shape[1] - 1 : -1])
 
 
 def yule_walker(sums: np.ndarray) -> list[np.ndarray]:
-    """Coefficients of every order from 0 up, given the sums of lagged products from lag 0 up."""
+    """Coefficients of every order from 0 up, by Durbin's recursion on the sums of lagged products."""
     coefficients = [np.empty((len(sums), 0))]
     for lag in range(1, sums.shape[1]):
         lower = coefficients[-1]
         unexplained = sums[:, lag] - row_dot(lower, sums[:, lag - 1 : 0 : -1])
         noise = sums[:, 0] - row_dot(lower, sums[:, 1:lag])
-        coefficients.append(raise_order(lower, np.where(sums[:, 0] == 0, 0.0, unexplained / noise)))
+        partial = np.where(sums[:, 0] == 0, 0.0, unexplained / noise)[:, None]
+        coefficients.append(np.hstack([lower - partial * lower[:, ::-1], partial]))
     return coefficients
 
 

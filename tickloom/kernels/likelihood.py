@@ -1,16 +1,16 @@
 """Exact Gaussian maximum likelihood for a stationary, zero-mean autoregression of each window.
 
-With b = (1, -ar1, ..., -arp), the model's sum of squares is b'Db for a small matrix D of lagged
-products (Box and Jenkins, 1970). That is quadratic in each partial autocorrelation, so the search
+With the polynomial b = (1, -ar1, ..., -arp), the model's sum of squares is b'Db for a small matrix D of
+lagged products (Box and Jenkins, 1970). That is quadratic in each partial autocorrelation, so the search
 maximizes over one of them at a time. It starts from the Yule-Walker fit, never loses likelihood, and
-stays stationary.
+stays stationary. Inside this module, the windows lie along the last axis of every array.
 """
 
 from itertools import product
 
 import numpy as np
 
-from tickloom.kernels.autoregression import LinearFit, raise_order, row_dot
+from tickloom.kernels.autoregression import LinearFit
 
 _MAX_SWEEPS = 100
 _SETTLED_GAIN = 1e-7
@@ -20,87 +20,88 @@ _PROBE_GAIN = 0.0005
 
 
 def maximize(fit: LinearFit, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Coefficients, log-likelihood, and whether no small step in one coefficient improves on them.
+    """Each window's coefficients, log-likelihood, and whether no small step in one coefficient is better.
 
     Flat and failed windows keep their coefficients, and get NaN and false.
     """
     counts = sizes - 1
-    products = _lagged_products(fit, counts) / fit.sums[:, :1, None]
-    partials = np.column_stack([coefficients[:, -1] for coefficients in fit.coefficients[1:]])
-    best = np.where(np.isnan(fit.forecast), np.nan, _score(partials, products, counts))
+    products = _lagged_products(fit, counts) / fit.sums[:, 0]
+    partials = np.array([coefficients[:, -1] for coefficients in fit.coefficients[1:]])
+    best = np.where(np.isnan(fit.forecast), np.nan, _score_polynomial(_polynomial(partials), products, counts))
     moving = np.flatnonzero(np.isfinite(best))
     for _ in range(_MAX_SWEEPS):
-        before = best[moving]
-        partials[moving], best[moving] = _sweep(partials[moving], before, products[moving], counts[moving])
+        start, before, *window = (array.take(moving, axis=-1) for array in (partials, best, products, counts))
+        partials[:, moving], best[moving] = _sweep(start, before, *window)
         moving = moving[best[moving] - before > _SETTLED_GAIN]
         if not len(moving):
             break
 
-    coefficients, converged = _coefficients(partials), np.isfinite(best)
-    for step, sign in product(np.eye(partials.shape[1]) * _PROBE_STEP, (1, -1)):
-        converged &= ~(_score(_partials(coefficients + sign * step), products, counts) > best + _PROBE_GAIN)
+    polynomial, converged = _polynomial(partials), np.isfinite(best)
+    for step, sign in product(np.eye(len(polynomial))[1:, :, None] * _PROBE_STEP, (1, -1)):
+        converged &= ~(_score_polynomial(polynomial + sign * step, products, counts) > best + _PROBE_GAIN)
     constant = counts / 2 * (np.log(2 * np.pi / counts) + np.log(fit.sums[:, 0]) + 1)
-    return coefficients, best - constant, converged
+    return 0 - polynomial[1:].T, best - constant, converged
 
 
 def _lagged_products(fit: LinearFit, counts: np.ndarray) -> np.ndarray:
     """D[i, j]: the products at lag |i - j|, less the first and the last min(i, j) of them."""
     order = fit.sums.shape[1] - 1
     oldest = fit.differences.shape[1] - counts
-    head = np.take_along_axis(fit.differences, oldest[:, None] + np.arange(order), axis=1)
-    tail = fit.differences[:, : -order - 1 : -1]
-    products = np.empty((len(counts), order + 1, order + 1))
-    products[:, 0, :] = products[:, :, 0] = fit.sums
+    head = np.take_along_axis(fit.differences, oldest[:, None] + np.arange(order), axis=1).T
+    tail = fit.differences[:, : -order - 1 : -1].T
+    products = np.empty((order + 1, order + 1, len(counts)))
+    products[0, :] = products[:, 0] = fit.sums.T
     for i in range(order):
-        products[:, i + 1, 1:] = products[:, i, :-1] - head[:, i, None] * head - tail[:, i, None] * tail
+        products[i + 1, 1:] = products[i, :-1] - head[i] * head - tail[i] * tail
     return products
 
 
-def _coefficients(partials: np.ndarray) -> np.ndarray:
-    coefficients = partials[:, :0]
-    for partial in partials.T:
-        coefficients = raise_order(coefficients, partial)
-    return coefficients
-
-
-def _partials(coefficients: np.ndarray) -> np.ndarray:
-    partials = coefficients.copy()
-    for order in range(coefficients.shape[1] - 1, 0, -1):
-        lower, last = partials[:, :order], partials[:, order, None]
-        partials[:, :order] = (lower + last * lower[:, ::-1]) / (1 - last**2)
+def _polynomial(partials: np.ndarray) -> np.ndarray:
+    polynomial = np.zeros((len(partials) + 1, partials.shape[1]))
+    polynomial[0] = 1
+    for lag, partial in enumerate(partials, 1):
+        polynomial[: lag + 1] -= partial * polynomial[lag::-1]
+    return polynomial
+
+
+def _partials(polynomial: np.ndarray) -> np.ndarray:
+    partials = -polynomial[1:]
+    for order in range(len(partials) - 1, 0, -1):
+        lower, last = partials[:order], partials[order]
+        partials[:order] = (lower + last * lower[::-1]) / (1 - last**2)
     return partials
 
 
-def _polynomial(partials: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(partials)), -_coefficients(partials)])
+def _form(left: np.ndarray, products: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("iw,iw->w", left, np.einsum("ijw,jw->iw", products, right))
 
 
-def _form(left: np.ndarray, products: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return row_dot(left, np.einsum("bij,bj->bi", products, right))
+def _score_polynomial(polynomial: np.ndarray, products: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return _score(_partials(polynomial), _form(polynomial, products, polynomial), counts)
 
 
-def _score(partials: np.ndarray, products: np.ndarray, counts: np.ndarray, floor: float = 0.0) -> np.ndarray:
+def _score(partials: np.ndarray, squares: np.ndarray, counts: np.ndarray, floor: float = 0.0) -> np.ndarray:
     """Log-likelihood at the best noise variance, up to a constant; NaN unless stationary."""
-    polynomial, kept = _polynomial(partials), 1 - partials**2
-    squares = _form(polynomial, products, polynomial)
-    score = ((np.log(kept) * np.arange(1, kept.shape[1] + 1)).sum(axis=1) - counts * np.log(squares)) / 2
-    return np.where(np.minimum(squares, kept.prod(axis=1)) > floor, score, np.nan)
+    kept = 1 - partials**2
+    score = (sum(lag * np.log(share) for lag, share in enumerate(kept, 1)) - counts * np.log(squares)) / 2
+    return np.where(np.minimum(squares, kept.prod(axis=0)) > floor, score, np.nan)
 
 
 def _sweep(partials: np.ndarray, best: np.ndarray, products: np.ndarray, n: np.ndarray):
-    for lag in range(1, partials.shape[1] + 1):
+    for lag in range(1, len(partials) + 1):
         trial = partials.copy()
-        trial[:, lag - 1] = 0
+        trial[lag - 1] = 0
         base = _polynomial(trial)
-        trial[:, lag - 1] = 1
+        trial[lag - 1] = 1
         slope = _polynomial(trial) - base
         a, b, c = _form(base, products, base), _form(base, products, slope), _form(slope, products, slope)
-        # The derivative has the sign of this cubic, which falls from -1 to 1: bisect for its zero.
+        # The sum of squares is a + 2bx + cx^2. The score's derivative then has the sign of this cubic,
+        # which is positive at -1 and negative at 1: bisect for its zero.
         cubic, square, linear, constant = (n - lag) * c, (n - 2 * lag) * b, -n * c - lag * a, -n * b
         x = np.zeros(len(n))
         for halving in range(1, 25):
             x += np.copysign(0.5**halving, ((cubic * x + square) * x + linear) * x + constant)
-        trial[:, lag - 1] = x
-        score = _score(trial, products, n, _MIN_NOISE_SHARE)
-        partials, best = np.where((score > best)[:, None], trial, partials), np.fmax(score, best)
+        trial[lag - 1] = x
+        score = _score(trial, a + (2 * b + c * x) * x, n, _MIN_NOISE_SHARE)
+        partials, best = np.where(score > best, trial, partials), np.fmax(score, best)
     return partials, best

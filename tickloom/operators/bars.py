@@ -128,4 +128,5 @@ def _join_pieces(pieces: DataFrame, pause: int, *scope: Column) -> DataFrame:
 
 def _merge_pieces(pieces: DataFrame) -> DataFrame:
     folds = {"started_at": F.min, "ended_at": F.max, "trades": F.sum, "volume": F.sum, "low": F.min, "high": F.max}
-    return pieces.groupBy("symbol", "burst").agg(*[fold(name).alias(name) for name, fold in folds.items()]).drop("burst")
+    bursts = pieces.groupBy("symbol", "burst").agg(*[fold(name).alias(name) for name, fold in folds.items()])
+    return bursts.drop("burst")

@@ -22,7 +22,7 @@ def asof_price(ticks: DataFrame, benchmark: str = MART_SYMBOL) -> DataFrame:
     line = split_series(ticks, ["timestamp", "is_other", "seq"], keys=[])
     quote = F.when(~F.col("is_other"), F.struct("timestamp", "seq", "price"))
     return (
-        line.running(line.rows, maxima={"quote": quote})
+        line.running_maxima({"quote": quote})
         .where("is_other")
         .select(
             "seq",

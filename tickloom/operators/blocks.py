@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import broadcast_limit
@@ -23,7 +23,7 @@ TASK = "_task"
 OWN = "_own"  # false on a copy
 
 # Waves of tasks to aim for, and the fewest and most rows in a task.
-_PLAIN_TASKS = (2, 16_000, 8_000_000)
+_PLAIN_TASKS = (2, 16_000, 16_000_000)
 _COSTLY_TASKS = (3, 3_000, 1_000_000)
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 250_000  # a larger input gets larger blocks
@@ -39,6 +39,7 @@ class Sizes:
     before: int
     after: int
     block_rows: int
+    task_rows: int
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], before: int, after: int, costly: bool) -> "Sizes":
@@ -50,20 +51,24 @@ class Sizes:
         cores = spark.sparkContext.defaultParallelism
         tasks = cores * min(waves, max(1, total // (cores * fewest)))
         derived = max(min(max(total / tasks, fewest), most) / _BLOCKS_PER_TASK, 4 * (before + after))
-        block_rows = max(int(spark.conf.get(BLOCK_ROWS_SETTING, "0")) or derived, total / _MAX_BLOCKS)
-        return cls(total, longest, before, after, math.ceil(block_rows))
+        preferred = int(spark.conf.get(BLOCK_ROWS_SETTING, "0")) or math.ceil(derived)
+        block_rows = max(preferred, math.ceil(total / _MAX_BLOCKS))
+        return cls(total, longest, before, after, block_rows, max(block_rows, preferred * _BLOCKS_PER_TASK))
 
     @property
     def tasks(self) -> int:
-        return max(1, math.ceil(self.total / (self.block_rows * _BLOCKS_PER_TASK)))
+        """How many partitions the shuffle makes."""
+        return max(1, math.ceil(self.total / self.task_rows))
 
     @property
     def has_long_series(self) -> bool:
-        return self.longest > 2 * self.block_rows * _BLOCKS_PER_TASK
+        """Whether some series would hold its task up, so that cutting pays."""
+        return self.longest > 2 * self.task_rows
 
     @property
     def has_long_sample(self) -> bool:
-        return self.sample_fraction < 0.5 and self.longest * self.sample_fraction > 32 * self.block_rows
+        """Whether even the sample of the longest series is too much for one task."""
+        return self.sample_fraction < 0.5 and self.longest * self.sample_fraction > 2 * self.task_rows
 
     @property
     def marks(self) -> tuple[int, int, int]:
@@ -79,6 +84,7 @@ class Sizes:
 
     @property
     def sample_fraction(self) -> float:
+        """The share of rows that is sampled."""
         return min(1.0, self.stride / self.block_rows)
 
 
@@ -99,51 +105,44 @@ class Cuts:
         is_crowd = F.col("count") > sizes.stride
         marks = F.sort_array(F.collect_list(F.when(is_mark, F.struct(*order))))
         cuts = sample.where(is_mark | is_crowd).groupBy(*keys)
-        table = cuts.agg(marks.alias("marks"), F.bool_or(is_crowd).alias("has_crowd")).toArrow()
+        table = cuts.agg(marks.alias("_marks"), F.bool_or(is_crowd).alias("_has_crowd")).toArrow()
         return cls(table, keys, order, sizes) if table.num_rows else None
 
     @property
     def has_crowd(self) -> bool:
         """Whether a row has more copies than a block should hold. No cut parts those; merge them first."""
-        return bool(pc.any(self.table["has_crowd"]).as_py())
+        return bool(pc.any(self.table["_has_crowd"]).as_py())
 
     def broadcast_if_few(self, per_block: DataFrame) -> DataFrame:
         """Mark a table that is about as large as the cuts for broadcast, if they are within the limit."""
         return F.broadcast(per_block) if self.table.nbytes <= broadcast_limit(per_block) else per_block
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Shuffle each row to its block, and a copy to the block beside it if it lies near the cut."""
-        passed = F.col("_passed")
-
-        def blocks(*steps: int) -> Column:
-            home = "_cuts.first_block + (_passed + 1) DIV 3"
-            targets = (f"struct({home} + {step} AS {BLOCK}, {step} = 0 AS {OWN})" for step in steps)
-            return F.expr(f"array({', '.join(targets)})")
-
-        targets = (
-            F.when(passed % 3 == 1, blocks(0, 1) if self.sizes.before else blocks(0))
-            .when(passed % 3 == 2, blocks(0, -1) if self.sizes.after else blocks(0))
-            .otherwise(blocks(0))
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Give each row its block and task, and add a copy for the block beside it if it lies near the cut."""
+        zone = F.col("_passed") % 3  # 1 just before a cut, 2 just after it
+        shifts = (
+            F.when(zone == 1, F.lit([0, 1] if self.sizes.before else [0]))
+            .when(zone == 2, F.lit([0, -1] if self.sizes.after else [0]))
+            .otherwise(F.lit([0]))
         )
+        block = F.expr("_first_block + (_passed + 1) DIV 3 + _shift")
         # Blocks are dealt out in turn, which loads the tasks more evenly than hashing would.
-        task = F.pmod(F.coalesce(BLOCK, F.xxhash64(*self.keys, BLOCK)), F.lit(self.sizes.tasks)).cast("int")
-        assigned = self._with_passed_marks(rows).select(*rows.columns, F.inline(targets))
-        return assigned.withColumn(TASK, task).repartitionById(self.sizes.tasks, TASK)
+        task = F.pmod(F.coalesce(block, F.xxhash64(*self.keys, "_shift")), F.lit(self.sizes.tasks)).cast("int")
+        copied = self._with_passed_marks(rows).withColumn("_shift", F.explode(shifts))
+        return copied.select(*rows.columns, block.alias(BLOCK), task.alias(TASK), (F.col("_shift") == 0).alias(OWN))
 
     def _with_passed_marks(self, rows: DataFrame) -> DataFrame:
         """Count its series' marks at or before each row, by binary search."""
-        mark_counts = pc.list_value_length(self.table["marks"]).to_numpy()
+        mark_counts = pc.list_value_length(self.table["_marks"]).to_numpy()
         block_counts = (mark_counts + 1) // 3 + 1
-        table = self.table.append_column("first_block", pa.array(block_counts.cumsum() - block_counts))
+        table = self.table.append_column("_first_block", pa.array(block_counts.cumsum() - block_counts))
         cuts = rows.sparkSession.createDataFrame(table)
-        cuts = cuts.select(*self.keys, F.struct("marks", "first_block").alias("_cuts"))
         if self.keys:
             rows = rows.join(self.broadcast_if_few(cuts), list(self.keys), "left")
         else:
-            rows = rows.withColumn("_cuts", cuts.scalar())
-        rows = rows.withColumn("_passed", F.when(F.col("_cuts").isNotNull(), 0))
-        position = ", ".join(f"`{column}`" for column in self.order)
+            rows = rows.withColumns({"_marks": cuts.select("_marks").scalar(), "_first_block": F.lit(0)})
+        rows = rows.withColumns({"_position": F.struct(*self.order), "_passed": F.lit(0)})
         for step in (1 << bit for bit in reversed(range(int(mark_counts.max()).bit_length()))):
-            is_passed = f"try_element_at(_cuts.marks, _passed + {step}) <= struct({position})"
-            rows = rows.withColumn("_passed", F.expr(f"if({is_passed}, _passed + {step}, _passed)"))
+            is_passed = f"get(_marks, _passed | {step - 1}) <= _position"
+            rows = rows.withColumn("_passed", F.expr(f"if({is_passed}, _passed | {step}, _passed)"))
         return rows

@@ -93,7 +93,7 @@ def late_tick_profile(ticks: DataFrame) -> DataFrame:
     series = split_series(ticks.where(all_present("symbol", "timestamp")), ARRIVAL_ORDER)
     lateness = seconds_between("timestamp", "latest")
     return (
-        series.running(series.rows, maxima={"latest": F.col("timestamp")})
+        series.running_maxima({"latest": F.col("timestamp")})
         .groupBy("symbol")
         .agg(
             F.count("*").alias("ticks"),

@@ -58,7 +58,7 @@ def _segments(ticks: DataFrame, min_returns: int, segment_returns: int) -> DataF
     series = split_series(priced(ticks), before=1)
     squared = with_price_ratios(series).withColumn("square", F.col("log_return") ** 2)
     squared = squared.where(F.col("square").isNotNull())
-    rows = series.running(squared, sums={"number": F.lit(1), "total": F.col("square")}).withColumns(
+    rows = series.running_sums({"number": F.lit(1), "total": F.col("square")}, squared).withColumns(
         {
             "return_count": F.col("number_overall"),
             "long_run_variance": F.col("total_overall") / F.col("number_overall"),

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.functions.numeric import is_finite
+from tickloom.operators.series import split_series
 from tickloom.operators.ticks import all_present
 from tickloom.settings import MART_SYMBOL
 
@@ -30,6 +32,19 @@ def trade_mart(stored: DataFrame, symbol: str = MART_SYMBOL) -> DataFrame:
     return of_symbol(stored, symbol).withColumns(missing).select("timestamp", "symbol", *stand_ins, "final_forecast")
 
 
+def with_sides(stored: DataFrame) -> DataFrame:
+    """The distinct rows with a usable close, and the ``side`` that the tick rule infers, as the feed gives none.
+
+    A trade above the symbol's previous price is a "buy" and one below it a "sell". At an equal price it
+    has the side of the last move, and none before the first.
+    """
+    series = split_series(stored.where(all_present("symbol", "timestamp") & is_finite("close")), before=1)
+    rows = series.rows.withColumn("_rose", F.col("close") > F.nullif(series.previous("close"), F.col("close")))
+    move = F.when(F.col("_rose").isNotNull(), F.struct(*series.order, "_rose"))
+    side = F.when(F.col("_move._rose"), "buy").when(~F.col("_move._rose"), "sell")
+    return series.running_maxima({"_move": move}, rows).select(*stored.columns, side.alias("side"))
+
+
 def is_complete() -> Column:
     """Whether a row passes the mart's not-null checks."""
     return all_present(*REQUIRED_COLUMNS)

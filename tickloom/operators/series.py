@@ -6,7 +6,7 @@ to each cut into the neighbouring block. Ordinary window functions then run per
 same values as on the unbroken series.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -28,6 +28,8 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts | None = None  # none if every series is short enough to be one block
+    unshuffled: DataFrame | None = None  # with cuts: the rows, with their blocks, before the shuffle
+    has_copies: bool = False  # whether the unshuffled rows may repeat
     wanted: Column | None = None
 
     @property
@@ -40,6 +42,11 @@ class Series:
         """The ordered window over one block."""
         return Window.partitionBy(*self.block).orderBy(*self.order)
 
+    @property
+    def so_far(self) -> WindowSpec:
+        """The frame from the start of a block, context included, through the current row."""
+        return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     @property
     def own(self) -> Column:
         """False on the rows that a block holds only as context."""
@@ -62,34 +69,42 @@ class Series:
         """How many rows the series has up to this one, counting no further than ``limit``."""
         return F.least(F.row_number().over(self.window), F.lit(limit))
 
-    def running(
-        self, rows: DataFrame, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
-    ) -> DataFrame:
-        """The own rows, with aggregates from the start of the series through each row.
+    def running_sums(self, terms: Mapping[str, Column], rows: DataFrame | None = None) -> DataFrame:
+        """The own rows, with each term summed from the start of the series through that row.
 
-        Each aggregate also comes as ``<name>_overall``, its value over the whole series. A block
-        runs its own window and starts from the totals of the blocks before it.
+        Each sum also comes as ``<name>_overall``, over the whole series. Pass ``rows`` if the terms need
+        window columns that were added to them.
         """
-        folds = {name: (F.sum, _add) for name in sums or {}} | {name: (F.max, F.greatest) for name in maxima or {}}
-        rows = rows.withColumns({**(sums or {}), **(maxima or {})}).where(self.own)
-        within = _fold_columns(folds, self.window, Window.currentRow)
-        if not self.cuts:
-            return rows.withColumns(within)
+        source = self._once() if rows is None else rows
+        return self._running(F.sum, _add, terms, self.rows if rows is None else rows, source)
 
-        totals = rows.where(F.col(BLOCK).isNotNull()).groupBy(*self.block)
-        totals = totals.agg(*[fold(name).alias(name) for name, (fold, _) in folds.items()])
-        across = _fold_columns(folds, Window.partitionBy(*self.keys).orderBy(BLOCK), -1)
-        carried = totals.select(*self.block, F.struct(*[c.alias(name) for name, c in across.items()]).alias("_carried"))
-        combined = {}
-        for name, (_, combine) in folds.items():
-            combined[name] = combine(F.col(name), F.col(f"_carried.{name}"))
-            combined[f"{name}_overall"] = F.coalesce(f"_carried.{name}_overall", f"{name}_overall")
-        rows = rows.withColumns(within).join(self.cuts.broadcast_if_few(carried), self.block, "left")
-        return rows.withColumns(combined).drop("_carried")
+    def running_maxima(self, terms: Mapping[str, Column], rows: DataFrame | None = None) -> DataFrame:
+        """As ``running_sums``, for the greatest value so far."""
+        source = self.unshuffled if rows is None else rows
+        return self._running(F.max, F.greatest, terms, self.rows if rows is None else rows, source)
 
     def ranked(self, rows: DataFrame | None = None) -> DataFrame:
         """The own rows with their ``rank`` in the series, from 1, and its length, ``rank_overall``."""
-        return self.running(self.rows if rows is None else rows, sums={"rank": F.lit(1)})
+        return self._running(F.sum, _add, {"rank": F.lit(1)}, self.rows if rows is None else rows, self._once())
+
+    def _once(self) -> DataFrame | None:
+        return self.rows if self.has_copies else self.unshuffled
+
+    def _running(
+        self, fold: Callable, combine: Callable, terms: Mapping[str, Column], rows: DataFrame, source: DataFrame | None
+    ) -> DataFrame:
+        """Each block runs its own window, starting from the totals of the blocks before it in ``source``."""
+        rows = rows.withColumns(terms).where(self.own).withColumns(_folded(fold, terms, self.window, Window.currentRow))
+        if not self.cuts:
+            return rows
+        totals = source.withColumns(terms).where(self.own & F.col(BLOCK).isNotNull())
+        totals = totals.groupBy(*self.block).agg(*[fold(name).alias(name) for name in terms])
+        across = _folded(fold, terms, Window.partitionBy(*self.keys).orderBy(BLOCK), -1)
+        carried = totals.select(*self.block, F.struct(*[c.alias(name) for name, c in across.items()]).alias("_carried"))
+        so_far = {name: combine(F.col(name), F.col(f"_carried.{name}")) for name in terms}
+        overall = {f"{name}_overall": F.coalesce(f"_carried.{name}_overall", f"{name}_overall") for name in terms}
+        joined = rows.join(self.cuts.broadcast_if_few(carried), self.block, "left")
+        return joined.withColumns(so_far | overall).drop("_carried")
 
 
 def split_series(
@@ -117,11 +132,13 @@ def split_series(
     sizes = Sizes.measure(outline, keys, before, after, costly)
     cuts = Cuts.pick(_ranked_sample(outline, series, sizes), keys, order, sizes) if sizes.has_long_series else None
     if cuts and cuts.has_crowd and distinct:
-        rows = rows.dropDuplicates([*keys, *order])
+        rows, distinct = rows.dropDuplicates([*keys, *order]), False
     if cuts:
-        series = replace(series, rows=cuts.distribute(rows), cuts=cuts)
-    else:
-        series = replace(series, rows=rows.repartition(sizes.tasks, *keys) if keys else rows)
+        rows = cuts.assign(rows)
+        shuffled = rows.repartitionById(sizes.tasks, TASK)
+        series = replace(series, rows=shuffled, cuts=cuts, unshuffled=rows, has_copies=distinct)
+    elif keys:
+        series = replace(series, rows=rows.repartition(sizes.tasks, *keys))
     if distinct:
         is_copy = F.equal_null(F.struct(*order), series.previous(F.struct(*order)))
         series = replace(series, rows=series.rows.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy"))
@@ -155,14 +172,10 @@ def _ranked_sample(outline: DataFrame, series: Series, sizes: Sizes) -> DataFram
     return sample.withColumn("rank", F.row_number().over(series.window))
 
 
-def _fold_columns(folds: Mapping[str, tuple], window: WindowSpec, through: int) -> dict[str, Column]:
-    so_far = window.rowsBetween(Window.unboundedPreceding, through)
-    overall = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return {
-        f"{name}{suffix}": fold(name).over(frame)
-        for name, (fold, _) in folds.items()
-        for suffix, frame in (("", so_far), ("_overall", overall))
-    }
+def _folded(fold: Callable, names: Iterable[str], window: WindowSpec, through: int) -> dict[str, Column]:
+    frames = {"": through, "_overall": Window.unboundedFollowing}
+    frames = {suffix: window.rowsBetween(Window.unboundedPreceding, end) for suffix, end in frames.items()}
+    return {f"{name}{suffix}": fold(name).over(frame) for name in names for suffix, frame in frames.items()}
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -1,6 +1,6 @@
 """Audits of the enriched table that go beyond the declared checks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import is_finite
@@ -9,7 +9,7 @@ from tickloom.operators.series import ARRIVAL_ORDER, split_series
 _SUM_TOLERANCE = 1e-9
 
 
-def _is_unmodelled():
+def _is_unmodelled() -> Column:
     return F.col("arima_pred").eqNullSafe(0.0) & F.col("xgboost_resid").eqNullSafe(0.0)
 
 
@@ -37,14 +37,14 @@ def unmodelled_runs(stored: DataFrame) -> DataFrame:
     flagged = stored.where(F.col("symbol").isNotNull()).withColumn("is_unmodelled", _is_unmodelled())
     series = split_series(flagged, ARRIVAL_ORDER)
     cause = (
-        F.when(F.col("modelled_before") == 0, "start")
+        F.when(F.col("last_modelled").isNull(), "start")
         .when(F.bool_or(F.col("realized_volatility") == 0), "restart")
         .otherwise("failed_fit")
     )
     return (
-        series.running(series.rows, sums={"modelled_before": (~F.col("is_unmodelled")).cast("long")})
+        series.running_maxima({"last_modelled": F.when(~F.col("is_unmodelled"), F.col("seq"))})
         .where("is_unmodelled")
-        .groupBy("symbol", "modelled_before")
+        .groupBy("symbol", "last_modelled")
         .agg(
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
@@ -53,7 +53,7 @@ def unmodelled_runs(stored: DataFrame) -> DataFrame:
             F.max("timestamp").alias("ended_at"),
             cause.alias("likely_cause"),
         )
-        .drop("modelled_before")
+        .drop("last_modelled")
     )
 
 

@@ -16,6 +16,7 @@ from tickloom.functions.times import HOUR, shifted
 from tickloom.operators.series import Series, split_series
 from tickloom.operators.ticks import priced, usable
 from tickloom.settings import HISTORY
+from tickloom.sources.scratch import materialize
 
 _NEGLIGIBLE_WEIGHT = 1e-32
 
@@ -37,7 +38,7 @@ def with_volatilities(series: Series, windows: Mapping[str, int]) -> DataFrame:
     It is the population standard deviation of the window's log returns: 0 on a first tick, and
     otherwise null while the window holds a price that is not positive.
     """
-    so_far = series.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = series.so_far
     totals = {f"{name}_so_far": F.sum(digit).over(so_far) for name, digit in moments.digits("log_return").items()}
     rows = with_log_returns(series).withColumns({**totals, "_prices": F.row_number().over(series.window)})
     earlier = {f"{total}_{size}": F.lag(total, size - 1, 0) for total in totals for size in windows.values()}
@@ -106,9 +107,11 @@ def time_window_volatility(ticks: DataFrame, seconds: int = HOUR) -> DataFrame:
     ticks = priced(ticks)
     prices = split_series(ticks, before=1)
     returns = with_price_ratios(prices).where(prices.own).select("seq", "symbol", "timestamp", "log_return")
+    if prices.cuts:
+        returns = materialize(returns, "returns")
     line = split_series(events(returns), ["at", "event", "seq"], distinct=False, like=events(ticks))
     changes = {name: digit * -F.col("event") for name, digit in moments.digits("log_return").items()}
-    readings = line.running(line.rows, sums=changes).where(F.col("event") == read)
+    readings = line.running_sums(changes).where(F.col("event") == read)
     return readings.select(
         "seq",
         "symbol",

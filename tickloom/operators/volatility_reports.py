@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import round_volatility
 from tickloom.functions.times import utc_date
 from tickloom.operators.joins import join_lookup
-from tickloom.operators.series import ARRIVAL_ORDER, split_series, value_at_rank
+from tickloom.operators.series import ARRIVAL_ORDER, split_series
 from tickloom.operators.ticks import priced, usable
 from tickloom.operators.volatility import with_price_ratios, with_volatilities
 from tickloom.settings import HISTORY
@@ -35,27 +35,20 @@ def daily_volatility_leaders(ticks: DataFrame, places: int = 10, min_ticks: int
 
 def volatility_episodes(ticks: DataFrame, factor: float = 2.0, history: int = HISTORY) -> DataFrame:
     """Runs of consecutive ticks whose volatility exceeds ``factor`` times the symbol's exact median."""
-    series = split_series(usable(ticks), before=history - 1)
-    numbered = series.ranked(with_volatilities(series, {"volatility": history})).withColumnRenamed("rank", "number")
-    known = numbered.where(F.col("volatility").isNotNull()).select("symbol", "seq", "timestamp", "number", "volatility")
-    known = materialize(known, "volatility")
+    series = split_series(usable(ticks), before=history)
+    rows = with_volatilities(series, {"volatility": history}).withColumn("earlier", series.previous("volatility"))
+    rows = rows.where(series.own & F.col("volatility").isNotNull())
+    known = materialize(rows.select("symbol", "seq", "timestamp", "volatility", "earlier"), "volatility")
 
-    lower_middle = F.ceil(F.col("rank_overall") / 2)
-    usual = (
-        split_series(known, ["volatility", "number"], distinct=False)
-        .ranked()
-        .groupBy("symbol")
-        .agg(value_at_rank("volatility", lower_middle).alias("usual_volatility"))
-        .where(F.col("usual_volatility") > 0)
-    )
-    high = join_lookup(known, usual, ["symbol"]).where(F.col("volatility") > factor * F.col("usual_volatility"))
-    # Along a run, a tick's number among all ticks and its rank among the high ones rise together.
+    threshold = factor * F.col("usual_volatility")
+    high = join_lookup(known, _usual_volatility(known), ["symbol"]).where(F.col("volatility") > threshold)
+    starts_run = F.when(F.col("earlier") > threshold, 0).otherwise(1)
     return (
-        split_series(high, ["number"], distinct=False)
-        .ranked()
-        .groupBy("symbol", (F.col("number") - F.col("rank")).alias("run"))
+        split_series(high, distinct=False)
+        .running_sums({"run": starts_run})
+        .groupBy("symbol", "run")
         .agg(
-            F.min_by("seq", "number").alias("first_seq"),
+            F.min(F.struct("timestamp", "seq"))["seq"].alias("first_seq"),
             F.min("timestamp").alias("started_at"),
             F.max("timestamp").alias("ended_at"),
             F.count("*").alias("ticks"),
@@ -66,12 +59,22 @@ def volatility_episodes(ticks: DataFrame, factor: float = 2.0, history: int = HI
     )
 
 
+def _usual_volatility(rows: DataFrame) -> DataFrame:
+    """Each symbol's lower median, if positive. Rounded values repeat a lot, so they are counted, not sorted."""
+    histogram = split_series(rows.groupBy("symbol", "volatility").count(), ["volatility"], distinct=False)
+    upper_half = histogram.running_sums({"count": F.col("count")}).where(2 * F.col("count") >= F.col("count_overall"))
+    usual = upper_half.groupBy("symbol").agg(F.min("volatility").alias("usual_volatility"))
+    return usual.where(F.col("usual_volatility") > 0)
+
+
 def arrival_order_drift(ticks: DataFrame, history: int = HISTORY) -> DataFrame:
     """Per symbol, how far volatility in arrival order, as a stream sees it, is from that in trade order."""
     ticks = usable(ticks)
     arrived = split_series(ticks, ARRIVAL_ORDER, before=history - 1)
     live = arrived.ranked(with_volatilities(arrived, {"live": history}))
     live = live.select("symbol", "timestamp", "seq", "price", "live", F.col("rank").alias("arrival_rank"))
+    if arrived.cuts:
+        live = materialize(live, "arrivals")
     traded = split_series(live, before=history - 1, distinct=False, like=ticks)
     return (
         traded.ranked(with_volatilities(traded, {"settled": history}))

@@ -58,7 +58,8 @@ sums AS (
     FROM products GROUP BY symbol HAVING n >= 30 AND c0 > 0 AND isfinite(c0)
 ),
 fits AS (
-    SELECT symbol, unnest(range(11))::INT AS ar_order, n AS differences, unnest([{_NOISE_BY_ORDER}]) / n AS noise_variance
+    SELECT symbol, unnest(range(11))::INT AS ar_order, n AS differences,
+           unnest([{_NOISE_BY_ORDER}]) / n AS noise_variance
     FROM ({with_coefficients("SELECT * FROM sums", 10)})
 )
 SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY aic, ar_order) = 1 AS chosen

@@ -53,6 +53,26 @@ SELECT timestamp, symbol, NULL::VARCHAR AS side, close AS price, volume AS amoun
 """
 
 
+def sided_trade_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade mart with its side inferred from the price moves, since the feed does not say who bought."""
+    mart = scratch_table(spark, "mart")
+    marts.refresh_trade_mart(load(spark, data_dir, "stored_ticks"), mart, infer_sides=True)
+    return mart.read()
+
+
+SIDED_TRADE_MART_SQL = f"""
+WITH {STORED},
+moves AS (
+    SELECT *, CASE sign(close - lag(close) OVER (ORDER BY timestamp, seq))
+              WHEN 1 THEN 'buy' WHEN -1 THEN 'sell' END AS m
+    FROM stored_once WHERE symbol = '{MART_SYMBOL}' AND timestamp IS NOT NULL AND isfinite(close)
+)
+SELECT timestamp, symbol, last_value(m IGNORE NULLS) OVER (ORDER BY timestamp, seq) AS side,
+       close AS price, volume AS amount, final_forecast
+FROM moves
+"""
+
+
 def unique_timestamp_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price mart that passes all four checks: no replays, no incomplete rows, one row per instant."""
     mart = scratch_table(spark, "mart")

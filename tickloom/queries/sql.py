@@ -41,13 +41,14 @@ def with_coefficients(statement: str, order: int) -> str:
         unexplained = f"c{m}" + "".join(f" - f{m - 1}_{j} * c{m - j}" for j in range(1, m))
         noise = "c0" + "".join(f" - f{m - 1}_{j} * c{j}" for j in range(1, m))
         lower = "".join(f", f{m - 1}_{j} - f{m}_{m} * f{m - 1}_{m - j} AS f{m}_{j}" for j in range(1, m))
-        statement = f"SELECT *, if(c0 = 0, 0, ({unexplained}) / ({noise})) AS f{m}_{m}{lower} FROM ({statement} OFFSET 0)"
+        newest = f"if(c0 = 0, 0, ({unexplained}) / ({noise})) AS f{m}_{m}"
+        statement = f"SELECT *, {newest}{lower} FROM ({statement} OFFSET 0)"  # the offset stops DuckDB from inlining
     return f"{statement} OFFSET 0"
 
 
 LOG_PRICE = "ln(CASE WHEN price > 0 THEN price END)"
 IS_USABLE = "symbol IS NOT NULL AND isfinite(price) AND volume IS NOT NULL AND timestamp IS NOT NULL"
-INSTANT = "CASE WHEN epoch_ms >= 0 AND epoch_ms < 253402300800000 THEN make_timestamp(floor(epoch_ms)::BIGINT * 1000) END"
+INSTANT = "if(epoch_ms >= 0 AND epoch_ms < 253402300800000, make_timestamp(floor(epoch_ms)::BIGINT * 1000), NULL)"
 
 TICKS = f"""
 archive AS (SELECT DISTINCT * REPLACE ({_utc("timestamp")}) FROM trade_ticks),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.operators import archive, sketches
+from tickloom.operators import archive, recovery, sketches
 from tickloom.plans import storage
 from tickloom.queries.sql import IS_USABLE, LOG_PRICE, STORED, TICKS, with_volatility
 from tickloom.sources.datasets import load, location
@@ -75,7 +75,7 @@ MERGE_RECOVERED_TICKS_SQL = f"WITH {TICKS}, {_MERGED} SELECT * FROM merged"
 
 def restate_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility values that must be restated once the recovered ticks are merged."""
-    return archive.restate_volatility(load(spark, data_dir, "trade_ticks"), load(spark, data_dir, "recovered_ticks"))
+    return recovery.restate_volatility(load(spark, data_dir, "trade_ticks"), load(spark, data_dir, "recovered_ticks"))
 
 
 RESTATE_VOLATILITY_SQL = f"""
@@ -87,6 +87,11 @@ WHERE b.seq IS NULL OR a.volatility IS DISTINCT FROM b.volatility
 """
 
 
+def restate_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New enriched rows for only those ticks that merging the recovered ticks can affect."""
+    return recovery.restate_enriched(load(spark, data_dir, "trade_ticks"), load(spark, data_dir, "recovered_ticks"))
+
+
 def approx_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols with at least 1% of all ticks, which dominate the cost of every per-symbol job."""
     return sketches.approx_hot_symbols(load(spark, data_dir, "trade_ticks"))

@@ -149,7 +149,9 @@ def volatility_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VOLATILITY_EPISODES_SQL = f"""
 WITH {TICKS},
-levels AS (SELECT *, quantile_disc(volatility, 0.5) OVER (PARTITION BY symbol) AS usual FROM ({with_volatility("usable")})),
+levels AS (
+    SELECT *, quantile_disc(volatility, 0.5) OVER (PARTITION BY symbol) AS usual FROM ({with_volatility("usable")})
+),
 runs AS (
     SELECT *, count(*) FILTER (volatility IS NULL OR volatility <= 2 * usual)
                   OVER (PARTITION BY symbol ORDER BY timestamp, seq) AS run

@@ -1,9 +1,12 @@
 """Folders on any file system that Spark is configured for."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+_COMPLETE = "_SUCCESS"
+
 
 class Folder:
     """One folder on local disk, HDFS or an object store."""
@@ -21,13 +24,13 @@ class Folder:
 
     def has(self, name: str = "") -> bool:
         """Whether an entry, or the folder itself, exists."""
-        return self._files.exists(self._hadoop_path(self.child(name)))
+        return self._files.exists(self._entry(name))
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries that Spark does not treat as hidden; none if the folder is missing."""
         if not self.has(subfolder):
             return []
-        entries = self._files.listStatus(self._hadoop_path(self.child(subfolder)))
+        entries = self._files.listStatus(self._entry(subfolder))
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")  # one call, however many entries
         names = (path.rpartition("/")[2] for path in listing.splitlines())
@@ -35,16 +38,33 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
-        with closing(self._files.open(self._hadoop_path(self.child(name)))) as stream:
+        with closing(self._files.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, name: str, writer: DataFrameWriter) -> None:
-        """Write Parquet files to a new subfolder. An existing one is an error and stays as it is."""
-        writer.mode("errorifexists").parquet(self.child(name))
+    def create(self, name: str, writer: DataFrameWriter, at_once: bool = False) -> None:
+        """Write Parquet files to a new subfolder, and then mark it as complete.
+
+        With ``at_once`` the files are written out of sight and appear together, as far as the file system
+        can rename atomically. An existing subfolder is an error, and stays as it is.
+        """
+        written = f"_writing-{uuid.uuid4().hex}" if at_once else name
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not at_once)
+        writer.mode("errorifexists").parquet(self.child(written))
+        if at_once:
+            if self.has(name) or not self._files.rename(self._entry(written), self._entry(name)):
+                raise FileExistsError(f"Could not create {self.child(name)}")
+            self._files.createNewFile(self._entry(f"{name}/{_COMPLETE}"))
         self._created.add(name)
 
+    def is_complete(self, name: str) -> bool:
+        """Whether the write to a subfolder ran to its end."""
+        return self.has(f"{name}/{_COMPLETE}")
+
     def discard(self, name: str) -> None:
         """Remove a subfolder, or a part of one, if this very object created it; else do nothing."""
         if name.split("/")[0] in self._created:
-            self._files.delete(self._hadoop_path(self.child(name)), True)
+            self._files.delete(self._entry(name), True)
             self._created.discard(name)
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self.child(name))

@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_intermediates: list[tuple[Folder, str]] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used yet."""
@@ -17,9 +21,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and read them back, for a costly result that is needed several times."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    parent, _, name = scratch_folder(rows.sparkSession, purpose).rpartition("/")
+    folder = Folder(rows.sparkSession, parent)
+    folder.create(name, rows.write)
+    _intermediates.append((folder, name))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.child(name))
+
+
+@contextmanager
+def clearing_intermediates() -> Iterator[None]:
+    """Remove what this process materializes inside the block. Results must be written before it ends."""
+    first = len(_intermediates)
+    try:
+        yield
+    finally:
+        while len(_intermediates) > first:
+            folder, name = _intermediates.pop()
+            folder.discard(name)
 
 
 @contextmanager

@@ -13,7 +13,6 @@ from typing import NamedTuple, Protocol
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import utc_date
@@ -84,7 +83,7 @@ class ParquetTable:
     def has_batch(self, batch: str) -> bool:
         """Whether a write with this label is complete."""
         names = (name for name in self.folder.names() if name.split("-", 2)[2:] == [batch])
-        return any(self.folder.has(f"{name}/_SUCCESS") for name in names)
+        return any(map(self.folder.is_complete, names))
 
     def superseded(self) -> list[str]:
         """Subfolders that later writes have replaced, for a retention policy to clear."""
@@ -100,7 +99,7 @@ class ParquetTable:
     def _writes(self, without: str | None = None) -> Iterator[_Write]:
         """Complete writes, newest first."""
         for match in map(_WRITE_NAME.fullmatch, reversed(self.folder.names())):
-            if match and (without is None or match[3] != without) and self.folder.has(f"{match[0]}/_SUCCESS"):
+            if match and (without is None or match[3] != without) and self.folder.is_complete(match[0]):
                 yield _Write(match[0], match[2], match[3])
 
     def _parts(self, write: _Write) -> dict[str, str]:
@@ -137,9 +136,9 @@ class ParquetTable:
         number = max((int(name[:10]) for name in self.folder.names()), default=0) + 1
         # Rebalancing gives few files per partition value, and still splits a large one over tasks.
         writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         name = f"{number:010d}-{kind}" + (f"-{batch}" if batch else "")
-        self.folder.create(name, writer)
+        # Another stream may follow what this one appends, and must not get half a batch.
+        self.folder.create(name, writer, at_once=kind == "append" and batch is not None)
         self._written_schemas = {name: rows.schema}
 
 

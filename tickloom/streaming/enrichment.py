@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,7 +70,6 @@ def _enrich_batch(ticks: DataFrame, history: DataFrame, model: ForecastModel, co
 
 def _with_stored_count(series: Series, window: int) -> Series:
     """Stored ticks come before all others, so they are also the first to leave a window."""
-    so_far = series.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     left_behind = F.row_number().over(series.window) - series.depth(window)
-    count = F.greatest(F.count_if("is_seed").over(so_far) - left_behind, F.lit(0)).cast("int")
+    count = F.greatest(F.count_if("is_seed").over(series.so_far) - left_behind, F.lit(0)).cast("int")
     return replace(series, rows=series.rows.withColumn("stored_in_window", count))

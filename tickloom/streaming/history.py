@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.operators.joins import join_lookup
 from tickloom.operators.series import ARRIVAL_ORDER, Series, newest
 from tickloom.operators.ticks import decode_records, usable
 from tickloom.operators.volatility import with_volatility
@@ -17,6 +18,12 @@ from tickloom.streaming.runner import Run
 PRICE_HISTORY = "symbol string, ticks_seen bigint, last_seq bigint, prices array<double>"
 
 
+def without_replays(rows: DataFrame, progress: DataFrame) -> DataFrame:
+    """The rows past their symbol's ``last_seq``. In a stream in ``seq`` order, the others came before."""
+    marked = join_lookup(rows, progress.select("symbol", "last_seq"), ["symbol"], "left")
+    return marked.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))).drop("last_seq")
+
+
 def advance(history: DataFrame, ticks: DataFrame, length: int, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The history after these distinct ticks, with at most ``length`` prices per symbol."""
     in_order = F.sort_array(F.collect_list(F.struct(*order, "price")))["price"]

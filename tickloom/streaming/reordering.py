@@ -14,8 +14,8 @@ from tickloom.operators.ticks import usable
 from tickloom.operators.volatility import with_volatility
 from tickloom.settings import HISTORY
 from tickloom.sources.tables import ParquetTable, Table, write_together
-from tickloom.streaming.history import PRICE_HISTORY, advance, behind_history
-from tickloom.streaming.runner import Run, after_seq
+from tickloom.streaming.history import PRICE_HISTORY, advance, behind_history, without_replays
+from tickloom.streaming.runner import Run
 
 _TICK = ["seq", "symbol", "timestamp", "price"]
 _JUDGED_TICK = "seq bigint, symbol string, timestamp timestamp, price double, verdict string, last_seq bigint"
@@ -56,9 +56,9 @@ def _state(spark: SparkSession, run: Run) -> tuple[ParquetTable, ParquetTable]:
 def _judge(rows: DataFrame, earlier: DataFrame, wait: int) -> DataFrame:
     """A verdict on the new ticks and the waiting ones, among which is always the one that set the clock."""
     waiting = earlier.where(F.col("verdict") == "waiting").drop("verdict")
-    arrived = after_seq(rows, earlier).withColumn("last_seq", F.col("seq"))
+    arrived = without_replays(rows, waiting.dropDuplicates(["symbol"])).withColumn("last_seq", F.col("seq"))
     series = split_series(arrived.unionByName(waiting), ARRIVAL_ORDER)
-    clocked = series.running(series.rows, maxima={"clock": F.col("timestamp"), "last_seq": F.col("last_seq")})
+    clocked = series.running_maxima({"clock": F.col("timestamp"), "last_seq": F.col("last_seq")})
     verdict = (
         F.when(seconds_between("timestamp", "clock") > wait, "too_late")
         .when(seconds_between("timestamp", "clock_overall") >= wait, "released")

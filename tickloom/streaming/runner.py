@@ -23,6 +23,7 @@ class Run:
 
     checkpoint: str
     until_drained: bool = False
+    every: int = 0  # seconds between micro-batches; a longer pause gives fewer, larger files
 
     def state(self, spark: SparkSession, name: str, schema: str) -> ParquetTable:
         """A table for what the job carries between batches. It is kept, or lost, with the read position."""
@@ -30,8 +31,8 @@ class Run:
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream that has its own sink."""
-        writer = writer.option("checkpointLocation", self.checkpoint)
-        return (writer.trigger(availableNow=True) if self.until_drained else writer).start()
+        trigger = {"availableNow": True} if self.until_drained else {"processingTime": f"{self.every} seconds"}
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
@@ -49,11 +50,6 @@ class Run:
         return f"{stream_id.replace('-', '')}-{batch}"
 
 
-def after_seq(rows: DataFrame, state: DataFrame, column: str = "last_seq") -> DataFrame:
-    """Drop replays of earlier batches from a stream in ``seq`` order: rows not past the state's newest."""
-    return rows.where(~(F.col("seq") <= state.agg(F.max(column)).scalar()).eqNullSafe(True))
-
-
 def consecutive_slices(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
     """Cut a table into about equal ranges of a never-null column, lowest first."""
     quantiles = F.percentile_approx(position, [index / count for index in range(1, count)] or [1.0], 100)

@@ -1,4 +1,4 @@
-"""Live signals from streams of typed rows in ``seq`` order. A replayed row counts once."""
+"""Live signals from streams in which each symbol's rows come in ``seq`` order. A replayed row counts once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from tickloom.operators.volatility import with_volatility
 from tickloom.settings import HISTORY
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table, write_together
-from tickloom.streaming.history import PRICE_HISTORY, advance, behind_history
-from tickloom.streaming.runner import Run, after_seq
+from tickloom.streaming.history import PRICE_HISTORY, advance, behind_history, without_replays
+from tickloom.streaming.runner import Run
 
 _OPEN_FORECAST = "symbol string, seq bigint, timestamp timestamp, final_forecast double, scored bigint, missed double"
 
@@ -43,7 +43,7 @@ def alert_on_spikes(
 
     def handle(rows: DataFrame, batch: str) -> None:
         history = histories.read_before(batch)
-        arrived = after_seq(rows, history).distinct()
+        arrived = without_replays(rows, history).distinct()
         write_together(
             spark,
             lambda: alerts.append(spikes(arrived, history), batch),
@@ -70,11 +70,12 @@ def score_forecasts(stored: DataFrame, run: Run, scores: Table) -> StreamingQuer
             "scored": F.coalesce("scored", F.col("error").isNotNull().cast("long")),
             "missed": F.coalesce("missed", F.abs("error"), F.lit(0.0)),
         }
-        return series.running(rows, sums=tallies).select(*schemas.names(_OPEN_FORECAST), "close", "earlier", "error")
+        return series.running_sums(tallies, rows).select(*schemas.names(_OPEN_FORECAST), "close", "earlier", "error")
 
     def handle(rows: DataFrame, batch: str) -> None:
         carried = open_forecasts.read_before(batch)
-        with cached(settle(after_seq(rows, carried, "seq").unionByName(carried, allowMissingColumns=True))) as settled:
+        arrived = without_replays(rows, carried.withColumnRenamed("seq", "last_seq"))
+        with cached(settle(arrived.unionByName(carried, allowMissingColumns=True))) as settled:
             new_scores = settled.where(F.col("error").isNotNull()).selectExpr(
                 "earlier.seq AS seq",
                 "symbol",

@@ -68,7 +68,7 @@ def drop_retries(
 def append_disorder(records: DataFrame) -> int:
     """The most seconds, rounded up, by which a record's ``appended_at`` lies behind an earlier record's."""
     series = split_series(records, ARRIVAL_ORDER, keys=[], distinct=False)
-    rows = series.running(series.rows, maxima={"latest": F.col("appended_at")})
+    rows = series.running_maxima({"latest": F.col("appended_at")})
     return rows.agg(F.ceil(F.max(seconds_between("appended_at", "latest")))).collect()[0][0] or 0
 
 
