@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Lets the many streams that the tests start share compiled code and Python workers.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

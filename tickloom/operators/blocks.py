@@ -28,6 +28,7 @@ _COSTLY_TASKS = (3, 3_000, 1_000_000)
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 250_000  # a larger input gets larger blocks
 _MIN_STRIDE = 64
+_MAX_SAMPLED_COPIES = 6  # copies make a block that many times larger at worst
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ class Cuts:
         """Take the marks from a ranked sample. Their number is bounded by that of the blocks."""
         place = F.col("rank") - 1 + sizes.marks[1]
         is_mark = (place >= sizes.stride) & (place % sizes.stride).isin(*sizes.marks)
-        is_crowd = F.col("count") > sizes.stride
+        is_crowd = F.col("count") > _MAX_SAMPLED_COPIES
         marks = F.sort_array(F.collect_list(F.when(is_mark, F.struct(*order))))
         cuts = sample.where(is_mark | is_crowd).groupBy(*keys)
         table = cuts.agg(marks.alias("_marks"), F.bool_or(is_crowd).alias("_has_crowd")).toArrow()
@@ -110,7 +111,7 @@ class Cuts:
 
     @property
     def has_crowd(self) -> bool:
-        """Whether a row has more copies than a block should hold. No cut parts those; merge them first."""
+        """Whether some row has very many copies. No cut parts those, so they must be merged first."""
         return bool(pc.any(self.table["_has_crowd"]).as_py())
 
     def broadcast_if_few(self, per_block: DataFrame) -> DataFrame:

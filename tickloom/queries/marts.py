@@ -7,7 +7,7 @@ from tickloom.operators.marts import of_symbol
 from tickloom.plans import end_to_end, marts
 from tickloom.queries.sql import STORED
 from tickloom.settings import MART_SYMBOL
-from tickloom.sources.datasets import load
+from tickloom.sources.datasets import load, location
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import scratch_table
 from tickloom.streaming.runner import replay
@@ -41,9 +41,9 @@ PRICE_MART_SQL = f"WITH {STORED} SELECT * FROM mart"
 
 
 def trade_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the mart in its trade shape, with side, price and amount, and read it back."""
+    """Rebuild the mart with side, price and amount, the stored table's own if it has them, and read it back."""
     mart = scratch_table(spark, "mart")
-    marts.refresh_trade_mart(load(spark, data_dir, "stored_ticks"), mart)
+    marts.refresh_trade_mart(spark.read.parquet(location(data_dir, "stored_ticks")), mart)
     return mart.read()
 
 

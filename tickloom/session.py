@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With the default of 100, a micro-batch evicts the generated classes that the next one needs again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
