@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tickloom import commands
-from tickloom.cli import main
+from tickloom.cli import CHECKS_FAILED, main
 from tickloom.queries.catalog import public_functions
 
 STREAM = "--checkpoint {out}/checkpoint --until-drained"
@@ -59,7 +59,7 @@ def test_the_separate_stages_give_the_mart_of_the_single_job(tickloom, table):
 
 def test_the_gate_fails_the_build_only_for_a_broken_mart(tickloom, capsys):
     assert tickloom(f"price-mart --source {STORED} --target {{out}}/mart") == 0
-    assert tickloom("quality-gate --mart {out}/mart") == 1
+    assert tickloom("quality-gate --mart {out}/mart") == CHECKS_FAILED
     assert "unique(timestamp)" in capsys.readouterr().err
     assert tickloom(f"unique-mart --source {STORED} --target {{out}}/mart --rejects {{out}}/rejects") == 0
     assert tickloom("quality-gate --mart {out}/mart") == 0

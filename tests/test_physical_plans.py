@@ -36,6 +36,11 @@ def test_no_rows_are_paired_off(plan, name):
     assert "CartesianProduct" not in text and "NestedLoop" not in text
 
 
+def test_only_the_newest_ticks_are_shuffled_for_a_current_forecast(plan):
+    before_any_shuffle = plan("multi_step_forecast").rpartition(" Exchange ")[2]
+    assert "WindowGroupLimit" in before_any_shuffle
+
+
 def test_the_mart_symbol_and_the_checked_column_reach_the_scan(plan):
     text = plan("check_unique")
     assert "EqualTo(symbol,BINANCE:BTCUSDT)" in text

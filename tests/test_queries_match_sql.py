@@ -1,30 +1,48 @@
 """Every query that has a DuckDB statement gives that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.comparing import assert_same_rows, duckdb_rows
-from tickloom.queries.catalog import MODULES, public_functions
+from tests.comparing import assert_same_rows, duckdb_rows, rows_of
+from tickloom.operators.blocks import BLOCK_ROWS_SETTING
+from tickloom.queries.catalog import MODULES, QUERIES
 
-STATED = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
+STATEMENTS = {
+    name.removesuffix("_SQL").lower(): statement
     for module in MODULES
-    for name, query in public_functions(module).items()
-    if hasattr(module, f"{name.upper()}_SQL")
-]
+    for name, statement in vars(module).items()
+    if name.endswith("_SQL")
+}
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_generated_tables(spark, sample_dir, query, statement):
-    assert_same_rows(query(spark, sample_dir), duckdb_rows(sample_dir, statement))
+def started(request, test, spark, data_dir: str):
+    """The results of a test's selected queries. Small jobs mostly wait, so several run at a time."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: rows_of(query(spark, data_dir)), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("small_blocks")
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_odd_rows_with_long_series_cut(spark, awkward_dir, query, statement):
-    expected = duckdb_rows(awkward_dir, statement)
-    assert expected
-    assert_same_rows(query(spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    yield from started(request, test_on_generated_tables, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, "40")
+    yield from started(request, test_on_odd_rows_with_long_series_cut, session, awkward_dir)
 
 
-def test_every_statement_belongs_to_a_query():
-    assert len(STATED) == sum(name.endswith("_SQL") for module in MODULES for name in vars(module))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_generated_tables(sample_results, sample_dir, name):
+    assert_same_rows(sample_results[name].result(), duckdb_rows(sample_dir, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows_with_long_series_cut(awkward_results, awkward_dir, name):
+    expected = duckdb_rows(awkward_dir, STATEMENTS[name])
+    assert expected
+    assert_same_rows(awkward_results[name].result(), expected)

@@ -90,7 +90,7 @@ def test_large_blocks_need_few_copies_and_a_small_sample(before):
 def test_newest_rows_of_each_symbol(spark):
     rows = skewed(spark)
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("timestamp"), F.desc("seq")))
-    assert_same_rows(newest(rows, 40).rows, rows.withColumn("age", age).where("age <= 40").drop("age"))
+    assert_same_rows(newest(rows.union(rows), 40).rows, rows.withColumn("age", age).where("age <= 40").drop("age"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -15,10 +15,13 @@ from tickloom.operators.marts import latest_rows
 from tickloom.operators.ticks import archive_records
 from tickloom.plans.marts import refresh_price_mart, refresh_trade_mart
 from tickloom.plans.storage import append_unseen
+from tickloom.sources import topics
 from tickloom.sources.locations import open_table, open_topic
 from tickloom.sources.scratch import clearing_intermediates, materialize, scratch_folder
 from tickloom.sources.tables import DatedTable
 from tickloom.sources.topics import from_kafka, to_kafka
+from tickloom.streaming.runner import Run
+from tickloom.streaming.topic_jobs import publish_feed
 
 
 def ids(rows) -> list[int]:
@@ -147,6 +150,18 @@ def test_records_go_to_kafka_keyed_by_symbol_with_their_origin(spark):
     assert [tuple(header) for header in record.headers] == [("seq", b"12")]
 
 
+def test_the_feed_stream_hands_its_records_and_options_to_the_kafka_sink(spark, table, tmp_path, monkeypatch):
+    # There is no broker, so the Parquet sink takes the connector's place. It gets its path as an option.
+    monkeypatch.setattr(topics, "_KAFKA", "parquet")
+    topic, inbox = open_topic(spark, f"kafka://one:9092/ticks?path={tmp_path}/sent"), table("inbox", schemas.FEED_FRAME)
+    inbox.append(frame_of(spark, [{"frame_id": 7, "message": '{"type":"trade","data":[{"s":"A"}]}'}], inbox.schema))
+    subscriptions, run = frame_of(spark, [{"symbol": "A"}], schemas.SUBSCRIPTION), Run(f"{tmp_path}/checkpoint", True)
+    publish_feed(inbox.read_stream(), run, subscriptions, topic).awaitTermination()
+    [record] = table("sent").read().collect()
+    assert record.key == b"A" and record.value == b'{"symbol":"A","price":null,"volume":null,"timestamp":null}'
+    assert dict(record.headers) == {"frame_id": b"7", "position": b"0"}
+
+
 def test_kafka_rows_get_a_unique_seq_that_rises_in_each_partition(spark):
     places = [(0, 5), (1, 5), (0, 6), (2, 4_000_000_000)]
     rows = [{"value": b"v", "partition": number, "offset": offset, "timestamp": at(0)} for number, offset in places]

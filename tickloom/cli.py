@@ -12,13 +12,15 @@ from tickloom.session import build_session
 from tickloom.sources.scratch import clearing_intermediates
 from tickloom.streaming.runner import Run
 
+CHECKS_FAILED = 3  # the exit status for bad data; 1 is a crash, and 2 a wrong command line
+
 _LOCATIONS = (
     "A table is a folder, or jdbc:<url>#<table>. A topic is a folder, or kafka://<servers>/<topic>?<option>=<value>."
 )
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a quality check failed."""
+    """Run one job, and give its exit status."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if "checkpoint" in options:
@@ -28,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             command(build_session(), **options)
     except QualityGateError as error:
         print(f"Quality checks failed: {error}", file=sys.stderr)
-        return 1
+        return CHECKS_FAILED
     return 0
 
 

@@ -10,7 +10,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import is_finite
@@ -126,19 +126,12 @@ def ar_order_selection(ticks: DataFrame, max_order: int = 10, min_differences: i
         .groupBy("symbol")
         .agg(F.count("move").alias("differences"), sums.alias("sums"))
         .where((count >= min_differences) & (squares > 0) & is_finite(squares))
-        .withColumn("shares", noise_shares("sums"))
-        .withColumn("variances", F.transform("shares", lambda share: share * (squares / count)))
-        .withColumn("criteria", F.transform("variances", lambda variance, order: count * F.log(variance) + 2 * order))
-    )
-    best_order = F.array_position("criteria", F.array_min("criteria")) - 1
-    return symbols.select("*", F.posexplode("variances").alias("ar_order", "noise_variance")).select(
-        "symbol",
-        "ar_order",
-        "differences",
-        "noise_variance",
-        F.get("criteria", "ar_order").alias("aic"),
-        (F.col("ar_order") == best_order).alias("chosen"),
     )
+    fits = symbols.select("*", F.posexplode(noise_shares("sums")).alias("ar_order", "share"))
+    variance = (F.col("share") * (squares / count)).alias("noise_variance")
+    aic = (count * F.log(variance) + 2 * F.col("ar_order")).alias("aic")
+    is_best = F.row_number().over(Window.partitionBy("symbol").orderBy("aic", "ar_order")) == 1  # one row per order
+    return fits.select("symbol", "ar_order", "differences", variance, aic).withColumn("chosen", is_best)
 
 
 def _error(forecast: str) -> Column:

@@ -8,7 +8,7 @@ from tickloom.functions.times import HOUR, shifted
 from tickloom.operators.bars import interval_closes
 from tickloom.operators.joins import join_lookup
 from tickloom.operators.series import split_series
-from tickloom.operators.ticks import priced
+from tickloom.operators.ticks import all_present, priced
 from tickloom.settings import MART_SYMBOL
 
 
@@ -38,9 +38,14 @@ def asof_price(ticks: DataFrame, benchmark: str = MART_SYMBOL) -> DataFrame:
 
 def hourly_returns(ticks: DataFrame) -> DataFrame:
     """The log return between the closes of each two consecutive UTC hours in which a symbol traded."""
-    closes = interval_closes(ticks, HOUR)
-    earlier = closes.select("symbol", shifted("bar_start", HOUR).alias("bar_start"), F.col("close").alias("earlier"))
-    pairs = closes.join(earlier, ["symbol", "bar_start"])
+    # Each close is filed under its own hour and under the next, so that the ticks are read only once.
+    closes = interval_closes(ticks, HOUR).withColumn("hours_ago", F.explode(F.lit([0, 1])))
+    close, earlier = (F.max(F.when(F.col("hours_ago") == hours, F.col("close"))) for hours in (0, 1))
+    pairs = (
+        closes.groupBy("symbol", shifted("bar_start", F.col("hours_ago") * HOUR).alias("bar_start"))
+        .agg(close.alias("close"), earlier.alias("earlier"))
+        .where(all_present("close", "earlier"))
+    )
     return pairs.select("symbol", "bar_start", log_ratio(F.col("close"), F.col("earlier")).alias("log_return"))
 
 

@@ -176,7 +176,7 @@ def residual_features(ticks: DataFrame, model: ForecastModel = STANDARD_MODEL) -
         linear = autoregression.fit_windows(prices, sizes, model.ar_order)
         return volatilities, _unless_failed(linear, autoregression.residuals(prices, sizes, linear))
 
-    series = newest(usable(ticks).drop("volume").distinct(), model.reach + 1)
+    series = newest(usable(ticks), model.reach + 1)
     rows, outputs = with_volatility(series, model.history), "volatilities array<double>, residuals array<double>"
     windows = _fit(series, rows, fit, outputs, ["symbol"], model, "realized_volatility", only=_is_newest(series))
     size, position = F.col("window_size"), F.col("position")
@@ -204,7 +204,7 @@ def multi_step_forecast(ticks: DataFrame, steps: int = 10, model: ForecastModel
             differences = np.column_stack([differences, autoregression.next_difference(differences, coefficients)])
         return [prices[:, -1:] + differences[:, -steps:].cumsum(axis=1)]
 
-    series = newest(usable(ticks).drop("volume").distinct(), model.history)
+    series = newest(usable(ticks), model.history)
     keep = ["symbol", "seq", "price"]
     paths = _fit(series, series.rows, fit, "path array<double>", keep, model, only=_is_newest(series))
     return (

@@ -32,8 +32,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), on, how)
 
     rows, lookup = _with_salt_counts(rows, lookup, on)
-    # The salt comes from the row's values, so a retried task sends each row to the same place.
-    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts")).drop("_salts")
+    # Not random, so that a retried task sends each row to the same place. The partition spreads copies.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts")
+    rows = rows.withColumn("_salt", salt).drop("_salts")
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
 

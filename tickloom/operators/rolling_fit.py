@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.series import Series
@@ -34,14 +35,17 @@ def fit_rolling(
     array column. NaN becomes null, and so do all outputs of a row that has fewer than ``min_history``
     values or fails the condition ``only``.
     """
-    wanted = series.own & (series.depth(history) >= min_history)
-    prepared = rows.sortWithinPartitions(*series.block, *series.order).select(
-        *dict.fromkeys([*keep, *inputs]),
-        series.depth(history).alias("window_size"),
-        series.own.alias("_emit"),
-        (wanted if only is None else wanted & only.eqNullSafe(True)).alias("_fit"),
-    )
+    wanted = series.own & (F.col("window_size") >= min_history)
     passed = [*keep, "window_size"]
+    prepared = (
+        rows.withColumn("window_size", series.depth(history))
+        .sortWithinPartitions(*series.block, *series.order)
+        .select(
+            *dict.fromkeys([*passed, *inputs]),
+            series.own.alias("_emit"),
+            (wanted if only is None else wanted & only.eqNullSafe(True)).alias("_fit"),
+        )
+    )
     added = StructType.fromDDL(outputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

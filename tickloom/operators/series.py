@@ -19,6 +19,8 @@ from tickloom.sources.scratch import materialize
 TRADE_ORDER = ("timestamp", "seq")
 ARRIVAL_ORDER = ("seq",)
 
+_PARTITION_GROUPS = 4096
+
 
 @dataclass(frozen=True)
 class Series:
@@ -75,7 +77,7 @@ class Series:
         Each sum also comes as ``<name>_overall``, over the whole series. Pass ``rows`` if the terms need
         window columns that were added to them.
         """
-        source = self._once() if rows is None else rows
+        source = self._without_copies() if rows is None else rows
         return self._running(F.sum, _add, terms, self.rows if rows is None else rows, source)
 
     def running_maxima(self, terms: Mapping[str, Column], rows: DataFrame | None = None) -> DataFrame:
@@ -85,9 +87,11 @@ class Series:
 
     def ranked(self, rows: DataFrame | None = None) -> DataFrame:
         """The own rows with their ``rank`` in the series, from 1, and its length, ``rank_overall``."""
-        return self._running(F.sum, _add, {"rank": F.lit(1)}, self.rows if rows is None else rows, self._once())
+        rows = self.rows if rows is None else rows
+        return self._running(F.sum, _add, {"rank": F.lit(1)}, rows, self._without_copies())
 
-    def _once(self) -> DataFrame | None:
+    def _without_copies(self) -> DataFrame | None:
+        """The cheapest source for block totals in which each row stands once."""
         return self.rows if self.has_copies else self.unshuffled
 
     def _running(
@@ -146,17 +150,17 @@ def split_series(
 
 
 def newest(rows: DataFrame, count: int, order: Sequence[str] = TRADE_ORDER) -> Series:
-    """The last ``count`` of each symbol's rows, which must be distinct.
+    """The last ``count`` distinct rows of each symbol.
 
-    Spark trims each input partition before the shuffle, and a salted first pass keeps what is left
-    of a busy symbol from meeting in one task.
+    Spark trims each input partition before the shuffle, so most rows never move. A first pass over
+    groups of partitions keeps what is left of a busy symbol from meeting in one task.
     """
     backwards = [F.desc(column) for column in order]
-    salt = F.pmod(F.xxhash64(*order), F.lit(rows.sparkSession.sparkContext.defaultParallelism))
-    for partition in (["symbol", salt], ["symbol"]):
-        age = F.row_number().over(Window.partitionBy(*partition).orderBy(*backwards))
-        rows = rows.withColumn("_age", age).where(F.col("_age") <= count)
-    return Series(rows.drop("_age"), ("symbol",), tuple(order))
+    rows = rows.withColumn("_group", F.spark_partition_id() % _PARTITION_GROUPS)
+    for keys in (["symbol", "_group"], ["symbol"]):
+        age = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*backwards))
+        rows = rows.withColumn("_age", age).where(F.col("_age") <= count).dropDuplicates([*keys, *order])
+    return Series(rows.drop("_group", "_age"), ("symbol",), tuple(order))
 
 
 def value_at_rank(column: str, rank: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom import schemas
 from tickloom.sources.tables import ParquetTable
 
+_KAFKA = "kafka"
 _MAX_PARTITIONS = 1 << 12
 _MAX_TRADES_PER_FRAME = 1 << 20
 
@@ -41,15 +42,15 @@ class KafkaTopic:
 
     def publish(self, records: DataFrame) -> None:
         """Send a table of records."""
-        to_kafka(records).write.format("kafka").options(**self.options, topic=self.name).save()
+        to_kafka(records).write.format(_KAFKA).options(**self.options, topic=self.name).save()
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of records."""
-        return to_kafka(records).writeStream.format("kafka").options(**self.options, topic=self.name)
+        return to_kafka(records).writeStream.format(_KAFKA).options(**self.options, topic=self.name)
 
     def read_stream(self) -> DataFrame:
         """The records as they arrive."""
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.options, subscribe=self.name).load())
+        return from_kafka(self.spark.readStream.format(_KAFKA).options(**self.options, subscribe=self.name).load())
 
 
 class FolderTopic:

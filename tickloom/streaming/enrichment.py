@@ -56,7 +56,7 @@ def enrich_topic(
 
 def _rebuilt_history(stored: DataFrame, empty: DataFrame, model: ForecastModel) -> DataFrame:
     closes = stored.where(F.col("symbol").isNotNull() & is_finite("close"))
-    closes = closes.select("symbol", "seq", F.col("close").alias("price")).distinct()
+    closes = closes.select("symbol", "seq", F.col("close").alias("price"))
     return advance(empty, closes, model.reach).withColumn("ticks_seen", F.lit(0).cast("long"))
 
 

@@ -25,7 +25,7 @@ def without_replays(rows: DataFrame, progress: DataFrame) -> DataFrame:
 
 
 def advance(history: DataFrame, ticks: DataFrame, length: int, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The history after these distinct ticks, with at most ``length`` prices per symbol."""
+    """The history after these ticks, with at most ``length`` prices per symbol. A copy adds no price."""
     in_order = F.sort_array(F.collect_list(F.struct(*order, "price")))["price"]
     prices = newest(ticks, length, order).rows.groupBy("symbol").agg(in_order.alias("new_prices"))
     counts = ticks.groupBy("symbol").agg(F.count("*").alias("new_ticks"), F.max("seq").alias("new_seq"))

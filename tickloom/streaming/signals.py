@@ -28,7 +28,7 @@ def alert_on_spikes(
     histories = run.state(spark, "history", PRICE_HISTORY)
 
     def spikes(arrived: DataFrame, history: DataFrame) -> DataFrame:
-        series = split_series(behind_history(arrived, history), ["is_new", "seq"], before=window, distinct=False)
+        series = split_series(behind_history(arrived, history), ["is_new", "seq"], before=window)
         rows = with_volatility(series, window).withColumns(
             {
                 "previous_price": series.previous("price"),
@@ -43,7 +43,7 @@ def alert_on_spikes(
 
     def handle(rows: DataFrame, batch: str) -> None:
         history = histories.read_before(batch)
-        arrived = without_replays(rows, history).distinct()
+        arrived = without_replays(rows, history)
         write_together(
             spark,
             lambda: alerts.append(spikes(arrived, history), batch),
