@@ -48,7 +48,7 @@ def test_frame_files_load_once_whatever_their_names_and_order(spark, table, tmp_
 
 
 def test_rejected_records_keep_their_bytes(spark, table):
-    records = [record(tick(1, 0.0)), record(tick(2, 1.0), value=b"\xfa\xfb")]
+    records = [record(tick(1, 0.0)), record(tick(2, 1.0), value=b"\xfa\xfb")]  # made-up bytes that are no UTF-8
     ingest.conform_records(frame_of(spark, records, schemas.TOPIC_RECORD), table("ticks"), table("rejects"))
     assert by_seq(table("ticks"), "price") == {1: 0.0}
     assert by_seq(table("rejects"), "value") == {2: b"\xfa\xfb"}

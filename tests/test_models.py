@@ -12,6 +12,7 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import awkward_ticks, frame_of, tick, ticks_of, walk
 from tickloom.operators import direction, garch, regimes, sketches, volatility_reports
+from tickloom.operators.blocks import BLOCK_ROWS_SETTING
 from tickloom.queries.forecasts import TRAINING_CUTOFF
 
 TICKS = awkward_ticks() + ticks_of([3.0] * 120, "STILL")
@@ -104,6 +105,13 @@ def test_direction_model_predicts_held_out_moves(spark):
     assert squared_error([row for row in found if row["symbol"] == "A"]) < 0.22
 
 
+def test_direction_features_do_not_depend_on_the_cuts(spark, configured):
+    ticks = frame_of(spark, bouncing_ticks())
+    with configured(BLOCK_ROWS_SETTING, 40):
+        in_blocks = direction.direction_examples(ticks)
+    assert_same_rows(in_blocks, direction.direction_examples(ticks))
+
+
 def test_direction_model_sees_nothing_of_the_future(spark):
     ticks = bouncing_ticks()
     cut_short = direction.pooled_direction_model(frame_of(spark, ticks[:1600]), TRAINING_CUTOFF)

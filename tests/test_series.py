@@ -71,6 +71,14 @@ def test_a_crowd_of_copies_is_merged_before_the_shuffle(spark, configured):
     assert_same_rows(series.rows.select(rows.columns), rows)
 
 
+def test_the_cuts_stay_few_when_many_short_series_have_crowds(spark, configured):
+    rows = skewed(spark, 1000)
+    with configured(BLOCK_ROWS_SETTING, 64):
+        series = split_series(rows.withColumn("n", F.expr("explode(sequence(1, 9))")).drop("n"))
+    assert series.cuts.table.num_rows == 2
+    assert_same_rows(series.rows.select(rows.columns), rows)
+
+
 def test_a_sample_too_long_for_one_task_is_split_too(spark, configured):
     rows = skewed(spark, 60_000).withColumn("symbol", F.lit("HOT"))
     with configured(BLOCK_ROWS_SETTING, 300):

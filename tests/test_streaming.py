@@ -14,6 +14,7 @@ from tickloom.operators.stored_audits import enrichment_totals
 from tickloom.queries import marts, streams
 from tickloom.sources.datasets import load
 from tickloom.sources.tables import ParquetTable
+from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import history, reordering, signals, topic_jobs, upserts
 from tickloom.streaming.enrichment import enrich_topic
 from tickloom.streaming.runner import Run, deliveries
@@ -110,6 +111,18 @@ def test_a_new_checkpoint_appends_to_the_table_of_a_lost_one(spark, table, tmp_p
     assert_same_rows(table("enriched").read(), enrich(frame_of(spark, ticks)), rel=0)
 
 
+def test_a_folder_topic_is_read_file_by_file_and_an_empty_one_changes_no_history(spark, tmp_path, run, deliver):
+    ticks = ticks_of([100.0, 110.0, 99.0])
+    for rows in (ticks[:2], [], ticks[2:], []):
+        deliver(list(map(record, rows)))
+    stream = FolderTopic(spark, str(tmp_path / "inbox"), max_files=1).read_stream()
+    query = history.track_history(stream, run, str(tmp_path / "history"))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 3
+    [state] = history.read_windows(spark, str(tmp_path / "history")).collect()
+    assert state == ("A", 3, 2, [100, 110, 99], [0, 0, 0.100335])
+
+
 def read_table(spark, path: str):
     return ParquetTable(spark, path).read()
 

@@ -3,6 +3,13 @@
 The cuts come from a sample of the full sort key, so they also divide a crowd of ticks that share a
 timestamp. The sample decides only how even the blocks are. The stretch that is copied across a cut
 spans as many *sampled* rows as the window needs, and so at least that many real ones.
+
+Each cut has three marks. How many marks a row has passed tells its block, and whether it is copied:
+
+    marks passed      0      |      1       |      2       |      3
+    own row of     block 0   |   block 0    |   block 1    |   block 1
+    copied to                |   block 1    |   block 0    |
+                                           cut
 """
 
 import math
@@ -105,7 +112,8 @@ class Cuts:
         is_mark = (place >= sizes.stride) & (place % sizes.stride).isin(*sizes.marks)
         is_crowd = F.col("count") > _MAX_SAMPLED_COPIES
         marks = F.sort_array(F.collect_list(F.when(is_mark, F.struct(*order))))
-        cuts = sample.where(is_mark | is_crowd).groupBy(*keys)
+        # Crowds that are no marks gather in one row without a key, however many series have one.
+        cuts = sample.where(is_mark | is_crowd).groupBy(*[F.when(is_mark, F.col(key)).alias(key) for key in keys])
         table = cuts.agg(marks.alias("_marks"), F.bool_or(is_crowd).alias("_has_crowd")).toArrow()
         return cls(table, keys, order, sizes) if table.num_rows else None
 

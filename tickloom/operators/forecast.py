@@ -4,7 +4,7 @@ The linear part is an autoregression on price differences, fitted by Yule-Walker
 its in-sample errors from position and volatility, and their prediction corrects it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -217,7 +217,7 @@ def multi_step_forecast(ticks: DataFrame, steps: int = 10, model: ForecastModel
 def _fit(
     series: Series,
     rows: DataFrame,
-    fit,
+    fit: Callable,
     outputs: str,
     keep: Sequence[str],
     model: ForecastModel,
@@ -230,7 +230,7 @@ def _fit(
 
 def _fit_every_tick(
     ticks: DataFrame,
-    fit,
+    fit: Callable,
     outputs: str,
     model: ForecastModel,
     keep: Sequence[str] = ("seq", "symbol"),

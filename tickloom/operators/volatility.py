@@ -38,8 +38,8 @@ def with_volatilities(series: Series, windows: Mapping[str, int]) -> DataFrame:
     It is the population standard deviation of the window's log returns: 0 on a first tick, and
     otherwise null while the window holds a price that is not positive.
     """
-    so_far = series.so_far
-    totals = {f"{name}_so_far": F.sum(digit).over(so_far) for name, digit in moments.digits("log_return").items()}
+    digits = moments.digits("log_return")
+    totals = {f"{name}_so_far": F.sum(digit).over(series.so_far) for name, digit in digits.items()}
     rows = with_log_returns(series).withColumns({**totals, "_prices": F.row_number().over(series.window)})
     earlier = {f"{total}_{size}": F.lag(total, size - 1, 0) for total in totals for size in windows.values()}
     rows = rows.withColumns({name: lag.over(series.window) for name, lag in earlier.items()})
@@ -107,7 +107,7 @@ def time_window_volatility(ticks: DataFrame, seconds: int = HOUR) -> DataFrame:
     ticks = priced(ticks)
     prices = split_series(ticks, before=1)
     returns = with_price_ratios(prices).where(prices.own).select("seq", "symbol", "timestamp", "log_return")
-    if prices.cuts:
+    if prices.cuts:  # the running sums of a cut series read their input twice
         returns = materialize(returns, "returns")
     line = split_series(events(returns), ["at", "event", "seq"], distinct=False, like=events(ticks))
     changes = {name: digit * -F.col("event") for name, digit in moments.digits("log_return").items()}

@@ -44,7 +44,7 @@ def volatility_episodes(ticks: DataFrame, factor: float = 2.0, history: int = HI
     high = join_lookup(known, _usual_volatility(known), ["symbol"]).where(F.col("volatility") > threshold)
     starts_run = F.when(F.col("earlier") > threshold, 0).otherwise(1)
     return (
-        split_series(high, distinct=False)
+        split_series(materialize(high, "high"), distinct=False)
         .running_sums({"run": starts_run})
         .groupBy("symbol", "run")
         .agg(
@@ -73,7 +73,7 @@ def arrival_order_drift(ticks: DataFrame, history: int = HISTORY) -> DataFrame:
     arrived = split_series(ticks, ARRIVAL_ORDER, before=history - 1)
     live = arrived.ranked(with_volatilities(arrived, {"live": history}))
     live = live.select("symbol", "timestamp", "seq", "price", "live", F.col("rank").alias("arrival_rank"))
-    if arrived.cuts:
+    if arrived.cuts:  # ranking a cut series reads its input twice
         live = materialize(live, "arrivals")
     traded = split_series(live, before=history - 1, distinct=False, like=ticks)
     return (
