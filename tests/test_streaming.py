@@ -2,8 +2,10 @@
 
 from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
@@ -66,6 +68,20 @@ def test_enrichment_equals_the_backfill_to_the_last_bit(spark, table, run, deliv
     assert sorted(row[:4] for row in totals.collect()) == [("A", 559, 559, 9), ("B", 560, 560, 9)]
 
 
+def test_a_batch_whose_history_was_saved_but_whose_rows_were_not_is_enriched_as_before(spark, table, run, deliver):
+    def refuse(rows, batch):
+        raise OSError("the target is down")
+
+    ticks = ticks_of(walk(40, seed=1))
+    enrich_topic(deliver(list(map(record, ticks[:15]))), run, table("enriched"), table("rejects")).awaitTermination()
+    stream = deliver(list(map(record, ticks[15:])))
+    with pytest.raises(StreamingQueryException, match="the target is down"):
+        enrich_topic(stream, run, SimpleNamespace(append=refuse), table("rejects")).awaitTermination()
+    assert run.state(spark, "history", history.PRICE_HISTORY).read().first().ticks_seen == 40
+    enrich_topic(stream, run, table("enriched"), table("rejects")).awaitTermination()
+    assert_same_rows(table("enriched").read(), enrich(frame_of(spark, ticks)), rel=0)
+
+
 def test_a_running_stream_appends_a_late_tick_and_revises_nothing(table, tmp_path, deliver):
     stream = deliver([record(tick(1, 100.0)), record(tick(2, 110.0))])
     query = enrich_topic(stream, Run(str(tmp_path / "checkpoint")), table("enriched"), table("rejects"))
