@@ -19,6 +19,7 @@ from tickloom.sources.datasets import location
 FRAMES = {
     '{"type":"trade","data":[{"s":"A","p":1,"v":2,"t":3,"c":null},null]}': ("trade", "trade", 2),
     ' {"data": [{"p": "1.5"}], "x": {"type": "ping"}, "type": "trade"}': ("trade", "trade", 1),
+    '{"type":"trade","data":[{"p":NaN,"v":"1"}]}': ("trade", "trade", 1),
     '{"type":"trade","data":[]}': ("trade", "trade", 0),
     '{"type":"trade","data":null}': ("trade", "trade_without_data", 0),
     '{"type":"trade","data":{"s":"A"}}': ("trade", "trade_without_data", 0),
@@ -45,6 +46,8 @@ RECORDS = {
     b'{"symbol":"A","price":1,"volume":2,"timestamp":-1}': ("A", 1.0, 2.0, None, "no_timestamp"),
     b'{"symbol":"A","price":1,"volume":2,"timestamp":253402300800000}': ("A", 1.0, 2.0, None, "no_timestamp"),
     b'{"symbol":"A","price":1,"volume":2,"timestamp":NaN}': ("A", 1.0, 2.0, None, "no_timestamp"),
+    b'{"symbol":"A","price":-Infinity,"volume":"2"}': ("A", -INF, None, None, "price_not_finite"),
+    b'{"price":1,"volume":2,"symbol":"A\\e}': (None, None, None, None, "unreadable"),
     b'{"price":1}': (None, 1.0, None, None, "no_symbol"),
     b'{"symbol":"A\xff","price":1}': (None, None, None, None, "unreadable"),
     b'{"symbol":"A","price":1,"volume":2,"timestamp":12': (None, None, None, None, "unreadable"),

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FRAME_FIELDS = "type string, data array<struct<s string, p double, v double, t bigint>>"
-TICK_FIELDS = "symbol string, price double, volume double, timestamp double"
+_FRAME_FIELDS = "type string, data array<struct<s string, p double, v double, t bigint>>"
+_RECORD_FIELDS = "symbol string, price double, volume double, timestamp double"
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
 
@@ -18,25 +18,30 @@ def _respell_non_finite(text: Column, keys: Sequence[str], spelling: str) -> Col
     return F.when(suspect, F.regexp_replace(text, pattern, f"$1{spelling}")).otherwise(text)
 
 
-def parse_frame(message: Column) -> Column:
-    """A feed message as ``struct<type, data, flawed>``.
+def _parse(text: Column, fields: str, numbers: Sequence[str]) -> Column:
+    """A struct of the fields, plus ``flawed``.
 
     A field of the wrong type is null and the others keep their values. ``flawed`` is set both then
-    and for broken JSON; ``is_json_object`` tells the two apart.
+    and for broken JSON, of which some fields may still show; ``is_json_object`` tells the two apart.
     """
-    return F.from_json(_respell_non_finite(message, ["p", "v"], "null"), f"{FRAME_FIELDS}, flawed string", _STRICT)
+    return F.from_json(_respell_non_finite(text, numbers, "null"), f"{fields}, flawed string", _STRICT)
+
 
+def is_json_object(text: Column, parsed: Column) -> Column:
+    """Whether a text is one JSON object, valid but for bare NaN and Infinity. Only a flawed one is parsed again."""
+    strict = F.try_parse_json(F.regexp_replace(text, "NaN|Infinity", "0"))
+    is_object = F.schema_of_variant(strict).startswith("OBJECT").eqNullSafe(True)
+    return parsed.isNotNull() & (parsed["flawed"].isNull() | is_object)
 
-def is_json_object(message: Column, frame: Column) -> Column:
-    """Whether a message is one valid JSON object. Only flawed messages are parsed a second time."""
-    valid = F.schema_of_variant(F.try_parse_json(message)).startswith("OBJECT")
-    return frame.isNotNull() & (frame["flawed"].isNull() | valid.eqNullSafe(True))
+
+def parse_frame(message: Column) -> Column:
+    """A feed message as a struct of ``type``, ``data`` and ``flawed``."""
+    return _parse(message, _FRAME_FIELDS, ["p", "v"])
 
 
 def decode_tick(value: Column) -> Column:
-    """A record's bytes as a struct of the four wire fields, each null where it cannot be read."""
-    text = F.try_validate_utf8(value.cast("string"))
-    return F.from_json(_respell_non_finite(text, ["price", "volume", "timestamp"], "null"), TICK_FIELDS, _STRICT)
+    """A record's bytes as a struct of the four wire fields and ``flawed``; null unless they are UTF-8."""
+    return _parse(F.try_validate_utf8(value.cast("string")), _RECORD_FIELDS, ["price", "volume", "timestamp"])
 
 
 def encode_tick(symbol: Column, price: Column, volume: Column, epoch_ms: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import is_finite
 from tickloom.functions.times import epoch_ms_to_timestamp
-from tickloom.functions.wire import decode_tick, encode_tick
+from tickloom.functions.wire import decode_tick, encode_tick, is_json_object
 
 TICK_FIELDS = ("symbol", "price", "volume", "timestamp")
 
@@ -33,9 +33,10 @@ def archive_records(ticks: DataFrame) -> DataFrame:
 
 def flatten_records(records: DataFrame) -> DataFrame:
     """Add the wire fields of each record's ``value``: ``symbol``, ``price``, ``volume`` and ``epoch_ms``."""
-    # Filters are not pushed through a generator, so each value is parsed once however it is used.
-    fields = F.inline(F.array(decode_tick(F.col("value"))))
-    return records.select("*", fields.alias("symbol", "price", "volume", "epoch_ms"))
+    # Filters are not pushed through a generator, so each value is parsed and checked once however it is used.
+    parsed = records.withColumn("_tick", F.explode(F.array(decode_tick(F.col("value")))))
+    tick = F.when(is_json_object(F.col("value").cast("string"), F.col("_tick")), F.col("_tick").dropFields("flawed"))
+    return parsed.select(*records.columns, F.inline(F.array(tick)).alias("symbol", "price", "volume", "epoch_ms"))
 
 
 def decode_records(records: DataFrame) -> DataFrame:
