@@ -4,9 +4,10 @@ import shlex
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, duckdb_rows
 from tickloom import commands
 from tickloom.cli import CHECKS_FAILED, main
+from tickloom.queries import sql
 from tickloom.queries.catalog import public_functions
 
 STREAM = "--checkpoint {out}/checkpoint --until-drained"
@@ -21,6 +22,7 @@ JOBS = [
     f"compact --source {STORED}",
     f"filter-prints --source {TICKS} --rejects {{out}}/rejects",
     f"merge-recovered --source {TICKS} --recovered {{data}}/recovered_ticks.parquet --rejects {{out}}/rejects",
+    f"restate --source {TICKS} --recovered {{data}}/recovered_ticks.parquet",
     f"merge-mart --source {STORED} {STREAM}",
     f"latest-forecast --source {STORED} {STREAM}",
     f"score-forecasts --source {STORED} {STREAM}",
@@ -57,6 +59,14 @@ def test_the_separate_stages_give_the_mart_of_the_single_job(tickloom, table):
     assert_same_rows(table("mart").read(), table("all/price_mart").read().drop("frame_id", "position"), rel=0)
 
 
+def test_a_republished_archive_is_enriched_like_any_topic(tickloom, table, sample_dir):
+    assert tickloom(f"republish --source {TICKS} --topic {{out}}/topic") == 0
+    assert tickloom("enrich --topic {out}/topic --target {out}/enriched --rejects {out}/rejects " + STREAM) == 0
+    in_arrival_order = f"WITH {sql.TICKS} SELECT seq, volatility FROM ({sql.with_volatility('usable', 'seq')})"
+    found = table("enriched").read().selectExpr("seq", "realized_volatility AS volatility")
+    assert_same_rows(found, duckdb_rows(sample_dir, in_arrival_order))
+
+
 def test_the_gate_fails_the_build_only_for_a_broken_mart(tickloom, capsys):
     assert tickloom(f"price-mart --source {STORED} --target {{out}}/mart") == 0
     assert tickloom("quality-gate --mart {out}/mart") == CHECKS_FAILED

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.operators.checks import quality_report
+from tickloom.operators.recovery import restate_enriched
 from tickloom.plans import end_to_end, ingest, marts, storage
 from tickloom.queries.catalog import QUERIES
 from tickloom.settings import MART_SYMBOL, ForecastModel
@@ -119,6 +120,12 @@ def merge_recovered(spark: SparkSession, source: str, recovered: str, target: st
     storage.merge_recovered_ticks(*inputs, open_table(spark, target), open_table(spark, rejects))
 
 
+def restate(spark: SparkSession, source: str, recovered: str, target: str):
+    """Write new enriched rows for just the ticks that the recovered ones affect."""
+    inputs = _read(spark, source, schemas.TICK), _read(spark, recovered, schemas.RECOVERED_TICK)
+    open_table(spark, target).replace(restate_enriched(*inputs))
+
+
 def drop_retries(spark: SparkSession, topic: str, target: str, run: Run):
     """Append the topic's accepted ticks without producer retries."""
     topic_jobs.drop_retries(open_topic(spark, topic).read_stream(), run, open_table(spark, target)).awaitTermination()
@@ -126,6 +133,7 @@ def drop_retries(spark: SparkSession, topic: str, target: str, run: Run):
 
 def monitor(spark: SparkSession, topic: str, target: str, run: Run):
     """Count the topic's rejects, bad prices and delays over a sliding hour."""
+    spark.conf.set("spark.sql.shuffle.partitions", "4")  # each has its own state files, and the state is tiny
     topic_jobs.monitor_quality(open_topic(spark, topic).read_stream(), run, target).awaitTermination()
 
 
