@@ -58,8 +58,9 @@ def test_running_aggregates_cross_the_cuts(spark, configured, keys, broadcast_by
         assert_same_rows(result.select(expected.columns), expected)
 
 
-def test_a_busy_symbol_and_a_crowded_instant_are_spread_without_any_setting(spark):
-    assert largest_task(split_series(skewed(spark, 300_000), before=99).rows) < 300_000 / 5
+@pytest.mark.parametrize("count", [20_000, 300_000])
+def test_a_busy_symbol_and_a_crowded_instant_are_spread_without_any_setting(spark, count):
+    assert largest_task(split_series(skewed(spark, count), before=99).rows) < count / 5
 
 
 def test_a_crowd_of_copies_is_merged_before_the_shuffle(spark, configured):

@@ -32,6 +32,9 @@ OWN = "_own"  # false on a copy
 # Waves of tasks to aim for, and the fewest and most rows in a task.
 _PLAIN_TASKS = (2, 16_000, 16_000_000)
 _COSTLY_TASKS = (3, 3_000, 1_000_000)
+# Where one series has this share of the rows, the other cores would idle, so it is cut even in a small input.
+_DOMINANT_SHARE = 0.25
+_FEWEST_IF_DOMINATED = 2_000
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 250_000  # a larger input gets larger blocks
 _MIN_STRIDE = 64
@@ -56,6 +59,8 @@ class Sizes:
         counts = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).collect()[0]
         total, longest = (count or 0 for count in counts)
         waves, fewest, most = _COSTLY_TASKS if costly else _PLAIN_TASKS
+        if longest > total * _DOMINANT_SHARE:
+            fewest = min(fewest, _FEWEST_IF_DOMINATED)
         cores = spark.sparkContext.defaultParallelism
         tasks = cores * min(waves, max(1, total // (cores * fewest)))
         derived = max(min(max(total / tasks, fewest), most) / _BLOCKS_PER_TASK, 4 * (before + after))
