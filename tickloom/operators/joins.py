@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_BYTES_SETTING = "spark.tickloom.broadcastBytes"
+SALT_ROWS_SETTING = "spark.tickloom.saltRows"
 
 _BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 64  # the least that a row takes in a broadcast hash table
@@ -22,26 +24,57 @@ def broadcast_limit(rows: DataFrame) -> int:
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join to a lookup that has one row per key.
 
-    The lookup is measured at once and broadcast if it is small enough. Otherwise both sides are
-    shuffled, with the rows of each busy key spread over several tasks.
+    The lookup is measured at once, on the executors, and fetched and broadcast only if it is small enough.
+    Otherwise this is ``join_salted``.
     """
-    on, limit = list(on), broadcast_limit(rows)
-    most_rows = limit // _BYTES_PER_ENTRY
-    head = lookup.limit(most_rows + 1).toArrow()
-    if head.num_rows <= most_rows and head.nbytes <= limit:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), on, how)
+    if measure_bytes(lookup) > broadcast_limit(rows):
+        return join_salted(rows, lookup, on, how)
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(lookup.toArrow(), lookup.schema)), list(on), how)
 
-    rows, lookup = _with_salt_counts(rows, lookup, on)
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The same join with both sides shuffled, and the rows of each busy key spread over several tasks.
+
+    Busy keys are counted at once, in ``keys_from`` if that has the same keys as ``rows`` and is cheaper to read.
+    """
+    on = list(on)
+    if rows.isStreaming:
+        rows, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
+    else:
+        busy = _busy_keys(rows if keys_from is None else keys_from, on)
+        if busy is None:
+            return rows.join(lookup.hint("merge"), on, how)
+        rows, lookup = (side.join(F.broadcast(busy), on, "left").fillna({"_salts": 1}) for side in (rows, lookup))
     # Not random, so that a retried task sends each row to the same place. The partition spreads copies.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts")
     rows = rows.withColumn("_salt", salt).drop("_salts")
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
+    return rows.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _with_salt_counts(rows: DataFrame, lookup: DataFrame, on: list[str]) -> list[DataFrame]:
-    if rows.isStreaming:
-        return [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup)]
-    busy = rows.groupBy(*on).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_salts")).where(F.col("_salts") > 1)
-    busy = rows.sparkSession.createDataFrame(busy.orderBy(F.desc("_salts")).limit(_BUSY_KEYS).toArrow(), busy.schema)
-    return [side.join(F.broadcast(busy), on, "left").fillna({"_salts": 1}) for side in (rows, lookup)]
+def measure_bytes(rows: DataFrame) -> int:
+    """About how much memory these rows would take as a broadcast table."""
+    sizes = [_value_bytes(rows[field.name], field.dataType) for field in rows.schema]
+    return rows.agg(F.sum(sum(sizes, F.lit(_BYTES_PER_ENTRY)))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, slot, lambda total, element: total + _value_bytes(element, kind.elementType))
+        return F.coalesce(elements, slot)
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    return slot
+
+
+def _busy_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
+    """The keys with too many rows for one task, and over how many to spread each; None if there are none."""
+    rows_per_salt = int(rows.sparkSession.conf.get(SALT_ROWS_SETTING, str(_ROWS_PER_SALT)))
+    busy = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where(F.col("_salts") > 1)
+    found = busy.orderBy(F.desc("_salts")).limit(_BUSY_KEYS).toArrow()
+    return rows.sparkSession.createDataFrame(found, busy.schema) if found.num_rows else None

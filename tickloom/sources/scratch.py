@@ -11,6 +11,8 @@ from tickloom.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _intermediates: list[tuple[Folder, str]] = []
 
 
@@ -19,11 +21,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/tickloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Compute rows once and read them back, for a costly result that is needed several times."""
     parent, _, name = scratch_folder(rows.sparkSession, purpose).rpartition("/")
     folder = Folder(rows.sparkSession, parent)
-    folder.create(name, rows.write)
+    folder.create(name, rows.write.option("compression", compression))
     _intermediates.append((folder, name))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.child(name))
 
@@ -40,6 +42,17 @@ def clearing_intermediates() -> Iterator[None]:
             folder.discard(name)
 
 
+@contextmanager
+def clearing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query inside the block when it ends, and not some time later."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them. Lost blocks are computed again."""
