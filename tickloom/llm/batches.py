@@ -12,10 +12,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _MEMO_BYTES = 160 << 20
 _MEMO_BYTES_PER_ENTRY = 120
 _MEMO_BYTES_PER_CHARACTER = 3
@@ -49,10 +51,26 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch.slice(start, stop - start)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session sets a limit of its own, have Spark hand over a few MB of rows at a time, and not 64.
+
+    Each task holds several copies of a batch outside the heap, on both sides.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
+def map_partitions(rows: DataFrame, convert: Callable, schema: str | StructType, limit: int = SLICE_BYTES) -> DataFrame:
+    """The batches that ``convert`` makes of each partition's ``text_slices``."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: convert(text_slices(batches, limit)), schema)
+
+
 def map_texts(
     convert: Callable[..., Sequence], returns: str, text: Column | str, *others: Column, limit: int = SLICE_BYTES
 ) -> Column:
     """A column of type ``returns``, made by ``convert`` from a list of UTF-8 texts and one per other column."""
+    limit_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 

@@ -5,16 +5,16 @@ model has the same size for any corpus, and can be broadcast.
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import text_slices, utf8
+from tickloom.llm.batches import map_partitions, utf8
 from tickloom.llm.hashing import GOLDEN
 
 BOUNDARY = " "
@@ -55,38 +55,37 @@ def fit_character_model(docs: DataFrame, order: int = 5, bits: int = 22) -> Char
     if order < 2:
         raise ValueError("The order is at least 2.")
 
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_partition(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.int64)
-        for rows in text_slices(batches, _SLICE_BYTES):
-            add_ngrams(counts, plain_words(rows["text"].to_pylist()), order)
+        for rows in slices:
+            add_ngrams(counts, *plain_words(rows["text"]), order)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
-    partial_counts = docs.select(utf8("text").alias("text")).mapInArrow(count_partition, "cell long, count long")
+    texts = docs.select(F.make_valid_utf8(utf8("text").cast("string")).alias("text"))
+    partial_counts = map_partitions(texts, count_partition, "cell long, count long", _SLICE_BYTES)
     cells = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(1 << bits, np.float32)
     counts[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     return CharacterModel(counts, order)
 
 
-def plain_words(texts: list[bytes]) -> Counter[str]:
-    """How often each word occurs that has nothing but letters, closing punctuation aside."""
-    written, words = Counter(), Counter()
-    for text in texts:
-        written.update(text.decode(errors="replace").lower().split())
-    for word, count in written.items():
-        if (word := word.rstrip(_CLOSING_PUNCTUATION)).isalpha():
-            words[word] += count
-    return words
+def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words, in lower case, that have nothing but letters and closing punctuation, with their frequencies."""
+    written, frequencies = pc.value_counts(pc.ascii_split_whitespace(texts).flatten()).flatten()
+    words = pc.ascii_rtrim(pc.utf8_lower(written), _CLOSING_PUNCTUATION)
+    plain = pa.table({"word": words, "frequency": frequencies}).filter(pc.utf8_is_alpha(words))
+    merged = plain.group_by("word", use_threads=False).aggregate([("frequency", "sum")])
+    return merged["word"].combine_chunks(), merged["frequency_sum"].to_numpy()
 
 
-def add_ngrams(counts: np.ndarray, words: Mapping[str, int], order: int) -> None:
+def add_ngrams(counts: np.ndarray, words: pa.Array, frequencies: np.ndarray, order: int) -> None:
     """Add the n-grams of words with these frequencies, the empty one included, to a table of 2 ** k cells."""
-    spelled = "".join(f"{BOUNDARY}{word}{BOUNDARY}" for word in words)
-    characters = np.frombuffer(spelled.encode("utf-32-le"), "<u4").astype(np.uint64)
-    lengths = np.fromiter(map(len, words), np.int64) + 2
+    lengths = pc.utf8_length(words).to_numpy() + 2
+    spelled = BOUNDARY + (2 * BOUNDARY).join(words.to_numpy(zero_copy_only=False)) + BOUNDARY
+    characters = np.frombuffer(spelled.encode("utf-32-le"), "<u4")[: lengths.sum()].astype(np.uint64)
     places = np.arange(len(characters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    weights = np.repeat(np.fromiter(words.values(), np.int64), lengths) * (places > 0)
+    weights = np.repeat(frequencies, lengths) * (places > 0)
     counts[0] += weights.sum()
     codes = np.zeros_like(characters)
     for width in range(1, order + 1):

@@ -5,18 +5,23 @@ form a lattice, in which a path costs what its readings cost, plus what a charac
 the words that it spells. The Viterbi algorithm finds the cheapest path.
 """
 
+import math
 import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import chain
 from string import ascii_lowercase
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tickloom.llm.batches import Memo, map_texts, once_per_worker
+from tickloom.llm.batches import map_texts, once_per_worker
 from tickloom.llm.character_model import BOUNDARY, CharacterModel
 
+SLICE_BYTES = 4 << 20
+
 # The letters that a digit or sign stands for in leetspeak.
 LEETSPEAK = {
     "0": "o",
@@ -47,62 +52,78 @@ _PUNCTUATION, _OTHER_SIGN = 2.0, 6.0
 
 _MASK = "\0"  # stands for a star that hides a letter
 _STARS_IN_WORD = re.compile(r"(?<=[a-z])\*{1,2}(?=[a-z])")
-_SPAN = re.compile(r"\S(?:(?: +\S){2,}(?![^\s.,;:?!])|\S*)")  # three or more spaced characters, or else one word
-_DOUBTFUL = re.compile(rf"(.)\1|[\W\d_{''.join(LOOKALIKES)}]")
+_SPACED = re.compile(r"[ \n\t](\S(?: +\S){2,})(?![^\s.,;:?!])")  # three or more single characters
+_DOUBTFUL = re.compile(rf"[\W\d_{''.join(LOOKALIKES)}]|(?<=(.))\1")  # a character with several readings
+_COMMON_LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïñòóôõöøùúûü"
+_NOT_SURELY_PLAIN = "|".join([f"[^{_COMMON_LETTERS}]", *(2 * letter for letter in _COMMON_LETTERS)])
 _LETTER = re.compile(r"[^\W\d_]")
 _LATIN = re.compile(r"[a-z]")
 _NUMBER = re.compile(r"\d+")
 _OUTER_PUNCTUATION = ".,;:?\"'()[]"
 _COMMON_PUNCTUATION = _OUTER_PUNCTUATION + "!-/"
-_REMEMBERED_NGRAMS = 1 << 17
-_MEMO_BYTES = 128 << 20
+_REMEMBERED = 1 << 17
+_SHORT_STRETCH = 32
 
 Readings = list[tuple[str, float]]
 
 
 def lattice(span: str) -> Iterator[Readings]:
-    """For each character of a span in lower case, what it may stand for and at what cost."""
-    span = _STARS_IN_WORD.sub(lambda stars: _MASK * len(stars[0]), span.replace(_MASK, "*"))
-    lookalikes = LOOKALIKES if _LATIN.search(span) else {}
-    for place, character in enumerate(span):
-        if character.isalpha() or unicodedata.category(character).startswith("M"):
-            readings = [(character, 0.0)]
-        elif character.isdigit():
-            readings = [(character, _OTHER_SIGN)]
-        elif character == " ":
-            readings = [(BOUNDARY, 0.0), ("", _INSERTED_SPACE)]
-        else:
-            as_itself = _PUNCTUATION if character in _COMMON_PUNCTUATION else _OTHER_SIGN
-            readings = [(BOUNDARY, as_itself), ("", _OTHER_SIGN if character in LEETSPEAK else _INSERTED_SIGN)]
-        if letters := ascii_lowercase if character == _MASK else LEETSPEAK.get(character) or lookalikes.get(character):
-            readings += [(letter, _SUBSTITUTE) for letter in letters]
+    """For each character of a span in lower case, what it may stand for and at what cost.
+
+    Letters in a row that can only be themselves come as one reading.
+    """
+    if "*" in span or _MASK in span:
+        span = _STARS_IN_WORD.sub(lambda stars: _MASK * len(stars[0]), span.replace(_MASK, "*"))
+    has_latin, done = _LATIN.search(span), 0
+    for doubt in _DOUBTFUL.finditer(span):
+        character, place = doubt[0], doubt.start()
+        if done < place:
+            yield [(span[done:place], 0.0)]
+        readings, done = _own_readings(character), place + 1
+        if has_latin and character in LOOKALIKES:
+            readings.append((LOOKALIKES[character], _SUBSTITUTE))
         if span.endswith(character, 0, place):
             readings.append(("", _LATER_REPEAT if span.endswith(character * 2, 0, place) else _FIRST_REPEAT))
         yield readings
+    if done < len(span):
+        yield [(span[done:], 0.0)]
+
+
+def _own_readings(character: str) -> Readings:
+    """What a character may stand for, whatever is around it."""
+    if character.isalpha() or unicodedata.category(character).startswith("M"):
+        return [(character, 0.0)]
+    if character == " ":
+        return [(BOUNDARY, 0.0), ("", _INSERTED_SPACE)]
+    resembled = ascii_lowercase if character == _MASK else LEETSPEAK.get(character, "")
+    letters = [(letter, _SUBSTITUTE) for letter in resembled]
+    if character.isdigit():
+        return [(character, _OTHER_SIGN), *letters]
+    as_itself = _PUNCTUATION if character in _COMMON_PUNCTUATION else _OTHER_SIGN
+    return [(BOUNDARY, as_itself), ("", _OTHER_SIGN if character in LEETSPEAK else _INSERTED_SIGN), *letters]
 
 
 def viterbi(columns: Iterable[Readings], cost_of: Callable[[str], float], order: int, beam: float) -> str:
     """The words on the cheapest path through a lattice. A digit that is read as itself ends a word for the model.
 
     Of the paths that end in the same ``order - 1`` characters only the cheapest goes on, and only while it
-    costs at most ``beam`` more than the best.
+    costs at most ``beam`` more than the best. Costs that all paths share are left out.
     """
     paths = {BOUNDARY: (0.0, None)}  # by context: the cost, and the last step as (reading, step before it)
+    reach, least = order - 1, 0.0
     for readings in chain(columns, [[(BOUNDARY, 0.0)]]):
-        limit, longer = min([cost for cost, _ in paths.values()]) + beam, {}
+        has_choice, limit = len(paths) + len(readings) > 2, least + beam
+        least, longer = math.inf, {}
         for context, (cost, last_step) in paths.items():
-            if cost > limit:
-                continue
-            for reading, charge in readings:
-                total, following = cost + charge, context
-                if reading == BOUNDARY or reading.isdigit():
-                    total += cost_of(context + BOUNDARY) if context != BOUNDARY else 0
-                    following = BOUNDARY
-                elif reading:
-                    total += cost_of(context + reading)
-                    following = (context + reading)[1 - order :]
+            for reading, charge in readings if cost <= limit else ():
+                ends_word = reading == BOUNDARY or reading.isdigit()
+                spelled = context.rstrip(BOUNDARY) + BOUNDARY if ends_word else context + reading
+                total, following = cost + charge, BOUNDARY if ends_word else spelled[-reach:]
+                for last in range(len(context), min(len(spelled), len(context) + reach)) if has_choice else ():
+                    total += cost_of(spelled[max(last - reach, 0) : last + 1])
                 if following not in longer or total < longer[following][0]:
                     longer[following] = (total, (reading, last_step))
+                    least = min(least, total)
         paths = longer
     characters, last_step = [], paths[BOUNDARY][1]
     while last_step is not None:
@@ -115,25 +136,43 @@ class Restorer:
     """Turns texts into their likeliest words, in lower case and with single spaces between them."""
 
     def __init__(self, model: CharacterModel, beam: float = 10.0):
-        decode = partial(viterbi, cost_of=lru_cache(_REMEMBERED_NGRAMS)(model.cost), order=model.order, beam=beam)
-        self._restored = Memo(lambda spans: [_restore_span(span, decode) for span in spans], _MEMO_BYTES)
+        cost_of = lru_cache(_REMEMBERED)(model.cost)
+        self._reach = model.order - 1
+        self._decode = lambda stretch: viterbi(lattice(stretch), cost_of, model.order, beam)
+        self._decode_short = lru_cache(_REMEMBERED)(self._decode)
 
     def restore(self, texts: Sequence[bytes]) -> list[str]:
-        """The restored form of each text."""
-        spans = [_SPAN.findall(text.decode(errors="replace").lower()) for text in texts]
-        return [" ".join(filter(None, words)) for words in self._restored.results(spans)]
+        """The restored form of each text. Each distinct span of them is looked at once."""
+        tied = [_SPACED.sub(_tie_together, " " + text.decode(errors="replace")) for text in texts]
+        spans = pc.ascii_split_whitespace(pa.array(tied, pa.string()))
+        distinct = spans.flatten().dictionary_encode()
+        plain = pc.ascii_trim(pc.utf8_lower(distinct.dictionary), _OUTER_PUNCTUATION)
+        in_doubt = pc.match_substring_regex(plain, _NOT_SURELY_PLAIN)
+        decoded = map(self._restore_span, distinct.dictionary.filter(in_doubt).to_numpy(zero_copy_only=False))
+        words = pc.replace_with_mask(plain, in_doubt, pa.array(list(decoded), pa.string()))
+        words = pc.if_else(pc.equal(words, ""), "", pc.binary_join_element_wise(words, "", " ")).take(distinct.indices)
+        return pc.ascii_rtrim(pc.binary_join(pa.ListArray.from_arrays(spans.offsets, words), ""), " ").to_pylist()
+
+    def _restore_span(self, span: str) -> str:
+        """Only the doubtful stretch and the model's reach around it are decoded. That recurs more than words do."""
+        span = unicodedata.normalize("NFKC", span).lower().strip(_OUTER_PUNCTUATION)
+        doubts = [doubt.start() for doubt in _DOUBTFUL.finditer(span)]
+        if not doubts:
+            return span
+        if not _LETTER.search(span):
+            return " ".join(_NUMBER.findall(span))
+        start, stop = max(doubts[0] - self._reach, 0), doubts[-1] + 1 + self._reach
+        decode = self._decode_short if stop - start <= _SHORT_STRETCH else self._decode
+        return span[:start] + decode(span[start:stop]) + span[stop:]
 
 
 def with_restored_text(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """Add ``restored``, replacing a column of that name. It is empty for a null text; every row is kept."""
     restorer = once_per_worker(docs.sparkSession, lambda: Restorer(model))
-    return docs.withColumn("restored", map_texts(lambda texts: restorer().restore(texts), "string", "text"))
+    restored = map_texts(lambda texts: restorer().restore(texts), "string", "text", limit=SLICE_BYTES)
+    return docs.withColumn("restored", restored)
 
 
-def _restore_span(span: str, decode: Callable[[Iterable[Readings]], str]) -> str:
-    span = unicodedata.normalize("NFKC", span).lower().strip(_OUTER_PUNCTUATION)
-    if not _DOUBTFUL.search(span):
-        return span  # its lattice has a single path
-    if not _LETTER.search(span):
-        return " ".join(_NUMBER.findall(span))
-    return decode(lattice(span))
+def _tie_together(spaced: re.Match) -> str:
+    """Put no-break spaces between spaced characters, so that they stay one span."""
+    return " " + spaced[1].replace(" ", "\N{NO-BREAK SPACE}")

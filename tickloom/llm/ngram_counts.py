@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.llm.batches import once_per_worker, text_slices
+from tickloom.llm.batches import map_partitions, once_per_worker
 from tickloom.llm.hash_arrays import HashArrays, entry_ids, shard_ranges, write_shard
 from tickloom.llm.hashing import hash_columns, hash_words, owners, windows
 from tickloom.sources.scratch import materialize
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 4 << 20
 
 _BEGIN, _END = b" begin", b" end"  # no word has a space
 _COUNTS = 5  # the adjusted count; then the extensions' total, and how many of them count 1, 2, and 3 or more
@@ -82,11 +82,11 @@ def count_ngrams(texts: DataFrame, folder: str, order: int, shard_bits: int) ->
 
 
 def _map(texts: DataFrame, records: Callable[[list[bytes]], np.ndarray], width: int, shard_bits: int) -> DataFrame:
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, SLICE_BYTES):
+    def to_blocks(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices:
             yield pa.RecordBatch.from_pylist(_blocks(records(rows["text"].to_pylist()), width, shard_bits), _ROW)
 
-    return texts.mapInArrow(to_blocks, from_arrow_schema(_ROW))
+    return map_partitions(texts, to_blocks, from_arrow_schema(_ROW), SLICE_BYTES)
 
 
 def _reduce(blocks: DataFrame, merge: Callable, folder: str, shard_bits: int, stored: int) -> tuple[Counted, DataFrame]:

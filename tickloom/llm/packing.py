@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import local_table, text_slices, unused_name, utf8
+from tickloom.llm.batches import local_table, map_partitions, unused_name, utf8
 from tickloom.llm.patterns import Pattern, plan_sequences
 from tickloom.llm.vocabularies import ID_TYPE, shared_encoder
 from tickloom.sources.scratch import materialize
@@ -33,8 +33,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
     numbers = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64()}
     piece_type = pa.struct({**numbers, "ids": pa.binary()})
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+    def cut(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices:
             pieces = []
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder().encode(rows["text"].to_pylist())):
                 for number, start in enumerate(range(0, len(ids) // width, capacity)):
@@ -43,7 +43,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
-    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_partitions(rows, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.array_files import folder_uri, map_arrays, write_arrays
-from tickloom.llm.batches import local_table, ranges_of_size, text_slices, utf8
+from tickloom.llm.batches import local_table, map_partitions, ranges_of_size, utf8
 from tickloom.llm.elias_fano import EliasFano
 from tickloom.llm.vocabularies import ID_TYPE, DocumentEncoder, shared_encoder
 from tickloom.schemas import names
@@ -74,9 +74,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
         raise FileExistsError(f"{folder.path} is in use; choose a new folder.")
     files_uri, encoder = folder_uri(spark, folder.child("tokens")), shared_encoder(spark, tokenizer, end_id)
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_partition(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition, start = TaskContext.get().partitionId(), 0
-        for doc_ids, documents in _file_contents(batches, encoder(), file_bytes):
+        for doc_ids, documents in _file_contents(slices, encoder(), file_bytes):
             name = write_arrays(files_uri, f"{partition:06d}-{start:012d}", _file_arrays(doc_ids, documents))
             tokens = sum(map(len, documents))
             numbers = (start, tokens, len(documents), doc_ids[0], doc_ids[-1], partition)
@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
     rows = rows.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     with clearing_intermediates():
-        files = materialize(rows.mapInArrow(write_partition, f"{INDEX}, partition long"), "token-files")
+        files = materialize(map_partitions(rows, write_partition, f"{INDEX}, partition long"), "token-files")
         folder.create("index", _with_corpus_starts(files).hint("rebalance").write)
 
 
@@ -113,11 +113,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return one_file_each.mapInArrow(read_files, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _file_contents(batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, file_bytes: int) -> Iterator[tuple]:
+def _file_contents(slices: Iterator[pa.RecordBatch], encoder: DocumentEncoder, file_bytes: int) -> Iterator[tuple]:
     """The ``doc_id`` values and the id arrays of each file of a partition."""
     stored_type = "<u2" if encoder.largest_id < 1 << 16 else ID_TYPE
     doc_ids, documents, size = [], [], 0
-    for rows in text_slices(batches):
+    for rows in slices:
         for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
             doc_ids.append(doc_id)
             documents.append(np.frombuffer(ids, ID_TYPE).astype(stored_type))

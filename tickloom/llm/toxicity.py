@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import map_texts, once_per_worker, unused_name
 from tickloom.llm.character_model import CharacterModel, fit_character_model
-from tickloom.llm.deobfuscation import Restorer, with_restored_text
+from tickloom.llm.deobfuscation import SLICE_BYTES, Restorer, with_restored_text
 from tickloom.llm.examples import MAX_EXAMPLES, labelled_examples
 from tickloom.sources.scratch import clearing_intermediates, clearing_shuffles, materialize
 
 THRESHOLD = 0.3
 
+_VERDICT = "score double, toxic_words array<string>"
 _STEM_LENGTHS = range(3, 8)
 _FOLDS = 5
 _PRIOR_ODDS = 2e-5  # that any one term is toxic
@@ -108,7 +109,7 @@ def _with_verdict(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame
         features, words = zip(*map(lexicon.evidence, restorer.restore(texts)))
         return list(zip(_probabilities(_with_intercept(features), coefficients).tolist(), words))
 
-    return docs.withColumn(name, map_texts(verdicts, "score double, toxic_words array<string>", "text"))
+    return docs.withColumn(name, map_texts(verdicts, _VERDICT, "text", limit=SLICE_BYTES))
 
 
 def _term_uses(examples: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray]:
