@@ -25,6 +25,7 @@ THRESHOLD = 0.3
 
 _VERDICT = "score double, toxic_words array<string>"
 _STEM_LENGTHS = range(3, 8)
+_WORDS_PER_STEM = 3  # "loser" alone says nothing about "lost"
 _FOLDS = 5
 _PRIOR_ODDS = 2e-5  # that any one term is toxic
 _PRIOR_PRECISION = 6  # a toxic term's share of uses in toxic texts follows Beta(this, 1)
@@ -133,10 +134,13 @@ def _term_uses(examples: DataFrame, max_terms: int) -> tuple[list[str], np.ndarr
 
     stems = [F.when(F.length("word") >= size, F.substring("word", 1, size)) for size in (0, *_STEM_LENGTHS)]
     terms = F.explode(F.array(*stems, F.concat("word", F.lit(" ")))).alias("term")
-    by_term = by_word.select(terms, *cells).dropna().groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in cells))
-    surplus = sum(map(F.col, cells[_FOLDS:])) - sum(map(F.col, cells[:_FOLDS]))
-    is_total = F.col("term") == ""
-    best = by_term.where(is_total | (surplus > 1)).orderBy(~is_total, -surplus, "term").limit(max_terms + 1).collect()
+    clean_uses, toxic_uses = sum(map(F.col, cells[:_FOLDS])), sum(map(F.col, cells[_FOLDS:]))
+    sums = [F.count_if(toxic_uses > 0).alias("toxic_words"), *(F.sum(cell).alias(cell) for cell in cells)]
+    by_term = by_word.select(terms, *cells).dropna().groupBy("term").agg(*sums)
+    is_total, surplus = F.col("term") == "", toxic_uses - clean_uses
+    is_founded = (surplus > 1) & (F.col("term").endswith(" ") | (F.col("toxic_words") >= _WORDS_PER_STEM))
+    best = by_term.where(is_total | is_founded).orderBy(~is_total, -surplus, "term").limit(max_terms + 1)
+    best = best.select("term", *cells).collect()
     return [row.term for row in best], np.array([row[1:] for row in best], np.int64).reshape(-1, 2, _FOLDS)
 
 
