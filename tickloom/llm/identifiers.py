@@ -30,6 +30,8 @@ _IBAN_LENGTHS = {
     29: "BR UA",
     31: "MT",
 }
+# The first digits and the lengths that the card networks issue.
+_ISSUED_CARD = re.compile(r"2[2-7]\d{14}|3[0689]\d{12}|3[47]\d{13}|35\d{14}|4\d{12}(\d{3}){0,2}|5\d{15}|6\d{15,18}")
 _MONTHS = "January February March April May June July August September October November December".split()
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -68,11 +70,11 @@ def _luhn_digit(body: str) -> str:
 
 
 def _card(match: re.Match, cipher: Feistel) -> str | None:
-    """Keeps the first digit, which names the network, and has a valid check digit."""
+    """Keeps the first two digits, which name the network, and has a valid check digit."""
     number = _characters(match[0])
-    if _luhn_digit(number[:-1]) != number[-1]:
+    if not _ISSUED_CARD.fullmatch(number) or _luhn_digit(number[:-1]) != number[-1]:
         return None
-    body = number[0] + _permute_characters(number[1:-1], cipher, f"card {number[0]}")
+    body = number[:2] + _permute_characters(number[2:-1], cipher, f"card {number[:2]}")
     return _refill(match[0], body + _luhn_digit(body))
 
 
