@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import local_table, map_partitions, unused_name, utf8
 from tickloom.llm.patterns import Pattern, plan_sequences
-from tickloom.llm.vocabularies import ID_TYPE, shared_encoder
+from tickloom.llm.vocabularies import ID_TYPE, SLICE_BYTES, shared_encoder
 from tickloom.sources.scratch import materialize
 
 _GROUPS_PER_PARTITION = 8
@@ -43,7 +43,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
-    return map_partitions(rows, cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_partitions(rows, cut, "doc_id long, piece int, start long, length long, ids binary", SLICE_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -5,8 +5,8 @@ from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 
-from tickloom.llm.batches import Memo, map_texts, once_per_worker
-from tickloom.llm.vocabularies import ID_TYPE, Vocabulary, vocabulary_loader
+from tickloom.llm.batches import map_texts, once_per_worker
+from tickloom.llm.vocabularies import ID_TYPE, SLICE_BYTES, Merger, Vocabulary, vocabulary_loader
 
 
 def whole_tokens(vocabulary: Vocabulary) -> frozenset[bytes]:
@@ -24,13 +24,14 @@ class TokenCounter:
     def __init__(self, vocabulary: Vocabulary, whole: frozenset[bytes]):
         self._split = vocabulary.split
         self._whole = whole
-        self._merged = Memo(lambda pretokens: [len(ids) // ID_TYPE.itemsize for ids in vocabulary.encode(pretokens)])
+        self._merger = Merger(vocabulary)
 
     def count(self, texts: Sequence[bytes]) -> list[int]:
         """The number of tokens of each text."""
         pretokens = list(map(self._split, texts))
         others = [list(filterfalse(self._whole.__contains__, each)) for each in pretokens]
-        return [len(each) - len(counts) + sum(counts) for each, counts in zip(pretokens, self._merged.results(others))]
+        merged = (len(ids) // ID_TYPE.itemsize for ids in self._merger.encode(others))
+        return [len(each) - len(rest) + count for each, rest, count in zip(pretokens, others, merged)]
 
 
 def with_token_count(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -42,4 +43,5 @@ def with_token_count(docs: DataFrame, tokenizer: str) -> DataFrame:
     load = vocabulary_loader(tokenizer)
     whole = whole_tokens(load())
     counter = once_per_worker(docs.sparkSession, lambda: TokenCounter(load(), whole))
-    return docs.withColumn("n_tokens", map_texts(lambda texts: counter().count(texts), "bigint", "text"))
+    counts = map_texts(lambda texts: counter().count(texts), "bigint", "text", limit=SLICE_BYTES)
+    return docs.withColumn("n_tokens", counts)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.array_files import folder_uri, map_arrays, write_arrays
 from tickloom.llm.batches import local_table, map_partitions, ranges_of_size, utf8
 from tickloom.llm.elias_fano import EliasFano
-from tickloom.llm.vocabularies import ID_TYPE, DocumentEncoder, shared_encoder
+from tickloom.llm.vocabularies import ID_TYPE, SLICE_BYTES, DocumentEncoder, shared_encoder
 from tickloom.schemas import names
 from tickloom.sources.folders import Folder
 from tickloom.sources.scratch import clearing_intermediates, materialize
@@ -89,9 +89,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
     rows = rows.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    files = map_partitions(rows, write_partition, f"{INDEX}, partition long", SLICE_BYTES)
     with clearing_intermediates():
-        files = materialize(map_partitions(rows, write_partition, f"{INDEX}, partition long"), "token-files")
-        folder.create("index", _with_corpus_starts(files).hint("rebalance").write)
+        folder.create("index", _with_corpus_starts(materialize(files, "token-files")).hint("rebalance").write)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -15,37 +15,43 @@ from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.decoders import ByteLevel
 
-from tickloom.llm.batches import Memo, once_per_worker
+from tickloom.llm.batches import once_per_worker
 
 ID_TYPE = np.dtype("<u4")  # columns of ids hold them as bytes of this type
+SLICE_BYTES = 4 << 20  # the more text is encoded at once, the more of its words are repeats
 
 _SPACE_MARK = "▁"
 _SPACE_AFTER_WORD = re.compile(rb" (?<=[^ ] )")
 _BEFORE_SPACE_AFTER_ASCII = re.compile(rb"(?<=[!-~])(?= )")
 _WORDS_PER_CALL = 128
+_MEMO_BYTES = 128 << 20
+_MEMO_BYTES_PER_ENTRY = 120
+_MEMO_BYTES_PER_CHARACTER = 3
 
 # Steps of a tokenizer file that treat the text on either side of white space separately.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_SPACE_DROPPING_SPLITS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+_LETTER_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_SPACE_DROPPING_SPLITS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _LETTER_SPLIT)
+
+# The UTF-8 bytes of Latin-1 letters, followed by any closing signs. No normalizer joins or parts any of these.
+_CLOSING_SIGNS = ".,;:!?)*#$%&"
+_SIMPLE_WORD = rf"^(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+[{_CLOSING_SIGNS}]*$"
 
 
 class PieceVocabulary:
@@ -65,6 +71,10 @@ class PieceVocabulary:
         has_runs = b"  " in text or text.startswith(b" ")
         return _SPACE_AFTER_WORD.split(text) if has_runs else text.split(b" ")
 
+    def parts(self, pretokens: pa.Array) -> list[pa.Array]:
+        """The pre-tokens as one column: a piece may hold both letters and signs."""
+        return [pretokens]
+
     def encode(self, pretokens: Sequence[bytes]) -> list[bytes]:
         """The ids of each pre-token. An empty one stands for a space at the end of a text."""
         lone_space = [self._model.piece_to_id(_SPACE_MARK)]
@@ -104,6 +114,13 @@ class JsonVocabulary:
         self._spaces_lead = (
             plain and not normalizers and not later and first.get("type") == "ByteLevel" and first.get("use_regex")
         )
+        self._folds_words = (
+            self._drops_spaces
+            and first == _LETTER_SPLIT
+            and {"type": "Lowercase"} in normalizers
+            and all("<" in token["content"] for token in added)
+        )
+        self._divider = np.frombuffer(self._encode_one(b"^"), ID_TYPE)
         self._word_end = settings["model"].get("end_of_word_suffix") or ""
 
     def split(self, text: bytes) -> list[bytes]:
@@ -112,9 +129,18 @@ class JsonVocabulary:
             return text.split()
         return _BEFORE_SPACE_AFTER_ASCII.split(text) if self._spaces_lead else [text]
 
+    def parts(self, pretokens: pa.Array) -> list[pa.Array]:
+        """Columns of more common pre-tokens that give the same ids in turn, as ``word`` and ``,`` do for ``Word,``."""
+        if not self._folds_words:
+            return [pretokens]
+        words, is_simple = pretokens.view(pa.string()), pc.match_substring_regex(pretokens, _SIMPLE_WORD)
+        letters = pc.ascii_lower(pc.ascii_rtrim(words, _CLOSING_SIGNS)).view(pa.binary())
+        signs = pc.ascii_ltrim(words, bytes(range(ord("A"), 256))).view(pa.binary())
+        return [pc.if_else(is_simple, letters, pretokens), pc.if_else(is_simple, signs, b"")]
+
     def encode(self, pretokens: Sequence[bytes]) -> list[bytes]:
         """The ids of each pre-token."""
-        if not self._drops_spaces:
+        if not self._drops_spaces or len(self._divider) != 1:
             return list(map(self._encode_one, pretokens))
         return [ids for words in batched(pretokens, _WORDS_PER_CALL) for ids in self._encode_together(words)]
 
@@ -124,13 +150,14 @@ class JsonVocabulary:
         return [ByteLevel().decode([entry]).encode() for entry in entries]
 
     def _encode_one(self, text: bytes) -> bytes:
-        return _id_bytes(self._model.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+        [encoding] = self._model.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return _id_bytes(encoding.ids)
 
     def _encode_together(self, words: Sequence[bytes]) -> list[bytes]:
         """A call costs more than a word does, so encode many, with a rare word between them to cut at."""
-        ids, divider = self._encode_one(b" ^ ".join(words)), np.frombuffer(self._encode_one(b"^"), ID_TYPE)
-        cuts = np.flatnonzero(np.isin(np.frombuffer(ids, ID_TYPE), divider)) * ID_TYPE.itemsize
-        if len(divider) != 1 or len(cuts) != len(words) - 1:
+        ids = self._encode_one(b" ^ ".join(words))
+        cuts = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._divider) * ID_TYPE.itemsize
+        if len(cuts) != len(words) - 1:
             return list(map(self._encode_one, words))
         edges = [-ID_TYPE.itemsize, *cuts.tolist(), len(ids)]
         return [ids[cut + ID_TYPE.itemsize : stop] for cut, stop in pairwise(edges)]
@@ -151,18 +178,49 @@ def vocabulary_loader(tokenizer: str) -> Callable[[], Vocabulary]:
     return partial(kinds[path.suffix], path.read_bytes())
 
 
+class Merger:
+    """Encodes lists of pre-tokens. It remembers their ids, and starts afresh when those take too much room."""
+
+    def __init__(self, vocabulary: Vocabulary, max_bytes: int = _MEMO_BYTES):
+        self._vocabulary = vocabulary
+        self._max_bytes = max_bytes
+        self._known: dict[bytes, bytes] = {}
+        self._bytes = 0
+
+    def encode(self, texts: Sequence[Sequence[bytes]]) -> list[bytes]:
+        """For each list, the ids of all its pre-tokens in a row."""
+        if self._bytes > self._max_bytes:
+            self._known, self._bytes = {}, 0
+        lists = pa.array(texts, pa.list_(pa.binary()))
+        pretokens = lists.flatten().dictionary_encode()
+        parts = map(self._ids, self._vocabulary.parts(pretokens.dictionary))
+        ids = pc.binary_join_element_wise(*parts, b"").take(pretokens.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"").to_pylist()
+
+    def _ids(self, pretokens: pa.Array) -> pa.Array:
+        coded = pretokens.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        is_new = np.equal(ids, None)
+        if new := distinct[is_new].tolist():
+            ids[is_new] = np.fromiter(self._vocabulary.encode(new), object, len(new))
+            self._known.update(zip(new, ids[is_new]))
+            self._bytes += _MEMO_BYTES_PER_ENTRY * len(new) + _MEMO_BYTES_PER_CHARACTER * sum(map(len, new))
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+
 class DocumentEncoder:
     """Encodes whole texts, merging each distinct pre-token once, and ends each with ``end_id``."""
 
     def __init__(self, vocabulary: Vocabulary, end_id: int):
         self.largest_id = max(vocabulary.size - 1, end_id)
         self._split = vocabulary.split
-        self._merged = Memo(vocabulary.encode)
+        self._merger = Merger(vocabulary)
         self._end = _id_bytes([end_id])
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text, as bytes of ``ID_TYPE``."""
-        return [b"".join(parts) + self._end for parts in self._merged.results(list(map(self._split, texts)))]
+        return [ids + self._end for ids in self._merger.encode(list(map(self._split, texts)))]
 
 
 def shared_encoder(spark: SparkSession, tokenizer: str, end_id: int) -> Callable[[], DocumentEncoder]:
