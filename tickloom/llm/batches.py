@@ -46,6 +46,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for start, stop in ranges_of_size(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()  # the worker may now idle, or serve another operator
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -91,6 +92,7 @@ def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[
         state = shared.value
         if "result" not in state:
             state["result"] = pickle.loads(state["build"])()
+            del state["build"]
         return state["result"]
 
     return get

@@ -6,10 +6,10 @@ documents through it, so the corpus is never shuffled.
 """
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import map_texts, once_per_worker, unused_name, utf8
@@ -27,7 +27,8 @@ _OVERLAP_FIELDS = {
     "item_ids": "array<string>",
     "spans": "array<struct<first_word: int, stop_word: int, first_byte: int, stop_byte: int>>",
 }
-_OVERLAP = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in _OVERLAP_FIELDS.items()) + ">"
+_CUT_FIELDS = {"rest": "binary", "rejoined": "boolean"}  # the text without its hits, and whether that has new ones
+_OVERLAP = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in (_OVERLAP_FIELDS | _CUT_FIELDS).items()) + ">"
 _NO_OVERLAP = {"longest_match": 0, "item_ids": [], "spans": []}
 
 
@@ -60,7 +61,7 @@ def with_overlap(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(
     hits but is not listed. An empty benchmark hits nothing.
     """
     overlap = unused_name()
-    found = _scan(docs, F.col("text"), overlap, benchmark, limits)
+    found = _scan(docs, F.col("text"), overlap, _item_parts(benchmark, limits.automaton_bytes), limits)
     return found.withColumns({name: F.col(overlap)[name] for name in _OVERLAP_FIELDS}).drop(overlap)
 
 
@@ -72,35 +73,32 @@ def decontaminate(
     A document goes altogether if more than ``max_hit_share`` of its words are hit, or if the cut brings
     words together that form a new hit. Documents without a hit stay exactly as they are, null texts included.
     """
-    before, after = unused_name(), unused_name()
-    hits, words, spans = (F.col(before)[name] for name in ("n_hit", "n_words", "spans"))
-    kept = _scan(docs, F.col("text"), before, benchmark, limits).where(hits <= max_hit_share * words)
-    cut = kept.withColumns({"text": F.when(hits > 0, _without(spans)).otherwise(F.col("text")), "n_hit": hits})
-    checked = _scan(cut, F.when(hits > 0, F.col("text")), after, benchmark, limits)
-    return checked.where(F.col(after)["n_hit"] == 0).drop(before, after)
-
-
-def _without(spans: Column) -> Column:
-    starts = F.array_prepend(spans["stop_byte"], 0)
-    stops = F.array_append(spans["first_byte"], F.octet_length("text"))
-    parts = F.zip_with(starts, stops, lambda start, stop: F.substring(utf8("text"), start + 1, stop - start))
-    return F.array_join(parts.cast("array<string>"), "")
-
-
-def _scan(docs: DataFrame, text: Column, name: str, benchmark: DataFrame, limits: Limits) -> DataFrame:
-    """Add the overlap of ``text`` with all items as the struct column ``name``."""
+    parts, overlap, recheck = _item_parts(benchmark, limits.automaton_bytes), unused_name(), unused_name()
+    hits, words, rest, rejoined = (F.col(overlap)[name] for name in ("n_hit", "n_words", "rest", "rejoined"))
+    found = _scan(docs, F.col("text"), overlap, parts, limits, cutting=True)
+    kept = found.where((hits <= max_hit_share * words) & ~rejoined)
+    if len(parts) > 1:  # only the last automaton has seen the text as it is after all cuts
+        checked = _scan(materialize(kept, "cut"), rest, recheck, parts[:-1], limits)
+        kept = checked.where(F.col(recheck)["n_hit"] == 0).drop(recheck)
+    return kept.withColumns({"text": F.coalesce(rest.cast("string"), "text"), "n_hit": hits}).drop(overlap)
+
+
+def _scan(
+    docs: DataFrame, text: Column, name: str, parts: list[DataFrame], limits: Limits, cutting: bool = False
+) -> DataFrame:
+    """Add the overlap of ``text`` with the items of all parts as the struct column ``name``."""
     docs = docs.withColumn(name, F.lit(None).cast(_OVERLAP))
-    for number, items in enumerate(_item_parts(benchmark, limits.automaton_bytes)):
-        if number:
-            docs = materialize(docs, "overlap")  # so that a task never holds the automata of all parts
-        docs = docs.withColumn(name, _overlap_column(docs.sparkSession, items, limits, text, F.col(name)))
+    for number, part in enumerate(parts, 1):
+        if number > 1:
+            docs = materialize(docs, "overlap")  # so that a task never holds the automata of several parts
+        docs = docs.withColumn(name, _overlap_column(part, limits, text, F.col(name), cutting and number == len(parts)))
     return docs
 
 
-def _item_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The distinct items in one or more parts. A part is measured before it is fetched, and divided if too large."""
+def _item_parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The distinct items in one or more parts, each measured to be within ``part_bytes`` or a single item."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8("text").alias("text")).distinct()
-    pending = [(items, 0)]
+    parts, pending = [], [(items, 0)]
     while pending:
         part, depth = pending.pop()
         count, size = part.agg(F.count("*"), F.sum(F.length("text") + _BYTES_PER_ITEM)).first()
@@ -109,33 +107,38 @@ def _item_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[st
             share = F.pmod(F.xxhash64("item_id", "text", F.lit(depth)), F.lit(shares))
             pending += [(part.where(share == number), depth + 1) for number in range(shares)]
         elif count or not depth:
-            yield [(item, bytes(text)) for item, text in part.collect()]
+            parts.append(part)
+    return parts
 
 
-def _overlap_column(spark: SparkSession, items: list, limits: Limits, text: Column, earlier: Column) -> Column:
-    automaton = once_per_worker(
-        spark, lambda: SuffixAutomaton(((item, _words(text)) for item, text in items), limits.length, limits.coverage)
-    )
+def _overlap_column(part: DataFrame, limits: Limits, text: Column, earlier: Column, cutting: bool) -> Column:
+    items = [(item, _words(bytes(item_text))) for item, item_text in part.collect()]
+    automaton = once_per_worker(part.sparkSession, lambda: SuffixAutomaton(items, limits.length, limits.coverage))
 
-    def overlaps(texts: list[bytes], earlier_overlaps: list[dict | None]) -> list[tuple]:
-        return [_overlap(automaton(), text, found or _NO_OVERLAP) for text, found in zip(texts, earlier_overlaps)]
+    def overlaps(texts: list[bytes], so_far: list[dict | None]) -> list[dict]:
+        return [_overlap(automaton(), text, found or _NO_OVERLAP, cutting) for text, found in zip(texts, so_far)]
 
     return map_texts(overlaps, _OVERLAP, text, earlier)
 
 
-def _overlap(automaton: SuffixAutomaton, text: bytes, earlier: dict) -> tuple:
+def _overlap(automaton: SuffixAutomaton, text: bytes, earlier: dict, cutting: bool) -> dict:
     """A text's overlap with this automaton's items and with those of earlier passes."""
     words = _words(text)
     matches = automaton.scan(words)
-    spans = merge_spans(matches.spans + [(span["first_word"], span["stop_word"]) for span in earlier["spans"]])
-    places = [word.span() for word in _WORD.finditer(text)] if spans else []
-    return (
-        len(words),
-        sum(stop - first for first, stop in spans),
-        max(matches.longest, earlier["longest_match"]),
-        sorted(matches.items.union(earlier["item_ids"]) - {None}),
-        [(first, stop, places[first][0], places[stop - 1][1]) for first, stop in spans],
-    )
+    hits = merge_spans(matches.spans + [(span["first_word"], span["stop_word"]) for span in earlier["spans"]])
+    places = [word.span() for word in _WORD.finditer(text)] if hits else []
+    spans = [(first, stop, places[first][0], places[stop - 1][1]) for first, stop in hits]
+    edges = [0, *(edge for span in spans for edge in span[2:]), len(text)]
+    rest = b"".join(text[start:stop] for start, stop in batched(edges, 2)) if hits and cutting else None
+    return {
+        "n_words": len(words),
+        "n_hit": sum(stop - first for first, stop in hits),
+        "longest_match": max(matches.longest, earlier["longest_match"]),
+        "item_ids": sorted(matches.items.union(earlier["item_ids"]) - {None}),
+        "spans": spans,
+        "rest": rest,
+        "rejoined": bool(rest and automaton.scan(_words(rest)).spans),
+    }
 
 
 def _words(text: bytes) -> list[bytes]:
