@@ -13,7 +13,9 @@ _BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 64  # the least that a row takes in a broadcast hash table
 _BUSY_KEYS = 100_000  # any other key holds less than one row in this many
 _ROWS_PER_SALT = 2_000_000
+_FEWEST_ROWS_PER_SALT = 100
 _STREAM_SALTS = 16
+_KEYS_IN_FILTER = 64
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -54,6 +56,13 @@ def join_salted(
     return rows.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in a table of one column. A few keys become a filter, so that the scan skips the rest."""
+    [name], keys = keys.columns, keys.distinct()
+    few = [key for (key,) in keys.limit(_KEYS_IN_FILTER + 1).collect()]
+    return rows.where(F.col(name).isin(few)) if len(few) <= _KEYS_IN_FILTER else join_lookup(rows, keys, [name], "semi")
+
+
 def measure_bytes(rows: DataFrame) -> int:
     """About how much memory these rows would take as a broadcast table."""
     sizes = [_value_bytes(rows[field.name], field.dataType) for field in rows.schema]
@@ -73,8 +82,11 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 
 def _busy_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, and over how many to spread each; None if there are none."""
-    rows_per_salt = int(rows.sparkSession.conf.get(SALT_ROWS_SETTING, str(_ROWS_PER_SALT)))
-    busy = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where(F.col("_salts") > 1)
+    """The keys with more than one task's share of the rows, and over how many to spread each; None if there are none."""
+    settings, counts = rows.sparkSession.conf, rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    even_share = counts.agg(F.sum("_rows") / int(settings.get("spark.sql.shuffle.partitions"))).scalar()
+    most = int(settings.get(SALT_ROWS_SETTING, str(_ROWS_PER_SALT)))
+    rows_per_salt = F.least(F.greatest(even_share, F.lit(_FEWEST_ROWS_PER_SALT)), F.lit(most))
+    busy = counts.select(*on, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts")).where(F.col("_salts") > 1)
     found = busy.orderBy(F.desc("_salts")).limit(_BUSY_KEYS).toArrow()
     return rows.sparkSession.createDataFrame(found, busy.schema) if found.num_rows else None
