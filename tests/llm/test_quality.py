@@ -83,4 +83,5 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.01"))
     labels, rows = stored_column(data_dir, "labels", "quality"), queries.quality_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.97
+    right = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean(right) > 0.97
