@@ -1,5 +1,7 @@
 """Volatility on hand-checked series, and the properties that it must have on any."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +71,10 @@ def test_ewma_follows_its_recursion_over_many_spans_and_blocks(spark):
         expected.append(variance**0.5)
     first, *later = column_of(volatility.ewma_volatility(ticks), "ewma_volatility")
     assert first is None and later == pytest.approx(expected, rel=1e-10)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_ewma_remembers_a_single_move_for_thousands_of_ticks(spark):
+    ticks = frame_of(spark, ticks_of([1.0] + [math.e] * 5000))
+    last = column_of(volatility.ewma_volatility(ticks), "ewma_volatility")[-1]
+    assert last == pytest.approx(math.sqrt(0.94**4999), rel=1e-9, abs=0)

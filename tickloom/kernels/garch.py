@@ -15,6 +15,7 @@ _ALPHAS = (10, 30, 60, *range(0, 1000, 100))
 _BETAS = (850, 930, 960, 980, *range(0, 1000, 100))
 _NEXT_STEP = {100: 25, 25: 6, 6: 1, 1: 0}
 _MIN_GAIN = 1e-7
+_CHUNK = 64
 
 
 class Search(NamedTuple):
@@ -44,25 +45,38 @@ class Search(NamedTuple):
         return Search(alpha, beta, step, float(mean_scores[best]), float(next_variances[best]))
 
 
-def evaluate(candidates: np.ndarray, squares: np.ndarray, lead_in: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def evaluate(
+    candidates: np.ndarray, squares: np.ndarray, inherited: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Each candidate's summed log-density, less constants, and the variance after the last return.
 
-    The first ``lead_in`` returns only warm the variance up. It is 1 + alpha * excess, where the excess
-    sums the earlier squares less 1, faded by beta; doubling the reach of that sum avoids a loop over returns.
+    The variance is 1 + alpha * excess, where the excess sums the earlier squares less 1, faded by beta.
+    ``inherited`` is the excess that earlier returns leave, for every beta. Doubling the reach of that sum
+    avoids a loop over returns.
     """
     scores, next_variances = np.empty((2, len(candidates)))
     for beta in np.unique(candidates[:, 1]):
-        excess, reach, fade = np.concatenate([[0.0], squares - 1]), 1, beta * UNIT
-        while reach < len(excess) and fade > 1e-30:
+        excess, reach, fade = np.append(0.0 if inherited is None else inherited[beta], squares - 1), 1, beta * UNIT
+        while reach < len(excess) and fade:
             excess[reach:] += fade * excess[:-reach]
             reach, fade = 2 * reach, fade * fade
         chosen = candidates[:, 1] == beta
-        variances = 1 + np.outer(candidates[chosen, 0] * UNIT, excess[lead_in:])
-        scores[chosen] = -(np.log(variances[:, :-1]) + squares[lead_in:] / variances[:, :-1]).sum(axis=1) / 2
+        variances = 1 + np.outer(candidates[chosen, 0] * UNIT, excess)
+        scores[chosen] = -(np.log(variances[:, :-1]) + squares / variances[:, :-1]).sum(axis=1) / 2
         next_variances[chosen] = variances[:, -1]
     return scores, next_variances
 
 
+def final_excesses(squares: np.ndarray) -> np.ndarray:
+    """For every beta, the excess that these returns alone leave. Horner's rule, taking many returns per step."""
+    fades = np.arange(MAX_PERSISTENCE + 1) * UNIT
+    chunks = np.pad(squares - 1, (-len(squares) % _CHUNK, 0)).reshape(-1, _CHUNK)
+    excesses = np.zeros(len(fades))
+    for chunk_excesses in chunks @ fades ** np.arange(_CHUNK)[::-1, None]:
+        excesses = excesses * fades**_CHUNK + chunk_excesses
+    return excesses
+
+
 def fit(squares: np.ndarray) -> Search:
     """Run the whole search on a series that fits into one task."""
     search = Search()

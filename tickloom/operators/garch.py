@@ -2,7 +2,8 @@
 
 A symbol's returns are packed into segments of fixed length. One that fits into a single segment is
 fitted in the task that holds it. For a longer one, each pass of the search is a Spark job: the segments
-score the candidates in parallel, and their sums decide the next candidates.
+score the candidates in parallel, and their sums decide the next candidates. Each segment starts from the
+exact state that all returns before it leave, so the length of a segment does not change the result.
 """
 
 from collections.abc import Iterator
@@ -14,13 +15,12 @@ from pyspark.sql import functions as F
 
 from tickloom.kernels import garch
 from tickloom.operators.joins import join_lookup
+from tickloom.operators.recurrence import with_recurrence
 from tickloom.operators.series import split_series
 from tickloom.operators.ticks import priced
 from tickloom.operators.volatility import with_price_ratios
 from tickloom.sources.scratch import materialize
 
-# The slowest allowed fading leaves 3e-29 after this many returns. So the segment before is all the
-# past that a segment needs, to the last digit of a double.
 SEGMENT_RETURNS = 1 << 16
 
 _SYMBOL = ["symbol", "return_count", "long_run_variance"]
@@ -73,12 +73,26 @@ def _segments(ticks: DataFrame, min_returns: int, segment_returns: int) -> DataF
     )
 
 
+def _inheritances(segments: DataFrame) -> DataFrame:
+    """Per symbol and segment but the first, the excess that it has ``inherited`` under every beta."""
+
+    @F.pandas_udf("array<double>")
+    def final_excesses(squares: pd.Series) -> pd.Series:
+        return squares.map(garch.final_excesses)
+
+    excesses = F.posexplode(final_excesses("squares")).alias("beta", "excess")
+    ends = segments.select("symbol", "segment", F.size("squares").alias("returns"), excesses)
+    fade = F.pow(F.col("beta") * garch.UNIT, "returns")
+    ends = with_recurrence(ends, ["symbol", "beta"], ["segment"], "excess", fade, F.col("excess"))
+    by_beta = F.sort_array(F.collect_list(F.struct("beta", "excess")))["excess"]
+    return ends.groupBy("symbol", (F.col("segment") + 1).alias("segment")).agg(by_beta.alias("inherited"))
+
+
 def _fit_across_segments(segments: DataFrame) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for batch in batches for row in batch.itertuples()):
-            past = row.lead_in if row.segment else []
             candidates = garch.Search(**row.search).candidates()
-            scores, variances = garch.evaluate(candidates, np.concatenate([past, row.squares]), len(past))
+            scores, variances = garch.evaluate(candidates, row.squares, row.inherited if row.segment else None)
             results = pd.DataFrame({"candidate": range(len(scores)), "score": scores, "variance": variances})
             yield results.assign(symbol=row.symbol, segment=row.segment)
 
@@ -87,8 +101,8 @@ def _fit_across_segments(segments: DataFrame) -> DataFrame:
         states = (garch.Search(*fields) for fields in searches.itertuples(index=False))
         return pd.DataFrame(s.advance(m, v) if s.step else s for s, m, v in zip(states, mean_scores, variances))
 
-    lead_ins = segments.select("symbol", (F.col("segment") + 1).alias("segment"), F.col("squares").alias("lead_in"))
-    stretches = segments.select("symbol", "segment", "squares").join(lead_ins, ["symbol", "segment"], "left")
+    inheritances = _inheritances(segments)
+    stretches = segments.select("symbol", "segment", "squares").join(inheritances, ["symbol", "segment"], "left")
     stretches = materialize(stretches.repartition("symbol", "segment"), "stretches")
     first = F.struct(*[F.lit(value).alias(name) for name, value in garch.Search()._asdict().items()])
     searches = segments.where(F.col("segment") == 0).select(*_SYMBOL, first.alias("search"))

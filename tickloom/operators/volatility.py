@@ -4,21 +4,21 @@ The ``with_`` functions add columns to a ``Series`` and serve batch jobs and str
 take an archive of raw ticks, and give one row per distinct tick that they can use, in trade-time order.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import moments
 from tickloom.functions.numeric import log_price, log_ratio, round_volatility
 from tickloom.functions.times import HOUR, shifted
+from tickloom.operators.recurrence import with_faded_sum
 from tickloom.operators.series import Series, split_series
 from tickloom.operators.ticks import priced, usable
 from tickloom.settings import HISTORY
 from tickloom.sources.scratch import materialize
 
-_NEGLIGIBLE_WEIGHT = 1e-32
+EWMA_DECAY = 0.94
 
 
 def with_log_returns(series: Series) -> DataFrame:
@@ -121,27 +121,16 @@ def time_window_volatility(ticks: DataFrame, seconds: int = HOUR) -> DataFrame:
     )
 
 
-def ewma_volatility(ticks: DataFrame, decay: float = 0.94) -> DataFrame:
-    """Exponentially weighted volatility: the variance fades by ``decay`` with every tick.
-
-    The recursion is unrolled into running sums of rescaled squares. These restart after each ``span``
-    ticks, so that the scale cannot overflow, and take over the end value of the span before. Older
-    spans weigh less than 1e-32, which cannot move a volatility by as much as 1e-12.
-    """
+def ewma_term(series: Series, decay: float) -> Column:
+    """What a row's ``log_return`` adds to the fading variance. The first counts in full. Looks back 2 rows."""
     if not 0 < decay < 1:
         raise ValueError("decay must lie between 0 and 1.")
-    span = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay))
-    series = split_series(priced(ticks), before=span + 1)
-    index = F.col("index")
-    rows = with_price_ratios(series).withColumn("index", F.row_number().over(series.window) - 1)
-    rows = rows.withColumns({"span": F.floor(index / span), "fade": F.pow(F.lit(decay), index % span)})
-
-    weight = F.when(index == 1, 1.0).otherwise(1 - decay)
-    in_span = Window.partitionBy(*series.block, "span").orderBy("index")
-    rescaled = F.sum(weight * F.col("log_return") ** 2 / F.col("fade"))
-    rows = rows.withColumn("recent", F.col("fade") * rescaled.over(in_span.rowsBetween(Window.unboundedPreceding, 0)))
-
-    span_end = F.last(F.when(index % span == span - 1, F.col("recent")), ignorenulls=True)
-    carried = F.coalesce(span_end.over(series.window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    rows = rows.withColumn("ewma_volatility", F.sqrt(F.col("recent") + decay * F.col("fade") * carried))
-    return rows.where(series.own).select("seq", "symbol", "timestamp", "ewma_volatility")
+    return F.when(series.depth(3) == 2, 1.0).otherwise(1 - decay) * F.col("log_return") ** 2
+
+
+def ewma_volatility(ticks: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
+    """Exponentially weighted volatility over the symbol's whole past: the variance fades by ``decay`` per tick."""
+    series = split_series(priced(ticks).drop("volume"), before=2)
+    rows = with_faded_sum(series, with_price_ratios(series), "variance", ewma_term(series, decay), decay)
+    volatility = F.when(F.col("log_return").isNotNull(), F.sqrt("variance"))
+    return rows.select("seq", "symbol", "timestamp", volatility.alias("ewma_volatility"))
