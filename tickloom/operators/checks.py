@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_lookup
@@ -17,6 +18,8 @@ class Check(NamedTuple):
     column: str
 
 
+_CHECK_NAMES = ("not_null", "unique")
+
 MART_CHECKS = (
     Check("not_null", "timestamp"),
     Check("unique", "timestamp"),
@@ -42,31 +45,32 @@ def check_not_null(table: DataFrame, *columns: str) -> DataFrame:
     return table.where(has_null).select(F.explode(nulls).alias("column_name"), "*")
 
 
-_FINDERS = {"not_null": check_not_null, "unique": check_unique}
-
-
 def quality_report(table: DataFrame, checks: Sequence[Check] = MART_CHECKS) -> DataFrame:
-    """One row per check with its number of ``failures``; ``gate_passed`` is true if no check has any."""
-    if unknown := {check.name for check in checks} - set(_FINDERS):
+    """One row per check with its number of ``failures``; ``gate_passed`` is true if no check has any.
+
+    The table is read once. It is grouped by each column that must be unique, and nulls are counted on the way.
+    """
+    if unknown := {check.name for check in checks} - set(_CHECK_NAMES):
         raise ValueError(f"Unknown checks: {sorted(unknown)}")
-    offenders = [
-        _FINDERS[check.name](table, check.column).select(F.lit(index).alias("check"))
-        for index, check in enumerate(checks)
-    ]
-    results = [
-        F.struct(
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            F.count_if(F.col("check") == index).alias("failures"),
-        )
-        for index, check in enumerate(checks)
-    ]
-    return (
-        reduce(DataFrame.unionByName, offenders)
-        .agg(F.array(*results).alias("results"), (F.count("*") == 0).alias("gate_passed"))
-        .select(F.inline("results"), "gate_passed")
-        .select("check_name", "column_name", "failures", (F.col("failures") == 0).alias("passed"), "gate_passed")
-    )
+    keys = list(dict.fromkeys(check.column for check in checks if check.name == "unique"))
+    tallies = [F.count_if(F.col(check.column).isNull()).alias(f"_nulls{index}") for index, check in enumerate(checks)]
+    if len(keys) > 1:
+        grouped = table.groupingSets([[key] for key in keys], *keys)
+        key_number = F.coalesce(*(F.when(F.grouping(key) == 0, number) for number, key in enumerate(keys)))
+    else:
+        grouped, key_number = table.groupBy(*keys), F.lit(0)
+    groups = grouped.agg(F.count("*").alias("_rows"), key_number.alias("_key"), *tallies)
+
+    def result(index: int, check: Check) -> Column:
+        if check.name == "unique":
+            failures = F.count_if((F.col("_key") == keys.index(check.column)) & (F.col("_rows") > 1))
+        else:
+            failures = F.zeroifnull(F.sum(F.when(F.col("_key") == 0, F.col(f"_nulls{index}"))))
+        names = F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name")
+        return F.struct(*names, failures.alias("failures"), (failures == 0).alias("passed"))
+
+    results = groups.agg(F.array(*starmap(result, enumerate(checks))).alias("results"))
+    return results.select(F.inline("results"), F.forall("results", lambda one: one["passed"]).alias("gate_passed"))
 
 
 def declared_checks_report(declared: DataFrame, marts: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def declared_checks_report(declared: DataFrame, marts: DataFrame) -> DataFrame:
 
     A declaration without a symbol, or with an unknown check or column, is reported as "invalid".
     """
-    is_valid = F.col("symbol").isNotNull() & F.col("check_name").isin(*_FINDERS)
+    is_valid = F.col("symbol").isNotNull() & F.col("check_name").isin(*_CHECK_NAMES)
     is_valid = (is_valid & F.col("column_name").isin(marts.columns)).eqNullSafe(True)
     wanted = declared.where(is_valid).groupBy("symbol")
     wanted = wanted.agg(F.collect_set(F.struct("check_name", "column_name")).alias("checks"))
