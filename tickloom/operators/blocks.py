@@ -18,10 +18,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import broadcast_limit
+from tickloom.operators.joins import broadcast_limit, join_salted
 
 BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"  # overrides the block size that is derived from the input
 
@@ -53,11 +53,8 @@ class Sizes:
     task_rows: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], before: int, after: int, costly: bool) -> "Sizes":
-        """Count the rows, and those of the longest series."""
-        spark = rows.sparkSession
-        counts = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).collect()[0]
-        total, longest = (count or 0 for count in counts)
+    def derive(cls, spark: SparkSession, total: int, longest: int, before: int, after: int, costly: bool) -> "Sizes":
+        """The sizes for so many rows in all, and in the longest series."""
         waves, fewest, most = _COSTLY_TASKS if costly else _PLAIN_TASKS
         if longest > total * _DOMINANT_SHARE:
             fewest = min(fewest, _FEWEST_IF_DOMINATED)
@@ -151,8 +148,10 @@ class Cuts:
         block_counts = (mark_counts + 1) // 3 + 1
         table = self.table.append_column("_first_block", pa.array(block_counts.cumsum() - block_counts))
         cuts = rows.sparkSession.createDataFrame(table)
-        if self.keys:
-            rows = rows.join(self.broadcast_if_few(cuts), list(self.keys), "left")
+        if self.keys and self.table.nbytes > broadcast_limit(rows):
+            rows = join_salted(rows, cuts, self.keys, "left")
+        elif self.keys:
+            rows = rows.join(F.broadcast(cuts), list(self.keys), "left")
         else:
             rows = rows.withColumns({"_marks": cuts.select("_marks").scalar(), "_first_block": F.lit(0)})
         rows = rows.withColumns({"_position": F.struct(*self.order), "_passed": F.lit(0)})

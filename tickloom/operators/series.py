@@ -7,19 +7,23 @@ same values as on the unbroken series.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.operators.blocks import BLOCK, OWN, TASK, Cuts, Sizes
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import cached, materialize
 
 TRADE_ORDER = ("timestamp", "seq")
 ARRIVAL_ORDER = ("seq",)
 
 _PARTITION_GROUPS = 4096
+_BYTES_PER_ROW = 64  # more than a stored tick takes, so that a guess from file sizes errs towards a larger sample
+_MOST_UNSAMPLED = 200_000  # rows; so few are read twice faster than a sample is cached
+_LEAST_SAMPLE = 500
 
 
 @dataclass(frozen=True)
@@ -128,13 +132,13 @@ def split_series(
     ``distinct=False`` to skip that step where there are none. Without keys, all rows form one series.
     ``costly`` asks for smaller tasks, as suits fitting a model to every row.
 
-    This runs a counting job at once, and a sampling job if a series is long. If ``rows`` take much work,
-    give those jobs a cheaper table to read, ``like``, that has the same keys and order values.
+    This reads the keys and order values at once, for a sample. If ``rows`` take much work,
+    give that job a cheaper table to read, ``like``, that has the same keys and order values.
     """
     series = Series(rows, tuple(keys), tuple(order))
     outline = (rows if like is None else like).select(*keys, *order)
-    sizes = Sizes.measure(outline, keys, before, after, costly)
-    cuts = Cuts.pick(_ranked_sample(outline, series, sizes), keys, order, sizes) if sizes.has_long_series else None
+    sizes_for = partial(Sizes.derive, rows.sparkSession, before=before, after=after, costly=costly)
+    sizes, cuts = _size_and_cut(outline, series, sizes_for)
     if cuts and cuts.has_crowd and distinct:
         rows, distinct = rows.dropDuplicates([*keys, *order]), False
     if cuts:
@@ -168,9 +172,36 @@ def value_at_rank(column: str, rank: Column) -> Column:
     return F.max(F.when(F.col("rank") == rank, F.col(column)))
 
 
-def _ranked_sample(outline: DataFrame, series: Series, sizes: Sizes) -> DataFrame:
+def _size_and_cut(
+    outline: DataFrame, series: Series, sizes_for: Callable[[int, int], Sizes]
+) -> tuple[Sizes, Cuts | None]:
+    """Take both the sizes and the cuts from one sample, whose fraction is guessed from the size of the files.
+
+    If the guess proves far too high, as behind a narrow filter, the input is read again.
+    """
+    guess = _file_bytes(outline) // _BYTES_PER_ROW
+    for fraction in (sizes_for(guess, guess).sample_fraction if guess > _MOST_UNSAMPLED else 1.0, 1.0):
+        with cached(outline.sample(fraction, seed=1)) if fraction < 1 else nullcontext(outline) as sample:
+            counts = sample.groupBy(*series.keys).count().agg(F.sum("count"), F.max("count")).collect()[0]
+            sizes = sizes_for(*(round((count or 0) / fraction) for count in counts))
+            if fraction < 1 and sizes.total * fraction < _LEAST_SAMPLE:
+                continue
+            if not sizes.has_long_series:
+                return sizes, None
+            source, share = (sample, fraction) if sizes.sample_fraction <= fraction else (outline, 1.0)
+            ranked = _ranked_sample(source.sample(sizes.sample_fraction / share, seed=0), series, sizes)
+            return sizes, Cuts.pick(ranked, series.keys, series.order, sizes)
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the first source that these rows are read from, if it is files; else 0."""
+    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    return int(str(source.stats().sizeInBytes())) if source.simpleString(0).endswith("parquet") else 0
+
+
+def _ranked_sample(sample: DataFrame, series: Series, sizes: Sizes) -> DataFrame:
     """Distinct sampled rows with their ``rank`` and ``count``. A large sample is itself split to rank it."""
-    sample = outline.sample(sizes.sample_fraction, seed=0).groupBy(outline.columns).count()
+    sample = sample.groupBy(sample.columns).count()
     if sizes.has_long_sample:
         return split_series(materialize(sample, "sample"), series.order, series.keys, distinct=False).ranked()
     return sample.withColumn("rank", F.row_number().over(series.window))
