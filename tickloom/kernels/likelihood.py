@@ -2,17 +2,19 @@
 
 With the polynomial b = (1, -ar1, ..., -arp), the model's sum of squares is b'Db for a small matrix D of
 lagged products (Box and Jenkins, 1970). That is quadratic in each partial autocorrelation, so the search
-maximizes over one of them at a time. It starts from the Yule-Walker fit, never loses likelihood, and
-stays stationary. Inside this module, the windows lie along the last axis of every array.
+maximizes over one of them at a time. It starts from the Yule-Walker fit, never loses likelihood, stays
+stationary, and ends when a sweep gains nothing to speak of.
+Inside this module, the windows lie along the last axis of every array.
 """
 
 from itertools import product
 
 import numpy as np
 
-from tickloom.kernels.autoregression import LinearFit
+from tickloom.kernels.autoregression import LinearFit, next_difference
 
-_MAX_SWEEPS = 100
+_SWEEPS_PER_LEAP = 4
+_LEAPS = 2.0 ** np.arange(12)
 _SETTLED_GAIN = 1e-7
 _MIN_NOISE_SHARE = 1e-7  # a periodic window has no maximum; stop while the sums still have precision
 _PROBE_STEP = 0.001
@@ -29,12 +31,15 @@ def maximize(fit: LinearFit, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     partials = np.array([coefficients[:, -1] for coefficients in fit.coefficients[1:]])
     best = np.where(np.isnan(fit.forecast), np.nan, _score_polynomial(_polynomial(partials), products, counts))
     moving = np.flatnonzero(np.isfinite(best))
-    for _ in range(_MAX_SWEEPS):
+    sweeps = 0
+    while len(moving):
         start, before, *window = (array.take(moving, axis=-1) for array in (partials, best, products, counts))
-        partials[:, moving], best[moving] = _sweep(start, before, *window)
+        end, score = _sweep(start, before, *window)
+        sweeps += 1
+        if sweeps % _SWEEPS_PER_LEAP == 0:
+            end, score = _leap(start, end, score, *window)
+        partials[:, moving], best[moving] = end, score
         moving = moving[best[moving] - before > _SETTLED_GAIN]
-        if not len(moving):
-            break
 
     polynomial, converged = _polynomial(partials), np.isfinite(best)
     for step, sign in product(np.eye(len(polynomial))[1:, :, None] * _PROBE_STEP, (1, -1)):
@@ -43,6 +48,19 @@ def maximize(fit: LinearFit, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return 0 - polynomial[1:].T, best - constant, converged
 
 
+def refit(prices: np.ndarray, sizes: np.ndarray, start: LinearFit) -> tuple[LinearFit, np.ndarray, np.ndarray]:
+    """The fit with the coefficients of ``maximize``, its log-likelihood, and whether it converged.
+
+    The lower orders are the same model's best predictors from fewer differences.
+    """
+    coefficients, log_likelihood, converged = maximize(start, sizes)
+    coefficients[np.isnan(start.forecast)] = np.nan
+    partials = _partials(np.vstack([np.ones(len(sizes)), -coefficients.T]))
+    lower = [-_polynomial(partials[:order])[1:].T for order in range(len(partials))]
+    forecast = prices[:, -1] + next_difference(start.differences, coefficients)
+    return start._replace(coefficients=[*lower, coefficients], forecast=forecast), log_likelihood, converged
+
+
 def _lagged_products(fit: LinearFit, counts: np.ndarray) -> np.ndarray:
     """D[i, j]: the products at lag |i - j|, less the first and the last min(i, j) of them."""
     order = fit.sums.shape[1] - 1
@@ -87,6 +105,17 @@ def _score(partials: np.ndarray, squares: np.ndarray, counts: np.ndarray, floor:
     return np.where(np.minimum(squares, kept.prod(axis=0)) > floor, score, np.nan)
 
 
+def _leap(start: np.ndarray, end: np.ndarray, best: np.ndarray, products: np.ndarray, n: np.ndarray):
+    """Go on in the direction of the last sweep, as far as that pays. Sweeps alone only creep along a narrow ridge."""
+    partials = end
+    for length in _LEAPS:
+        trial = np.clip(end + length * (end - start), -1, 1)
+        polynomial = _polynomial(trial)
+        score = _score(trial, _form(polynomial, products, polynomial), n, _MIN_NOISE_SHARE)
+        partials, best = np.where(score > best, trial, partials), np.fmax(score, best)
+    return partials, best
+
+
 def _sweep(partials: np.ndarray, best: np.ndarray, products: np.ndarray, n: np.ndarray):
     for lag in range(1, len(partials) + 1):
         trial = partials.copy()
