@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import backtests, scoring
-from tickloom.queries.sql import STORED, TICKS, with_coefficients, with_linear_forecast
+from tickloom.operators import backtests, risk, scoring
+from tickloom.queries.sql import EWMA, STORED, TICKS, with_coefficients, with_linear_forecast, with_volatility
 from tickloom.sources.datasets import load
 
 
@@ -143,3 +143,52 @@ SELECT symbol, count(*) AS examples, arima_weight, resid_weight,
        sqrt(avg((y - a - r) ** 2)) AS plain_rmse
 FROM samples JOIN weights USING (symbol) GROUP BY symbol, arima_weight, resid_weight
 """
+
+
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether rolling volatility is a sound measure of risk: breaches of 99% loss limits that are set three ways."""
+    return risk.value_at_risk_backtest(load(spark, data_dir, "trade_ticks"))
+
+
+VALUE_AT_RISK_BACKTEST_SQL = f"""
+WITH RECURSIVE {TICKS}, {EWMA},
+losses AS (
+    SELECT t.symbol, n, v, volatility, ln(price / lead(price) OVER (PARTITION BY t.symbol ORDER BY n)) AS loss
+    FROM ({with_volatility("priced")}) t JOIN smoothed USING (seq)
+),
+limits AS (
+    SELECT symbol, n, loss, 2.326348 * volatility AS realized, 2.326348 * sqrt(v) AS ewma,
+           max(loss) OVER (PARTITION BY symbol ORDER BY n ROWS BETWEEN 99 PRECEDING AND 1 PRECEDING) AS historical
+    FROM losses QUALIFY n >= 100 AND loss IS NOT NULL
+),
+judged AS (
+    SELECT *, loss - bound > 1e-12 AS breach, lag(breach) OVER (PARTITION BY symbol, model ORDER BY n) AS after_breach
+    FROM limits UNPIVOT (bound FOR model IN (realized, ewma, historical))
+)
+SELECT symbol, model, count(*) AS scored, count(*) FILTER (breach) AS breaches,
+       count(*) FILTER (breach AND after_breach) AS repeat_breaches, breaches / scored AS breach_rate,
+       avg(bound) AS mean_limit
+FROM judged GROUP BY symbol, model
+"""
+
+
+def forecast_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether trading on the stored forecasts would have paid, and how much cost per trade it could bear."""
+    return risk.forecast_trading_backtest(load(spark, data_dir, "stored_ticks"))
+
+
+FORECAST_TRADING_BACKTEST_SQL = f"""
+WITH {STORED},
+positions AS (
+    SELECT symbol, seq, coalesce(ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY seq)), 0) AS move,
+           if(isfinite(final_forecast), sign(final_forecast - close), 0) AS side
+    FROM stored_once WHERE symbol IS NOT NULL AND timestamp IS NOT NULL AND isfinite(close) AND close > 0
+),
+holdings AS (SELECT *, lag(side, 1, 0) OVER (PARTITION BY symbol ORDER BY seq) AS held FROM positions),
+equities AS (SELECT *, sum(held * move) OVER (PARTITION BY symbol ORDER BY seq) AS equity FROM holdings),
+peaks AS (SELECT *, max(equity) OVER (PARTITION BY symbol ORDER BY seq) AS peak FROM equities)
+SELECT symbol, count(*) AS ticks, arg_max(equity, seq) AS strategy_return, sum(move) AS hold_return,
+       max(peak - equity) AS max_drawdown, sum(abs(side - held))::BIGINT AS turnover,
+       strategy_return / nullif(turnover, 0) AS break_even_cost
+FROM peaks GROUP BY symbol
+"""

@@ -58,6 +58,17 @@ tick_returns AS (
     SELECT *, ln(price / lag(price) OVER (PARTITION BY symbol ORDER BY timestamp, seq)) AS r FROM priced
 )"""
 
+EWMA = """
+numbered AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY timestamp, seq) AS n FROM tick_returns
+),
+smoothed AS (
+    SELECT seq, symbol, timestamp, n, NULL::DOUBLE AS v FROM numbered WHERE n = 1
+    UNION ALL
+    SELECT t.seq, t.symbol, t.timestamp, t.n, coalesce(0.94 * s.v + 0.06 * r * r, r * r)
+    FROM smoothed s JOIN numbered t ON t.symbol = s.symbol AND t.n = s.n + 1
+)"""
+
 STORED = f"""
 stored_rows AS (SELECT * REPLACE ({_utc("timestamp")}) FROM stored_ticks),
 stored_once AS (SELECT DISTINCT * FROM stored_rows),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions import numeric
 from tickloom.operators import garch, regimes, volatility, volatility_reports
 from tickloom.operators.ticks import usable
-from tickloom.queries.sql import LOG_PRICE, TICKS, with_volatility
+from tickloom.queries.sql import EWMA, LOG_PRICE, TICKS, with_volatility
 from tickloom.sources.datasets import load
 
 
@@ -106,16 +106,7 @@ def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EWMA_VOLATILITY_SQL = f"""
-WITH RECURSIVE {TICKS},
-numbered AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY timestamp, seq) AS n FROM tick_returns
-),
-smoothed AS (
-    SELECT seq, symbol, timestamp, n, NULL::DOUBLE AS v FROM numbered WHERE n = 1
-    UNION ALL
-    SELECT t.seq, t.symbol, t.timestamp, t.n, coalesce(0.94 * s.v + 0.06 * r * r, r * r)
-    FROM smoothed s JOIN numbered t ON t.symbol = s.symbol AND t.n = s.n + 1
-)
+WITH RECURSIVE {TICKS}, {EWMA}
 SELECT seq, symbol, timestamp, sqrt(v) AS ewma_volatility FROM smoothed
 """
 
