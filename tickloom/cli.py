@@ -9,13 +9,16 @@ from tickloom import commands
 from tickloom.plans.marts import QualityGateError
 from tickloom.queries.catalog import public_functions
 from tickloom.session import build_session
+from tickloom.settings import ForecastModel
 from tickloom.sources.scratch import clearing_intermediates
 from tickloom.streaming.runner import Run
 
 CHECKS_FAILED = 3  # the exit status for bad data; 1 is a crash, and 2 a wrong command line
 
 _LOCATIONS = (
-    "A table is a folder, or jdbc:<url>#<table>. A topic is a folder, or kafka://<servers>/<topic>?<option>=<value>."
+    "A table is a folder, table:<name> in Spark's catalog, or jdbc:<url>#<table>?<option>=<value>. "
+    "A topic is a folder, or kafka://<servers>/<topic>?<option>=<value>. "
+    "Where --rejects is optional, it defaults to the folder 'skipped' in the checkpoint."
 )
 
 
@@ -25,6 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command = options.pop("command")
     if "checkpoint" in options:
         options["run"] = Run(options.pop("checkpoint"), options.pop("until_drained"), options.pop("every"))
+    if "debiased" in options:
+        switches = {"drop_first_residual": options.pop("debiased"), "by_likelihood": options.pop("likelihood")}
+        options["model"] = ForecastModel(**switches)
     try:
         with clearing_intermediates():
             command(build_session(), **options)
@@ -51,6 +57,9 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument("--checkpoint", required=True, help="folder for progress and state; reuse it to resume")
             parser.add_argument("--until-drained", action="store_true", help="end once the input is used up")
             parser.add_argument("--every", type=int, default=0, help="seconds from one micro-batch to the next")
+        elif parameter.annotation is ForecastModel:
+            parser.add_argument("--debiased", action="store_true", help="leave each window's first residual out")
+            parser.add_argument("--likelihood", action="store_true", help="fit the linear model by maximum likelihood")
         elif parameter.annotation is bool:
             parser.add_argument(flag, action="store_true")
         else:

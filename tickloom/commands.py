@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.operators.checks import quality_report
-from tickloom.operators.recovery import restate_enriched
 from tickloom.plans import end_to_end, ingest, marts, storage
 from tickloom.queries.catalog import QUERIES
 from tickloom.settings import MART_SYMBOL, ForecastModel
 from tickloom.sources.locations import open_table, open_topic
-from tickloom.sources.tables import ParquetTable
-from tickloom.streaming import enrichment, reordering, signals, topic_jobs, upserts
+from tickloom.sources.scratch import cached
+from tickloom.sources.tables import ParquetTable, Table
+from tickloom.streaming import arrivals, enrichment, reordering, signals, topic_jobs, upserts
 from tickloom.streaming.runner import Run
 
 
@@ -22,6 +22,16 @@ def _stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return ParquetTable(spark, folder, schema).read_stream()
 
 
+def _table_if_named(spark: SparkSession, location: str) -> Table | None:
+    return open_table(spark, location) if location else None
+
+
+def _show_and_enforce(report: DataFrame) -> None:
+    with cached(report):
+        report.show()
+        marts.require_passed(report)
+
+
 def run_all(spark: SparkSession, frames: str, subscriptions: str, warehouse: str, symbol: str = MART_SYMBOL):
     """Take a captured feed through every stage to a checked mart; fails if a check does."""
     inputs = _read(spark, frames, schemas.FEED_FRAME), _read(spark, subscriptions, schemas.SUBSCRIPTION)
@@ -35,17 +45,17 @@ def publish_feed(spark: SparkSession, source: str, subscriptions: str, topic: st
 
 
 def enrich(
-    spark: SparkSession, topic: str, target: str, rejects: str, run: Run, warm_start: str = "", debiased: bool = False
+    spark: SparkSession, topic: str, target: str, rejects: str, run: Run, model: ForecastModel, warm_start: str = ""
 ):
     """Add volatility and a forecast to every tick of the topic; --warm-start names stored rows to go on from."""
     stored = _read(spark, warm_start, schemas.STORED_TICK) if warm_start else None
-    tables, model = (open_table(spark, target), open_table(spark, rejects)), ForecastModel(drop_first_residual=debiased)
+    tables = open_table(spark, target), open_table(spark, rejects)
     enrichment.enrich_topic(open_topic(spark, topic).read_stream(), run, *tables, model, stored).awaitTermination()
 
 
-def backfill(spark: SparkSession, source: str, target: str, rejects: str, debiased: bool = False):
+def backfill(spark: SparkSession, source: str, target: str, rejects: str, model: ForecastModel):
     """Rebuild the enriched table from the tick archive."""
-    tables, model = (open_table(spark, target), open_table(spark, rejects)), ForecastModel(drop_first_residual=debiased)
+    tables = open_table(spark, target), open_table(spark, rejects)
     storage.backfill_enriched(_read(spark, source, schemas.TICK), *tables, model)
 
 
@@ -61,9 +71,7 @@ def trade_mart(spark: SparkSession, source: str, target: str, symbol: str = MART
 
 def quality_gate(spark: SparkSession, mart: str):
     """Run the four checks on a price mart; fails if any of them does."""
-    report = quality_report(_read(spark, mart, schemas.PRICE_MART)).cache()
-    report.show()
-    marts.require_passed(report)
+    _show_and_enforce(quality_report(_read(spark, mart, schemas.PRICE_MART)))
 
 
 def unique_mart(spark: SparkSession, source: str, target: str, rejects: str, symbol: str = MART_SYMBOL):
@@ -101,12 +109,12 @@ def conform(spark: SparkSession, source: str, target: str, rejects: str):
 
 def append(spark: SparkSession, source: str, target: str):
     """Append the enriched rows that the target does not have yet."""
-    storage.append_unseen(_read(spark, source, schemas.STORED_TICK), open_table(spark, target))
+    storage.append_unseen(_read(spark, source, None), open_table(spark, target))
 
 
 def compact(spark: SparkSession, source: str, target: str):
     """Copy the enriched table by trade date and without replays."""
-    storage.compact_by_date(_read(spark, source, schemas.STORED_TICK), ParquetTable(spark, target))
+    storage.compact_by_date(_read(spark, source, None), ParquetTable(spark, target))
 
 
 def filter_prints(spark: SparkSession, source: str, target: str, rejects: str):
@@ -120,10 +128,47 @@ def merge_recovered(spark: SparkSession, source: str, recovered: str, target: st
     storage.merge_recovered_ticks(*inputs, open_table(spark, target), open_table(spark, rejects))
 
 
-def restate(spark: SparkSession, source: str, recovered: str, target: str):
-    """Write new enriched rows for just the ticks that the recovered ones affect."""
+def restate(spark: SparkSession, source: str, recovered: str, target: str, model: ForecastModel):
+    """Refit just the ticks that the recovered ones affect, and upsert their rows into the enriched table."""
     inputs = _read(spark, source, schemas.TICK), _read(spark, recovered, schemas.RECOVERED_TICK)
-    open_table(spark, target).replace(restate_enriched(*inputs))
+    storage.restate(*inputs, open_table(spark, target), model)
+
+
+def repair(
+    spark: SparkSession,
+    source: str,
+    recovered: str,
+    merged: str,
+    rejects: str,
+    enriched: str,
+    mart: str,
+    model: ForecastModel,
+    symbol: str = MART_SYMBOL,
+):
+    """After an outage: merge the recovered ticks, mend the enriched table and rebuild the price mart."""
+    inputs = _read(spark, source, schemas.TICK), _read(spark, recovered, schemas.RECOVERED_TICK)
+    tables = (open_table(spark, location) for location in (merged, rejects, enriched, mart))
+    storage.repair_enriched(*inputs, *tables, symbol, model)
+
+
+def deliver(spark: SparkSession, source: str, target: str, mart: str, symbol: str = MART_SYMBOL):
+    """Append new enriched rows to the target, rebuild the mart from it, and check that; fails if a check does."""
+    tables = open_table(spark, target), open_table(spark, mart)
+    _show_and_enforce(storage.append_and_refresh(_read(spark, source, None), *tables, symbol))
+
+
+def redeliver(spark: SparkSession, frames: str, subscriptions: str, topic: str, report: str, send_to: str = ""):
+    """Publish the captured trades that never reached the topic, to it or to --send-to, and report on all."""
+    inputs = _read(spark, frames, schemas.FEED_FRAME), _read(spark, subscriptions, schemas.SUBSCRIPTION)
+    target = open_topic(spark, send_to or topic)
+    records, resent = open_topic(spark, topic).records(), target.records() if send_to else None
+    open_table(spark, report).replace(ingest.redeliver_lost(*inputs, records, target, resent))
+
+
+def consume(spark: SparkSession, topic: str, target: str, rejects: str, run: Run):
+    """Append the ticks of a topic without keys, each numbered and with its volatility in order of arrival."""
+    tables = open_table(spark, target), open_table(spark, rejects)
+    arrivals.number_arrivals(open_topic(spark, topic).read_stream(), run, *tables).awaitTermination()
 
 
 def drop_retries(spark: SparkSession, topic: str, target: str, run: Run):
@@ -152,21 +197,24 @@ def latest_forecast(spark: SparkSession, source: str, target: str, run: Run):
     upserts.maintain_latest_forecast(_stream(spark, source, schemas.STORED_TICK), run, target).awaitTermination()
 
 
-def score_forecasts(spark: SparkSession, source: str, target: str, run: Run):
+def score_forecasts(spark: SparkSession, source: str, target: str, run: Run, rejects: str = ""):
     """Score each stored forecast when its symbol's next row arrives."""
-    stored = _stream(spark, source, schemas.STORED_TICK)
-    signals.score_forecasts(stored, run, open_table(spark, target)).awaitTermination()
+    tables = open_table(spark, target), _table_if_named(spark, rejects)
+    signals.score_forecasts(_stream(spark, source, schemas.STORED_TICK), run, *tables).awaitTermination()
 
 
-def spike_alerts(spark: SparkSession, source: str, target: str, run: Run):
+def spike_alerts(spark: SparkSession, source: str, target: str, run: Run, rejects: str = ""):
     """Append an alert for each tick that moves by over five times the current volatility."""
-    signals.alert_on_spikes(_stream(spark, source, schemas.TICK), run, open_table(spark, target)).awaitTermination()
+    tables = open_table(spark, target), _table_if_named(spark, rejects)
+    signals.alert_on_spikes(_stream(spark, source, schemas.TICK), run, *tables).awaitTermination()
 
 
-def reordered_volatility(spark: SparkSession, source: str, target: str, run: Run, final: bool = False):
+def reordered_volatility(
+    spark: SparkSession, source: str, target: str, run: Run, rejects: str = "", final: bool = False
+):
     """Append live volatility in trade-time order; --final also releases the ticks still waiting at the end."""
-    output = open_table(spark, target)
-    reordering.reorder_volatility(_stream(spark, source, schemas.TICK), run, output).awaitTermination()
+    ticks, output = _stream(spark, source, schemas.TICK), open_table(spark, target)
+    reordering.reorder_volatility(ticks, run, output, _table_if_named(spark, rejects)).awaitTermination()
     if final:
         reordering.release_waiting(spark, run, output)
 

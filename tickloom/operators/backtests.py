@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import is_finite
 from tickloom.kernels import autoregression
-from tickloom.operators.forecast import fit_corrections, split_for_ensemble, with_forecast
+from tickloom.operators.forecast import fit_corrections, fit_linear, split_for_ensemble, with_forecast
 from tickloom.operators.rolling_fit import fit_rolling
 from tickloom.operators.series import split_series, value_at_rank
 from tickloom.operators.ticks import usable
@@ -87,8 +87,9 @@ def booster_tuning(
     stages = [count - 1 for count in tree_counts]
 
     def fit(sizes, prices, volatilities):
-        fits = [fit_corrections(sizes, prices, volatilities, variant) for variant in variants]
-        return [np.hstack([linear[:, None] + corrections[:, stages] for linear, corrections in fits])]
+        linear, _ = fit_linear(sizes, prices, model)
+        fits = fit_corrections(sizes, prices, volatilities, linear, *variants)
+        return [linear.forecast[:, None] + np.hstack([corrections[:, stages] for corrections in fits])]
 
     series = split_for_ensemble(usable(ticks), model, after=1)
     forecasts = fit_rolling(

@@ -1,10 +1,11 @@
 """Next-price forecasts, refitted at every tick from that tick's own window.
 
-The linear part is an autoregression on price differences, fitted by Yule-Walker. Boosted trees learn
-its in-sample errors from position and volatility, and their prediction corrects it.
+The linear part is an autoregression on price differences, fitted by Yule-Walker or by maximum likelihood.
+Boosted trees learn its in-sample errors from position and volatility, and their prediction corrects it.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions.numeric import is_finite
 from tickloom.kernels import autoregression, boosting, likelihood
+from tickloom.kernels.autoregression import LinearFit
 from tickloom.operators.bars import interval_closes
 from tickloom.operators.rolling_fit import fit_rolling
 from tickloom.operators.series import TRADE_ORDER, Series, newest, split_series
@@ -31,32 +33,45 @@ def split_for_ensemble(
     return split_series(ticks, order, before=model.reach, after=after, distinct=distinct, costly=True)
 
 
-def fit_corrections(
-    sizes: np.ndarray, prices: np.ndarray, volatilities: np.ndarray, model: ForecastModel
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's linear forecast, and its correction after each tree; NaN where the linear fit fails."""
+def fit_linear(sizes: np.ndarray, prices: np.ndarray, model: ForecastModel) -> tuple[LinearFit, list[np.ndarray]]:
+    """Each window's linear fit, and the values of the model's ``diagnostic_fields``."""
     linear = autoregression.fit_windows(prices, sizes, model.ar_order)
+    if not model.by_likelihood:
+        return linear, []
+    linear, log_likelihood, converged = likelihood.refit(prices, sizes, linear)
+    return linear, [*linear.coefficients[-1].T, log_likelihood, converged]
+
+
+def diagnostic_fields(model: ForecastModel) -> list[str]:
+    """The columns, with their types, in which a fit by likelihood accounts for itself; none for the closed form."""
+    fields = [*_coefficient_fields(model), "log_likelihood double", "converged boolean"]
+    return fields if model.by_likelihood else []
+
+
+def fit_corrections(
+    sizes: np.ndarray, prices: np.ndarray, volatilities: np.ndarray, linear: LinearFit, *models: ForecastModel
+) -> list[np.ndarray]:
+    """Under each of the models, every window's correction after each tree; NaN where the linear fit failed."""
     residuals = autoregression.residuals(prices, sizes, linear)
     fitted = np.isfinite(linear.forecast) & np.isfinite(residuals).all(axis=1)
-    corrections = np.full((len(sizes), model.trees), np.nan)
-    corrections[fitted] = boosting.corrections(
-        residuals[fitted],
-        volatilities[fitted],
-        sizes[fitted] - model.drop_first_residual,
-        model.trees,
-        model.tree_depth,
-    )
-    return linear.forecast, corrections
+    targets, features, results = residuals[fitted], volatilities[fitted], []
+    for model in models:
+        rows = sizes[fitted] - model.drop_first_residual
+        results.append(np.full((len(sizes), model.trees), np.nan))
+        results[-1][fitted] = boosting.corrections(targets, features, rows, model.trees, model.tree_depth)
+    return results
 
 
 def fit_ensemble(series: Series, rows: DataFrame, keep: Sequence[str], model: ForecastModel) -> DataFrame:
-    """``arima_pred`` and ``xgboost_resid`` for rows that have a volatility; null where there is no fit."""
+    """``arima_pred``, ``xgboost_resid`` and any diagnostics for rows that have a volatility; null without a fit."""
 
     def fit(sizes, prices, volatilities):
-        linear, corrections = fit_corrections(sizes, prices, volatilities, model)
-        return linear, corrections[:, -1]
+        linear, diagnostics = fit_linear(sizes, prices, model)
+        [corrections] = fit_corrections(sizes, prices, volatilities, linear, model)
+        return linear.forecast, corrections[:, -1], *diagnostics
 
-    fitted = _fit(series, rows, fit, "arima_pred double, xgboost_resid double", keep, model, "realized_volatility")
+    outputs = ", ".join(["arima_pred double", "xgboost_resid double", *diagnostic_fields(model)])
+    fitted = _fit(series, rows, fit, outputs, keep, model, "realized_volatility")
     return fitted.withColumn("xgboost_resid", F.when(is_finite("xgboost_resid"), F.col("xgboost_resid")))
 
 
@@ -75,16 +90,16 @@ def with_forecast(series: Series, rows: DataFrame, keep: Sequence[str], model: F
         F.when(is_ok, F.col("arima_pred")).otherwise(0.0).alias("arima_pred"),
         F.coalesce("xgboost_resid", F.lit(0.0)).alias("xgboost_resid"),
         status.alias("forecast_status"),
+        *_diagnostic_names(model),
     )
 
 
-def enrich_series(
-    series: Series, model: ForecastModel, identity: Sequence[str] = ("seq",), extra: Sequence[str] = ()
-) -> DataFrame:
-    """The own rows in the shape of the enriched table, with the ``identity`` columns in place of ``seq``."""
-    keep = [*identity, *extra, "symbol", "price", "volume", "timestamp", "realized_volatility"]
+def enrich_series(series: Series, model: ForecastModel, extra: Sequence[str] = ()) -> DataFrame:
+    """The own rows in the shape of the enriched table, followed by their ``extra`` columns."""
+    keep = ["seq", *extra, "symbol", "price", "volume", "timestamp", "realized_volatility"]
     rows = with_tick_ohlc(with_forecast(series, with_volatility(series, model.history), keep, model))
-    return rows.select(*schemas.names(schemas.ENRICHED_VALUES), *identity, "forecast_status", *extra)
+    values = schemas.names(schemas.ENRICHED_VALUES)
+    return rows.select(*values, "seq", "forecast_status", *_diagnostic_names(model), *extra)
 
 
 def enrich(ticks: DataFrame, model: ForecastModel = STANDARD_MODEL) -> DataFrame:
@@ -137,20 +152,19 @@ def arima_forecast(ticks: DataFrame, model: ForecastModel = STANDARD_MODEL) -> D
         linear = autoregression.fit_windows(prices, sizes, model.ar_order)
         return *_unless_failed(linear, linear.coefficients[-1]).T, linear.forecast
 
-    return _fit_every_tick(ticks, fit, f"{_coefficient_fields(model)}, arima_pred double", model).drop("window_size")
+    outputs = ", ".join([*_coefficient_fields(model), "arima_pred double"])
+    return _fit_every_tick(ticks, fit, outputs, model).drop("window_size")
 
 
 def arima_likelihood_forecast(ticks: DataFrame, model: ForecastModel = STANDARD_MODEL) -> DataFrame:
     """As ``arima_forecast``, but fitted by exact maximum likelihood instead of the closed form."""
+    model = replace(model, by_likelihood=True)
 
     def fit(sizes, prices):
-        linear = autoregression.fit_windows(prices, sizes, model.ar_order)
-        coefficients, log_likelihood, converged = likelihood.maximize(linear, sizes)
-        coefficients = _unless_failed(linear, coefficients)
-        forecast = prices[:, -1] + autoregression.next_difference(linear.differences, coefficients)
-        return *coefficients.T, log_likelihood, converged, forecast
+        linear, diagnostics = fit_linear(sizes, prices, model)
+        return *diagnostics, linear.forecast
 
-    outputs = f"{_coefficient_fields(model)}, log_likelihood double, converged boolean, arima_pred double"
+    outputs = ", ".join([*diagnostic_fields(model), "arima_pred double"])
     return _fit_every_tick(ticks, fit, outputs, model, costly=True).drop("window_size")
 
 
@@ -244,12 +258,16 @@ def _is_newest(series: Series) -> Column:
     return series.next("seq").isNull()
 
 
-def _unless_failed(linear: autoregression.LinearFit, matrix: np.ndarray) -> np.ndarray:
+def _unless_failed(linear: LinearFit, matrix: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(linear.forecast)[:, None], np.nan, matrix)
 
 
-def _coefficient_fields(model: ForecastModel) -> str:
-    return ", ".join(f"ar{lag} double" for lag in range(1, model.ar_order + 1))
+def _coefficient_fields(model: ForecastModel) -> list[str]:
+    return [f"ar{lag} double" for lag in range(1, model.ar_order + 1)]
+
+
+def _diagnostic_names(model: ForecastModel) -> list[str]:
+    return [field.split()[0] for field in diagnostic_fields(model)]
 
 
 def _unmodelled(rows: DataFrame) -> DataFrame:

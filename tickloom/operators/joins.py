@@ -82,7 +82,7 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 
 def _busy_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
-    """The keys with more than one task's share of the rows, and over how many to spread each; None if there are none."""
+    """The keys with more than one task's share of the rows, and over how many to spread each; or None."""
     settings, counts = rows.sparkSession.conf, rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     even_share = counts.agg(F.sum("_rows") / int(settings.get("spark.sql.shuffle.partitions"))).scalar()
     most = int(settings.get(SALT_ROWS_SETTING, str(_ROWS_PER_SALT)))

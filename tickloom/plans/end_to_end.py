@@ -4,7 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions.identity import composite_seq
 from tickloom.operators.checks import quality_report
+from tickloom.operators.delivery import ORIGIN
 from tickloom.operators.forecast import enrich_series, split_for_ensemble
 from tickloom.operators.frames import subscribed_trades
 from tickloom.operators.marts import price_mart
@@ -14,8 +16,6 @@ from tickloom.settings import MART_SYMBOL, STANDARD_MODEL, ForecastModel
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import ParquetTable, write_together
 
-_ORIGIN = ("frame_id", "position")  # identifies a trade, and is its arrival order
-
 
 class Warehouse(NamedTuple):
     """The tables that the job writes, each in the subfolder of its name."""
@@ -41,16 +41,16 @@ def feed_to_checked_mart(
     """
     spark = frames.sparkSession
     tables = Warehouse(*(ParquetTable(spark, f"{folder}/{name}") for name in Warehouse._fields))
-    tables.records.replace(encode_records(subscribed_trades(frames, subscriptions), *_ORIGIN))
+    tables.records.replace(encode_records(subscribed_trades(frames, subscriptions), *ORIGIN))
 
-    with cached(decode_records(tables.records.read())) as decoded:
-        series = split_for_ensemble(usable(decoded), model, _ORIGIN, distinct=False)
+    with cached(decode_records(tables.records.read().withColumn("seq", composite_seq(*ORIGIN)))) as decoded:
+        series = split_for_ensemble(usable(decoded), model, ORIGIN, distinct=False)
         write_together(
             spark,
-            lambda: tables.enriched.replace(enrich_series(series, model, _ORIGIN)),
-            lambda: tables.rejects.replace(rejected_records(decoded, *_ORIGIN)),
+            lambda: tables.enriched.replace(enrich_series(series, model, ORIGIN)),
+            lambda: tables.rejects.replace(rejected_records(decoded, "seq", *ORIGIN)),
         )
 
-    tables.price_mart.replace(price_mart(tables.enriched.read(), symbol, extra=_ORIGIN))
+    tables.price_mart.replace(price_mart(tables.enriched.read(), symbol, extra=ORIGIN))
     tables.quality_report.replace(quality_report(tables.price_mart.read()))
     return tables

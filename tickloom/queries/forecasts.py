@@ -21,6 +21,13 @@ def enrich_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.read()
 
 
+def likelihood_ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backfill with the linear model fitted by maximum likelihood, and the trees on that fit's residuals."""
+    enriched, model = scratch_table(spark, "enriched"), ForecastModel(by_likelihood=True)
+    backfill_enriched(load(spark, data_dir, "trade_ticks"), enriched, scratch_table(spark, "rejects"), model)
+    return enriched.read()
+
+
 def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick's forecast as the sum of the linear forecast and the trees' correction."""
     return forecast.ensemble_forecast(load(spark, data_dir, "trade_ticks"))

@@ -99,8 +99,8 @@ GROUP BY symbol, burst
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's accepted ticks without producer retries, so that none enters a history twice."""
-    records, kept = load(spark, data_dir, "topic_records"), scratch_table(spark, "ticks")
-    replay(records, topic_jobs.drop_retries, kept, max_disorder=topic_jobs.append_disorder(records))
+    kept = scratch_table(spark, "ticks")
+    replay(load(spark, data_dir, "topic_records"), topic_jobs.drop_retries, kept)
     return kept.read()
 
 

@@ -20,3 +20,8 @@ PRICE_MART = "timestamp timestamp, symbol string, close double, volume double, f
 def names(schema: str) -> list[str]:
     """The column names of one of these flat schemas, in order."""
     return [field.split()[0] for field in schema.split(",")]
+
+
+def with_seq_type(schema: str, kind: str) -> str:
+    """The schema for a source whose ``seq`` is of this type, bigint or string."""
+    return schema.replace("seq bigint", f"seq {kind}")

@@ -18,6 +18,7 @@ class ForecastModel:
     trees: int = 20
     tree_depth: int = 3
     drop_first_residual: bool = False  # it is a whole price, and pushes the forecast upward
+    by_likelihood: bool = False  # fit the linear part by maximum likelihood, not by the closed form
 
     def __post_init__(self):
         if not 3 <= self.ar_order + 2 <= self.min_history <= self.history:

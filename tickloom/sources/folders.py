@@ -6,6 +6,7 @@ from contextlib import closing
 from pyspark.sql import DataFrameWriter, SparkSession
 
 _COMPLETE = "_SUCCESS"
+_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Folder:
@@ -22,6 +23,10 @@ class Folder:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
+    def encoded_name(self) -> str:
+        """The folder's own name, as it stands in the URI of a file inside it."""
+        return self._files.makeQualified(self._entry("")).toUri().getRawPath().rstrip("/").rpartition("/")[2]
+
     def has(self, name: str = "") -> bool:
         """Whether an entry, or the folder itself, exists."""
         return self._files.exists(self._entry(name))
@@ -41,19 +46,22 @@ class Folder:
         with closing(self._files.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, name: str, writer: DataFrameWriter, at_once: bool = False) -> None:
+    def create(
+        self, name: str, writer: DataFrameWriter, at_once: bool = False, if_empty: DataFrameWriter | None = None
+    ) -> None:
         """Write Parquet files to a new subfolder, and then mark it as complete.
 
         With ``at_once`` the files are written out of sight and appear together, as far as the file system
-        can rename atomically. An existing subfolder is an error, and stays as it is.
+        can rename atomically. A partitioned write of no rows leaves no file to tell its columns; ``if_empty``
+        then writes one. An existing subfolder is an error, and stays as it is.
         """
         written = f"_writing-{uuid.uuid4().hex}" if at_once else name
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not at_once)
-        writer.mode("errorifexists").parquet(self.child(written))
-        if at_once:
-            if self.has(name) or not self._files.rename(self._entry(written), self._entry(name)):
-                raise FileExistsError(f"Could not create {self.child(name)}")
-            self._files.createNewFile(self._entry(f"{name}/{_COMPLETE}"))
+        writer.option(_MARK_OPTION, False).mode("errorifexists").parquet(self.child(written))
+        if if_empty and not self.names(written):
+            if_empty.option(_MARK_OPTION, False).mode("append").parquet(self.child(written))
+        if at_once and (self.has(name) or not self._files.rename(self._entry(written), self._entry(name))):
+            raise FileExistsError(f"Could not create {self.child(name)}")
+        self._files.createNewFile(self._entry(f"{name}/{_COMPLETE}"))
         self._created.add(name)
 
     def is_complete(self, name: str) -> bool:

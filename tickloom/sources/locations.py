@@ -5,7 +5,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import SparkSession
 
-from tickloom.sources.databases import JdbcTable
+from tickloom.sources.databases import CatalogTable, JdbcTable
 from tickloom.sources.tables import ParquetTable, Table
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -13,14 +13,20 @@ _CREDENTIALS = {"user": "TICKLOOM_JDBC_USER", "password": "TICKLOOM_JDBC_PASSWOR
 
 
 def open_table(spark: SparkSession, location: str, schema: str | None = None) -> Table:
-    """A database table for ``jdbc:<url>#<table>``, with credentials from the environment; else a folder."""
+    """A catalog table for ``table:<name>``, a database table for ``jdbc:<url>#<table>?<option>=<value>``, or a folder.
+
+    A database's credentials come from the environment.
+    """
+    if location.startswith("table:"):
+        return CatalogTable(spark, location.removeprefix("table:"))
     if not location.startswith("jdbc:"):
         return ParquetTable(spark, location, schema)
-    url, _, name = location.rpartition("#")
+    url, _, target = location.rpartition("#")
+    name, _, options = target.partition("?")
     if not url or not name:
-        raise ValueError("A database location has the form jdbc:<url>#<table>.")
+        raise ValueError("A database location has the form jdbc:<url>#<table>, with options after a question mark.")
     credentials = {option: os.environ[variable] for option, variable in _CREDENTIALS.items() if variable in os.environ}
-    return JdbcTable(spark, url, name, credentials)
+    return JdbcTable(spark, url, name, credentials | dict(parse_qsl(options)))
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:

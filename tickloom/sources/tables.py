@@ -4,26 +4,36 @@ Each write to a Parquet table goes to a new numbered subfolder, and counts only
 that folder as complete. So readers never see half a write, a failed refresh leaves the previous rows
 in place, and a job can rewrite a table while reading it. A write may carry the label of the batch
 that caused it; a second write with that label is skipped. A table has one writer at a time.
+
+Whenever eight parts of similar age have gathered, they are *folded* into one. So a table of a million
+batches has a few dozen parts to read, and each row has been written about seven times.
 """
 
 import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from typing import NamedTuple, Protocol
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom import schemas
 from tickloom.functions.times import utc_date
 from tickloom.sources.folders import Folder
+from tickloom.sources.layout import DATE_COLUMN, is_enriched, laid_out
+from tickloom.sources.merge_rules import MERGE_RULES
 from tickloom.sources.scratch import scratch_folder
 
-_WRITE_NAME = re.compile(r"(\d{10})-(append|replace|merge)(?:-(.+))?")
+_WRITE_NAME = re.compile(r"(\d{10})-([a-z]+)(?:\.(\d{10}))?(?:-(.+))?")
+_FOLD_BITS = 3
+_PARTS_PER_FOLD = 1 << _FOLD_BITS
 
 
 class Table(Protocol):
-    """What jobs need from a target, be it a folder or a database table."""
+    """What jobs need from a target, be it a folder, a catalog table or a database table."""
 
     def exists(self) -> bool: ...
 
@@ -36,124 +46,214 @@ class Table(Protocol):
 
 class _Write(NamedTuple):
     name: str
-    kind: str
+    number: int
+    kind: str  # "append", "replace", or the name of a merge rule
+    first: int  # the oldest write whose rows this one holds; its own number unless it is a fold
     batch: str | None
 
+    @property
+    def is_fold(self) -> bool:
+        return self.first < self.number
+
+    @property
+    def tier(self) -> int:
+        return max((self.number - self.first).bit_length() - 1, 0) // _FOLD_BITS
+
 
 class ParquetTable:
-    """A table in a folder. Plain Parquet files that another tool wrote can be read, but not changed."""
+    """A table in a folder. Plain Parquet files that another tool wrote can be read, but not changed.
+
+    With a ``schema``, just those columns are read. Its ``seq`` takes the type that is stored, bigint or string.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
-        self._written_schemas: dict[str, StructType] = {}
+        self._known_schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
-        return self._is_foreign() or any(self._writes())
+        writes = self._writes()
+        return writes is None or any(self._live(writes))
+
+    def read(self, dates: tuple[date, date] | None = None) -> DataFrame:
+        """The current rows. A table that was never written is an error.
 
-    def read(self) -> DataFrame:
-        """The current rows. A table that was never written is an error."""
-        if not self.exists():
+        With ``dates``, only the rows whose ``timestamp`` is on those UTC dates or between them.
+        """
+        writes = self._writes()
+        live = list(self._live(writes or []))
+        if writes is not None and not live:
             raise FileNotFoundError(f"No table at {self.folder.path}")
-        return self._scan([""] if self._is_foreign() else self._live())
+        rows = self._declared(self._combined(self._scan(live, dates), live)) if live else self._scan_foreign()
+        return rows.where(utc_date("timestamp").between(*dates)) if dates else rows
 
-    def read_before(self, batch: str) -> DataFrame:
-        """The rows as they were before that batch, which may be running for the second time."""
-        return self._scan(self._live(without=batch))
+    def read_before(self, batch: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as they were before that batch, which may be running for the second time.
+
+        ``narrow`` picks the keys of interest, before the parts of a merged table are combined.
+        """
+        live = list(self._live([write for write in self._own_writes() if write.batch != batch]))
+        return self._declared(self._combined(narrow(self._scan(live)), live)) if live else self.empty()
 
     def empty(self) -> DataFrame:
         """No rows, in the table's schema."""
         return self.spark.createDataFrame([], self.schema).limit(0)
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
-        """The rows of an append-only table as they arrive, at most ``max_files`` files per batch."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(self.folder.path)
+        """The current rows and then each append as it arrives, at most ``max_files`` files per batch.
+
+        A replacement while the stream runs stops it with an error; started again, it goes on with the new rows.
+        """
+        writes = self._writes()
+        if any(write.kind in MERGE_RULES for write in writes or []):
+            raise ValueError(f"The rows of {self.folder.path} are revised, so they cannot be read as a stream.")
+        schema = self._schema_to_read(self._newest_part()) if self.exists() else self.schema
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        rows = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(self.folder.path)
+        return rows if writes is None else rows.where(self._is_streamed(writes))
+
+    def stored_columns(self) -> list[str]:
+        """The columns that the files have; none if the table was never written."""
+        return self._stored_schema(self._newest_part()).names if self.exists() else []
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, creating the table on first use."""
-        self._write(rows, "append", batch)
+        self._write(rows, "append", batch, laid_out(rows, small=batch is not None))
 
-    def replace(self, rows: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Put these rows, with their columns, in place of everything that the table held."""
-        self._write(rows, "replace", batch, partition_by)
+        self._write(rows, "replace", batch, laid_out(rows))
+
+    def merge(self, rows: DataFrame, rule: str, batch: str | None = None) -> None:
+        """Store new and revised rows, which readers combine with the others by one of ``MERGE_RULES``."""
+        self._write(rows, rule, batch, rows.sortWithinPartitions(*MERGE_RULES[rule].order).write)
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write with this label is complete."""
-        names = (name for name in self.folder.names() if name.split("-", 2)[2:] == [batch])
-        return any(map(self.folder.is_complete, names))
+        return any(write.batch == batch and self.folder.is_complete(write.name) for write in self._own_writes())
+
+    def last_number(self) -> int:
+        """A number that rises with every write."""
+        return max((write.number for write in self._own_writes()), default=0)
 
     def superseded(self) -> list[str]:
-        """Subfolders that later writes have replaced, for a retention policy to clear."""
-        live, stale = set(self._live()), []
-        for write in self._writes():
-            parts = set(self._parts(write).values())
-            stale += sorted(parts - live) if parts & live else [write.name]
-        return stale
-
-    def _is_foreign(self) -> bool:
-        return not all(_WRITE_NAME.fullmatch(name) for name in self.folder.names())
-
-    def _writes(self, without: str | None = None) -> Iterator[_Write]:
-        """Complete writes, newest first."""
-        for match in map(_WRITE_NAME.fullmatch, reversed(self.folder.names())):
-            if match and (without is None or match[3] != without) and self.folder.is_complete(match[0]):
-                yield _Write(match[0], match[2], match[3])
-
-    def _parts(self, write: _Write) -> dict[str, str]:
-        """A write's subfolders, by what each stands for: one date of a merge, or else the write itself."""
-        if write.kind != "merge":
-            return {write.name: write.name}
-        return {date: f"{write.name}/{date}" for date in self.folder.names(write.name)}
-
-    def _live(self, without: str | None = None) -> list[str]:
-        """The subfolders that hold the current rows, newest first."""
-        live = {}
-        for write in self._writes(without):
-            for part, name in self._parts(write).items():
-                live.setdefault(part, name)
-            if write.kind == "replace":
-                break
-        return list(live.values())
+        """Subfolders that nothing reads any more, for a retention policy to clear. Streams need folded appends."""
+        return self._superseded(self._own_writes())
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        if not names:
-            return self.empty()
-        schema = self.schema or self._written_schemas.get(names[0])
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*map(self.folder.child, names))
+    def _writes(self) -> list[_Write] | None:
+        """All writes, newest first, from one listing; None if the folder holds files of another tool."""
+        found = [_WRITE_NAME.fullmatch(name) for name in reversed(self.folder.names())]
+        return [_Write(m[0], int(m[1]), m[2], int(m[3] or m[1]), m[4]) for m in found] if all(found) else None
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None, partition_by: Sequence[str] = ()) -> None:
-        if self._is_foreign():
+    def _own_writes(self) -> list[_Write]:
+        if (writes := self._writes()) is None:
             raise FileExistsError(f"{self.folder.path} holds files of another tool; choose a new folder.")
-        if batch and self.has_batch(batch):
+        return writes
+
+    def _live(self, writes: Sequence[_Write]) -> Iterator[_Write]:
+        """The writes that hold the current rows, newest first. Those inside a fold are not even looked at."""
+        covered_from = float("inf")
+        for write in writes:
+            if write.number < covered_from and self.folder.is_complete(write.name):
+                yield write
+                covered_from = 0 if write.kind == "replace" else write.first
+
+    def _superseded(self, writes: Sequence[_Write]) -> list[str]:
+        live = list(self._live(writes))
+        older = (write for write in writes if live and write.number < live[0].number and write not in live)
+        return [w.name for w in older if w.kind != "append" or w.is_fold or w.number < live[-1].first]
+
+    def _is_streamed(self, writes: Sequence[_Write]) -> Column:
+        """Whether a row's file belongs to the live replacement, or to an append after it that has not failed."""
+        live = list(self._live(writes))
+        oldest = live[-1].first if live else 0
+        failed = [w.number for w in writes[1:] if w.number >= oldest and not self.folder.is_complete(w.name)]
+        in_table = rf".*/{re.escape(self.folder.encoded_name())}/(\d{{10}})-(append[-/]|replace|)"
+        number, kind = (F.regexp_extract("_metadata.file_path", in_table, group) for group in (1, 2))
+        number = number.try_cast("long")
+        replaced = F.raise_error(F.lit(f"{self.folder.path} was replaced while a stream read it; start that again."))
+        return (
+            F.when(number.isNull(), True)
+            .when((number < oldest) | number.isin(failed) | (kind == ""), False)
+            .when((kind == "replace") & (number > oldest), replaced)
+            .otherwise(True)
+        )
+
+    def _newest_part(self) -> str:
+        return next((write.name for write in self._live(self._writes() or [])), "")
+
+    def _stored_schema(self, part: str) -> StructType:
+        if part not in self._known_schemas:
+            reader = self.spark.read.option("recursiveFileLookup", True)
+            self._known_schemas = {part: reader.parquet(self.folder.child(part)).schema}
+        return self._known_schemas[part]
+
+    def _schema_to_read(self, part: str) -> StructType | str:
+        if self.schema and "seq bigint" not in self.schema:
+            return self.schema
+        stored = self._stored_schema(part)
+        is_text = any(field.name.endswith("seq") and field.dataType.typeName() == "string" for field in stored)
+        return schemas.with_seq_type(self.schema, "string" if is_text else "bigint") if self.schema else stored
+
+    def _scan(self, live: Sequence[_Write], dates: tuple[date, date] | None = None, whole: bool = False) -> DataFrame:
+        """The stored rows. A merge rule may need any column, and a fold must keep the ``whole`` row."""
+        names = [name for write in live for name in (self._on_dates(write.name, dates) if dates else [write.name])]
+        schema = self._stored_schema if whole or live[0].kind in MERGE_RULES else self._schema_to_read
+        reader = self.spark.read.schema(schema(live[0].name)).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self.folder.child, names))
+
+    def _scan_foreign(self) -> DataFrame:
+        reader = self.spark.read.schema(self._schema_to_read("")) if self.schema else self.spark.read
+        return reader.parquet(self.folder.path)
+
+    def _on_dates(self, part: str, dates: tuple[date, date]) -> list[str]:
+        """A part's subfolders for these dates; the part itself if it is not divided by date."""
+        first, last = (f"{DATE_COLUMN}={day.isoformat()}" for day in dates)
+        divisions = [name for name in self.folder.names(part) if name.startswith(DATE_COLUMN)]
+        return [f"{part}/{name}" for name in divisions if first <= name <= last] if divisions else [part]
+
+    def _combined(self, rows: DataFrame, live: Sequence[_Write]) -> DataFrame:
+        return MERGE_RULES[live[0].kind].combine(rows) if live and live[0].kind in MERGE_RULES else rows
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(StructType.fromDDL(self.schema).names) if self.schema else rows
+
+    def _write(self, rows: DataFrame, kind: str, batch: str | None, writer: DataFrameWriter) -> None:
+        writes = self._own_writes()
+        if batch and any(write.batch == batch and self.folder.is_complete(write.name) for write in writes):
             return
-        if batch and kind != "append":
-            for name in self.superseded():
+        if batch:
+            for name in self._superseded(writes):
                 self.folder.discard(name)
-        number = max((int(name[:10]) for name in self.folder.names()), default=0) + 1
-        # Rebalancing gives few files per partition value, and still splits a large one over tasks.
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
-        name = f"{number:010d}-{kind}" + (f"-{batch}" if batch else "")
-        # Another stream may follow what this one appends, and must not get half a batch.
-        self.folder.create(name, writer, at_once=kind == "append" and batch is not None)
-        self._written_schemas = {name: rows.schema}
-
-
-class DatedTable(ParquetTable):
-    """A table for upserts. It is divided by UTC date, and a merge rewrites only the dates it touches."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
-        super().__init__(spark, path, schema)
-        self._date = utc_date(time_column).cast("string")
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
-        """Replace each date of ``rows`` by what ``combine`` makes of its old and new rows together."""
-        touched = {f"date={date}" for (date,) in rows.select(self._date).distinct().collect()}
-        old = self._scan([name for name in self._live() if name.partition("/")[2] in touched])
-        self._write(combine(old.unionByName(rows)).withColumn("date", self._date), "merge", batch, ["date"])
+        number = writes[0].number + 1 if writes else 1
+        if kind != "replace":
+            number = self._fold(list(self._live(writes)), kind, number)
+        # Another stream may follow what is appended, and must not get half of it.
+        self._create(f"{number:010d}-{kind}" + (f"-{batch}" if batch else ""), rows, writer, at_once=kind == "append")
+
+    def _fold(self, live: list[_Write], kind: str, number: int) -> int:
+        """Fold the newest parts while there are enough of one tier. Returns the next free number.
+
+        This precedes a write, so the latest batch, which alone can run again, is never inside a fold.
+        """
+        while len(parts := live[:_PARTS_PER_FOLD]) == _PARTS_PER_FOLD:
+            if parts[-1].tier > parts[0].tier or any(part.kind != kind for part in parts):
+                break
+            rows, first = self._combined(self._scan(parts, whole=True), parts), parts[-1].first
+            if kind in MERGE_RULES:
+                writer = rows.orderBy(*MERGE_RULES[kind].order).write
+            else:
+                writer = laid_out(rows if is_enriched(rows) else rows.hint("rebalance"))
+            fold = _Write(f"{number:010d}-{kind}.{first:010d}", number, kind, first, None)
+            self._create(fold.name, rows, writer)
+            live, number = [fold, *live[_PARTS_PER_FOLD:]], number + 1
+        return number
+
+    def _create(self, name: str, rows: DataFrame, writer: DataFrameWriter, at_once: bool = False) -> None:
+        self.folder.create(name, writer, at_once, if_empty=rows.limit(0).write if is_enriched(rows) else None)
+        self._known_schemas = {name: rows.schema}
 
 
 def scratch_table(spark: SparkSession, purpose: str) -> ParquetTable:

@@ -1,7 +1,7 @@
 """The tick topic: on Kafka, or in a folder that stands in for it.
 
 A publisher hands over ``key`` and ``value`` bytes, plus columns that say where each record came from.
-A consumer gets ``schemas.TOPIC_RECORD`` rows.
+A consumer gets ``schemas.TOPIC_RECORD`` rows, whose ``seq`` is text where the source has no number for it.
 """
 
 from collections.abc import Mapping
@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom import schemas
+from tickloom.functions.identity import composite_seq, required_seq
 from tickloom.sources.tables import ParquetTable
 
 _KAFKA = "kafka"
-_MAX_PARTITIONS = 1 << 12
-_MAX_TRADES_PER_FRAME = 1 << 20
 
 
 class Topic(Protocol):
@@ -26,6 +25,8 @@ class Topic(Protocol):
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter: ...
 
+    def records(self) -> DataFrame: ...
+
     def read_stream(self) -> DataFrame: ...
 
 
@@ -48,6 +49,10 @@ class KafkaTopic:
         """A writer that sends a stream of records."""
         return to_kafka(records).writeStream.format(_KAFKA).options(**self.options, topic=self.name)
 
+    def records(self) -> DataFrame:
+        """The records that the topic still holds."""
+        return from_kafka(self.spark.read.format(_KAFKA).options(**self.options, subscribe=self.name).load())
+
     def read_stream(self) -> DataFrame:
         """The records as they arrive."""
         return from_kafka(self.spark.readStream.format(_KAFKA).options(**self.options, subscribe=self.name).load())
@@ -72,11 +77,29 @@ class FolderTopic:
         """Everything published so far, with its origin."""
         return self._table.read()
 
+    def records(self) -> DataFrame:
+        """The records so far, as a consumer gets them."""
+        return self._numbered(self._table.read() if self._table.exists() else self._table.empty())
+
     def read_stream(self) -> DataFrame:
-        """The records as they arrive. Those from the feed are numbered by frame and position."""
-        from_feed = _packed(F.col("frame_id"), F.col("position"), _MAX_TRADES_PER_FRAME)
-        records = self._table.read_stream(self._max_files).withColumn("seq", F.coalesce("seq", from_feed))
-        return records.select(schemas.names(schemas.TOPIC_RECORD))
+        """The records as they arrive. Records without a ``seq`` must have begun to arrive before this is called."""
+        return self._numbered(self._table.read_stream(self._max_files))
+
+    def _numbered(self, records: DataFrame) -> DataFrame:
+        """Files without a ``seq`` are ordered by their place in the feed, or else as on Kafka."""
+        stored = self._table.stored_columns() or ["seq"]
+        if "seq" not in stored:
+            seq = composite_seq("frame_id", "position") if "frame_id" in stored else arrival_seq()
+            records = records.withColumn("seq", seq)
+        return records.withColumn("seq", required_seq()).select(schemas.names(schemas.TOPIC_RECORD))
+
+
+def arrival_seq() -> Column:
+    """The order of records across partitions: by the time they were appended, then by partition and offset.
+
+    Offsets of different partitions say nothing about order, and without keys a symbol is in all partitions.
+    """
+    return composite_seq(F.unix_micros("appended_at"), "partition_no", "offset_no")
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
@@ -89,23 +112,14 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as topic records.
-
-    ``seq`` is unique and rises within a partition. Records are keyed by symbol, so that is each
-    symbol's arrival order.
-    """
-    return rows.select(
-        _packed(F.col("offset"), F.col("partition"), _MAX_PARTITIONS).alias("seq"),
+    """Rows of the Kafka source as topic records, keyed or not, with ``arrival_seq`` as their ``seq``."""
+    records = rows.select(
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("offset_no"),
         F.col("timestamp").alias("appended_at"),
         "value",
     )
-
-
-def _packed(major: Column, minor: Column, minors: int) -> Column:
-    number = F.when(minor < minors, F.try_add(F.try_multiply(major, F.lit(minors)), minor))
-    return F.coalesce(number, F.raise_error(F.lit("A record's origin does not fit into a 64-bit seq.")))
+    return records.select(arrival_seq().alias("seq"), "*")
 
 
 def _stamped(records: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 Spark's keyed state would give all of a symbol's ticks in a micro-batch to one task. So the jobs that
-depend on order keep their state in a table beside the checkpoint, put it in front of each micro-batch,
-and run the batch operators on both. A busy symbol is then split like anywhere else, and stream and
-batch agree by construction.
+depend on order keep their state in a table beside the checkpoint, put that of a micro-batch's symbols
+in front of it, and run the batch operators on both. A busy symbol is then split like anywhere else, and
+stream and batch agree by construction.
 """

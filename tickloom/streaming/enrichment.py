@@ -1,21 +1,24 @@
 """The main job: add volatility and a next-price forecast to every tick of the topic."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.numeric import is_finite
+from tickloom.operators.archive import unseen_rows
 from tickloom.operators.forecast import enrich_series, split_for_ensemble
 from tickloom.operators.series import Series
 from tickloom.operators.ticks import TICK_FIELDS, decode_records, usable
 from tickloom.plans.ingest import rejected_records
 from tickloom.settings import STANDARD_MODEL, ForecastModel
 from tickloom.sources.scratch import cached
-from tickloom.sources.tables import Table, write_together
-from tickloom.streaming.history import PRICE_HISTORY, advance, behind_history
+from tickloom.sources.tables import ParquetTable, Table, write_together
+from tickloom.streaming.history import PRICE_HISTORY, advance, behind_history, latest_prices
 from tickloom.streaming.runner import Run
+from tickloom.streaming.state import SymbolState
 
 
 def enrich_topic(
@@ -32,32 +35,39 @@ def enrich_topic(
     Windows follow arrival order: a late tick is appended like any other, and no row is ever revised.
 
     If the checkpoint is lost, pass the stored enriched rows as ``warm_start``. Each symbol's history is
-    then rebuilt from them before the first batch, which saves a second warm-up. ``count_stored`` adds the
-    column ``stored_in_window``, the number of such ticks that a row's window still holds.
+    then rebuilt from them before the first batch, which saves a second warm-up, and records that the two
+    targets hold already are passed over. ``count_stored`` adds the column ``stored_in_window``, the number
+    of stored ticks that a row's window still holds.
     """
     spark = records.sparkSession
-    histories = run.state(spark, "history", PRICE_HISTORY)
-    if warm_start is not None and not histories.exists():
-        histories.replace(_rebuilt_history(warm_start, histories.empty(), model))
+    histories = SymbolState(records, run.state_path("history"), PRICE_HISTORY)
+    done_before = ParquetTable(spark, run.state_path("done_before"))
+    if warm_start is not None and not histories.table.exists():
+        if held := [table.read().select("seq") for table in (enriched, rejects) if table.exists()]:
+            done_before.replace(reduce(lambda some, more: some.union(more), held).orderBy("seq"))
+        histories.update(_rebuilt_history(warm_start, histories.table.empty(), model))
+    done = done_before.read() if done_before.exists() else None
 
     def handle(rows: DataFrame, batch: str) -> None:
-        history = histories.read_before(batch)
-        with cached(decode_records(rows.select("seq", "value"))) as decoded:
+        rows = rows.select("seq", "value")
+        with cached(decode_records(rows if done is None else unseen_rows(rows, done))) as decoded:
             ticks = usable(decoded).select("seq", *TICK_FIELDS)
-            write_together(
-                spark,
-                lambda: enriched.append(_enrich_batch(ticks, history, model, count_stored), batch),
-                lambda: rejects.append(rejected_records(decoded, "seq"), batch),
-                lambda: histories.replace(advance(history, ticks, model.reach), batch),
-            )
+            with histories.of(ticks, batch) as history:
+                write_together(
+                    spark,
+                    lambda: enriched.append(_enrich_batch(ticks, history, model, count_stored), batch),
+                    lambda: rejects.append(rejected_records(decoded, "seq"), batch),
+                    lambda: histories.update(advance(history, ticks, model.reach), batch),
+                )
 
     return run.each_batch(records, handle)
 
 
 def _rebuilt_history(stored: DataFrame, empty: DataFrame, model: ForecastModel) -> DataFrame:
+    """A history of stored prices. They are no ticks of this stream, so it has seen none and has no ``last_seq``."""
     closes = stored.where(F.col("symbol").isNotNull() & is_finite("close"))
-    closes = closes.select("symbol", "seq", F.col("close").alias("price"))
-    return advance(empty, closes, model.reach).withColumn("ticks_seen", F.lit(0).cast("long"))
+    prices = latest_prices(closes.select("symbol", "seq", F.col("close").alias("price")), model.reach)
+    return empty.unionByName(prices.withColumn("ticks_seen", F.lit(0)), allowMissingColumns=True)
 
 
 def _enrich_batch(ticks: DataFrame, history: DataFrame, model: ForecastModel, count_stored: bool) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.joins import join_lookup
+from tickloom.functions.identity import composite_seq, seq_type
 from tickloom.operators.series import ARRIVAL_ORDER, Series, newest
 from tickloom.operators.ticks import decode_records, usable
 from tickloom.operators.volatility import with_volatility
@@ -14,20 +14,20 @@ from tickloom.settings import HISTORY
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import ParquetTable
 from tickloom.streaming.runner import Run
+from tickloom.streaming.state import SymbolState
 
 PRICE_HISTORY = "symbol string, ticks_seen bigint, last_seq bigint, prices array<double>"
 
 
-def without_replays(rows: DataFrame, progress: DataFrame) -> DataFrame:
-    """The rows past their symbol's ``last_seq``. In a stream in ``seq`` order, the others came before."""
-    marked = join_lookup(rows, progress.select("symbol", "last_seq"), ["symbol"], "left")
-    return marked.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))).drop("last_seq")
+def latest_prices(ticks: DataFrame, length: int, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Each symbol's last ``length`` ``prices``, oldest first. A copy of a tick adds none."""
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "price")))["price"]
+    return newest(ticks, length, order).rows.groupBy("symbol").agg(in_order.alias("prices"))
 
 
 def advance(history: DataFrame, ticks: DataFrame, length: int, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The history after these ticks, with at most ``length`` prices per symbol. A copy adds no price."""
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "price")))["price"]
-    prices = newest(ticks, length, order).rows.groupBy("symbol").agg(in_order.alias("new_prices"))
+    """The history after these ticks, with at most ``length`` prices per symbol."""
+    prices = latest_prices(ticks, length, order).withColumnRenamed("prices", "new_prices")
     counts = ticks.groupBy("symbol").agg(F.count("*").alias("new_ticks"), F.max("seq").alias("new_seq"))
     joined = F.concat(*[F.coalesce(name, F.array()) for name in ("prices", "new_prices")])
     return history.join(prices.join(counts, "symbol"), "symbol", "full").select(
@@ -39,16 +39,18 @@ def advance(history: DataFrame, ticks: DataFrame, length: int, order: Sequence[s
 
 
 def behind_history(ticks: DataFrame, history: DataFrame) -> DataFrame:
-    """The ticks, plus one row per remembered price of their symbols.
+    """The ticks, plus one row per price that the history of their symbols remembers.
 
     Ordering by ``is_new`` first and ``seq`` last puts the remembered prices in front, oldest first.
     ``is_seed`` marks those that the history was started with.
     """
+    place = F.col("place")
+    seq = composite_seq(place) if seq_type(ticks) == "string" else place
     remembered = (
-        history.join(ticks.select("symbol").distinct(), "symbol", "semi")
-        .withColumn("seeds", F.size("prices") - F.col("ticks_seen"))
-        .select("symbol", "seeds", F.posexplode("prices").alias("seq", "price"))
-        .selectExpr("symbol", "seq", "price", "false AS is_new", "seq < seeds AS is_seed")
+        history.withColumn("seeds", F.size("prices") - F.col("ticks_seen"))
+        .select("symbol", "seeds", F.posexplode("prices").alias("place", "price"))
+        .withColumns({"seq": seq, "is_new": F.lit(False), "is_seed": place < F.col("seeds")})
+        .drop("seeds", "place")
     )
     arrived = ticks.withColumns({"is_new": F.lit(True), "is_seed": F.lit(False)})
     return arrived.unionByName(remembered, allowMissingColumns=True)
@@ -59,18 +61,19 @@ def track_history(records: DataFrame, run: Run, path: str, window: int = HISTORY
 
     It holds a window of prices and those before them that their volatilities depend on.
     """
-    history = ParquetTable(records.sparkSession, path, PRICE_HISTORY)
+    histories = SymbolState(records, path, PRICE_HISTORY)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        with cached(usable(decode_records(rows)).select("symbol", "seq", "price")) as ticks:
-            history.replace(advance(history.read_before(batch), ticks, 2 * window - 1), batch)
+        accepted = usable(decode_records(rows)).select("symbol", "seq", "price")
+        with cached(accepted) as ticks, histories.of(ticks, batch) as history:
+            histories.update(advance(history, ticks, 2 * window - 1), batch)
 
     return run.each_batch(records, handle)
 
 
 def read_windows(spark: SparkSession, path: str, window: int = HISTORY) -> DataFrame:
     """From a tracked history, each symbol's last ``window`` prices and the ``volatilities`` that they had."""
-    history = ParquetTable(spark, path, PRICE_HISTORY).read()
+    history = ParquetTable(spark, path).read()
     prices = history.select("symbol", "ticks_seen", "last_seq", F.posexplode("prices").alias("place", "price"))
     rows = with_volatility(Series(prices, ("symbol",), ("place",)), window)
     entries = F.sort_array(F.collect_list(F.struct("place", "price", "realized_volatility")))

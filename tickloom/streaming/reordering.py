@@ -13,51 +13,71 @@ from tickloom.operators.series import ARRIVAL_ORDER, TRADE_ORDER, split_series
 from tickloom.operators.ticks import usable
 from tickloom.operators.volatility import with_volatility
 from tickloom.settings import HISTORY
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import ParquetTable, Table, write_together
-from tickloom.streaming.history import PRICE_HISTORY, advance, behind_history, without_replays
+from tickloom.streaming.history import PRICE_HISTORY, advance, behind_history
 from tickloom.streaming.runner import Run
+from tickloom.streaming.state import SymbolState, split_by_progress
 
 _TICK = ["seq", "symbol", "timestamp", "price"]
-_JUDGED_TICK = "seq bigint, symbol string, timestamp timestamp, price double, verdict string, last_seq bigint"
+_WAITING_TICK = "seq bigint, symbol string, timestamp timestamp, price double, last_seq bigint"
+_VERDICTS = ("released", "too_late", "waiting")
 _FINAL_BATCH = "final"
 
 
-def reorder_volatility(ticks: DataFrame, run: Run, output: Table, wait: int = 5 * MINUTE) -> StreamingQuery:
+def reorder_volatility(
+    ticks: DataFrame, run: Run, output: Table, rejects: Table | None = None, wait: int = 5 * MINUTE
+) -> StreamingQuery:
     """Append each tick of a stream in ``seq`` order once, with its volatility in trade-time order.
 
     A tick is released when its symbol's clock is ``wait`` seconds past it. One that arrives further
-    behind than that is marked ``too_late`` and enters no window.
+    behind than that is marked ``too_late`` and enters no window. One whose ``seq`` is not beyond its
+    symbol's earlier batches goes to ``rejects``; by default that is ``Run.skipped_rows``.
     """
     if wait <= 0:
         raise ValueError("wait must be positive.")
-    judged, histories = _state(ticks.sparkSession, run)
-    if judged.has_batch(_FINAL_BATCH):
+    (queues, histories), rejects = _state(ticks, run), rejects or run.skipped_rows(ticks.sparkSession)
+    if queues.table.has_batch(_FINAL_BATCH):
         raise RuntimeError("This stream has ended: its waiting ticks were already released.")
 
+    def write(judged: DataFrame, skipped: DataFrame, batch: str) -> None:
+        released, too_late, waiting = (judged.where(F.col("verdict") == name).drop("verdict") for name in _VERDICTS)
+        with histories.of(released, batch) as history:
+            write_together(
+                judged.sparkSession,
+                lambda: output.append(_output_rows(released, too_late, history), batch),
+                lambda: rejects.append(skipped, batch),
+                lambda: queues.update(waiting, batch),
+                lambda: histories.update(advance(history, released, HISTORY - 1, TRADE_ORDER), batch),
+            )
+
     def handle(rows: DataFrame, batch: str) -> None:
-        judged.replace(_judge(rows, judged.read_before(batch), wait), batch)
-        _emit(judged.read(), histories, output, batch)
+        with queues.of(rows, batch) as waiting:
+            arrived, skipped = split_by_progress(rows, waiting.select("symbol", "last_seq").distinct())
+            with cached(_judge(arrived, waiting, wait)) as judged:
+                write(judged, skipped, batch)
 
-    return run.each_batch(usable(ticks).select(_TICK), handle)
+    return run.each_batch(usable(ticks), handle)
 
 
 def release_waiting(spark: SparkSession, run: Run, output: Table) -> None:
     """Append the ticks that are still waiting. Call this once the input has ended for good."""
-    judged, histories = _state(spark, run)
-    waiting = judged.read_before(_FINAL_BATCH).where(F.col("verdict") == "waiting")
-    judged.replace(waiting.withColumn("verdict", F.lit("released")), _FINAL_BATCH)
-    _emit(judged.read(), histories, output, run.label(spark, _FINAL_BATCH))
+    stored = ParquetTable(spark, run.state_path("waiting"), f"{_WAITING_TICK}, version bigint")
+    waiting = stored.read_before(_FINAL_BATCH)
+    queues, histories = _state(waiting, run)
+    queues.update(waiting.limit(0), _FINAL_BATCH)
+    with histories.of(waiting, _FINAL_BATCH) as history:
+        output.append(_output_rows(waiting, waiting.limit(0), history), run.label(spark, _FINAL_BATCH))
 
 
-def _state(spark: SparkSession, run: Run) -> tuple[ParquetTable, ParquetTable]:
-    return run.state(spark, "judged", _JUDGED_TICK), run.state(spark, "history", PRICE_HISTORY)
+def _state(ticks: DataFrame, run: Run) -> tuple[SymbolState, SymbolState]:
+    queues = SymbolState(ticks, run.state_path("waiting"), _WAITING_TICK, many_rows=True)
+    return queues, SymbolState(ticks, run.state_path("history"), PRICE_HISTORY)
 
 
-def _judge(rows: DataFrame, earlier: DataFrame, wait: int) -> DataFrame:
+def _judge(arrived: DataFrame, waiting: DataFrame, wait: int) -> DataFrame:
     """A verdict on the new ticks and the waiting ones, among which is always the one that set the clock."""
-    waiting = earlier.where(F.col("verdict") == "waiting").drop("verdict")
-    arrived = without_replays(rows, waiting.dropDuplicates(["symbol"])).withColumn("last_seq", F.col("seq"))
-    series = split_series(arrived.unionByName(waiting), ARRIVAL_ORDER)
+    series = split_series(arrived.select(*_TICK, F.col("seq").alias("last_seq")).unionByName(waiting), ARRIVAL_ORDER)
     clocked = series.running_maxima({"clock": F.col("timestamp"), "last_seq": F.col("last_seq")})
     verdict = (
         F.when(seconds_between("timestamp", "clock") > wait, "too_late")
@@ -67,19 +87,9 @@ def _judge(rows: DataFrame, earlier: DataFrame, wait: int) -> DataFrame:
     return clocked.select(*_TICK, verdict.alias("verdict"), F.col("last_seq_overall").alias("last_seq"))
 
 
-def _emit(judged: DataFrame, histories: ParquetTable, output: Table, batch: str) -> None:
-    history = histories.read_before(batch)
-    released, too_late = (judged.where(F.col("verdict") == name).select(_TICK) for name in ("released", "too_late"))
-
-    def output_rows() -> DataFrame:
-        ticks = behind_history(released, history)
-        series = split_series(ticks, ["is_new", *TRADE_ORDER], before=HISTORY - 1, distinct=False)
-        on_time = with_volatility(series).where(series.own & F.col("is_new"))
-        on_time = on_time.select(*_TICK, F.lit(False).alias("too_late"), "realized_volatility")
-        return on_time.unionByName(too_late.withColumn("too_late", F.lit(True)), allowMissingColumns=True)
-
-    write_together(
-        judged.sparkSession,
-        lambda: output.append(output_rows(), batch),
-        lambda: histories.replace(advance(history, released, HISTORY - 1, TRADE_ORDER), batch),
-    )
+def _output_rows(released: DataFrame, too_late: DataFrame, history: DataFrame) -> DataFrame:
+    ticks = behind_history(released.select(_TICK), history)
+    series = split_series(ticks, ["is_new", *TRADE_ORDER], before=HISTORY - 1, distinct=False)
+    on_time = with_volatility(series).where(series.own & F.col("is_new"))
+    on_time = on_time.select(*_TICK, F.lit(False).alias("too_late"), "realized_volatility")
+    return on_time.unionByName(too_late.select(*_TICK, F.lit(True).alias("too_late")), allowMissingColumns=True)

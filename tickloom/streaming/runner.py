@@ -25,9 +25,13 @@ class Run:
     until_drained: bool = False
     every: int = 0  # seconds between micro-batches; a longer pause gives fewer, larger files
 
-    def state(self, spark: SparkSession, name: str, schema: str) -> ParquetTable:
-        """A table for what the job carries between batches. It is kept, or lost, with the read position."""
-        return ParquetTable(spark, f"{self.checkpoint}/carried/{name}", schema)
+    def state_path(self, name: str) -> str:
+        """A folder for what the job carries between batches. It is kept, or lost, with the read position."""
+        return f"{self.checkpoint}/carried/{name}"
+
+    def skipped_rows(self, spark: SparkSession) -> ParquetTable:
+        """Where a job sets rows aside if it is given no table for them."""
+        return ParquetTable(spark, f"{self.checkpoint}/skipped")
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream that has its own sink."""

@@ -1,4 +1,8 @@
-"""Live signals from streams in which each symbol's rows come in ``seq`` order. A replayed row counts once."""
+"""Live signals from streams in which each symbol's rows come in ``seq`` order.
+
+A replayed row counts once. A row whose ``seq`` is not beyond its symbol's earlier batches, be it a replay or
+out of order, goes to ``rejects``; by default that is ``Run.skipped_rows``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +18,25 @@ from tickloom.operators.volatility import with_volatility
 from tickloom.settings import HISTORY
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table, write_together
-from tickloom.streaming.history import PRICE_HISTORY, advance, behind_history, without_replays
+from tickloom.streaming.history import PRICE_HISTORY, advance, behind_history
 from tickloom.streaming.runner import Run
+from tickloom.streaming.state import SymbolState, split_by_progress
 
 _OPEN_FORECAST = "symbol string, seq bigint, timestamp timestamp, final_forecast double, scored bigint, missed double"
 
 
 def alert_on_spikes(
-    ticks: DataFrame, run: Run, alerts: Table, factor: float = 5.0, min_history: int = 10, window: int = HISTORY
+    ticks: DataFrame,
+    run: Run,
+    alerts: Table,
+    rejects: Table | None = None,
+    factor: float = 5.0,
+    min_history: int = 10,
+    window: int = HISTORY,
 ) -> StreamingQuery:
     """Append every tick whose log return exceeds ``factor`` times the volatility just before it."""
-    spark = ticks.sparkSession
-    histories = run.state(spark, "history", PRICE_HISTORY)
+    histories = SymbolState(ticks, run.state_path("history"), PRICE_HISTORY)
+    rejects = rejects or run.skipped_rows(ticks.sparkSession)
 
     def spikes(arrived: DataFrame, history: DataFrame) -> DataFrame:
         series = split_series(behind_history(arrived, history), ["is_new", "seq"], before=window)
@@ -42,24 +53,25 @@ def alert_on_spikes(
         return rows.select("seq", "symbol", "timestamp", "price", "previous_price", "log_return", "prior_volatility")
 
     def handle(rows: DataFrame, batch: str) -> None:
-        history = histories.read_before(batch)
-        arrived = without_replays(rows, history)
-        write_together(
-            spark,
-            lambda: alerts.append(spikes(arrived, history), batch),
-            lambda: histories.replace(advance(history, arrived, window), batch),
-        )
+        with histories.of(rows, batch) as history:
+            arrived, skipped = split_by_progress(rows, history)
+            write_together(
+                rows.sparkSession,
+                lambda: alerts.append(spikes(arrived, history), batch),
+                lambda: rejects.append(skipped, batch),
+                lambda: histories.update(advance(history, arrived, window), batch),
+            )
 
-    return run.each_batch(priced(ticks).drop("volume"), handle)
+    return run.each_batch(priced(ticks), handle)
 
 
-def score_forecasts(stored: DataFrame, run: Run, scores: Table) -> StreamingQuery:
+def score_forecasts(stored: DataFrame, run: Run, scores: Table, rejects: Table | None = None) -> StreamingQuery:
     """Append each stored forecast's error, and the symbol's running mean error, once the next close is in.
 
     The state is each symbol's last row, with the count and the summed size of its errors so far.
     """
-    spark = stored.sparkSession
-    open_forecasts = run.state(spark, "open_forecasts", _OPEN_FORECAST)
+    open_forecasts = SymbolState(stored, run.state_path("open_forecasts"), _OPEN_FORECAST)
+    rejects = rejects or run.skipped_rows(stored.sparkSession)
 
     def settle(rows: DataFrame) -> DataFrame:
         series = split_series(rows, ARRIVAL_ORDER, before=1)
@@ -72,23 +84,28 @@ def score_forecasts(stored: DataFrame, run: Run, scores: Table) -> StreamingQuer
         }
         return series.running_sums(tallies, rows).select(*schemas.names(_OPEN_FORECAST), "close", "earlier", "error")
 
+    def new_scores(settled: DataFrame) -> DataFrame:
+        return settled.where(F.col("error").isNotNull()).selectExpr(
+            "earlier.seq AS seq",
+            "symbol",
+            "earlier.timestamp AS timestamp",
+            "earlier.final_forecast AS final_forecast",
+            "seq AS next_seq",
+            "close AS actual",
+            "error",
+            "missed / scored AS running_mae",
+        )
+
     def handle(rows: DataFrame, batch: str) -> None:
-        carried = open_forecasts.read_before(batch)
-        arrived = without_replays(rows, carried.withColumnRenamed("seq", "last_seq"))
-        with cached(settle(arrived.unionByName(carried, allowMissingColumns=True))) as settled:
-            new_scores = settled.where(F.col("error").isNotNull()).selectExpr(
-                "earlier.seq AS seq",
-                "symbol",
-                "earlier.timestamp AS timestamp",
-                "earlier.final_forecast AS final_forecast",
-                "seq AS next_seq",
-                "close AS actual",
-                "error",
-                "missed / scored AS running_mae",
-            )
-            still_open = latest_rows(settled.select(carried.columns), ["symbol"], ARRIVAL_ORDER)
-            write_together(
-                spark, lambda: scores.append(new_scores, batch), lambda: open_forecasts.replace(still_open, batch)
-            )
+        with open_forecasts.of(rows, batch) as carried:
+            arrived, skipped = split_by_progress(rows, carried.withColumnRenamed("seq", "last_seq"))
+            with cached(settle(arrived.unionByName(carried, allowMissingColumns=True))) as settled:
+                still_open = latest_rows(settled.select(carried.columns), ["symbol"], ARRIVAL_ORDER)
+                write_together(
+                    rows.sparkSession,
+                    lambda: scores.append(new_scores(settled), batch),
+                    lambda: rejects.append(skipped, batch),
+                    lambda: open_forecasts.update(still_open, batch),
+                )
 
     return run.each_batch(scorable(stored).select("symbol", "seq", "timestamp", "final_forecast", "close"), handle)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import HOUR, MINUTE, seconds_between, shifted
+from tickloom import schemas
+from tickloom.functions.identity import seq_type
+from tickloom.functions.times import MINUTE, seconds_between
 from tickloom.operators.frames import subscribed_trades
-from tickloom.operators.marts import latest_rows
-from tickloom.operators.series import ARRIVAL_ORDER, split_series
+from tickloom.operators.joins import only_keys
+from tickloom.operators.series import split_series
 from tickloom.operators.ticks import TICK_FIELDS, decode_records, encode_records, reject_reason, usable
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import ParquetTable, Table, write_together
@@ -18,7 +20,7 @@ QUALITY_WINDOW = (
     "window_start timestamp, records bigint, rejected bigint, not_positive bigint, delayed bigint, alert boolean"
 )
 
-_SIGHTING = "digest binary, seq bigint, appended_at timestamp"
+_SIGHTING = "digest binary, seq bigint, micros bigint"
 
 
 def publish_feed(frames: DataFrame, run: Run, subscriptions: DataFrame, topic: Topic) -> StreamingQuery:
@@ -27,51 +29,43 @@ def publish_feed(frames: DataFrame, run: Run, subscriptions: DataFrame, topic: T
     return run.start(topic.stream_writer(records))
 
 
-def drop_retries(
-    records: DataFrame, run: Run, ticks: Table, within: int = 10 * MINUTE, max_disorder: int = HOUR
-) -> StreamingQuery:
-    """Append each accepted record, unless the same bytes last came at most ``within`` seconds before.
+def drop_retries(records: DataFrame, run: Run, ticks: Table, within: int = 10 * MINUTE) -> StreamingQuery:
+    """Append each accepted record, unless the same bytes last came at most ``within`` seconds before or after.
 
-    A value is forgotten once no record can be that close to it any more. For this, ``max_disorder`` is
-    how many seconds ``appended_at`` may fall behind that of an earlier record; ``append_disorder``
-    measures it.
+    No sighting is ever forgotten, so ``appended_at`` may jump back by any amount. A batch reads only those
+    sightings that can be close enough to one of its records.
     """
     spark = records.sparkSession
-    sightings = run.state(spark, "sightings", _SIGHTING)
-
-    def first_deliveries(rows: DataFrame) -> DataFrame:
-        series = split_series(rows, ARRIVAL_ORDER, ["digest"], before=1, distinct=False)
-        pause = F.abs(seconds_between(series.previous("appended_at"), "appended_at"))
-        judged = series.rows.withColumn("is_retry", (pause <= within).eqNullSafe(True))
-        kept = judged.where(series.own & F.col("is_new") & ~F.col("is_retry"))
+    sightings = ParquetTable(spark, run.state_path("sightings"), schemas.with_seq_type(_SIGHTING, seq_type(records)))
+    within_micros = within * 1_000_000
+
+    def relevant(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        """A predecessor before the first recent sighting is too old, and so are all sightings that it hides."""
+        horizon = arrived.agg(F.min("micros") - within_micros).first()[0]
+        first_recent = earlier.where(F.col("micros") >= F.lit(horizon)).agg(F.min("seq")).first()[0]
+        return only_keys(earlier.where(F.col("seq") >= F.lit(first_recent)), arrived.select("digest"))
+
+    def first_deliveries(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        rows = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+        series = split_series(rows, ["is_new", "seq"], ["digest"], before=1, distinct=False)
+        is_retry = (F.abs(F.col("micros") - series.previous("micros")) <= within_micros).eqNullSafe(True)
+        kept = series.rows.withColumn("is_retry", is_retry).where(series.own & F.col("is_new") & ~F.col("is_retry"))
         return kept.select("seq", "appended_at", *TICK_FIELDS)
 
-    def still_relevant(rows: DataFrame) -> DataFrame:
-        horizon = rows.agg(shifted(F.max("appended_at"), -within - max_disorder)).scalar()
-        latest = latest_rows(rows.select("digest", "seq", "appended_at"), ["digest"], ARRIVAL_ORDER)
-        return latest.where(F.col("appended_at") >= horizon)
-
     def handle(rows: DataFrame, batch: str) -> None:
-        digest = F.unhex(F.sha2("value", 256)).alias("digest")
-        arrived = usable(decode_records(rows)).select(digest, "seq", "appended_at", *TICK_FIELDS)
-        arrived = arrived.withColumn("is_new", F.lit(True))
-        with cached(arrived.unionByName(sightings.read_before(batch), allowMissingColumns=True)) as known:
+        sighting = {"digest": F.unhex(F.sha2("value", 256)), "micros": F.unix_micros("appended_at")}
+        accepted = usable(decode_records(rows)).withColumns(sighting)
+        with cached(accepted.select(*sighting, "seq", "appended_at", *TICK_FIELDS)) as arrived:
+            earlier = sightings.read_before(batch, lambda seen: relevant(seen, arrived))
             write_together(
                 spark,
-                lambda: ticks.append(first_deliveries(known), batch),
-                lambda: sightings.replace(still_relevant(known), batch),
+                lambda: ticks.append(first_deliveries(arrived, earlier.withColumn("is_new", F.lit(False))), batch),
+                lambda: sightings.merge(arrived.select(schemas.names(_SIGHTING)), "sightings", batch),
             )
 
     return run.each_batch(records, handle)
 
 
-def append_disorder(records: DataFrame) -> int:
-    """The most seconds, rounded up, by which a record's ``appended_at`` lies behind an earlier record's."""
-    series = split_series(records, ARRIVAL_ORDER, keys=[], distinct=False)
-    rows = series.running_maxima({"latest": F.col("appended_at")})
-    return rows.agg(F.ceil(F.max(seconds_between("appended_at", "latest")))).collect()[0][0] or 0
-
-
 def monitor_quality(
     records: DataFrame, run: Run, path: str, max_delay: int = MINUTE, alert_percent: int = 1
 ) -> StreamingQuery:
@@ -97,7 +91,6 @@ def monitor_quality(
         if windows.has_batch(batch):
             changed.write.format("noop").mode("append").save()  # Spark saves its state only if the batch is read
         else:
-            both = windows.read_before(batch).unionByName(changed)
-            windows.replace(latest_rows(both, ["window_start"], ["records"]), batch)
+            windows.merge(changed, "windows", batch)
 
     return run.each_batch(counts, handle, mode="update")

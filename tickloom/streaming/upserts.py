@@ -1,7 +1,8 @@
 """Tables that each micro-batch revises.
 
 No tick is dropped for lateness, so no watermark could bound a state store. The written table is the
-state instead: a batch is reduced on its own and then merged in, and the order of batches doesn't matter.
+state instead: a batch is reduced on its own and stored as one more part, and the parts are combined when
+they are read or folded. So a batch writes only its own keys, and the order of batches doesn't matter.
 """
 
 from collections.abc import Callable
@@ -11,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.operators import bars
-from tickloom.operators.marts import is_complete, latest_rows
-from tickloom.operators.series import ARRIVAL_ORDER, TRADE_ORDER
+from tickloom.operators.marts import is_complete
 from tickloom.operators.ticks import all_present, decode_records
-from tickloom.sources.scratch import cached
-from tickloom.sources.tables import DatedTable, ParquetTable
+from tickloom.sources.merge_rules import MERGE_RULES
+from tickloom.sources.tables import ParquetTable
 from tickloom.streaming.runner import Run
 
 MERGED_MART = f"{schemas.PRICE_MART}, seq bigint"
@@ -27,25 +27,22 @@ LATEST_FORECAST = (
 
 def maintain_bars(records: DataFrame, run: Run, path: str) -> StreamingQuery:
     """Keep one-minute OHLCV bars from the topic. A late tick revises its bar, however old."""
-    ticks = bars.tradable(decode_records(records))
-    return _merge_batches(ticks, run, _bar_table(records.sparkSession, path), bars.partial_bars, bars.merge_bars)
+    return _merge_batches(bars.tradable(decode_records(records)), run, path, "bars", bars.partial_bars)
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
     """The bars that ``maintain_bars`` keeps."""
-    return _bar_table(spark, path).read().select("symbol", "bar_start", *bars.ohlcv_columns())
+    return ParquetTable(spark, path).read().select("symbol", "bar_start", *bars.ohlcv_columns())
 
 
 def maintain_bursts(records: DataFrame, run: Run, path: str) -> StreamingQuery:
     """Keep each symbol's bursts of trading from the topic. A late tick may extend one, or join two."""
-    ticks = bars.tradable(decode_records(records))
-    table = _burst_table(records.sparkSession, path)
-    return _merge_batches(ticks, run, table, bars.burst_pieces, bars.join_bursts_by_day)
+    return _merge_batches(bars.tradable(decode_records(records)), run, path, "bursts", bars.burst_pieces)
 
 
 def read_bursts(spark: SparkSession, path: str) -> DataFrame:
     """The bursts that ``maintain_bursts`` keeps, open ones included."""
-    return bars.join_bursts_over_midnight(_burst_table(spark, path).read())
+    return bars.join_bursts_over_midnight(ParquetTable(spark, path).read())
 
 
 def maintain_mart(stored: DataFrame, run: Run, path: str) -> StreamingQuery:
@@ -53,52 +50,23 @@ def maintain_mart(stored: DataFrame, run: Run, path: str) -> StreamingQuery:
 
     The checkpoint records which increments are done, so an hourly run reads only what is new.
     """
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, ["symbol", "timestamp"], ARRIVAL_ORDER)
-
-    table = _mart_table(stored.sparkSession, path)
     rows = stored.where(all_present("symbol", "timestamp")).select(schemas.names(MERGED_MART))
-    return run.each_batch(rows, lambda increment, batch: table.merge(increment, latest, batch))
+    return _merge_batches(rows, run, path, "mart")
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
     """The mart that ``maintain_mart`` keeps."""
-    return _mart_table(spark, path).read()
+    return ParquetTable(spark, path).read()
 
 
 def maintain_latest_forecast(stored: DataFrame, run: Run, path: str) -> StreamingQuery:
     """Keep each symbol's newest complete enriched row. A late row never replaces a newer one."""
-    table = ParquetTable(stored.sparkSession, path, LATEST_FORECAST)
-
-    def handle(rows: DataFrame, batch: str) -> None:
-        table.replace(latest_rows(table.read_before(batch).unionByName(rows), ["symbol"], TRADE_ORDER), batch)
-
     complete = stored.where(all_present("symbol") & is_complete())
-    return run.each_batch(complete.select(schemas.names(LATEST_FORECAST)), handle)
+    return _merge_batches(complete.select(schemas.names(LATEST_FORECAST)), run, path, "latest")
 
 
 def _merge_batches(
-    ticks: DataFrame,
-    run: Run,
-    table: DatedTable,
-    reduce: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
+    stream: DataFrame, run: Run, path: str, rule: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> StreamingQuery:
-    def handle(rows: DataFrame, batch: str) -> None:
-        with cached(rows.select(schemas.names(schemas.TICK))) as decoded:
-            table.merge(reduce(decoded), combine, batch)
-
-    return run.each_batch(ticks, handle)
-
-
-def _bar_table(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, path, bars.PARTIAL_BAR, "bar_start")
-
-
-def _burst_table(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, path, bars.BURST, "started_at")
-
-
-def _mart_table(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, path, MERGED_MART, "timestamp")
+    table, combine = ParquetTable(stream.sparkSession, path), MERGE_RULES[rule].combine
+    return run.each_batch(stream, lambda rows, batch: table.merge(combine(prepare(rows)), rule, batch))
