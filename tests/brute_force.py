@@ -101,11 +101,9 @@ def forecasts(prices: list[float], drop_first: bool = False, length: int = 100)
     return rows
 
 
-def gaussian_log_likelihood(moves: np.ndarray, fit: np.ndarray) -> float | None:
-    """Exact log-likelihood of an autoregression, from its full covariance matrix; None unless stationary."""
-    order, count = len(fit), len(moves)
-    if np.abs(np.roots([1, *-fit])).max() >= 1:
-        return None
+def covariance_matrix(fit: np.ndarray, count: int) -> np.ndarray:
+    """Of so many consecutive values of a stationary autoregression with noise of variance 1."""
+    order = len(fit)
     equations = np.eye(order + 1)
     for row in range(order + 1):
         for lag in range(1, order + 1):
@@ -113,7 +111,22 @@ def gaussian_log_likelihood(moves: np.ndarray, fit: np.ndarray) -> float | None:
     covariances = list(np.linalg.solve(equations, np.eye(order + 1)[0]))
     while len(covariances) < count:
         covariances.append(fit @ covariances[::-1][:order])
-    matrix = np.array(covariances)[abs(np.arange(count)[:, None] - np.arange(count))]
+    return np.array(covariances)[abs(np.arange(count)[:, None] - np.arange(count))]
+
+
+def innovations(prices: list[float], fit: np.ndarray) -> list[float]:
+    """The first price, and then each move less its expectation given all earlier moves."""
+    moves = np.diff(prices)
+    matrix = covariance_matrix(fit, len(moves))
+    expected = [matrix[i, :i] @ np.linalg.solve(matrix[:i, :i], moves[:i]) for i in range(len(moves))]
+    return [prices[0], *(moves - expected)]
+
+
+def gaussian_log_likelihood(moves: np.ndarray, fit: np.ndarray) -> float | None:
+    """Exact log-likelihood of an autoregression, from its full covariance matrix; None unless stationary."""
+    if np.abs(np.roots([1, *-fit])).max() >= 1:
+        return None
+    count, matrix = len(moves), covariance_matrix(fit, len(moves))
     noise = moves @ np.linalg.solve(matrix, moves) / count
     return float(-(count * (math.log(2 * math.pi * noise) + 1) + np.linalg.slogdet(matrix)[1]) / 2)
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tickloom import schemas
 from tickloom.operators.blocks import BLOCK_ROWS_SETTING
 from tickloom.session import build_session
 from tickloom.sources.tables import ParquetTable
+from tickloom.streaming.runner import Run
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the generated data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -68,3 +72,19 @@ def small_blocks(configured) -> Iterator[None]:
 def table(spark, tmp_path) -> Callable[..., ParquetTable]:
     """Open a table in the test's folder. Opening it again is like starting a new process."""
     return lambda name, schema=None: ParquetTable(spark, str(tmp_path / name), schema)
+
+
+@pytest.fixture
+def run(tmp_path) -> Run:
+    return Run(str(tmp_path / "checkpoint"), until_drained=True)
+
+
+@pytest.fixture
+def deliver(spark, table):
+    """Add rows to the test's input folder as one file, and give that folder as a stream."""
+
+    def add(rows: list[dict], schema: str = schemas.TOPIC_RECORD):
+        table("inbox").append(made_up.frame_of(spark, rows, schema).coalesce(1))
+        return table("inbox", schema).read_stream()
+
+    return add

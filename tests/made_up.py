@@ -81,6 +81,12 @@ def record(row: dict, seq: int | None = None, appended_at: datetime | None = Non
     }
 
 
+def trade_message(*ticks: dict) -> str:
+    """Ticks as one message of the feed."""
+    trades = [{"s": t["symbol"], "p": t["price"], "v": t["volume"], "t": epoch_ms(t["timestamp"])} for t in ticks]
+    return json.dumps({"type": "trade", "data": trades})
+
+
 def stored_row(row: dict, **fields) -> dict:
     """A tick as a sound row of the enriched table, in its warm-up."""
     prices = dict.fromkeys(["open", "high", "low", "close", "final_forecast"], row["price"])

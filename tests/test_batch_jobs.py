@@ -1,6 +1,5 @@
 """What the batch jobs write, and that running them again doubles nothing."""
 
-import json
 from collections import Counter
 
 import pytest
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import NAN, at, epoch_ms, frame_of, record, stored_row, tick, ticks_of, walk
+from tests.made_up import NAN, at, frame_of, record, stored_row, tick, ticks_of, trade_message, walk
 from tickloom import schemas
 from tickloom.operators.checks import Check, quality_report
 from tickloom.plans import end_to_end, ingest, marts, storage
@@ -23,11 +22,6 @@ def subscriptions_of(spark, *symbols: str):
     return frame_of(spark, [{"symbol": symbol, "sent_at": at(0)} for symbol in symbols], schemas.SUBSCRIPTION)
 
 
-def trade_message(*ticks: dict) -> str:
-    trades = [{"s": t["symbol"], "p": t["price"], "v": t["volume"], "t": epoch_ms(t["timestamp"])} for t in ticks]
-    return json.dumps({"type": "trade", "data": trades})
-
-
 def by_seq(table, column: str) -> dict:
     rows = table.read().select("seq", column).collect()
     assert len(rows) == len(dict(rows))

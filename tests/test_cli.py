@@ -1,39 +1,55 @@
 """The command line, chained as a scheduler would."""
 
+import json
 import shlex
 
 import pytest
 
 from tests.comparing import assert_same_rows, duckdb_rows
-from tickloom import commands
+from tests.made_up import at, frame_of, record, tick, ticks_of, trade_message, walk
+from tickloom import commands, schemas
 from tickloom.cli import CHECKS_FAILED, main
-from tickloom.queries import sql
+from tickloom.operators.forecast import enrich
+from tickloom.operators.marts import price_mart
+from tickloom.queries import marts, quality, sql, storage, streams
 from tickloom.queries.catalog import public_functions
+from tickloom.settings import ForecastModel
+from tickloom.streaming import upserts
 
 STREAM = "--checkpoint {out}/checkpoint --until-drained"
 TICKS, STORED, RECORDS = (f"{{data}}/{name}.parquet" for name in ("trade_ticks", "stored_ticks", "topic_records"))
 
-JOBS = [
-    f"backfill --source {TICKS} --rejects {{out}}/rejects --debiased",
-    f"trade-mart --source {STORED}",
-    f"symbol-marts --source {STORED} --subscriptions {{data}}/subscriptions.parquet --report {{out}}/report",
-    f"conform --source {RECORDS} --rejects {{out}}/rejects",
-    f"append --source {STORED}",
-    f"compact --source {STORED}",
-    f"filter-prints --source {TICKS} --rejects {{out}}/rejects",
-    f"merge-recovered --source {TICKS} --recovered {{data}}/recovered_ticks.parquet --rejects {{out}}/rejects",
-    f"restate --source {TICKS} --recovered {{data}}/recovered_ticks.parquet",
-    f"merge-mart --source {STORED} {STREAM}",
-    f"latest-forecast --source {STORED} {STREAM}",
-    f"score-forecasts --source {STORED} {STREAM}",
-    f"spike-alerts --source {TICKS} {STREAM}",
-    f"reordered-volatility --source {TICKS} {STREAM} --final",
-    f"drop-retries --topic {RECORDS} {STREAM}",
-    f"monitor --topic {RECORDS} {STREAM}",
-    f"bars --topic {RECORDS} {STREAM}",
-    f"bursts --topic {RECORDS} {STREAM}",
-    "query --name check_unique --data {data}",
-]
+RECOVERED = "--recovered {data}/recovered_ticks.parquet"
+FEED = "{data}/feed_frames.parquet --subscriptions {data}/subscriptions.parquet"
+REJECTS = "--rejects {out}/rejects"
+
+# Each command line, and a statement of the rows that its target must hold.
+JOBS = {
+    f"trade-mart --source {STORED}": marts.TRADE_MART_SQL,
+    f"symbol-marts --source {STORED} --subscriptions {{data}}/subscriptions.parquet --report {{out}}/report": f"""
+        WITH {sql.STORED} SELECT timestamp, symbol, close, volume, final_forecast FROM stored_once
+        WHERE symbol IN (SELECT symbol FROM ({marts.GATED_SYMBOL_MARTS_SQL}) WHERE published)""",
+    f"conform --source {RECORDS} {REJECTS}": (
+        f"WITH {sql.RECORDS} SELECT seq, symbol, price, volume, timestamp FROM accepted"
+    ),
+    f"append --source {STORED}": f"WITH {sql.STORED} FROM stored_once",
+    f"compact --source {STORED}": f"WITH {sql.STORED} FROM stored_once",
+    f"filter-prints --source {TICKS} {REJECTS}": (
+        f"WITH {sql.TICKS} FROM usable ANTI JOIN ({storage.BAD_PRINT_FILTER_SQL}) USING (seq)"
+    ),
+    f"merge-recovered --source {TICKS} {RECOVERED} {REJECTS}": storage.MERGE_RECOVERED_TICKS_SQL,
+    f"merge-mart --source {STORED} {STREAM}": marts.INCREMENTAL_MART_MERGE_SQL,
+    f"latest-forecast --source {STORED} {STREAM}": streams.STREAM_LATEST_FORECAST_SQL,
+    f"score-forecasts --source {STORED} {STREAM}": streams.STREAM_FORECAST_SCORING_SQL,
+    f"spike-alerts --source {TICKS} {REJECTS} {STREAM}": streams.STREAM_SPIKE_ALERTS_SQL,
+    f"reordered-volatility --source {TICKS} {STREAM} --final": streams.STREAM_REORDERED_VOLATILITY_SQL,
+    f"drop-retries --topic {RECORDS} {STREAM}": streams.STREAM_DEDUP_TICKS_SQL,
+    f"monitor --topic {RECORDS} {STREAM}": streams.STREAM_QUALITY_MONITOR_SQL,
+    f"bars --topic {RECORDS} {STREAM}": streams.STREAM_OHLCV_BARS_SQL,
+    f"bursts --topic {RECORDS} {STREAM}": streams.STREAM_TRADE_BURSTS_SQL,
+    "query --name check_unique --data {data}": quality.CHECK_UNIQUE_SQL,
+}
+READERS = {"bars": upserts.read_bars, "bursts": upserts.read_bursts}
 
 
 @pytest.fixture
@@ -44,19 +60,97 @@ def tickloom(spark, sample_dir, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize("line", JOBS, ids=lambda line: line.split()[0])
-def test_a_job_fills_its_target(tickloom, table, line):
+def test_a_job_writes_exactly_its_rows(spark, tickloom, table, sample_dir, line):
     assert tickloom(line + " --target {out}/target") == 0
-    assert not table("target").read().isEmpty()
+    read = READERS.get(line.split()[0], lambda *_: table("target").read())
+    assert_same_rows(read(spark, table("target").folder.path), duckdb_rows(sample_dir, JOBS[line]))
 
 
 def test_the_separate_stages_give_the_mart_of_the_single_job(tickloom, table):
-    feed = "{data}/feed_frames.parquet --subscriptions {data}/subscriptions.parquet"
-    assert tickloom(f"publish-feed --source {feed} --topic {{out}}/topic --checkpoint {{out}}/c --until-drained") == 0
+    assert tickloom(f"publish-feed --source {FEED} --topic {{out}}/topic --checkpoint {{out}}/c --until-drained") == 0
     assert tickloom("enrich --topic {out}/topic --target {out}/enriched --rejects {out}/rejects " + STREAM) == 0
     assert tickloom("price-mart --source {out}/enriched --target {out}/mart") == 0
-    assert tickloom(f"run-all --frames {feed} --warehouse {{out}}/all") == tickloom("quality-gate --mart {out}/mart")
+    assert tickloom(f"run-all --frames {FEED} --warehouse {{out}}/all") == tickloom("quality-gate --mart {out}/mart")
     assert not table("mart").read().isEmpty()
     assert_same_rows(table("mart").read(), table("all/price_mart").read().drop("frame_id", "position"), rel=0)
+    for job in ("compact", "append"):
+        assert tickloom(f"{job} --source {{out}}/all/enriched --target {{out}}/{job}") == 0
+        assert_same_rows(table(job).read().drop("frame_id", "position"), table("enriched").read(), rel=0)
+
+
+def test_a_mart_merged_after_two_backfills_has_the_rows_of_the_second(spark, tickloom, table):
+    for ticks in (ticks_of([1.0, 2.0, 3.0]), ticks_of([4.0, 5.0], first_seq=10)):
+        table("archive").replace(frame_of(spark, ticks))
+        assert tickloom(f"backfill --source {{out}}/archive --target {{out}}/enriched {REJECTS}") == 0
+    assert tickloom(f"merge-mart --source {{out}}/enriched --target {{out}}/mart {STREAM}") == 0
+    assert sorted(row.close for row in table("mart").read().collect()) == [4, 5]
+
+
+def test_a_warm_start_on_the_same_topic_adds_only_what_is_new(spark, tickloom, table, deliver):
+    ticks = ticks_of([*walk(12, seed=1), None, *walk(12, seed=2)])
+    line = f"enrich --topic {{out}}/inbox --target {{out}}/enriched {REJECTS} --until-drained --likelihood"
+    deliver(list(map(record, ticks[:18])))
+    assert tickloom(line + " --checkpoint {out}/lost") == 0
+    deliver(list(map(record, ticks[18:])))
+    assert tickloom(line + " --checkpoint {out}/new --warm-start {out}/enriched") == 0
+    assert_same_rows(table("enriched").read(), enrich(frame_of(spark, ticks), ForecastModel(by_likelihood=True)))
+    assert [row.seq for row in table("rejects").read().collect()] == [12]
+
+
+def test_loaded_frames_can_be_backfilled(spark, tickloom, table, tmp_path):
+    ticks = ticks_of(walk(14, seed=1))
+    (tmp_path / "frames.txt").write_text("\n".join(map(trade_message, ticks)))
+    assert tickloom("load-frames --source {out}/frames.txt --target {out}/archive --rejects {out}/unread") == 0
+    assert tickloom(f"backfill --source {{out}}/archive --target {{out}}/enriched {REJECTS} --debiased") == 0
+    expected = enrich(frame_of(spark, ticks), ForecastModel(drop_first_residual=True))
+    assert_same_rows(table("enriched").read().drop("seq"), expected.drop("seq"), rel=0)
+
+
+def test_restating_and_repairing_give_the_table_of_a_fresh_backfill(spark, tickloom, table):
+    assert tickloom(f"backfill --source {TICKS} --target {{out}}/enriched {REJECTS}") == 0
+    assert tickloom(f"restate --source {TICKS} {RECOVERED} --target {{out}}/enriched") == 0
+    restated = table("enriched").read()
+    tables = "--merged {out}/merged --enriched {out}/enriched --mart table:repaired_mart"
+    assert tickloom(f"repair --source {TICKS} {RECOVERED} {REJECTS} {tables}") == 0
+    assert_same_rows(restated, enrich(table("merged").read()), rel=0)
+    assert_same_rows(table("enriched").read(), restated, rel=0)
+    assert_same_rows(spark.table("repaired_mart"), price_mart(restated), rel=0)
+
+
+def test_delivering_fills_named_tables_and_reports_their_checks(spark, tickloom, sample_dir):
+    assert tickloom(f"deliver --source {STORED} --target table:delivered --mart table:delivered_mart") == CHECKS_FAILED
+    distinct_rows = duckdb_rows(sample_dir, f"WITH {sql.STORED} FROM stored_once")
+    assert_same_rows(spark.table("delivered").drop("trade_date"), distinct_rows)
+    assert_same_rows(spark.table("delivered_mart"), price_mart(spark.table("delivered")))
+
+
+def test_a_folder_of_records_without_seq_is_consumed(spark, tickloom, table):
+    records = frame_of(spark, list(map(record, ticks_of([100.0, 110.0, 99.0]))), schemas.TOPIC_RECORD)
+    table("topic").append(records.drop("seq"))
+    assert tickloom(f"consume --topic {{out}}/topic --target {{out}}/ticks {REJECTS} {STREAM}") == 0
+    found = table("ticks").read().select("tick_no", "realized_volatility")
+    assert sorted(found.collect()) == [(1, 0), (2, 0), (3, 0.100335)]
+
+
+def test_lost_trades_are_redelivered_once(spark, tickloom, table):
+    twin, lost, unsound, unasked = tick(5, 1.0), tick(6, 2.0), tick(7, None), tick(8, 3.0, "B")
+    captured = [(1, 9.999, [twin]), (2, 10, [twin, lost, unsound, unasked]), (3, 11, [twin, twin])]
+    frames = [{"frame_id": n, "received_at": at(when), "message": trade_message(*rows)} for n, when, rows in captured]
+    table("frames").append(frame_of(spark, frames, schemas.FEED_FRAME))
+    table("wanted").append(frame_of(spark, [{"symbol": "A"}], schemas.SUBSCRIPTION))
+    table("topic").append(frame_of(spark, [record(twin, 21, at(10)), record(twin, 20, at(99))], schemas.TOPIC_RECORD))
+    inputs = "--frames {out}/frames --subscriptions {out}/wanted --topic {out}/topic"
+    for _ in range(2):
+        assert tickloom(f"redeliver {inputs} --send-to {{out}}/again --report {{out}}/report") == 0
+    assert sorted(table("report").read().select("frame_id", "position", "status", "record_seq").collect()) == [
+        (1, 0, "expired", None),
+        (2, 0, "delivered", 20),
+        (2, 1, "redelivered", None),
+        (3, 0, "delivered", 21),
+        (3, 1, "redelivered", None),
+    ]
+    sent = [json.loads(row.value) for row in table("again").read().orderBy("frame_id").collect()]
+    assert sent == [json.loads(record(trade)["value"]) for trade in (lost, twin)]
 
 
 def test_a_republished_archive_is_enriched_like_any_topic(tickloom, table, sample_dir):

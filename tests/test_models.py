@@ -13,7 +13,9 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import awkward_ticks, frame_of, tick, ticks_of, walk
 from tickloom.operators import direction, garch, regimes, sketches, volatility_reports
 from tickloom.operators.blocks import BLOCK_ROWS_SETTING
+from tickloom.operators.forecast import arima_likelihood_forecast, enrich
 from tickloom.queries.forecasts import TRAINING_CUTOFF
+from tickloom.settings import ForecastModel
 
 TICKS = awkward_ticks() + ticks_of([3.0] * 120, "STILL")
 CUTOFF = TRAINING_CUTOFF.replace(tzinfo=None)
@@ -41,6 +43,11 @@ def test_garch_fit_of_a_long_symbol_is_the_same_across_segments(spark):
     assert_same_rows(garch.garch_volatility_fit(ticks), garch.garch_volatility_fit(ticks, segment_returns=len(long)))
 
 
+def test_garch_state_is_carried_exactly_over_segments_shorter_than_its_memory(spark):
+    ticks = frame_of(spark, ticks_of(walk(400, seed=1)))
+    assert_same_rows(garch.garch_volatility_fit(ticks, segment_returns=3), garch.garch_volatility_fit(ticks), rel=1e-12)
+
+
 def assert_well_clustered(rows: list[dict]) -> None:
     levels = np.sort([row["level"] for row in rows])
     centres = {row["regime"]: row["centre"] for row in sorted(rows, key=lambda row: row["centre"])}
@@ -160,3 +167,23 @@ def test_hot_symbols_are_found_among_more_symbols_than_the_sketch_holds(spark):
     found = sketches.approx_hot_symbols(ticks).collect()
     assert {row.symbol: row.estimated_ticks for row in found} == pytest.approx({"EARLY": 4000, "": 99_000}, abs=400)
     assert all(row.total_ticks == 400_000 and row.estimated_share == row.estimated_ticks / 400_000 for row in found)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_the_likelihood_ensemble_boosts_the_innovations_of_its_own_fit(spark):
+    series = {"A": walk(130, seed=1), "FLAT": [2.0] * 11, "HUGE": [1.0] * 9 + [1e200]}
+    ticks = frame_of(spark, [row for n, name in enumerate(series) for row in ticks_of(series[name], name, 200 * n)])
+    found = enrich(ticks, ForecastModel(by_likelihood=True))
+    linear = arima_likelihood_forecast(ticks).drop("arima_pred")
+    assert_same_rows(found.where("forecast_status != 'warmup'").select(linear.columns), linear)
+    levels = {name: brute_force.volatilities(prices) for name, prices in series.items()}
+    for row in found.collect():
+        prices, fit = brute_force.window(series[row.symbol], row.seq % 200), row[-7:-2]
+        if len(prices) < 10 or row.symbol == "HUGE":
+            status, converged = ("warmup", None) if len(prices) < 10 else ("fallback", False)
+            assert row[8:] == (row.close, 0, 0, row.seq, status, *[None] * 6, converged)
+            continue
+        targets = brute_force.innovations(prices, np.array(fit))
+        correction = brute_force.boosted(targets, brute_force.window(levels[row.symbol], row.seq % 200))[-1]
+        prediction = brute_force.linear_forecast(prices, np.array(fit))
+        assert row[8:11] == pytest.approx((prediction + correction, prediction, correction), rel=1e-8)

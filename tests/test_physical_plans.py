@@ -1,9 +1,17 @@
 """The plans that make the jobs cheap at scale."""
 
+import re
+import uuid
+from functools import partial
+
 import pytest
 
 from tickloom.operators.blocks import BLOCK_ROWS_SETTING
+from tickloom.operators.joins import BROADCAST_BYTES_SETTING, SALT_ROWS_SETTING, join_lookup
+from tickloom.operators.series import split_series
+from tickloom.plans.marts import refresh_symbol_marts
 from tickloom.queries.catalog import QUERIES
+from tickloom.sources.datasets import load
 
 
 @pytest.fixture
@@ -54,3 +62,52 @@ def test_the_offset_audit_does_not_read_the_values(plan):
 @pytest.mark.parametrize("name", ["decode_ticks", "filter_subscribed", "connection_health"])
 def test_json_is_parsed_once(plan, name):
     assert plan(name).count("from_json(") == 1
+
+
+def test_all_checks_of_the_gate_share_one_scan(plan):
+    assert plan("quality_gate").count("FileScan") == 1
+
+
+def scanned_rows(spark, job) -> int:
+    """How many rows the tasks of a job read from files, by Spark's own task metrics."""
+
+    def total() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        stages = (stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds)
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in set(stages))
+
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return total()
+
+
+def test_sizes_and_cuts_of_a_large_input_come_from_one_pass(spark, tmp_path, configured):
+    columns = ["if(id % 3 = 0, 'HOT', string(id % 999)) AS symbol", "xxhash64(id) AS seq"]
+    spark.range(150_000).selectExpr(*columns, "sha2(string(id), 512) AS note").write.parquet(str(tmp_path / "ticks"))
+    ticks, found = spark.read.parquet(str(tmp_path / "ticks")), []
+    with configured(BLOCK_ROWS_SETTING, 2000):
+        assert 150_000 <= scanned_rows(spark, lambda: found.append(split_series(ticks, ["seq"], before=9))) < 160_000
+    assert found[0].cuts.sizes.longest == pytest.approx(50_000, rel=0.1)
+
+
+def test_symbol_marts_read_the_stored_table_once(spark, table, sample_dir):
+    stored, nobody = load(spark, sample_dir, "stored_ticks"), spark.sql("SELECT 'UNTRADED' AS symbol")
+    job = partial(refresh_symbol_marts, stored, nobody, table("marts"), table("report"))
+    assert stored.count() <= scanned_rows(spark, job) < stored.count() + 10
+
+
+def test_a_large_lookup_is_never_fetched(spark, configured, monkeypatch):
+    lookup = spark.range(10).selectExpr("id", "array(repeat('x', 1000)) AS wide")
+    monkeypatch.setattr(lookup, "toArrow", None)
+    with configured(BROADCAST_BYTES_SETTING, 5000):
+        assert join_lookup(spark.range(5), lookup, ["id"]).count() == 5
+
+
+def test_cuts_that_are_too_many_to_broadcast_are_joined_with_a_salt(plan, configured):
+    with configured(BROADCAST_BYTES_SETTING, 0), configured(SALT_ROWS_SETTING, 50):
+        assert re.search(r"hashpartitioning\(symbol#\d+, _salt", plan("log_returns"))

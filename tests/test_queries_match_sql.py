@@ -1,11 +1,13 @@
 """Every query that has a DuckDB statement gives that statement's rows."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from tickloom.operators.blocks import BLOCK_ROWS_SETTING
+from tickloom.queries import ingest
 from tickloom.queries.catalog import MODULES, QUERIES
 
 STATEMENTS = {
@@ -46,3 +48,13 @@ def test_on_odd_rows_with_long_series_cut(awkward_results, awkward_dir, name):
     expected = duckdb_rows(awkward_dir, STATEMENTS[name])
     assert expected
     assert_same_rows(awkward_results[name].result(), expected)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_exactly_the_lost_trades_are_published_again(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = ingest.redeliver_lost_ticks(spark, data_dir)
+    assert_same_rows(found.drop("value"), duckdb_rows(data_dir, ingest.REDELIVER_LOST_TICKS_STATUSES))
+    for row in found.collect():
+        wire = {"symbol": row.symbol, "price": row.price, "volume": row.volume, "timestamp": row.epoch_ms}
+        assert json.loads(row.value or "null") == (wire if row.status == "redelivered" else None)

@@ -4,38 +4,26 @@ from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from tests.made_up import NAN, at, frame_of, record, stored_row, tick, ticks_of, walk
 from tickloom import schemas
+from tickloom.operators import bars
 from tickloom.operators.forecast import enrich
 from tickloom.operators.stored_audits import enrichment_totals
 from tickloom.queries import marts, streams
-from tickloom.sources.datasets import load
+from tickloom.sources.datasets import TABLES, load
+from tickloom.sources.folders import Folder
 from tickloom.sources.tables import ParquetTable
-from tickloom.sources.topics import FolderTopic
-from tickloom.streaming import history, reordering, signals, topic_jobs, upserts
+from tickloom.sources.topics import FolderTopic, from_kafka
+from tickloom.streaming import arrivals, history, reordering, signals, topic_jobs, upserts
 from tickloom.streaming.enrichment import enrich_topic
-from tickloom.streaming.runner import Run, deliveries
-
-
-@pytest.fixture
-def run(tmp_path) -> Run:
-    return Run(str(tmp_path / "checkpoint"), until_drained=True)
-
-
-@pytest.fixture
-def deliver(spark, table):
-    """Add rows to the test's input folder as one file, and give that folder as a stream."""
-
-    def add(rows: list[dict], schema: str = schemas.TOPIC_RECORD):
-        table("inbox").append(frame_of(spark, rows, schema).coalesce(1))
-        return table("inbox", schema).read_stream()
-
-    return add
+from tickloom.streaming.runner import Run, consecutive_slices, deliveries
+from tickloom.streaming.state import OUT_OF_ORDER, SymbolState
 
 
 def lose_last_commit(run: Run) -> None:
@@ -77,7 +65,7 @@ def test_a_batch_whose_history_was_saved_but_whose_rows_were_not_is_enriched_as_
     stream = deliver(list(map(record, ticks[15:])))
     with pytest.raises(StreamingQueryException, match="the target is down"):
         enrich_topic(stream, run, SimpleNamespace(append=refuse), table("rejects")).awaitTermination()
-    assert run.state(spark, "history", history.PRICE_HISTORY).read().first().ticks_seen == 40
+    assert read_table(spark, run.state_path("history")).first().ticks_seen == 40
     enrich_topic(stream, run, table("enriched"), table("rejects")).awaitTermination()
     assert_same_rows(table("enriched").read(), enrich(frame_of(spark, ticks)), rel=0)
 
@@ -147,19 +135,16 @@ def to_table(job):
     return lambda stream, run, path, **options: job(stream, run, ParquetTable(stream.sparkSession, path), **options)
 
 
-def drop_retries(stream, run, path):
-    return to_table(topic_jobs.drop_retries)(stream, run, path, max_disorder=5000)
-
-
 CRASHED_JOBS = {
     "history": ("topic_records", history.track_history, history.read_windows, streams.STREAM_HISTORY_SQL),
     "bars": ("topic_records", upserts.maintain_bars, upserts.read_bars, streams.STREAM_OHLCV_BARS_SQL),
     "bursts": ("topic_records", upserts.maintain_bursts, upserts.read_bursts, streams.STREAM_TRADE_BURSTS_SQL),
     "quality": ("topic_records", topic_jobs.monitor_quality, read_table, streams.STREAM_QUALITY_MONITOR_SQL),
-    "retries": ("topic_records", drop_retries, read_table, streams.STREAM_DEDUP_TICKS_SQL),
+    "retries": ("topic_records", to_table(topic_jobs.drop_retries), read_table, streams.STREAM_DEDUP_TICKS_SQL),
     "spikes": ("trade_ticks", to_table(signals.alert_on_spikes), read_table, streams.STREAM_SPIKE_ALERTS_SQL),
     "scores": ("stored_ticks", to_table(signals.score_forecasts), read_table, streams.STREAM_FORECAST_SCORING_SQL),
     "mart": ("stored_ticks", upserts.maintain_mart, upserts.read_mart, marts.INCREMENTAL_MART_MERGE_SQL),
+    "latest": ("stored_ticks", upserts.maintain_latest_forecast, read_table, streams.STREAM_LATEST_FORECAST_SQL),
 }
 
 
@@ -201,15 +186,131 @@ def test_a_replay_is_scored_once_and_symbols_may_run_at_their_own_pace(table, ru
     assert sorted(scores.collect()) == [(0, 7, 7), (100, -1, 1), (101, -3, 2)]
 
 
-def test_retries_chain_across_batches_and_old_values_are_forgotten(spark, table, run, deliver):
+def test_retries_chain_across_batches(table, run, deliver):
     trade, other = tick(0, 1.0), tick(0, 2.0)
     batches = [[(trade, 0), (other, 0)], [(trade, 600)], [(trade, 1200), (trade, 1800.001), (other, 1800)]]
     seqs = iter(range(9))
     for batch in batches:
         stream = deliver([record(row, next(seqs), at(seconds)) for row, seconds in batch])
-        topic_jobs.drop_retries(stream, run, table("ticks"), max_disorder=1).awaitTermination()
+        topic_jobs.drop_retries(stream, run, table("ticks")).awaitTermination()
     assert sorted(row["seq"] for row in rows_of(table("ticks").read())) == [0, 1, 4, 5]
 
-    stream = deliver([record(trade, 9, at(9000))])
-    topic_jobs.drop_retries(stream, run, table("ticks"), max_disorder=1).awaitTermination()
-    assert run.state(spark, "sightings", "seq bigint").read().agg(F.collect_list("seq")).first()[0] == [9]
+
+@pytest.mark.parametrize("cuts", [[], [1], [2], [1, 2]])
+def test_a_retry_is_recognised_however_far_the_clock_has_jumped(table, run, deliver, cuts):
+    records = [record(tick(0, 1.0), 0, at(0)), record(tick(0, 2.0), 1, at(5000)), record(tick(0, 1.0), 2, at(10))]
+    for first, end in pairwise([0, *cuts, 3]):
+        topic_jobs.drop_retries(deliver(records[first:end]), run, table("ticks")).awaitTermination()
+    assert sorted(row["seq"] for row in rows_of(table("ticks").read())) == [0, 1]
+
+
+@pytest.mark.parametrize(
+    ("job", "schema"),
+    [
+        (signals.score_forecasts, schemas.STORED_TICK),
+        (signals.alert_on_spikes, schemas.TICK),
+        (reordering.reorder_volatility, schemas.TICK),
+    ],
+)
+def test_rows_that_come_out_of_order_reach_the_rejects(table, run, deliver, job, schema):
+    rows = list(map(stored_row, ticks_of(walk(20, seed=1))))
+    for half in (rows[10:], rows[:10]):
+        job(deliver(half, schema), run, table("output"), table("rejects")).awaitTermination()
+    rejects = table("rejects").read().select("seq", "reject_reason")
+    assert sorted(rejects.collect()) == [(seq, OUT_OF_ORDER) for seq in range(10)]
+
+
+def rows_in(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_a_batch_writes_the_state_of_its_own_symbols_only(spark, table, run, deliver):
+    stream, folder = deliver([record(tick(7, 99.0, "S123"))]), Path(run.state_path("history"))
+    state = ["concat('S', id) AS symbol", "2L AS ticks_seen", "1L AS last_seq", "array(100d, 110d) AS prices"]
+    SymbolState(stream, str(folder), history.PRICE_HISTORY).update(spark.range(200_000).selectExpr(state))
+    for _ in range(2):
+        enrich_topic(stream, run, table("enriched"), table("rejects")).awaitTermination()
+        deliver([])
+    assert list(map(rows_in, sorted(folder.iterdir()))) == [200_000, 1, 0]
+    assert [row.realized_volatility for row in table("enriched").read().collect()] == [0.100335]
+
+
+@pytest.mark.parametrize(
+    ("job", "schema"),
+    [
+        (to_table(signals.score_forecasts), schemas.STORED_TICK),
+        (to_table(signals.alert_on_spikes), schemas.TICK),
+        (to_table(reordering.reorder_volatility), schemas.TICK),
+        (to_table(topic_jobs.drop_retries), schemas.TOPIC_RECORD),
+        (history.track_history, schemas.TOPIC_RECORD),
+        (upserts.maintain_latest_forecast, schemas.STORED_TICK),
+    ],
+)
+def test_one_tick_costs_a_few_written_rows_however_many_symbols_there_are(tmp_path, run, deliver, job, schema):
+    written = []
+    for ticks in ([tick(seq, 1.0, f"S{seq}") for seq in range(300)], [tick(300, 2.0, "S299")]):
+        stream = deliver([stored_row(row) | record(row) for row in ticks], schema)
+        job(stream, run, f"{run.checkpoint}/out").awaitTermination()
+        written.append(rows_in(Path(run.checkpoint)))
+    assert written[0] >= 300 and 1 <= written[1] - written[0] <= 2
+
+
+def test_thirty_batches_write_each_bar_about_twice(spark, tmp_path, run, deliver, monkeypatch):
+    def counted(folder, name, *args, **options):
+        create(folder, name, *args, **options)
+        written.append(rows_in(Path(folder.child(name))))
+
+    ticks = [tick(seq, 1.0 + seq, "ABC"[seq % 3], seconds=7 * seq) for seq in range(900)]
+    for first in range(0, len(ticks), 30):
+        deliver(list(map(record, ticks[first : first + 30])))
+    create, written = Folder.create, []
+    monkeypatch.setattr(Folder, "create", counted)
+    stream = FolderTopic(spark, str(tmp_path / "inbox"), max_files=1).read_stream()
+    upserts.maintain_bars(stream, run, str(tmp_path / "bars")).awaitTermination()
+    expected = bars.partial_bars(frame_of(spark, ticks))
+    assert_same_rows(read_table(spark, str(tmp_path / "bars")), expected)
+    assert len(written) > 30 and sum(written) < 2.5 * expected.count()
+
+
+@pytest.mark.parametrize("name", ["bars", "bursts", "quality", "mart", "latest"])
+def test_the_order_of_the_batches_does_not_matter(spark, awkward_dir, table, tmp_path, run, name):
+    source, job, read, statement = CRASHED_JOBS[name]
+    rows = load(spark, awkward_dir, source)
+    for part in reversed(consecutive_slices(rows, "seq", 3)):
+        table("inbox").append(part)
+        job(table("inbox", TABLES[source]).read_stream(), run, str(tmp_path / "target")).awaitTermination()
+    assert_same_rows(read(spark, str(tmp_path / "target")), duckdb_rows(awkward_dir, statement))
+
+
+KAFKA_ROW = "partition bigint, offset bigint, timestamp timestamp, value binary"
+
+
+def keyless(ticks: list[dict]) -> list[dict]:
+    """Rows of the Kafka source: ticks dealt in turn to three partitions whose offsets lie far apart."""
+    logs = [(-7, 2**62), (0, -(2**63)), (2**40, 5)]
+    return [
+        record(row) | {"partition": logs[n % 3][0], "offset": logs[n % 3][1] + n, "timestamp": at(n // 3)}
+        for n, row in enumerate(ticks)
+    ]
+
+
+def test_a_keyless_topic_is_enriched_in_order_of_arrival(spark, table, run, deliver):
+    ticks = ticks_of(walk(130, seed=1))
+    for rows in (keyless(ticks)[:50], keyless(ticks)[50:]):
+        stream = from_kafka(deliver(rows[::-1], KAFKA_ROW))
+        enrich_topic(stream, run, table("enriched"), table("rejects")).awaitTermination()
+    assert_same_rows(table("enriched").read().drop("seq"), enrich(frame_of(spark, ticks)).drop("seq"), rel=0)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_keyless_ticks_are_numbered_and_a_repeated_record_counts_once(table, run, deliver):
+    prices = walk(500, seed=1)
+    rows = keyless(ticks_of([*prices, NAN]))
+    repeats = [row | {"timestamp": at(900), "value": rows[0]["value"]} for row in (rows[3], rows[200], rows[500])]
+    for batch in (rows[:130], [], rows[130:] + repeats):
+        stream = from_kafka(deliver(batch[::-1], KAFKA_ROW))
+        arrivals.number_arrivals(stream, run, table("ticks"), table("rejects")).awaitTermination()
+        lose_last_commit(run)
+    found = sorted(table("ticks").read().select("tick_no", "price", "realized_volatility").collect())
+    assert found == list(zip(range(1, 501), prices, brute_force.volatilities(prices)))
+    assert [row.offset_no for row in table("rejects").read().collect()] == [rows[500]["offset"]]

@@ -1,24 +1,24 @@
 """Tables and topics: atomic writes, repeated batches, and the database and Kafka connectors."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import QUOTED_SYMBOL, at, frame_of, stored_row, tick
 from tickloom import schemas
-from tickloom.operators.marts import latest_rows
 from tickloom.operators.ticks import archive_records
 from tickloom.plans.marts import refresh_price_mart, refresh_trade_mart
-from tickloom.plans.storage import append_unseen
+from tickloom.plans.storage import append_and_refresh, append_unseen, compact_by_date
 from tickloom.sources import topics
+from tickloom.sources.folders import Folder
 from tickloom.sources.locations import open_table, open_topic
 from tickloom.sources.scratch import clearing_intermediates, materialize, scratch_folder
-from tickloom.sources.tables import DatedTable
 from tickloom.sources.topics import from_kafka, to_kafka
 from tickloom.streaming.runner import Run
 from tickloom.streaming.topic_jobs import publish_feed
@@ -76,18 +76,95 @@ def test_files_of_another_tool_are_read_but_never_touched(spark, table, tmp_path
     assert ids(table("theirs").read()) == [0, 1, 2]
 
 
-def test_a_merge_rewrites_only_the_dates_that_it_touches(spark, tmp_path):
-    def merge(rows: list[dict], batch: str) -> DatedTable:
-        dated = DatedTable(spark, str(tmp_path), schemas.TICK, "timestamp")
-        dated.merge(frame_of(spark, rows), lambda both: latest_rows(both, ["timestamp"], ["seq"]), batch)
-        return dated
-
-    first, second, revised = tick(1, 1.0, seconds=0), tick(2, 2.0, seconds=90_000), tick(3, 3.0, seconds=90_000)
-    merge([first, second], "x-0")
-    merge([revised], "x-1")
-    assert_same_rows(merge([], "x-2").read(), [first, revised])
-    assert_same_rows(open_table(spark, str(tmp_path)).read(), [first, revised])
-    assert [path.name for path in tmp_path.glob("*x-1/date=*")] == ["date=2026-03-05"]
+def test_a_merge_writes_only_its_own_rows_and_any_reader_gets_them_combined(spark, table):
+    first, second, revised = tick(1, 1.0, seconds=0), tick(2, 2.0, seconds=9), tick(3, 3.0, seconds=9)
+    for number, rows in enumerate([[first, second], [revised], []]):
+        table("t").merge(frame_of(spark, rows), "mart", f"x-{number}")
+    assert_same_rows(table("t").read(), [first, revised])
+    assert_same_rows(table("t", "price double").read(), [{"price": 1.0}, {"price": 3.0}])
+    folder = table("t").folder
+    assert [spark.read.parquet(folder.child(name)).count() for name in folder.names()] == [2, 1, 0]
+    with pytest.raises(ValueError, match="revised"):
+        table("t", schemas.TICK).read_stream()
+
+
+def streamed_ids(stream, run: Run) -> list[int]:
+    found = []
+    run.each_batch(stream, lambda rows, _: found.extend(ids(rows))).awaitTermination()
+    return sorted(found)
+
+
+def test_old_appends_are_folded_for_readers_but_streamed_once(spark, table, run, monkeypatch):
+    target = table("t ü", "id bigint")
+    for number in range(75):
+        target.append(spark.range(number, number + 1, numPartitions=1), f"x-{number}")
+    target.append(spark.range(9), "x-74")
+    probed, is_complete = [], Folder.is_complete
+    monkeypatch.setattr(Folder, "is_complete", lambda folder, name: probed.append(name) or is_complete(folder, name))
+    assert ids(table("t ü").read()) == list(range(75))
+    assert len(probed) == 5
+    assert ids(target.read_before("x-74")) == list(range(74))
+    assert streamed_ids(target.read_stream(), run) == list(range(75))
+
+
+def test_a_stream_gets_no_replaced_or_unfinished_rows(spark, table, tmp_path, run):
+    target = table("t", "id bigint")
+    target.append(spark.range(3))
+    target.replace(spark.range(3, 5))
+    target.replace(spark.range(5, 7))
+    target.replace(spark.range(7, 9))
+    (tmp_path / "t" / "0000000004-replace" / "_SUCCESS").unlink()
+    target.append(spark.range(9, 10))
+    stream = target.read_stream()
+    assert streamed_ids(stream, run) == [5, 6, 9]
+    target.replace(spark.range(10, 11))
+    with pytest.raises(StreamingQueryException, match="was replaced"):
+        streamed_ids(stream, run)
+    assert streamed_ids(target.read_stream(), run) == [10]
+
+
+def three_days(spark, first_seq: int = 0):
+    rows = [stored_row(tick(first_seq + n, 1.0 + n, "CAB"[n % 3], 20_000 * (12 - n))) for n in range(12)]
+    return frame_of(spark, rows, schemas.STORED_TICK)
+
+
+def test_enriched_rows_lie_by_date_and_in_order_of_symbol(spark, table):
+    for first_seq in (0, 12):
+        append_unseen(three_days(spark, first_seq), table("enriched"))
+    one_day = table("enriched").read((date(2026, 3, 6), date(2026, 3, 6)))
+    assert sorted(row.seq % 12 for row in one_day.collect()) == [4, 4, 5, 5, 6, 6, 7, 7]
+    assert {file.split("/")[-2] for file in one_day.inputFiles()} == {"trade_date=2026-03-06"}
+    for file in one_day.inputFiles():
+        keys = spark.read.parquet(file).select("symbol", "timestamp").collect()
+        assert keys == sorted(keys)
+    assert table("enriched").read((date(2020, 1, 1), date(2020, 1, 2))).isEmpty()
+
+
+@pytest.mark.parametrize("job", [append_unseen, compact_by_date])
+def test_rows_without_a_seq_are_an_error_and_not_one_row(spark, table, job):
+    with pytest.raises(PySparkException, match="has no seq"):
+        job(three_days(spark).withColumn("seq", F.when(F.col("seq") > 3, F.col("seq"))), table("t"))
+
+
+def test_catalog_tables_are_read_by_name_and_pruned_by_date(spark, capsys):
+    enriched, mart = open_table(spark, "table:named_ticks"), open_table(spark, "table:default.named_mart")
+    for first_seq in (0, 6, 6):
+        report = append_and_refresh(three_days(spark, first_seq), enriched, mart, "A")
+    assert sorted(row.seq for row in spark.table("named_ticks").collect()) == list(range(18))
+    assert sorted(row.close for row in spark.table("named_mart").collect()) == [2, 5, 8, 8, 11, 11]
+    assert [row.failures for row in report.collect()] == [0, 2, 0, 0]
+    spark.sql("SELECT * FROM named_ticks WHERE trade_date = '2026-03-06'").explain("formatted")
+    assert "= 2026-03-06" in capsys.readouterr().out.partition("PartitionFilters")[2].splitlines()[0]
+
+    enriched.replace(enriched.read().where("seq < 2"))
+    refresh_trade_mart(enriched.read(), mart, "A")
+    assert spark.table("named_ticks").count() == 2 and [row.price for row in spark.table("named_mart").collect()] == [2]
+
+
+def test_a_catalog_table_of_another_tool_is_never_replaced(spark):
+    spark.range(3).write.saveAsTable("their_table")
+    with pytest.raises(FileExistsError):
+        open_table(spark, "table:their_table").replace(spark.range(1))
 
 
 def test_scratch_space_lies_in_the_shared_folder():
@@ -138,6 +215,21 @@ def test_a_database_mart_is_replaced_with_its_columns(spark, database):
     assert_same_rows(mart.read(), frame_of(spark, STORED[0:8:2], schemas.PRICE_MART))
 
 
+def test_a_database_mart_is_read_in_parallel_despite_a_far_outlier(spark, database):
+    mart = open_table(spark, f"{database}#mart?numPartitions=4&driver=org.apache.derby.jdbc.EmbeddedDriver")
+    ticks = [tick(seq, 1.0) for seq in range(200)] + [tick(0, 2.0, seconds=-1.7e9), tick(0, 3.0, timestamp=None)]
+    rows = frame_of(spark, list(map(stored_row, ticks)), schemas.PRICE_MART)
+    mart.replace(rows)
+    assert_same_rows(mart.read(), rows)
+    assert all(45 < count < 55 for _, count in mart.read().groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_a_database_takes_text_of_any_length(spark, database):
+    rejects = open_table(spark, f"{database}#rejects")
+    rejects.append(frame_of(spark, [{"seq": "a", "text": "x" * 100_000}], "seq string, text string"))
+    assert len(rejects.read().where("seq = 'a'").first().text) == 100_000
+
+
 def test_a_kafka_location_gives_servers_topic_and_options(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092/ticks?startingOffsets=earliest")
     assert topic.name == "ticks"
@@ -162,9 +254,9 @@ def test_the_feed_stream_hands_its_records_and_options_to_the_kafka_sink(spark,
     assert dict(record.headers) == {"frame_id": b"7", "position": b"0"}
 
 
-def test_kafka_rows_get_a_unique_seq_that_rises_in_each_partition(spark):
-    places = [(0, 5), (1, 5), (0, 6), (2, 4_000_000_000)]
-    rows = [{"value": b"v", "partition": number, "offset": offset, "timestamp": at(0)} for number, offset in places]
-    records = from_kafka(frame_of(spark, rows, "value binary, partition int, offset bigint, timestamp timestamp"))
-    assert records.dtypes == frame_of(spark, [], schemas.TOPIC_RECORD).dtypes
-    assert [(row.partition_no, row.offset_no) for row in sorted(records.dropDuplicates(["seq"]).collect())] == places
+def test_kafka_rows_get_a_unique_seq_in_order_of_arrival(spark):
+    places = [(0, 5000, 2**63 - 1), (1, -1, 0), (1, 0, -(2**63)), (1, 0, 6), (1, 1, 5), (2, 0, 7)]
+    rows = [{"timestamp": at(seconds), "partition": number, "offset": offset} for seconds, number, offset in places]
+    records = from_kafka(frame_of(spark, rows[::-1], "value binary, partition int, offset bigint, timestamp timestamp"))
+    assert records.columns == schemas.names(schemas.TOPIC_RECORD)
+    assert [row[1:3] for row in records.dropDuplicates(["seq"]).orderBy("seq").collect()] == [p[1:] for p in places]
