@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.array_files import folder_uri
 from tickloom.llm.batches import map_texts, once_per_worker, unused_name, utf8
 from tickloom.llm.hashing import hash_columns, owners, windows
-from tickloom.llm.ngram_counts import SLICE_BYTES, Counted, count_ngrams, token_hashes
+from tickloom.llm.ngram_counts import SLICE_BYTES, Counted, Tokens, count_ngrams
 from tickloom.sources.scratch import clearing_intermediates, clearing_shuffles, scratch_folder
 
 _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
@@ -51,26 +51,29 @@ class LanguageModel:
 
     def score(self, texts: list[bytes]) -> list[tuple[int, int, float, float]]:
         """Each text's tokens, known tokens, and log10 probability under the baseline and under the model."""
-        hashes, lengths = token_hashes(texts)
-        ids, counts = self.words.table.find(hash_columns([hashes]))
-        baseline = (counts[:, 0] + 1) / (self.train_tokens + self.vocabulary_size + 1)
+        words, codes, lengths = Tokens.of(texts)
+        ids, counts = self.words.table.find(hash_columns([words]))
+        baseline = np.log10((counts[:, 0] + 1) / (self.train_tokens + self.vocabulary_size + 1))
         rows, begin_marks = owners(lengths), np.cumsum(lengths) - lengths
 
         def totals(values: np.ndarray) -> np.ndarray:
             values[begin_marks] = 0
             return np.bincount(rows, values)
 
-        known = totals(ids >= 0).astype(np.int64)
-        columns = (lengths - 1, known, totals(np.log10(baseline)), totals(np.log10(self._probabilities(ids))))
+        known = totals(ids[codes] >= 0).astype(np.int64)
+        columns = (lengths - 1, known, totals(baseline[codes]), totals(np.log10(self._probabilities(ids, codes))))
         return list(zip(*(column.tolist() for column in columns)))
 
-    def _probabilities(self, ids: np.ndarray) -> np.ndarray:
+    def _probabilities(self, ids: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Each token's probability after those before it. No stored n-gram reaches from one text into the next."""
-        probabilities = np.full(len(ids), 1 / (self.vocabulary_size + 1))  # all unknown words share one place
+        probabilities = np.full(len(codes), 1 / (self.vocabulary_size + 1))  # all unknown words share one place
         unigrams = self.levels[0]
         contexts = np.array([[unigrams.total, *unigrams.spectrum[1:3], sum(unigrams.spectrum[3:])]])
         for width, level in enumerate(self.levels, 1):
-            _, counts = level.table.find(hash_columns(windows(ids, width)))
+            if width == 1:
+                counts = level.table.find(hash_columns([ids]))[1].take(codes, axis=0)
+            else:
+                counts = level.table.find(hash_columns(windows(ids[codes], width)))[1]
             taken, lower = discounts(level.spectrum), probabilities[width - 1 :]
             mass = counts[:, 0] - taken[np.minimum(counts[:, 0], 3)]
             mass += sum(taken[count] * contexts[:, count] for count in (1, 2, 3)) * lower

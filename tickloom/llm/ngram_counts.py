@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,14 +27,14 @@ from tickloom.sources.scratch import materialize
 
 SLICE_BYTES = 4 << 20
 
-_BEGIN, _END = b" begin", b" end"  # no word has a space
+_BEGIN, _END = b"\xffbegin", b"\xffend"  # UTF-8 has no such byte
 _COUNTS = 5  # the adjusted count; then the extensions' total, and how many of them count 1, 2, and 3 or more
 _SPECTRUM = 6
 
 # A row is either a block of records for a shard, or the report of a shard that has been written.
 _ROW = pa.schema(
     {
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "corrects": pa.bool_(),
         "records": pa.int64(),
         "block": pa.binary(),
@@ -58,9 +59,21 @@ class _Reduced(NamedTuple):
     passed_on: list[dict]
 
 
-def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens, with a begin and an end mark around each text, and how many each text has."""
-    return hash_words([[_BEGIN, *text.lower().split(), _END] for text in texts])
+class Tokens(NamedTuple):
+    """The tokens of some texts in a row, with a begin and an end mark around each text."""
+
+    words: np.ndarray  # the hashes of the distinct tokens
+    codes: np.ndarray  # for each token, its place among those
+    lengths: np.ndarray  # the tokens of each text
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> "Tokens":
+        """Split UTF-8 texts."""
+        marked = pa.array([b" ".join([_BEGIN, text.lower(), _END]) for text in texts]).view(pa.string())
+        lists = pc.ascii_split_whitespace(marked)
+        coded = lists.flatten().view(pa.binary()).dictionary_encode()
+        words, _ = hash_words([coded.dictionary.to_numpy(zero_copy_only=False)])
+        return cls(words, coded.indices.to_numpy(), lists.value_lengths().to_numpy())
 
 
 def count_ngrams(texts: DataFrame, folder: str, order: int, shard_bits: int) -> tuple[Counted, list[Counted]]:
@@ -103,7 +116,8 @@ def _reduce(blocks: DataFrame, merge: Callable, folder: str, shard_bits: int, st
         }
         return pa.Table.from_pylist([report, *passed_on], _ROW)
 
-    rows = materialize(blocks.groupBy("shard").applyInArrow(write, from_arrow_schema(_ROW)), "ngram-shards")
+    one_shard_per_task = blocks.repartitionById(1 << shard_bits, "shard").groupBy("shard")
+    rows = materialize(one_shard_per_task.applyInArrow(write, from_arrow_schema(_ROW)), "ngram-shards")
     reports = rows.where(F.col("file").isNotNull()).select("shard", "file", "total", "spectrum").collect()
     table = HashArrays(folder, {report.shard: report.file for report in reports}, shard_bits, stored)
     spectrum = tuple(sum(report.spectrum[count] for report in reports) for count in range(_SPECTRUM))
@@ -111,13 +125,13 @@ def _reduce(blocks: DataFrame, merge: Callable, folder: str, shard_bits: int, st
 
 
 def _word_records(texts: list[bytes]) -> np.ndarray:
-    hashes, counts = np.unique(token_hashes(texts)[0], return_counts=True)
-    return np.stack([hashes.view(np.int64), counts])
+    words, codes, _ = Tokens.of(texts)
+    return np.stack([words.view(np.int64), np.bincount(codes)])
 
 
 def _ngram_records(vocabulary: Callable[[], HashArrays], width: int, texts: list[bytes]) -> np.ndarray:
-    hashes, lengths = token_hashes(texts)
-    ids, _ = vocabulary().find(hash_columns([hashes]))
+    words, codes, lengths = Tokens.of(texts)
+    ids = vocabulary().find(hash_columns([words]))[0][codes]
     rows = windows(owners(lengths), width)
     return np.stack([*windows(ids, width), np.ones_like(rows[0])]).compress(rows[0] == rows[-1], axis=1)
 
