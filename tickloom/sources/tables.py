@@ -16,7 +16,7 @@ from datetime import date
 from typing import NamedTuple, Protocol
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -132,7 +132,7 @@ class ParquetTable:
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write with this label is complete."""
-        return any(write.batch == batch and self.folder.is_complete(write.name) for write in self._own_writes())
+        return self._holds(self._own_writes(), batch)
 
     def last_number(self) -> int:
         """A number that rises with every write."""
@@ -152,6 +152,9 @@ class ParquetTable:
             raise FileExistsError(f"{self.folder.path} holds files of another tool; choose a new folder.")
         return writes
 
+    def _holds(self, writes: Sequence[_Write], batch: str) -> bool:
+        return any(write.batch == batch and self.folder.is_complete(write.name) for write in writes)
+
     def _live(self, writes: Sequence[_Write]) -> Iterator[_Write]:
         """The writes that hold the current rows, newest first. Those inside a fold are not even looked at."""
         covered_from = float("inf")
@@ -186,8 +189,7 @@ class ParquetTable:
 
     def _stored_schema(self, part: str) -> StructType:
         if part not in self._known_schemas:
-            reader = self.spark.read.option("recursiveFileLookup", True)
-            self._known_schemas = {part: reader.parquet(self.folder.child(part)).schema}
+            self._known_schemas = {part: self._files([part], self.spark.read).schema}
         return self._known_schemas[part]
 
     def _schema_to_read(self, part: str) -> StructType | str:
@@ -197,12 +199,14 @@ class ParquetTable:
         is_text = any(field.name.endswith("seq") and field.dataType.typeName() == "string" for field in stored)
         return schemas.with_seq_type(self.schema, "string" if is_text else "bigint") if self.schema else stored
 
-    def _scan(self, live: Sequence[_Write], dates: tuple[date, date] | None = None, whole: bool = False) -> DataFrame:
-        """The stored rows. A merge rule may need any column, and a fold must keep the ``whole`` row."""
+    def _scan(self, live: Sequence[_Write], dates: tuple[date, date] | None = None) -> DataFrame:
+        """The stored rows; with all their columns if a merge rule is to combine them."""
         names = [name for write in live for name in (self._on_dates(write.name, dates) if dates else [write.name])]
-        schema = self._stored_schema if whole or live[0].kind in MERGE_RULES else self._schema_to_read
-        reader = self.spark.read.schema(schema(live[0].name)).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self.folder.child, names))
+        schema = self._stored_schema if live[0].kind in MERGE_RULES else self._schema_to_read
+        return self._files(names, self.spark.read.schema(schema(live[0].name)))
+
+    def _files(self, names: Sequence[str], reader: DataFrameReader) -> DataFrame:
+        return reader.option("recursiveFileLookup", True).parquet(*map(self.folder.child, names))
 
     def _scan_foreign(self) -> DataFrame:
         reader = self.spark.read.schema(self._schema_to_read("")) if self.schema else self.spark.read
@@ -222,7 +226,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None, writer: DataFrameWriter) -> None:
         writes = self._own_writes()
-        if batch and any(write.batch == batch and self.folder.is_complete(write.name) for write in writes):
+        if batch and self._holds(writes, batch):
             return
         if batch:
             for name in self._superseded(writes):
@@ -241,7 +245,8 @@ class ParquetTable:
         while len(parts := live[:_PARTS_PER_FOLD]) == _PARTS_PER_FOLD:
             if parts[-1].tier > parts[0].tier or any(part.kind != kind for part in parts):
                 break
-            rows, first = self._combined(self._scan(parts, whole=True), parts), parts[-1].first
+            stored = self._files([part.name for part in parts], self.spark.read.option("mergeSchema", True))
+            rows, first = self._combined(stored, parts), parts[-1].first
             if kind in MERGE_RULES:
                 writer = rows.orderBy(*MERGE_RULES[kind].order).write
             else:
