@@ -126,7 +126,9 @@ def linked_roots(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataF
                 yield _spanning_links(members, simhash.close_pairs(members.view(np.uint64), owners(sizes[start:stop])))
 
     cells = reduce(lambda coarse, fine: coarse.union(fine), _cells(fingerprints, simhash))
-    return component_roots(cells.mapInArrow(link, "node long, other long")).withColumnRenamed("node", "fingerprint")
+    # Which links span a class depends on the order of the cells. Two attempts of a task must not be mixed in a shuffle.
+    links = materialize(cells.mapInArrow(link, "node long, other long"), "spanning-links")
+    return component_roots(links).withColumnRenamed("node", "fingerprint")
 
 
 def _classes(rows: DataFrame, rank: Column, simhash: SimHash) -> DataFrame:
