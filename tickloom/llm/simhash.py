@@ -109,10 +109,11 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     rows = materialize(docs.select(rank.alias("rank"), simhash.fingerprint("text").alias("fingerprint")), "simhash")
     keepers = _classes(rows, F.col("rank"), simhash).groupBy("root").agg(F.min("least").alias(identity))
-    # Spark drops most repeats of a row before the shuffle, and the join uses the same partitioning.
+    # Spark drops most repeats of a row before the shuffle, and a join on the very same type needs no other.
     repeats = Window.partitionBy(identity).orderBy(F.xxhash64(F.struct("*").dropFields("text").cast("string")))
-    distinct = docs.withColumn(identity, rank).withColumn(copy, F.row_number().over(repeats)).where(F.col(copy) == 1)
-    return distinct.join(keepers.hint("merge"), identity, "semi").drop(identity, copy)
+    ranked = docs.withColumn(identity, rank.cast(keepers.schema[identity].dataType))
+    distinct = ranked.withColumn(copy, F.row_number().over(repeats)).where(F.col(copy) == 1)
+    return distinct.join(keepers.select(identity).hint("merge"), identity).drop(identity, copy)
 
 
 def linked_roots(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
