@@ -1,5 +1,6 @@
 """Tables and topics: atomic writes, repeated batches, and the database and Kafka connectors."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -182,8 +183,9 @@ def test_only_the_intermediates_of_a_job_are_cleared_after_it(spark):
     with clearing_intermediates():
         files = [Path(urlsplit(file).path) for file in materialize(spark.range(3), "own").inputFiles()]
         assert files and all(file.exists() for file in files)
+        meanwhile = ThreadPoolExecutor(1).submit(materialize, spark.range(2), "other-job").result()
     assert not any(file.exists() for file in files)
-    assert ids(earlier) == [0, 1]
+    assert ids(earlier) == ids(meanwhile) == [0, 1]
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_intermediates: list[tuple[Folder, str]] = []
+_intermediates: ContextVar[list[tuple[Folder, str]]] = ContextVar("intermediates")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,19 +27,19 @@ def materialize(rows: DataFrame, purpose: str, compression: str = "snappy") -> D
     parent, _, name = scratch_folder(rows.sparkSession, purpose).rpartition("/")
     folder = Folder(rows.sparkSession, parent)
     folder.create(name, rows.write.option("compression", compression))
-    _intermediates.append((folder, name))
+    _intermediates.get([]).append((folder, name))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.child(name))
 
 
 @contextmanager
 def clearing_intermediates() -> Iterator[None]:
-    """Remove what this process materializes inside the block. Results must be written before it ends."""
-    first = len(_intermediates)
+    """Remove what the block itself materializes, and nothing of other threads. Results must be written by its end."""
+    outer = _intermediates.set(made := [])
     try:
         yield
     finally:
-        while len(_intermediates) > first:
-            folder, name = _intermediates.pop()
+        _intermediates.reset(outer)
+        for folder, name in made:
             folder.discard(name)
 
 

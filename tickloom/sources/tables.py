@@ -12,6 +12,7 @@ batches has a few dozen parts to read, and each row has been written about seven
 import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import date
 from typing import NamedTuple, Protocol
 
@@ -269,5 +270,5 @@ def scratch_table(spark: SparkSession, purpose: str) -> ParquetTable:
 def write_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
     """Run writes to different tables as concurrent Spark jobs, and wait for all of them."""
     with ThreadPoolExecutor(len(writes)) as pool:
-        for job in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+        for job in [pool.submit(copy_context().run, inheritable_thread_target(spark)(write)) for write in writes]:
             job.result()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.folders import Folder
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import clearing_intermediates, scratch_folder
 from tickloom.sources.tables import ParquetTable
 
 
@@ -44,7 +44,8 @@ class Run:
         """Start a stream that hands each micro-batch to ``handle``, with the label for its writes."""
 
         def labelled(batch_rows: DataFrame, number: int) -> None:
-            handle(batch_rows, self.label(rows.sparkSession, str(number)))
+            with clearing_intermediates():
+                handle(batch_rows, self.label(rows.sparkSession, str(number)))
 
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(labelled))
 
