@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tickloom.operators import joins
 from tickloom.operators.blocks import BLOCK_ROWS_SETTING, Sizes
-from tickloom.operators.joins import BROADCAST_BYTES_SETTING, join_lookup
+from tickloom.operators.joins import BROADCAST_BYTES_SETTING, join_lookup, only_keys
 from tickloom.operators.series import newest, split_series
 
 
@@ -110,3 +110,14 @@ def test_lookup_join_is_the_plain_join(spark, configured, monkeypatch, how, broa
     lookup = spark.sql("VALUES ('HOT', 1), ('S1', NULL), (NULL, 3), ('ABSENT', 4) AS t(symbol, extra)")
     with configured(BROADCAST_BYTES_SETTING, broadcast_bytes):
         assert_same_rows(join_lookup(rows, lookup, ["symbol"], how), rows.join(lookup, "symbol", how))
+
+
+@pytest.mark.parametrize(
+    ("count", "length", "broadcast_bytes"), [(5, 1, 10**8), (90, 1, 10**8), (5, 2000, 10**8), (90, 1, 0)]
+)
+def test_picking_few_many_or_long_keys_is_a_semi_join(spark, configured, count, length, broadcast_bytes):
+    rows = skewed(spark, 1000).withColumn("symbol", F.repeat("symbol", length))
+    keys = spark.range(count).selectExpr(f"repeat(concat('S', nullif(id, 3)), {length}) AS symbol")
+    with configured(BROADCAST_BYTES_SETTING, broadcast_bytes):
+        found = only_keys(rows, keys.union(keys))
+    assert_same_rows(found.select("seq"), rows.join(keys, "symbol", "semi").select("seq"))

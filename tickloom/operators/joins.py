@@ -16,6 +16,7 @@ _ROWS_PER_SALT = 2_000_000
 _FEWEST_ROWS_PER_SALT = 100
 _STREAM_SALTS = 16
 _KEYS_IN_FILTER = 64
+_SHORT_KEY_BYTES = 1024
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -57,10 +58,19 @@ def join_salted(
 
 
 def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is in a table of one column. A few keys become a filter, so that the scan skips the rest."""
-    [name], keys = keys.columns, keys.distinct()
-    few = [key for (key,) in keys.limit(_KEYS_IN_FILTER + 1).collect()]
-    return rows.where(F.col(name).isin(few)) if len(few) <= _KEYS_IN_FILTER else join_lookup(rows, keys, [name], "semi")
+    """The rows whose key is in a column of text or bytes. A few keys become a filter, so the scan skips the rest.
+
+    The usual case takes one job: it fetches only as many keys, and only keys as short, as surely fit a broadcast.
+    """
+    [name], keys = keys.columns, keys.dropna().distinct()
+    most = broadcast_limit(rows) // (_SHORT_KEY_BYTES + _BYTES_PER_ENTRY)
+    found = keys.select(F.when(F.octet_length(name) <= _SHORT_KEY_BYTES, F.col(name)).alias(name))
+    found = found.limit(most + 1).toArrow()
+    if found.num_rows > most or found[name].null_count:
+        return join_lookup(rows, keys, [name], "semi")
+    if found.num_rows <= _KEYS_IN_FILTER:
+        return rows.where(F.col(name).isin(found[name].to_pylist()))
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(found)), name, "semi")
 
 
 def measure_bytes(rows: DataFrame) -> int:
