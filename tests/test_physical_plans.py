@@ -2,9 +2,11 @@
 
 import re
 import uuid
+from contextlib import suppress
 from functools import partial
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tickloom.operators.blocks import BLOCK_ROWS_SETTING
 from tickloom.operators.joins import BROADCAST_BYTES_SETTING, SALT_ROWS_SETTING, join_lookup
@@ -70,20 +72,19 @@ def test_all_checks_of_the_gate_share_one_scan(plan):
 
 def scanned_rows(spark, job) -> int:
     """How many rows the tasks of a job read from files, by Spark's own task metrics."""
-
-    def total() -> int:
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        stages = (stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds)
-        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in set(stages))
-
     tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
     try:
         job()
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    return total()
+    context, total = spark.sparkContext._jsc.sc(), 0
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for info in jobs for stage in info.stageIds}:
+        with suppress(Py4JJavaError):  # in a long session Spark soon forgets skipped stages, which read nothing
+            total += context.statusStore().lastStageAttempt(stage).inputRecords()
+    return total
 
 
 def test_sizes_and_cuts_of_a_large_input_come_from_one_pass(spark, tmp_path, configured):
