@@ -4,7 +4,7 @@ import pytest
 
 from tickloom.llm import queries
 from tickloom.llm.batches import limit_batches
-from tickloom.llm.decontamination import decontaminate
+from tickloom.llm.decontamination import Limits, decontaminate
 from tickloom.llm.fingerprints import with_fingerprint
 from tickloom.llm.pii import pseudonymize
 from tickloom.llm.simhash import drop_near_duplicates
@@ -14,6 +14,9 @@ ROW_BY_ROW = {
     "fingerprints": lambda docs: with_fingerprint(docs).where("length(fingerprint) > 0"),
     "token counts": lambda docs: with_token_count(docs, queries.COUNTING_TOKENIZER).where("n_tokens BETWEEN 9 AND 99"),
     "decontamination": lambda docs: decontaminate(docs, docs.selectExpr("doc_id AS item_id", "text").limit(1)),
+    "decontamination by many automata": lambda docs: decontaminate(
+        docs, docs.selectExpr("doc_id AS item_id", "text"), Limits(automaton_bytes=100_000)
+    ),
     "pseudonyms": lambda docs: pseudonymize(docs, b"a key that is made up for the test"),
 }
 

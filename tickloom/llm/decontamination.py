@@ -1,24 +1,29 @@
 """Finding and removing passages of benchmark items in training documents.
 
 Items and documents are normalised alike: A to Z count as a to z, and words are separated by any ASCII
-character other than a letter or digit. Workers hold a suffix automaton of the items and stream the
-documents through it, so the corpus is never shuffled.
+character other than a letter or digit. Workers hold suffix automata of the items and stream the
+documents through them, so the corpus is read once and never shuffled, however large the benchmark is.
 """
 
+import math
 import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import map_texts, once_per_worker, unused_name, utf8
-from tickloom.llm.suffix_automaton import SuffixAutomaton, merge_spans
-from tickloom.sources.scratch import materialize
+from tickloom.llm.array_files import folder_uri, map_arrays, write_arrays
+from tickloom.llm.batches import map_texts, once_per_worker, text_slices, unused_name, utf8
+from tickloom.llm.suffix_automaton import Matches, SuffixAutomaton, scan
+from tickloom.sources.scratch import scratch_folder
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _NORMALISED = bytes(byte if _WORD.match(bytes([byte])) else ord(" ") for byte in range(256)).lower()
 _BYTES_PER_ITEM = 16
+_PART_FILL = 0.95  # leaves room for the unevenness of hashing
 
 _OVERLAP_FIELDS = {
     "n_words": "bigint",
@@ -29,15 +34,15 @@ _OVERLAP_FIELDS = {
 }
 _CUT_FIELDS = {"rest": "binary", "rejoined": "boolean"}  # the text without its hits, and whether that has new ones
 _OVERLAP = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in (_OVERLAP_FIELDS | _CUT_FIELDS).items()) + ">"
-_NO_OVERLAP = {"longest_match": 0, "item_ids": [], "spans": []}
 
 
 @dataclass(frozen=True)
 class Limits:
     """A shared run of words is a hit once it has ``length`` words, or covers the share ``coverage`` of its item.
 
-    ``automaton_bytes`` bounds the item text that is broadcast at once; a worker needs about a hundred times
-    as much memory. A larger benchmark takes one pass over the documents per part, with the same result.
+    ``automaton_bytes`` bounds the item text of one automaton, which takes about a hundred times as much memory
+    to build and ten times as much to use. A benchmark within it is broadcast. For a larger one, tasks build
+    several automata into the shared scratch folder and the workers map those. The result is the same.
     """
 
     length: int = 10
@@ -45,8 +50,8 @@ class Limits:
     automaton_bytes: int = 2 << 20
 
     def __post_init__(self):
-        if self.length < 1 or not 0 < self.coverage <= 1:
-            raise ValueError("Need a length of at least 1 and a coverage above 0, up to 1.")
+        if self.length < 1 or self.automaton_bytes < 1 or not 0 < self.coverage <= 1:
+            raise ValueError("Need a length and a size of at least 1, and a coverage above 0, up to 1.")
 
 
 def with_overlap(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -61,7 +66,7 @@ def with_overlap(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(
     hits but is not listed. An empty benchmark hits nothing.
     """
     overlap = unused_name()
-    found = _scan(docs, F.col("text"), overlap, _item_parts(benchmark, limits.automaton_bytes), limits)
+    found = docs.withColumn(overlap, _overlap_column(benchmark, limits, cutting=False))
     return found.withColumns({name: F.col(overlap)[name] for name in _OVERLAP_FIELDS}).drop(overlap)
 
 
@@ -73,73 +78,69 @@ def decontaminate(
     A document goes altogether if more than ``max_hit_share`` of its words are hit, or if the cut brings
     words together that form a new hit. Documents without a hit stay exactly as they are, null texts included.
     """
-    parts, overlap, recheck = _item_parts(benchmark, limits.automaton_bytes), unused_name(), unused_name()
+    overlap = unused_name()
     hits, words, rest, rejoined = (F.col(overlap)[name] for name in ("n_hit", "n_words", "rest", "rejoined"))
-    found = _scan(docs, F.col("text"), overlap, parts, limits, cutting=True)
+    found = docs.withColumn(overlap, _overlap_column(benchmark, limits, cutting=True))
     kept = found.where((hits <= max_hit_share * words) & ~rejoined)
-    if len(parts) > 1:  # only the last automaton has seen the text as it is after all cuts
-        checked = _scan(materialize(kept, "cut"), rest, recheck, parts[:-1], limits)
-        kept = checked.where(F.col(recheck)["n_hit"] == 0).drop(recheck)
     return kept.withColumns({"text": F.coalesce(rest.cast("string"), "text"), "n_hit": hits}).drop(overlap)
 
 
-def _scan(
-    docs: DataFrame, text: Column, name: str, parts: list[DataFrame], limits: Limits, cutting: bool = False
-) -> DataFrame:
-    """Add the overlap of ``text`` with the items of all parts as the struct column ``name``."""
-    docs = docs.withColumn(name, F.lit(None).cast(_OVERLAP))
-    for number, part in enumerate(parts, 1):
-        if number > 1:
-            docs = materialize(docs, "overlap")  # so that a task never holds the automata of several parts
-        docs = docs.withColumn(name, _overlap_column(part, limits, text, F.col(name), cutting and number == len(parts)))
-    return docs
+def _shared_automata(benchmark: DataFrame, limits: Limits) -> Callable[[], list[SuffixAutomaton]]:
+    """A task's way to automata that together hold every distinct item. The benchmark is measured first."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8("text").alias("text")).distinct()
+    item_bytes = F.length("text") + F.zeroifnull(F.octet_length("item_id")) + _BYTES_PER_ITEM
+    count, size = items.agg(F.count("*"), F.zeroifnull(F.sum(item_bytes))).first()
+    if size <= limits.automaton_bytes:
+        automata = [_automaton(items.collect(), limits)]
+        return once_per_worker(spark, lambda: automata)
 
+    folder = folder_uri(spark, scratch_folder(spark, "automata"))
 
-def _item_parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
-    """The distinct items in one or more parts, each measured to be within ``part_bytes`` or a single item."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8("text").alias("text")).distinct()
-    parts, pending = [], [(items, 0)]
-    while pending:
-        part, depth = pending.pop()
-        count, size = part.agg(F.count("*"), F.sum(F.length("text") + _BYTES_PER_ITEM)).first()
-        if count > 1 and size > part_bytes:
-            shares = size // part_bytes + 1
-            share = F.pmod(F.xxhash64("item_id", "text", F.lit(depth)), F.lit(shares))
-            pending += [(part.where(share == number), depth + 1) for number in range(shares)]
-        elif count or not depth:
-            parts.append(part)
-    return parts
-
-
-def _overlap_column(part: DataFrame, limits: Limits, text: Column, earlier: Column, cutting: bool) -> Column:
-    items = [(item, _words(bytes(item_text))) for item, item_text in part.collect()]
-    automaton = once_per_worker(part.sparkSession, lambda: SuffixAutomaton(items, limits.length, limits.coverage))
-
-    def overlaps(texts: list[bytes], so_far: list[dict | None]) -> list[dict]:
-        return [_overlap(automaton(), text, found or _NO_OVERLAP, cutting) for text, found in zip(texts, so_far)]
-
-    return map_texts(overlaps, _OVERLAP, text, earlier)
-
-
-def _overlap(automaton: SuffixAutomaton, text: bytes, earlier: dict, cutting: bool) -> dict:
-    """A text's overlap with this automaton's items and with those of earlier passes."""
-    words = _words(text)
-    matches = automaton.scan(words)
-    hits = merge_spans(matches.spans + [(span["first_word"], span["stop_word"]) for span in earlier["spans"]])
-    places = [word.span() for word in _WORD.finditer(text)] if hits else []
-    spans = [(first, stop, places[first][0], places[stop - 1][1]) for first, stop in hits]
+    def store(rows: pa.Table) -> pa.Table:
+        names = []
+        for part in text_slices(rows.combine_chunks().to_batches(), limits.automaton_bytes):
+            automaton = _automaton(zip(part["item_id"].to_pylist(), part["text"].to_pylist()), limits)
+            names.append(write_arrays(folder, "automaton", automaton._asdict()))
+        return pa.table({"name": names})
+
+    tasks = min(math.ceil(size / (_PART_FILL * limits.automaton_bytes)), count)
+    dealt = items.withColumn("task", F.pmod(F.hash("item_id", "text"), F.lit(tasks))).repartitionById(tasks, "task")
+    files = [row.name for row in dealt.groupBy("task").applyInArrow(store, "name string").collect()]
+    return once_per_worker(spark, lambda: [SuffixAutomaton(**map_arrays(folder, name)) for name in files])
+
+
+def _automaton(items: Iterable[tuple[str | None, bytes]], limits: Limits) -> SuffixAutomaton:
+    normalised = ((item, bytes(text).translate(_NORMALISED)) for item, text in items)
+    return SuffixAutomaton.of(normalised, limits.length, limits.coverage)
+
+
+def _overlap_column(benchmark: DataFrame, limits: Limits, cutting: bool) -> Column:
+    automata = _shared_automata(benchmark, limits)
+
+    def matches(texts: Iterable[bytes]) -> list[Matches]:
+        return scan(automata(), [text.translate(_NORMALISED) for text in texts])
+
+    def overlaps(texts: list[bytes]) -> list[dict]:
+        found = [_overlap(text, shared, cutting) for text, shared in zip(texts, matches(texts))]
+        cut = [overlap for overlap in found if overlap["rest"]]
+        for overlap, shared in zip(cut, matches(overlap["rest"] for overlap in cut)):
+            overlap["rejoined"] = bool(shared.spans)
+        return found
+
+    return map_texts(overlaps, _OVERLAP, "text")
+
+
+def _overlap(text: bytes, matches: Matches, cutting: bool) -> dict:
+    places = [word.span() for word in _WORD.finditer(text)] if matches.spans else []
+    spans = [(first, stop, places[first][0], places[stop - 1][1]) for first, stop in matches.spans]
     edges = [0, *(edge for span in spans for edge in span[2:]), len(text)]
-    rest = b"".join(text[start:stop] for start, stop in batched(edges, 2)) if hits and cutting else None
     return {
-        "n_words": len(words),
-        "n_hit": sum(stop - first for first, stop in hits),
-        "longest_match": max(matches.longest, earlier["longest_match"]),
-        "item_ids": sorted(matches.items.union(earlier["item_ids"]) - {None}),
+        "n_words": matches.words,
+        "n_hit": sum(stop - first for first, stop in matches.spans),
+        "longest_match": matches.longest,
+        "item_ids": sorted(matches.items - {None}),
         "spans": spans,
-        "rest": rest,
-        "rejoined": bool(rest and automaton.scan(_words(rest)).spans),
+        "rest": b"".join(text[start:stop] for start, stop in batched(edges, 2)) if spans and cutting else None,
+        "rejoined": False,
     }
-
-
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMALISED).split()

@@ -1,75 +1,158 @@
 """A generalised suffix automaton over the words of test items (Blumer et al., 1987).
 
 It recognises every run of consecutive words of any item, in space proportional to the items. Feeding it a
-text gives, at each word, the longest such run that ends there, in constant time per word on average.
+text gives, at each word, the longest such run that ends there, in a few moves per word on average.
+
+A finished automaton is a handful of flat arrays, so it can be stored once and mapped by every worker.
+Items and texts are words with spaces between them.
 """
 
+import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 _ROOT = 0
+_NONE = -1
+_END_OF_TEXT = b" \0"  # a word that no item has, so that no run reaches into the next text
+_LANE_WORDS = 32
 
 
 class Matches(NamedTuple):
     """What a text shares with the items."""
 
-    spans: list[tuple[int, int]]  # (first word, word after the last) of the stretches that windows cover
+    words: int  # in the whole text
+    spans: list[list[int]]  # [first word, word after the last] of the stretches that windows cover
     items: set[str | None]  # the items of those windows
     longest: int  # words in the longest shared run, be it a window or shorter
 
 
-class SuffixAutomaton:
-    """Finds the *windows* of items, given as (id, words), in other texts.
-
-    A window is a run of an item's words that reaches one of two limits: it has ``length_limit`` words, or
-    it covers the share ``coverage_limit`` of its item. An item without words has no window.
-    """
-
-    def __init__(self, items: Iterable[tuple[str | None, Sequence[bytes]]], length_limit: int, coverage_limit: float):
-        self._moves: list[dict[bytes, int]] = [{}]
-        self._links = [-1]  # the state of the longest suffix that belongs to another state
-        self._lengths = [0]  # words in a state's longest run
-        self._windows: dict[int, dict[int, set[str | None]]] = {}  # by state and length, the items
-        items = [(item, words) for item, words in items if words]
-        for _, words in items:
-            state = _ROOT
-            for word in words:
-                state = self._extend(state, word)
+class SuffixAutomaton(NamedTuple):
+    """Finds the *windows* of items in other texts. States, words, windows and sets of items are numbered."""
+
+    moves: np.ndarray  # state << 32 | word in ascending order, and one more beyond them all
+    targets: np.ndarray  # per move, the state that it leads to; the root for that last one
+    links: np.ndarray  # per state, that of the longest suffix that belongs to another state
+    lengths: np.ndarray  # per state, the words in its longest run
+    windows: np.ndarray  # per state, the longest window that this run ends in
+    sizes: np.ndarray  # per window, its words
+    shorter: np.ndarray  # per window, the longest other one that it ends in
+    item_sets: np.ndarray  # per window, the set of the items that have it
+    word_offsets: np.ndarray
+    word_bytes: np.ndarray
+    item_set_offsets: np.ndarray
+    item_set_bytes: np.ndarray  # lists of ids in JSON
+
+    @classmethod
+    def of(cls, items: Iterable[tuple[str | None, bytes]], length: int, coverage: float) -> "SuffixAutomaton":
+        """The automaton of items given as (id, text).
+
+        A window is a run of an item's words that reaches one of two limits: it has ``length`` words, or it
+        covers the share ``coverage`` of its item. An item without words has no window.
+        """
+        builder = _Builder()
+        items = [(item, builder.add(words)) for item, text in items if (words := text.split())]
         for item, words in items:
-            self._mark_windows(item, words, min(length_limit, math.ceil(coverage_limit * len(words))))
-        # For each state, the nearest one along its suffix links, itself included, that holds a window.
-        self._marked = [_ROOT] * len(self._moves)
-        for state in sorted(range(1, len(self._moves)), key=self._lengths.__getitem__):
-            self._marked[state] = state if state in self._windows else self._marked[self._links[state]]
-
-    def scan(self, words: Sequence[bytes]) -> Matches:
-        """Stream a text's words through the automaton."""
-        moves, links, lengths, marked = self._moves, self._links, self._lengths, self._marked
-        spans, windows = [], set()
-        state = length = longest = 0
-        for stop, word in enumerate(words, 1):
-            while state and word not in moves[state]:
-                state = links[state]
-                length = lengths[state]
-            state = moves[state].get(word, _ROOT)
-            if state:
-                length += 1
-                if length > longest:
-                    longest = length
-                if marked[state] and (ending := list(self._windows_ending(state, length))):
-                    windows.update(ending)
-                    spans.append((stop - max(size for _, size in ending), stop))
-        items = set().union(*(self._windows[state][size] for state, size in windows))
-        return Matches(merge_spans(spans), items, longest)
-
-    def _windows_ending(self, state: int, length: int) -> Iterator[tuple[int, int]]:
-        """The (state, length) of every window that is a suffix of the current match."""
-        while state := self._marked[state]:
-            yield from ((state, size) for size in self._windows[state] if size <= length)
-            state = self._links[state]
-
-    def _mark_windows(self, item: str | None, words: Sequence[bytes], size: int) -> None:
+            builder.mark_windows(item, words, min(length, math.ceil(coverage * len(words))))
+        return builder.finish()
+
+    def follow(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """At each word, the state and the length of the longest run of an item that ends there.
+
+        The words are cut into lanes, which start at the root and advance together. A lane goes on into the
+        next ones for as long as it knows a longer run than they found, so no run is lost at a cut.
+        """
+        known = pc.index_in(words.dictionary, _unpacked(self.word_offsets, self.word_bytes))
+        numbers = np.append(known.fill_null(_NONE).to_numpy()[words.indices.to_numpy()], _NONE)
+        states, lengths = np.zeros(len(numbers), np.int32), np.append(np.full(len(words), _NONE), 0)
+        places = np.arange(0, len(words), _LANE_WORDS)
+        state = length = np.zeros_like(places)
+        while len(places):
+            state, length = self._advance(state, length, numbers[places])
+            longer = length > lengths[places]
+            places, state, length = places[longer], state[longer], length[longer]
+            states[places], lengths[places] = state, length
+            places += 1
+        return states[:-1], lengths[:-1]
+
+    def occurrences(self, states: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the result of ``follow``, in portions: the last word and the window of every occurrence of one."""
+        places, windows = np.arange(len(states)), self.windows[states]
+        while (has_window := windows != _NONE).any():
+            places, windows = places[has_window], windows[has_window]
+            is_whole = self.sizes[windows] <= lengths[places]
+            yield places[is_whole], windows[is_whole]
+            windows = self.shorter[windows]
+
+    def items(self, item_set: int) -> list[str | None]:
+        """The ids in a set of items."""
+        start, stop = self.item_set_offsets[item_set : item_set + 2]
+        return json.loads(self.item_set_bytes[start:stop].tobytes())
+
+    def _advance(self, states: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Feed one word to each lane. It falls back along the suffix links until a state has a move for it."""
+        next_states, next_lengths = self.targets[words], (words != _NONE).astype(np.int32)  # as from the root
+        lanes = np.flatnonzero((states != _ROOT) & (words != _NONE))
+        states, lengths = states[lanes], lengths[lanes]
+        while len(lanes):
+            wanted = states.astype(np.int64) << 32 | words[lanes]
+            moves = np.searchsorted(self.moves, wanted)
+            moved = self.moves[moves] == wanted
+            next_states[lanes[moved]], next_lengths[lanes[moved]] = self.targets[moves[moved]], lengths[moved] + 1
+            states = self.links[states]
+            falling = ~moved & (states != _ROOT)
+            lanes, states, lengths = lanes[falling], states[falling], self.lengths[states[falling]]
+        return next_states, next_lengths
+
+
+def scan(automata: Iterable[SuffixAutomaton], texts: Sequence[bytes]) -> list[Matches]:
+    """Stream the words of some texts through the automata. The result is that of one automaton of all their items."""
+    if not texts:
+        return []
+    marked = pa.array([(text + _END_OF_TEXT).lstrip() for text in texts], pa.large_binary())
+    lists = pc.ascii_split_whitespace(marked.view(pa.large_string()))
+    words, starts = lists.flatten().view(pa.large_binary()).dictionary_encode(), lists.offsets.to_numpy()
+    longest, items = np.zeros(len(texts), np.int64), [set() for _ in texts]
+    opened = np.zeros(len(words), np.int64)  # windows that start at a word, less those that end before it
+    for automaton in automata:
+        states, lengths = automaton.follow(words)
+        longest = np.maximum(longest, np.maximum.reduceat(lengths, starts[:-1]))
+        for lasts, windows in automaton.occurrences(states, lengths):
+            np.add.at(opened, lasts + 1 - automaton.sizes[windows], 1)
+            opened[lasts + 1] -= 1
+            rows = np.searchsorted(starts, lasts, side="right") - 1
+            for row, item_set in zip(*np.divmod(np.unique(rows << 32 | automaton.item_sets[windows]), 1 << 32)):
+                items[row].update(automaton.items(item_set))
+    covered = np.flatnonzero(np.diff(np.cumsum(opened) > 0, prepend=False)).reshape(-1, 2)
+    shares = pairwise(np.searchsorted(covered[:, 0], starts).tolist())
+    spans = [(covered[first:stop] - start).tolist() for (first, stop), start in zip(shares, starts.tolist())]
+    return list(map(Matches, (np.diff(starts) - 1).tolist(), spans, items, longest.tolist()))
+
+
+class _Builder:
+    """The automaton while it grows. Windows are marked once all items are in, as states split until then."""
+
+    def __init__(self):
+        self._numbers: dict[bytes, int] = {}
+        self._moves: list[dict[int, int]] = [{}]
+        self._links = [_NONE]
+        self._lengths = [0]
+        self._windows: dict[int, dict[int, set[str | None]]] = {}  # by state and size, the items
+
+    def add(self, words: Sequence[bytes]) -> list[int]:
+        """Take in an item, and return the numbers of its words."""
+        state, numbers = _ROOT, [self._numbers.setdefault(word, len(self._numbers)) for word in words]
+        for word in numbers:
+            state = self._extend(state, word)
+        return numbers
+
+    def mark_windows(self, item: str | None, words: Sequence[int], size: int) -> None:
+        """Note every run of ``size`` words of an item at its state."""
         state = _ROOT
         for seen, word in enumerate(words, 1):
             state = self._moves[state][word]
@@ -78,42 +161,60 @@ class SuffixAutomaton:
             if seen >= size:
                 self._windows.setdefault(state, {}).setdefault(size, set()).add(item)
 
-    def _extend(self, last: int, word: bytes) -> int:
+    def finish(self) -> SuffixAutomaton:
+        """Flatten everything into arrays."""
+        windows, sizes, shorter, item_sets, set_numbers = [_NONE] * len(self._moves), [], [], [], {}
+        for state in sorted(range(1, len(self._moves)), key=self._lengths.__getitem__):
+            windows[state] = windows[self._links[state]]
+            for size, items in sorted(self._windows.pop(state, {}).items()):
+                shorter.append(windows[state])
+                windows[state] = len(sizes)
+                sizes.append(size)
+                item_sets.append(set_numbers.setdefault(frozenset(items), len(set_numbers)))
+        moves = np.fromiter((state << 32 | word for state, words in enumerate(self._moves) for word in words), np.int64)
+        targets = np.fromiter((target for words in self._moves for target in words.values()), np.int32)
+        order = np.argsort(moves)
+        numbered = np.append(targets[order], _ROOT), self._links, self._lengths, windows, sizes, shorter, item_sets
+        return SuffixAutomaton(
+            np.append(moves[order], np.iinfo(np.int64).max),
+            *(np.array(numbers, np.int32) for numbers in numbered),
+            *_packed(self._numbers),
+            *_packed([json.dumps(list(items)).encode() for items in set_numbers]),
+        )
+
+    def _extend(self, last: int, word: int) -> int:
         """Add a word to the run that ends in state ``last``, and return the state of the longer run."""
         if word in self._moves[last]:
             return self._successor(last, word)
         new = self._add_state(self._lengths[last] + 1, _ROOT, {})
-        while last >= 0 and word not in self._moves[last]:
+        while last != _NONE and word not in self._moves[last]:
             self._moves[last][word] = new
             last = self._links[last]
-        if last >= 0:
+        if last != _NONE:
             self._links[new] = self._successor(last, word)
         return new
 
-    def _successor(self, state: int, word: bytes) -> int:
+    def _successor(self, state: int, word: int) -> int:
         """The state whose longest run is that of ``state`` plus the word. It is split off if need be."""
         target, length = self._moves[state][word], self._lengths[state] + 1
         if self._lengths[target] == length:
             return target
         self._links[target] = clone = self._add_state(length, self._links[target], dict(self._moves[target]))
-        while state >= 0 and self._moves[state].get(word) == target:
+        while state != _NONE and self._moves[state].get(word) == target:
             self._moves[state][word] = clone
             state = self._links[state]
         return clone
 
-    def _add_state(self, length: int, link: int, moves: dict[bytes, int]) -> int:
+    def _add_state(self, length: int, link: int, moves: dict[int, int]) -> int:
         self._moves.append(moves)
         self._links.append(link)
         self._lengths.append(length)
         return len(self._moves) - 1
 
 
-def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Join (start, stop) ranges that overlap or touch."""
-    merged = []
-    for start, stop in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(stop, merged[-1][1]))
-        else:
-            merged.append((start, stop))
-    return merged
+def _packed(values: Collection[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum([0, *map(len, values)], dtype=np.int64), np.frombuffer(b"".join(values), np.uint8)
+
+
+def _unpacked(offsets: np.ndarray, content: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, content))])
