@@ -13,6 +13,8 @@ import numpy as np
 from tickloom.llm.array_files import map_arrays, write_arrays
 from tickloom.llm.hashing import hash_columns
 
+ENTRY_BYTES = 8
+
 _MAX_MAPPED_SHARDS = 8192
 _MAX_FETCHED_BYTES = 256 << 20
 
@@ -44,40 +46,43 @@ class HashArrays:
     def __init__(self, folder: str, files: Mapping[int, str], shard_bits: int, width: int):
         self._folder = folder
         self._files = dict(files)
-        self._shard_bits = shard_bits
-        self._width = width
+        self.shard_bits = shard_bits
+        self.width = width
         self._open: dict[int, dict[str, np.ndarray]] = {}
-        self._fetched_bytes = 0
+        self._open_bytes = 0
 
     def __reduce__(self) -> tuple:
         """A copy for another process leaves the open shards behind."""
-        return type(self), (self._folder, self._files, self._shard_bits, self._width)
+        return type(self), (self._folder, self._files, self.shard_bits, self.width)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each hash's entry id and row of counts; -1 and zeros if it is not in the table."""
         distinct, inverse = np.unique(hashes, return_inverse=True)
-        ids, counts = np.full(len(distinct), -1), np.zeros((len(distinct), self._width), np.int64)
-        for shard, part in shard_ranges(distinct, self._shard_bits):
+        ids, counts = np.full(len(distinct), -1), np.zeros((len(distinct), self.width), np.int64)
+        for shard, part in shard_ranges(distinct, self.shard_bits):
             if shard in self._files:
                 entries, rows = self._arrays(shard).values()
                 rank_bits = len(rows).bit_length()
-                wanted = _stored_bits(distinct[part], self._shard_bits, rank_bits)
+                wanted = _stored_bits(distinct[part], self.shard_bits, rank_bits)
                 positions = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
                 ranks = entries[positions] ^ wanted
                 found = np.flatnonzero(ranks >> rank_bits == 0)
-                ids[part.start + found] = entry_ids(positions[found], shard, self._shard_bits)
+                ids[part.start + found] = entry_ids(positions[found], shard, self.shard_bits)
                 counts[part.start + found] = rows.take(ranks[found].view(np.int64), axis=0)
         return ids[inverse], counts.take(inverse, axis=0)
 
+    def can_keep_open(self, shards: int, size: int) -> bool:
+        """Whether a worker has room for so many shards and bytes: mapped ones take an address range, others memory."""
+        return shards <= _MAX_MAPPED_SHARDS and (self._folder.startswith("file:") or size <= _MAX_FETCHED_BYTES)
+
     def _arrays(self, shard: int) -> dict[str, np.ndarray]:
-        """A shard's arrays. They stay open while there is room: mapped ones take an address range, others memory."""
-        if shard in self._open:
-            return self._open[shard]
-        arrays = map_arrays(self._folder, self._files[shard])
-        if len(self._open) < _MAX_MAPPED_SHARDS and self._fetched_bytes < _MAX_FETCHED_BYTES:
-            self._open[shard] = arrays
-            self._fetched_bytes += 0 if self._folder.startswith("file:") else arrays["entries"].nbytes
-        return arrays
+        """A shard's arrays. The first shards stay open while there is room, and so does the latest."""
+        if shard not in self._open:
+            if not self.can_keep_open(len(self._open), self._open_bytes):
+                self._open_bytes -= self._open.popitem()[1]["entries"].nbytes
+            self._open[shard] = map_arrays(self._folder, self._files[shard])
+            self._open_bytes += self._open[shard]["entries"].nbytes
+        return self._open[shard]
 
 
 def _stored_bits(hashes: np.ndarray, shard_bits: int, rank_bits: int) -> np.ndarray:

@@ -3,23 +3,36 @@
 Tokens are the words between ASCII white space, with A to Z counted as a to z, and one end mark per text.
 The model keeps every n-gram of its corpus. It lies on shared storage as sorted hash arrays, which the workers
 map into memory, so scoring is one pass without a shuffle and the workers of a machine share one copy.
+
+The model grows with its corpus, and every text needs entries from all over it. Once it is too large for one
+machine, the lookups travel instead: they are shuffled to their shards, so that a task maps only a few of those.
 """
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.array_files import folder_uri
-from tickloom.llm.batches import map_texts, once_per_worker, unused_name, utf8
+from tickloom.llm.batches import limit_batches, map_texts, once_per_worker, unused_name, utf8
+from tickloom.llm.hash_arrays import ENTRY_BYTES, HashArrays, shard_ranges
 from tickloom.llm.hashing import hash_columns, owners, windows
 from tickloom.llm.ngram_counts import SLICE_BYTES, Counted, Tokens, count_ngrams
-from tickloom.sources.scratch import clearing_intermediates, clearing_shuffles, scratch_folder
+from tickloom.sources.scratch import clearing_intermediates, clearing_shuffles, materialize, scratch_folder
 
 _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+_SCORE_FIELDS = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
 _PLAIN_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
+# What a slice of text asks of a shard, as sorted hashes, or the answer, as their rows of counts.
+_LOOKUP = "slice long, width long, shard long, numbers array<long>"
+_BYTES_PER_ROW = 32
+_SLICES_PER_TASK = 8
+
 
 def discounts(spectrum: tuple[int, ...]) -> np.ndarray:
     """What is taken from counts of 0, 1, 2, and 3 or more. A corpus too small to tell gets 0.5, 1 and 1.5."""
@@ -49,8 +62,28 @@ class LanguageModel:
         """The distinct ones among them."""
         return sum(self.words.spectrum) - bool(self.train_texts)
 
-    def score(self, texts: list[bytes]) -> list[tuple[int, int, float, float]]:
-        """Each text's tokens, known tokens, and log10 probability under the baseline and under the model."""
+    @property
+    def ngram_tables(self) -> dict[int, HashArrays]:
+        """By order, the tables above the unigrams. Unlike the vocabulary, they grow about as fast as the corpus."""
+        return {width: level.table for width, level in enumerate(self.levels[1:], 2)}
+
+    def fits(self, machine_bytes: int) -> bool:
+        """Whether the ``ngram_tables`` are within this size, and a worker can keep all their shards open."""
+        sizes = {level.table: ENTRY_BYTES * sum(level.spectrum) for level in self.levels[1:]}
+        stay_open = all(table.can_keep_open(1 << table.shard_bits, size) for table, size in sizes.items())
+        return stay_open and sum(sizes.values()) <= machine_bytes
+
+    def lookups(self, texts: list[bytes]) -> dict[int, np.ndarray]:
+        """For each of the ``ngram_tables``, the sorted, distinct hashes that these texts need."""
+        words, codes, _ = Tokens.of(texts)
+        ids = self.words.table.find(hash_columns([words]))[0][codes]
+        return {width: _sorted_set(hash_columns(windows(ids, width))) for width in self.ngram_tables}
+
+    def score(self, texts: list[bytes], answers: Mapping[int, np.ndarray] | None = None) -> list[tuple]:
+        """Each text's tokens, known tokens, and log10 probability under the baseline and under the model.
+
+        With ``answers``, the rows of counts for the texts' ``lookups``, the ``ngram_tables`` are not opened.
+        """
         words, codes, lengths = Tokens.of(texts)
         ids, counts = self.words.table.find(hash_columns([words]))
         baseline = np.log10((counts[:, 0] + 1) / (self.train_tokens + self.vocabulary_size + 1))
@@ -61,10 +94,11 @@ class LanguageModel:
             return np.bincount(rows, values)
 
         known = totals(ids[codes] >= 0).astype(np.int64)
-        columns = (lengths - 1, known, totals(baseline[codes]), totals(np.log10(self._probabilities(ids, codes))))
+        scores = totals(np.log10(self._probabilities(ids, codes, answers)))
+        columns = (lengths - 1, known, totals(baseline[codes]), scores)
         return list(zip(*(column.tolist() for column in columns)))
 
-    def _probabilities(self, ids: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    def _probabilities(self, ids: np.ndarray, codes: np.ndarray, answers: Mapping | None) -> np.ndarray:
         """Each token's probability after those before it. No stored n-gram reaches from one text into the next."""
         probabilities = np.full(len(codes), 1 / (self.vocabulary_size + 1))  # all unknown words share one place
         unigrams = self.levels[0]
@@ -72,6 +106,9 @@ class LanguageModel:
         for width, level in enumerate(self.levels, 1):
             if width == 1:
                 counts = level.table.find(hash_columns([ids]))[1].take(codes, axis=0)
+            elif answers:
+                places = np.unique(hash_columns(windows(ids[codes], width)), return_inverse=True)[1]
+                counts = answers[width].take(places, axis=0)
             else:
                 counts = level.table.find(hash_columns(windows(ids[codes], width)))[1]
             taken, lower = discounts(level.spectrum), probabilities[width - 1 :]
@@ -101,17 +138,78 @@ def fit_language_model(
         return LanguageModel(*count_ngrams(texts, folder, order, (shards - 1).bit_length()), count)
 
 
-def with_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def with_perplexity(docs: DataFrame, model: LanguageModel, machine_bytes: int = 16 << 30) -> DataFrame:
     """Add these columns, replacing any of the same names:
 
     - ``n_tokens``, with the end mark, and ``n_known``, those that the model's corpus has;
     - ``score``, the log10 of the text's probability, and ``perplexity`` per token;
     - ``base_score``, the same as ``score`` under a unigram model with add-one smoothing, to compare with.
 
-    A null or empty text is just the end mark. Every row is kept, and nothing is shuffled.
+    A null or empty text is just the end mark, and every row is kept. ``machine_bytes`` is the page cache that a
+    machine can spare. If the model ``fits`` into it, nothing is shuffled; otherwise the texts and their lookups
+    are. The scores are the same either way.
     """
-    shared, scores = once_per_worker(docs.sparkSession, lambda: model), unused_name()
-    returns = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
-    scored = docs.withColumn(scores, map_texts(lambda texts: shared().score(texts), returns, "text", limit=SLICE_BYTES))
+    scores = unused_name()
+    if model.fits(machine_bytes):
+        shared = once_per_worker(docs.sparkSession, lambda: model)
+        column = map_texts(lambda texts: shared().score(texts), _SCORE_FIELDS, "text", limit=SLICE_BYTES)
+        scored = docs.withColumn(scores, column)
+    else:
+        row = unused_name()
+        # A row's number is stored with it, so that a task that runs again sees the same one.
+        docs = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+        found = _scores_by_shard(docs.select(F.col(row).alias("row"), utf8("text").alias("text")), model)
+        found = found.select(F.col("row").alias(row), F.struct(*_SCORES).alias(scores))
+        scored = docs.join(found.hint("merge"), row).drop(row)
     scored = scored.withColumns({name: F.col(scores)[name] for name in _SCORES}).drop(scores)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _scores_by_shard(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The scores of each (row, text), from tasks that each map the vocabulary and a few shards.
+
+    Rows are dealt into slices by their number, which spreads copies. A slice asks for each of its n-grams once,
+    so a frequent one does not crowd its shard.
+    """
+    spark = texts.sparkSession
+    shared = once_per_worker(spark, lambda: model)
+
+    def ask(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        lookups = [
+            {"slice": key[0].as_py(), "width": width, "shard": shard, "numbers": hashes[part].view(np.int64)}
+            for width, hashes in shared().lookups(rows.sort_by("row")["text"].to_pylist()).items()
+            for shard, part in shard_ranges(hashes, shared().ngram_tables[width].shard_bits)
+        ]
+        return pa.Table.from_pylist(lookups)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width, table in shared().ngram_tables.items():
+                asked = batch.filter(pc.equal(batch["width"], width))
+                counts = table.find(asked["numbers"].flatten().to_numpy().view(np.uint64))[1]
+                offsets = np.append(0, asked["numbers"].value_lengths()).cumsum() * table.width
+                found = pa.ListArray.from_arrays(offsets, counts.ravel())
+                yield asked.drop_columns("numbers").append_column("numbers", found)
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, answers, counts = rows.sort_by("row"), answers.sort_by("shard"), {}
+        for width, table in shared().ngram_tables.items():
+            found = pc.list_flatten(answers["numbers"].filter(pc.equal(answers["width"], width)))
+            counts[width] = found.to_numpy().reshape(-1, table.width)
+        columns = zip(*shared().score(rows["text"].to_pylist(), counts))
+        return pa.table([rows["row"], *map(list, columns)], ["row", *_SCORES])
+
+    limit_batches(spark)
+    slices = texts.agg(F.zeroifnull(F.sum(F.length("text") + _BYTES_PER_ROW))).first()[0] // SLICE_BYTES + 1
+    tasks = max(slices // _SLICES_PER_TASK, spark.sparkContext.defaultParallelism)
+    sliced = texts.withColumn("slice", F.pmod(F.xxhash64("row"), F.lit(slices))).repartition(tasks, "slice")
+    # Where slices outnumber shards, several tasks answer for a shard, so that their load stays the same.
+    reader = F.floor(F.col("slice") / (1 << model.words.table.shard_bits))
+    asked = sliced.groupBy("slice").applyInArrow(ask, _LOOKUP).repartition(tasks, "width", "shard", reader)
+    answers = asked.sortWithinPartitions("width", "shard").mapInArrow(answer, _LOOKUP).repartition(tasks, "slice")
+    return sliced.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, f"row long, {_SCORE_FIELDS}")
+
+
+def _sorted_set(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    return hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
