@@ -235,6 +235,15 @@ def test_a_batch_writes_the_state_of_its_own_symbols_only(spark, table, run, del
     assert [row.realized_volatility for row in table("enriched").read().collect()] == [0.100335]
 
 
+def test_a_small_batch_writes_few_files_however_many_shuffle_partitions_are_set(table, run, deliver, configured):
+    with configured("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 200):
+        for first in (0, 300):
+            stream = deliver([record(tick(first + number, 1.0, f"S{number}")) for number in range(300)])
+            enrich_topic(stream, run, table("enriched"), table("rejects")).awaitTermination()
+    parts = sorted(Path(run.state_path("history")).iterdir())
+    assert [(rows_in(part), len(list(part.glob("*.parquet")))) for part in parts] == [(300, 1), (300, 1)]
+
+
 @pytest.mark.parametrize(
     ("job", "schema"),
     [

@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With the default of 100, a micro-batch evicts the generated classes that the next one needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise a batch's cached state keeps every shuffle partition, and is written back as that many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
