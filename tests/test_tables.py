@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import pytest
@@ -238,6 +239,16 @@ def test_a_kafka_location_gives_servers_topic_and_options(spark):
     assert topic.options == {"kafka.bootstrap.servers": "one:9092,two:9092", "startingOffsets": "earliest"}
 
 
+@pytest.mark.parametrize(("query", "limit"), [("", "50000"), ("?maxRecordsPerPartition=7", "7")])
+def test_kafka_reads_ask_for_tasks_of_bounded_size(spark, query, limit):
+    session = Mock(spark)  # there is no connector to read with
+    topic = open_topic(session, f"kafka://one:9092/ticks{query}")
+    expected = {"kafka.bootstrap.servers": "one:9092", "subscribe": "ticks", "maxRecordsPerPartition": limit}
+    for read, reader in ((topic.records, session.read), (topic.read_stream, session.readStream)):
+        read()
+        reader.format.return_value.options.assert_called_once_with(**expected)
+
+
 def test_records_go_to_kafka_keyed_by_symbol_with_their_origin(spark):
     [record] = to_kafka(archive_records(frame_of(spark, [tick(12, 1.5, "Ö")]))).collect()
     assert record.key == "Ö".encode() and record.value.startswith('{"symbol":"Ö","price":1.5,'.encode())

@@ -16,6 +16,7 @@ from tickloom.functions.identity import composite_seq, required_seq
 from tickloom.sources.tables import ParquetTable
 
 _KAFKA = "kafka"
+_RECORDS_PER_TASK = 50_000
 
 
 class Topic(Protocol):
@@ -34,6 +35,8 @@ class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. Delivery to it is at least once.
 
     ``options`` go to the connector: ``startingOffsets``, ``maxOffsetsPerTrigger``, security settings.
+    Reads are cut into tasks of ``maxRecordsPerPartition`` records, 50,000 by default, so that neither a topic
+    of few partitions nor the partition of a busy symbol leaves the decoding to one task.
     """
 
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
@@ -51,11 +54,14 @@ class KafkaTopic:
 
     def records(self) -> DataFrame:
         """The records that the topic still holds."""
-        return from_kafka(self.spark.read.format(_KAFKA).options(**self.options, subscribe=self.name).load())
+        return from_kafka(self.spark.read.format(_KAFKA).options(**self._read_options()).load())
 
     def read_stream(self) -> DataFrame:
         """The records as they arrive."""
-        return from_kafka(self.spark.readStream.format(_KAFKA).options(**self.options, subscribe=self.name).load())
+        return from_kafka(self.spark.readStream.format(_KAFKA).options(**self._read_options()).load())
+
+    def _read_options(self) -> dict[str, str]:
+        return {"maxRecordsPerPartition": str(_RECORDS_PER_TASK), **self.options, "subscribe": self.name}
 
 
 class FolderTopic:
