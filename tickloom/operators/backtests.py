@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import is_finite
 from tickloom.kernels import autoregression
-from tickloom.operators.forecast import fit_corrections, fit_linear, split_for_ensemble, with_forecast
+from tickloom.operators.forecast import fit_corrections, fit_residuals, split_for_ensemble, with_forecast
 from tickloom.operators.rolling_fit import fit_rolling
 from tickloom.operators.series import split_series, value_at_rank
 from tickloom.operators.ticks import usable
@@ -84,24 +84,12 @@ def booster_tuning(
     A smaller number of trees is a stage on the way to the largest, so each depth is fitted once.
     """
     variants = [replace(model, tree_depth=depth, trees=max(tree_counts)) for depth in depths]
-    stages = [count - 1 for count in tree_counts]
-
-    def fit(sizes, prices, volatilities):
-        linear, _ = fit_linear(sizes, prices, model)
-        fits = fit_corrections(sizes, prices, volatilities, linear, *variants)
-        return [linear.forecast[:, None] + np.hstack([corrections[:, stages] for corrections in fits])]
-
     series = split_for_ensemble(usable(ticks), model, after=1)
-    forecasts = fit_rolling(
-        series,
-        with_volatility(series, model.history).withColumn("actual", series.next("price")),
-        fit,
-        inputs=["price", "realized_volatility"],
-        outputs="forecasts array<double>",
-        keep=["symbol", "actual"],
-        history=model.history,
-        min_history=model.min_history,
-    )
+    rows = with_volatility(series, model.history).withColumn("actual", series.next("price"))
+    fitted = fit_corrections(fit_residuals(series, rows, ["symbol", "actual"], model), *variants)
+    stages = [F.col("corrections")[fit][count - 1] for fit, count in product(range(len(depths)), tree_counts)]
+    sums = F.array(*[F.col("arima_pred") + stage for stage in stages])
+    forecasts = fitted.select("symbol", "actual", sums.alias("forecasts"))
     return _score_settings(forecasts, ["max_depth", "trees"], list(product(depths, tree_counts)))
 
 
