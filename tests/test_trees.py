@@ -1,6 +1,13 @@
 """The boosted trees as a Spark function: its values, and that each job grows its trees once, in the JVM."""
 
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from tests import brute_force
 from tests.made_up import frame_of, ticks_of, walk
+from tickloom.functions import trees
 from tickloom.operators import forecast
 from tickloom.settings import ForecastModel
 
@@ -14,3 +21,30 @@ def tree_fits(rows) -> int:
 
 def test_the_likelihood_ensemble_grows_its_trees_once(spark):
     assert tree_fits(forecast.enrich(frame_of(spark, TICKS), ForecastModel(by_likelihood=True))) == 1
+
+
+def grown(spark, targets: np.ndarray, volatilities: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
+    windows = pa.table({"window": trees.pack_windows(targets, volatilities, sizes > 0), "size": sizes.astype("int32")})
+    fitted = trees.corrections(spark, F.col("window"), F.col("size"), 20, depth)
+    return np.array([row[0] for row in spark.createDataFrame(windows).select(fitted).collect()])
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3, 4])
+def test_every_stage_matches_brute_force(spark, depth):
+    chance, sizes = np.random.default_rng(depth), np.array([9, 37, 99, 100] * 6 + [260])
+    targets = chance.standard_t(3, (25, 260)) * np.geomspace(1e-4, 3, 25)[:, None]
+    targets[np.arange(25), -sizes] += chance.choice([0, 0, 1, -100], 25)
+    volatilities = chance.integers(0, chance.choice([1, 4, 1000], (25, 1)), targets.shape) / 1e6
+    windows = zip(targets.tolist(), volatilities.tolist(), sizes)
+    expected = [brute_force.boosted(row[-size:], feature[-size:], depth=depth) for row, feature, size in windows]
+    np.testing.assert_allclose(grown(spark, targets, volatilities, sizes, depth), expected, rtol=1e-9, atol=1e-10)
+
+
+def test_position_wins_a_tie_with_an_earlier_split_on_volatility(spark):
+    # Splitting off the last row, by position, scores as much as splitting off the second, by volatility.
+    targets, volatilities = np.array([[0.0, 8, 0, 0, -8]]), np.array([[0.2, 0.1, 0.2, 0.2, 0.2]])
+    assert grown(spark, targets, volatilities, np.array([5]), 1)[0, 0] == pytest.approx(-0.4)
+
+
+def test_the_debiased_ensemble_grows_its_trees_once(spark):
+    assert tree_fits(forecast.ensemble_forecast(frame_of(spark, TICKS), ForecastModel(drop_first_residual=True))) == 1
