@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.comparing import assert_same_rows
 from tests.made_up import frame_of, ticks_of, walk
 from tickloom.functions import trees
 from tickloom.operators import forecast
@@ -48,3 +49,16 @@ def test_position_wins_a_tie_with_an_earlier_split_on_volatility(spark):
 
 def test_the_debiased_ensemble_grows_its_trees_once(spark):
     assert tree_fits(forecast.ensemble_forecast(frame_of(spark, TICKS), ForecastModel(drop_first_residual=True))) == 1
+
+
+def test_a_filter_on_the_forecast_does_not_grow_the_trees_again(spark):
+    assert tree_fits(forecast.ensemble_forecast(frame_of(spark, TICKS)).where("final_forecast > price")) == 1
+
+
+def test_a_machine_without_a_compiler_gets_the_same_forecasts(spark, monkeypatch):
+    ticks = frame_of(spark, ticks_of([*walk(130, seed=2), 0.0, *walk(20, seed=3), 1e200]))
+    compiled = forecast.ensemble_forecast(ticks)
+    monkeypatch.setattr(trees, "_compiled_jar", lambda: None)
+    in_numpy = forecast.ensemble_forecast(ticks)
+    assert tree_fits(in_numpy) == 0
+    assert_same_rows(in_numpy, compiled)
