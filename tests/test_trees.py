@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.made_up import frame_of, ticks_of, walk
+from tickloom import schemas
 from tickloom.functions import trees
-from tickloom.operators import forecast
+from tickloom.operators import forecast, recovery
 from tickloom.settings import ForecastModel
 
 TICKS = ticks_of(walk(30, seed=1))
@@ -62,3 +63,12 @@ def test_a_machine_without_a_compiler_gets_the_same_forecasts(spark, monkeypatch
     in_numpy = forecast.ensemble_forecast(ticks)
     assert tree_fits(in_numpy) == 0
     assert_same_rows(in_numpy, compiled)
+
+
+def test_a_repair_grows_the_trees_of_affected_ticks_once(spark):
+    fetched = TICKS[20] | {"price": 101.0}
+    recovered = frame_of(spark, [fetched | {"fetch_id": 1}], schemas.RECOVERED_TICK)
+    restated = recovery.restate_enriched(frame_of(spark, TICKS), recovered)
+    assert tree_fits(restated) == 1
+    merged = frame_of(spark, [*TICKS[:20], fetched, *TICKS[21:]])
+    assert_same_rows(restated, forecast.enrich(merged).where("seq >= 20"), rel=0)
