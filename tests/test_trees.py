@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows
 from tests.made_up import frame_of, ticks_of, walk
 from tickloom import schemas
 from tickloom.functions import trees
-from tickloom.operators import forecast, recovery
+from tickloom.operators import backtests, forecast, recovery
 from tickloom.settings import ForecastModel
 
 TICKS = ticks_of(walk(30, seed=1))
@@ -72,3 +72,10 @@ def test_a_repair_grows_the_trees_of_affected_ticks_once(spark):
     assert tree_fits(restated) == 1
     merged = frame_of(spark, [*TICKS[:20], fetched, *TICKS[21:]])
     assert_same_rows(restated, forecast.enrich(merged).where("seq >= 20"), rel=0)
+
+
+def test_the_backtest_grows_its_trees_once_for_all_models_and_measures(spark, monkeypatch):
+    store, stored = backtests.materialize, []
+    monkeypatch.setattr(backtests, "materialize", lambda rows, name: stored.append(rows) or store(rows, name))
+    scores = backtests.forecast_backtest(frame_of(spark, TICKS))
+    assert [tree_fits(rows) for rows in (*stored, scores)] == [1, 0]
