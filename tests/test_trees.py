@@ -79,3 +79,7 @@ def test_the_backtest_grows_its_trees_once_for_all_models_and_measures(spark, mo
     monkeypatch.setattr(backtests, "materialize", lambda rows, name: stored.append(rows) or store(rows, name))
     scores = backtests.forecast_backtest(frame_of(spark, TICKS))
     assert [tree_fits(rows) for rows in (*stored, scores)] == [1, 0]
+
+
+def test_tuning_grows_the_trees_once_for_each_depth(spark):
+    assert tree_fits(backtests.booster_tuning(frame_of(spark, TICKS))) == 2
