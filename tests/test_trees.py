@@ -1,5 +1,7 @@
 """The boosted trees as a Spark function: its values, and that each job grows its trees once, in the JVM."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +13,7 @@ from tests.made_up import frame_of, ticks_of, walk
 from tickloom import schemas
 from tickloom.functions import trees
 from tickloom.operators import backtests, forecast, recovery
+from tickloom.plans.storage import backfill_enriched
 from tickloom.settings import ForecastModel
 
 TICKS = ticks_of(walk(30, seed=1))
@@ -83,3 +86,9 @@ def test_the_backtest_grows_its_trees_once_for_all_models_and_measures(spark, mo
 
 def test_tuning_grows_the_trees_once_for_each_depth(spark):
     assert tree_fits(backtests.booster_tuning(frame_of(spark, TICKS))) == 2
+
+
+def test_the_backfill_grows_trees_for_the_enriched_table_alone(spark):
+    enriched, rejects = [], []
+    backfill_enriched(frame_of(spark, TICKS), *(SimpleNamespace(replace=rows.append) for rows in (enriched, rejects)))
+    assert [tree_fits(rows) for rows in enriched + rejects] == [1, 0]
