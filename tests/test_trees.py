@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.made_up import frame_of, ticks_of, walk
+from tests.made_up import frame_of, record, stored_row, ticks_of, walk
 from tickloom import schemas
 from tickloom.functions import trees
 from tickloom.operators import backtests, forecast, recovery
 from tickloom.plans.storage import backfill_enriched
 from tickloom.settings import ForecastModel
+from tickloom.streaming.enrichment import enrich_topic
 
 TICKS = ticks_of(walk(30, seed=1))
 
@@ -92,3 +93,11 @@ def test_the_backfill_grows_trees_for_the_enriched_table_alone(spark):
     enriched, rejects = [], []
     backfill_enriched(frame_of(spark, TICKS), *(SimpleNamespace(replace=rows.append) for rows in (enriched, rejects)))
     assert [tree_fits(rows) for rows in enriched + rejects] == [1, 0]
+
+
+def test_a_warm_start_grows_its_trees_once_in_each_batch(spark, table, run, deliver):
+    stored, fits = frame_of(spark, list(map(stored_row, TICKS[:20])), schemas.STORED_TICK), []
+    enriched = SimpleNamespace(exists=lambda: False, append=lambda rows, _: fits.append(tree_fits(rows)))
+    stream = deliver(list(map(record, TICKS[20:])))
+    enrich_topic(stream, run, enriched, table("rejects"), warm_start=stored, count_stored=True).awaitTermination()
+    assert fits == [1]
