@@ -12,6 +12,8 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import NAN, frame_of, tick, ticks_of, walk
 from tickloom import schemas
 from tickloom.operators import backtests, forecast, recovery
+from tickloom.operators.rolling_fit import fit_rolling
+from tickloom.operators.series import Series
 from tickloom.settings import ForecastModel
 
 pytestmark = pytest.mark.usefixtures("small_blocks")
@@ -174,3 +176,16 @@ def test_nothing_is_fitted_while_every_symbol_warms_up(spark, operator):
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
         ForecastModel(**settings)
+
+
+def test_a_fit_gets_a_bounded_number_of_windows_however_large_its_task(spark):
+    rows = spark.range(5000).selectExpr("'A' AS symbol", "id AS seq", "double(id) AS price")
+
+    def fit(sizes, prices):
+        return np.full(len(sizes), len(sizes)), prices[:, 0]
+
+    columns = {"inputs": ["price"], "outputs": "windows bigint, oldest double", "keep": ["seq"]}
+    fitted = fit_rolling(Series(rows, ("symbol",), ("seq",)), rows, fit, history=100, min_history=100, **columns)
+    found = fitted.dropna().collect()
+    assert max(row.windows for row in found) <= 1024
+    assert {row.seq: row.oldest for row in found} == {seq: seq - 99 for seq in range(99, 5000)}

@@ -17,7 +17,7 @@ from tickloom.functions.trees import corrections, pack_windows
 from tickloom.kernels import autoregression, likelihood
 from tickloom.kernels.autoregression import LinearFit
 from tickloom.operators.bars import interval_closes
-from tickloom.operators.rolling_fit import fit_rolling
+from tickloom.operators.rolling_fit import ROWS_AT_ONCE, fit_rolling
 from tickloom.operators.series import TRADE_ORDER, Series, newest, split_series
 from tickloom.operators.ticks import usable, with_tick_ohlc
 from tickloom.operators.volatility import with_volatility
@@ -26,6 +26,8 @@ from tickloom.sources.scratch import materialize
 
 FORECAST_COLUMNS = ("final_forecast", "arima_pred", "xgboost_resid", "forecast_status")
 
+_SEARCHES_AT_ONCE = 10_000  # a likelihood search lasts as long as its slowest window, so it pays to share one
+
 
 def split_for_ensemble(
     ticks: DataFrame, model: ForecastModel, order: Sequence[str] = TRADE_ORDER, after: int = 0, distinct: bool = True
@@ -246,7 +248,8 @@ def _fit(
     *features: str,
     only: Column | None = None,
 ) -> DataFrame:
-    sizes = {"history": model.history, "min_history": model.min_history}
+    at_once = _SEARCHES_AT_ONCE if model.by_likelihood else ROWS_AT_ONCE
+    sizes = {"history": model.history, "min_history": model.min_history, "rows_at_once": at_once}
     return fit_rolling(series, rows, fit, inputs=["price", *features], outputs=outputs, keep=keep, only=only, **sizes)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from tickloom.operators.series import Series
 
+ROWS_AT_ONCE = 1024  # a fit holds about ten copies of each row's window
+
 
 def fit_rolling(
     series: Series,
@@ -27,13 +29,15 @@ def fit_rolling(
     history: int,
     min_history: int,
     only: Column | None = None,
+    rows_at_once: int = ROWS_AT_ONCE,
 ) -> DataFrame:
     """The own rows' ``keep`` columns and ``window_size``, with the ``outputs`` of a fit.
 
     ``fit`` gets the window sizes and one matrix per input column. Row i of a matrix ends with the
     ``sizes[i]`` values of a window, nulls as NaN. It returns one array per output, or a matrix for an
     array column. NaN becomes null, and so do all outputs of a row that has fewer than ``min_history``
-    values or fails the condition ``only``.
+    values or fails the condition ``only``. No call gets more than ``rows_at_once`` windows, which bounds
+    the memory of a Python worker whatever the size of its task and of Spark's Arrow batches.
     """
     wanted = series.own & (F.col("window_size") >= min_history)
     passed = [*keep, "window_size"]
@@ -50,7 +54,8 @@ def fit_rolling(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.zeros((len(inputs), history))
-        for batch in batches:
+        pieces = (whole.slice(first, rows_at_once) for whole in batches for first in range(0, len(whole), rows_at_once))
+        for batch in pieces:
             arrived = [batch[name].to_numpy(zero_copy_only=False) for name in inputs]
             values = np.hstack([values[:, -history:], arrived])
             is_fitted = batch["_fit"].to_numpy(zero_copy_only=False)
