@@ -101,3 +101,7 @@ def test_a_warm_start_grows_its_trees_once_in_each_batch(spark, table, run, deli
     stream = deliver(list(map(record, TICKS[20:])))
     enrich_topic(stream, run, enriched, table("rejects"), warm_start=stored, count_stored=True).awaitTermination()
     assert fits == [1]
+
+
+def test_the_correction_alone_takes_one_fit(spark):
+    assert tree_fits(forecast.boosted_residual(frame_of(spark, TICKS))) == 1
