@@ -12,7 +12,7 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from tests.made_up import NAN, at, frame_of, record, stored_row, tick, ticks_of, walk
 from tickloom import schemas
-from tickloom.operators import bars
+from tickloom.operators import bars, forecast
 from tickloom.operators.forecast import enrich
 from tickloom.operators.stored_audits import enrichment_totals
 from tickloom.queries import marts, streams
@@ -323,3 +323,18 @@ def test_keyless_ticks_are_numbered_and_a_repeated_record_counts_once(table, run
     found = sorted(table("ticks").read().select("tick_no", "price", "realized_volatility").collect())
     assert found == list(zip(range(1, 501), prices, brute_force.volatilities(prices)))
     assert [row.offset_no for row in table("rejects").read().collect()] == [rows[500]["offset"]]
+
+
+def test_a_large_batch_is_enriched_a_few_windows_at_a_time(spark, table, run, deliver, monkeypatch, configured):
+    ticks, fit_linear = ticks_of(walk(2500, seed=4)), forecast.fit_linear
+    with configured("spark.sql.execution.arrow.maxRecordsPerBatch", 70):
+        expected = rows_of(enrich(frame_of(spark, ticks)))
+
+    def bounded(sizes, *arguments):
+        if len(sizes) > 1024:
+            raise MemoryError(f"{len(sizes)} windows at once")
+        return fit_linear(sizes, *arguments)
+
+    monkeypatch.setattr(forecast, "fit_linear", bounded)
+    enrich_topic(deliver(list(map(record, ticks))), run, table("enriched"), table("rejects")).awaitTermination()
+    assert_same_rows(table("enriched").read(), expected, rel=0)
