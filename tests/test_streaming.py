@@ -338,3 +338,9 @@ def test_a_large_batch_is_enriched_a_few_windows_at_a_time(spark, table, run, de
     monkeypatch.setattr(forecast, "fit_linear", bounded)
     enrich_topic(deliver(list(map(record, ticks))), run, table("enriched"), table("rejects")).awaitTermination()
     assert_same_rows(table("enriched").read(), expected, rel=0)
+
+
+def test_reordering_reads_each_batch_once(table, run, deliver):
+    query = reordering.reorder_volatility(deliver(ticks_of(walk(50, seed=1)), schemas.TICK), run, table("output"))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 50

@@ -273,3 +273,11 @@ def test_kafka_rows_get_a_unique_seq_in_order_of_arrival(spark):
     records = from_kafka(frame_of(spark, rows[::-1], "value binary, partition int, offset bigint, timestamp timestamp"))
     assert records.columns == schemas.names(schemas.TOPIC_RECORD)
     assert [row[1:3] for row in records.dropDuplicates(["seq"]).orderBy("seq").collect()] == [p[1:] for p in places]
+
+
+@pytest.mark.parametrize("name", ["enriched", "trade_date=2026-03-06"])
+def test_a_stream_tells_live_parts_from_replaced_ones_that_are_divided_by_date(spark, table, run, name):
+    table(name).replace(three_days(spark))
+    table(name).replace(three_days(spark, 12))
+    table(name).append(three_days(spark, 24))
+    assert streamed_ids(table(name).read_stream().selectExpr("seq AS id"), run) == list(range(12, 36))

@@ -52,7 +52,7 @@ def reorder_volatility(
             )
 
     def handle(rows: DataFrame, batch: str) -> None:
-        with queues.of(rows, batch) as waiting:
+        with cached(rows), queues.of(rows, batch) as waiting:
             arrived, skipped = split_by_progress(rows, waiting.select("symbol", "last_seq").distinct())
             with cached(_judge(arrived, waiting, wait)) as judged:
                 write(judged, skipped, batch)
