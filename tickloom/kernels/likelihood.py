@@ -14,6 +14,7 @@ import numpy as np
 
 from tickloom.kernels.autoregression import LinearFit, next_difference
 
+_HALVINGS = 24
 _SWEEPS_PER_LEAP = 4
 _LEAPS = 2.0 ** np.arange(12)
 _SWEEPS_BEFORE_NEWTON = 64
@@ -85,7 +86,7 @@ def _polynomial(partials: np.ndarray) -> np.ndarray:
     polynomial = np.zeros((len(partials) + 1, partials.shape[1]))
     polynomial[0] = 1
     for lag, partial in enumerate(partials, 1):
-        polynomial[: lag + 1] -= partial * polynomial[lag::-1]
+        polynomial[1 : lag + 1] -= partial * polynomial[lag - 1 :: -1]
     return polynomial
 
 
@@ -160,20 +161,50 @@ def _leap(start: np.ndarray, end: np.ndarray, best: np.ndarray, products: np.nda
 
 
 def _sweep(partials: np.ndarray, best: np.ndarray, products: np.ndarray, n: np.ndarray):
-    for lag in range(1, len(partials) + 1):
-        trial = partials.copy()
-        trial[lag - 1] = 0
-        base = _polynomial(trial)
-        trial[lag - 1] = 1
-        slope = _polynomial(trial) - base
-        a, b, c = _form(base, products, base), _form(base, products, slope), _form(slope, products, slope)
+    partials = partials.copy()
+    kept = 1 - partials**2
+    logs = np.arange(1, len(partials) + 1)[:, None] * np.log(kept)
+    for lag, partial in enumerate(partials, 1):
+        before = partial.copy(), kept[lag - 1].copy(), logs[lag - 1].copy()
+        partial[:] = 0
+        base = _polynomial(partials)
+        partial[:] = 1
+        slope = _polynomial(partials) - base
+        pull = np.einsum("ijw,jw->iw", products, slope)
+        a, b, c = _form(base, products, base), np.einsum("iw,iw->w", base, pull), np.einsum("iw,iw->w", slope, pull)
         # The sum of squares is a + 2bx + cx^2. The score's derivative then has the sign of this cubic,
-        # which is positive at -1 and negative at 1: bisect for its zero.
-        cubic, square, linear, constant = (n - lag) * c, (n - 2 * lag) * b, -n * c - lag * a, -n * b
-        x = np.zeros(len(n))
-        for halving in range(1, 25):
-            x += np.copysign(0.5**halving, ((cubic * x + square) * x + linear) * x + constant)
-        trial[lag - 1] = x
-        score = _score(trial, a + (2 * b + c * x) * x, n, _MIN_NOISE_SHARE)
-        partials, best = np.where(score > best, trial, partials), np.fmax(score, best)
+        # which is positive at -1 and negative at 1.
+        partial[:] = x = _middle_zero((n - lag) * c, (n - 2 * lag) * b, -n * c - lag * a, -n * b)
+        kept[lag - 1], squares = 1 - x**2, a + (2 * b + c * x) * x
+        logs[lag - 1] = lag * np.log(kept[lag - 1])
+        score = (sum(logs) - n * np.log(squares)) / 2  # as in _score, with one term changed
+        pays = (score > best) & (np.minimum(squares, kept.prod(axis=0)) > _MIN_NOISE_SHARE)
+        for values, old in zip((partials, kept, logs), before):
+            np.copyto(values[lag - 1], old, where=~pays)
+        best = np.where(pays, score, best)
     return partials, best
+
+
+def _middle_zero(cubic: np.ndarray, square: np.ndarray, linear: np.ndarray, constant: np.ndarray) -> np.ndarray:
+    """Where ``_bisect`` ends, by Viete's formula. Only cubics that do not change sign there are really bisected."""
+    terms, step = (cubic, square, linear, constant), 0.5**_HALVINGS
+    shift, slope = square / (3 * cubic), linear / cubic
+    radius = np.sqrt(shift**2 - slope / 3)
+    sine = ((2 * shift**2 - slope) * shift + constant / cubic) / (2 * radius * radius**2)
+    zero = 2 * radius * np.sin(np.arcsin(sine) / 3) - shift
+    x = (2 * np.floor(zero * (0.5 / step)) + 1) * step
+    is_found = (np.abs(x) < 1) & (_cubic_at(x - step, *terms) > 0) & (_cubic_at(x + step, *terms) < 0)
+    if len(missed := np.flatnonzero(~is_found)):
+        x[missed] = _bisect(*(term[missed] for term in terms))
+    return x
+
+
+def _bisect(*terms: np.ndarray) -> np.ndarray:
+    x = np.zeros(len(terms[0]))
+    for halving in range(1, _HALVINGS + 1):
+        x += np.copysign(0.5**halving, _cubic_at(x, *terms))
+    return x
+
+
+def _cubic_at(x: np.ndarray, cubic: np.ndarray, square: np.ndarray, linear: np.ndarray, constant: np.ndarray):
+    return ((cubic * x + square) * x + linear) * x + constant
