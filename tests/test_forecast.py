@@ -189,3 +189,14 @@ def test_a_fit_gets_a_bounded_number_of_windows_however_large_its_task(spark):
     found = fitted.dropna().collect()
     assert max(row.windows for row in found) <= 1024
     assert {row.seq: row.oldest for row in found} == {seq: seq - 99 for seq in range(99, 5000)}
+
+
+def test_a_large_fit_is_handed_back_in_small_pieces_and_not_copied(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("'A' AS symbol", "id AS seq", "double(id) AS price")
+    result, series = np.arange(5000.0), Series(rows, ("symbol",), ("seq",))
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda rows, run, _: list(run(rows.toArrow().to_batches())))
+    columns = {"inputs": ["price"], "outputs": "fitted double", "keep": ["seq"], "rows_at_once": 5000}
+    pieces = fit_rolling(series, rows, lambda *_: [result], history=10, min_history=1, **columns)
+    assert max(map(len, pieces)) <= 1024
+    assert all(np.shares_memory(piece["fitted"].to_numpy(), result) for piece in pieces)
+    assert [(row["seq"], row["fitted"]) for piece in pieces for row in piece.to_pylist()] == list(enumerate(result))

@@ -54,21 +54,30 @@ def fit_rolling(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.zeros((len(inputs), history))
-        pieces = (whole.slice(first, rows_at_once) for whole in batches for first in range(0, len(whole), rows_at_once))
-        for batch in pieces:
+        for batch in (piece for whole in batches for piece in _pieces(whole, rows_at_once)):
             arrived = [batch[name].to_numpy(zero_copy_only=False) for name in inputs]
             values = np.hstack([values[:, -history:], arrived])
             is_fitted = batch["_fit"].to_numpy(zero_copy_only=False)
             windows = [sliding_window_view(column, history)[1:][is_fitted] for column in values]
             with np.errstate(all="ignore"):
                 results = fit(batch["window_size"].to_numpy()[is_fitted].astype(np.int64), *windows)
-            places = pa.array(is_fitted.cumsum() - 1, mask=~is_fitted)
-            columns = [*batch.select(passed).columns, *(_to_arrow(result).take(places) for result in results)]
-            yield pa.RecordBatch.from_arrays(columns, [*passed, *added.names]).filter(batch["_emit"])
+            own = batch.select(passed).filter(batch["_emit"])
+            has_result = is_fitted[batch["_emit"].to_numpy(zero_copy_only=False)]
+            columns = [*own.columns, *(_spread(_to_arrow(result), has_result) for result in results)]
+            yield from _pieces(pa.RecordBatch.from_arrays(columns, [*passed, *added.names]), ROWS_AT_ONCE)
 
     return prepared.mapInArrow(run, StructType([*(prepared.schema[name] for name in passed), *added]))
 
 
+def _pieces(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, rows) for first in range(0, len(batch), rows))
+
+
+def _spread(values: pa.Array, has_value: np.ndarray) -> pa.Array:
+    """The values with nulls between them. Mostly none are needed, and then nothing is copied."""
+    return values if has_value.all() else values.take(pa.array(has_value.cumsum() - 1, mask=~has_value))
+
+
 def _to_arrow(values: np.ndarray | pa.Array) -> pa.Array:
     if isinstance(values, pa.Array):
         return values
