@@ -105,3 +105,12 @@ def test_a_warm_start_grows_its_trees_once_in_each_batch(spark, table, run, deli
 
 def test_the_correction_alone_takes_one_fit(spark):
     assert tree_fits(forecast.boosted_residual(frame_of(spark, TICKS))) == 1
+
+
+def test_the_last_tree_gives_the_value_that_it_has_in_a_longer_run(spark):
+    chance = np.random.default_rng(5)
+    targets, volatilities = chance.standard_t(3, (60, 99)), chance.integers(0, 40, (60, 99)) / 1e6
+    windows = pa.table({"window": trees.pack_windows(targets, volatilities, np.ones(60, bool))})
+    runs = [trees.corrections(spark, F.col("window"), F.lit(99), count, 3) for count in (1, 7, 20)]
+    for one, seven, twenty in spark.createDataFrame(windows).select(*runs).collect():
+        assert (one, seven) == (twenty[:1], twenty[:7])
