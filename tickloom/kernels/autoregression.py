@@ -7,7 +7,8 @@ A window is a row of a matrix, newest price last. A short window is padded on th
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+
+_WINDOWS_AT_ONCE = 128  # keeps the working arrays in the processor's cache
 
 
 class LinearFit(NamedTuple):
@@ -44,7 +45,8 @@ def yule_walker(sums: np.ndarray) -> list[np.ndarray]:
 def fit_windows(prices: np.ndarray, sizes: np.ndarray, order: int) -> LinearFit:
     """Fit every window. A flat one gets zero coefficients; one that overflows gets no forecast."""
     width = prices.shape[1] - 1
-    differences = np.where(np.arange(width) > (width - sizes)[:, None], np.diff(prices), 0.0)
+    differences, short = np.diff(prices).astype(np.float64, copy=False), np.flatnonzero(sizes <= width)
+    differences[short] = np.where(np.arange(width) > (width - sizes[short])[:, None], differences[short], 0.0)
     sums = np.column_stack([row_dot(differences[:, lag:], differences[:, : width - lag]) for lag in range(order + 1)])
     coefficients = yule_walker(sums)
     forecast = prices[:, -1] + next_difference(differences, coefficients[-1])
@@ -60,12 +62,14 @@ def residuals(prices: np.ndarray, sizes: np.ndarray, fit: LinearFit) -> np.ndarr
     """
     order = len(fit.coefficients) - 1
     rows, oldest = np.arange(len(prices)), prices.shape[1] - sizes
-    recent = sliding_window_view(np.pad(fit.differences, ((0, 0), (order + 1, 0))), order + 1, axis=1)[:, :, ::-1]
-    errors = recent[:, :, 0].copy()
-    for lag in range(1, order + 1):
-        errors -= fit.coefficients[order][:, lag - 1, None] * recent[:, :, lag]
+    errors = np.zeros(prices.shape)
+    for first in range(0, len(prices), _WINDOWS_AT_ONCE):
+        group = slice(first, first + _WINDOWS_AT_ONCE)
+        errors[group, 1:] = differences = fit.differences[group]
+        for lag in range(1, order + 1):
+            errors[group, lag + 1 :] -= fit.coefficients[order][group, lag - 1, None] * differences[:, :-lag]
     for known in range(order):
-        early = recent[rows, oldest + known + 1]
-        errors[rows, oldest + known + 1] = early[:, 0] - row_dot(fit.coefficients[known], early[:, 1 : known + 1])
+        early = np.take_along_axis(fit.differences, oldest[:, None] + np.arange(known, -1, -1), axis=1)
+        errors[rows, oldest + known + 1] = early[:, 0] - row_dot(fit.coefficients[known], early[:, 1:])
     errors[rows, oldest] = prices[rows, oldest]
     return errors
