@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import is_finite
 from tickloom.kernels import autoregression
 from tickloom.operators.forecast import fit_corrections, fit_residuals, split_for_ensemble, with_forecast
+from tickloom.operators.medians import medians
 from tickloom.operators.rolling_fit import fit_rolling
-from tickloom.operators.series import split_series, value_at_rank
+from tickloom.operators.series import split_series
 from tickloom.operators.ticks import usable
 from tickloom.operators.volatility import with_volatility
 from tickloom.settings import STANDARD_MODEL, ForecastModel
@@ -34,19 +35,12 @@ def forecast_backtest(ticks: DataFrame, model: ForecastModel = STANDARD_MODEL) -
     errors = scored.select("symbol", "seq", *[_error(forecast).alias(name) for name, forecast in rivals.items()])
     errors = materialize(errors, "errors").unpivot(["symbol", "seq"], list(rivals), "model", "error")
 
-    middle = (F.col("rank_overall") + 1) / 2
-    median = (value_at_rank("size", F.floor(middle)) + value_at_rank("size", F.ceil(middle))) / 2
-    return (
-        split_series(errors.withColumn("size", F.abs("error")), ["size", "seq"], ["symbol", "model"], distinct=False)
-        .ranked()
-        .groupBy("symbol", "model")
-        .agg(
-            F.count("*").alias("scored"),
-            F.avg("error").alias("mean_error"),
-            F.avg("size").alias("mean_abs_error"),
-            median.alias("median_abs_error"),
-        )
+    errors, keys = errors.withColumn("size", F.abs("error")), ["symbol", "model"]
+    means = errors.groupBy(keys).agg(
+        F.count("*").alias("scored"), F.avg("error").alias("mean_error"), F.avg("size").alias("mean_abs_error")
     )
+    middles = medians(errors, keys, "size").withColumnRenamed("median", "median_abs_error")
+    return means.join(middles.hint("merge"), keys)
 
 
 def history_length_sweep(
