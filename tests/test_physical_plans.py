@@ -112,3 +112,9 @@ def test_a_large_lookup_is_never_fetched(spark, configured, monkeypatch):
 def test_cuts_that_are_too_many_to_broadcast_are_joined_with_a_salt(plan, configured):
     with configured(BROADCAST_BYTES_SETTING, 0), configured(SALT_ROWS_SETTING, 50):
         assert re.search(r"hashpartitioning\(symbol#\d+, _salt", plan("log_returns"))
+
+
+@pytest.mark.parametrize("name", ["booster_tuning", "history_length_sweep"])
+def test_settings_get_a_row_each_only_after_the_ticks_are_summed(plan, name):
+    above, _, below = plan(name).partition("HashAggregate")
+    assert "posexplode" in above and "posexplode" not in below

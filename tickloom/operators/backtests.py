@@ -6,7 +6,9 @@ is the forecast less that actual price, divided by it.
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import product
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -118,15 +120,15 @@ def ar_order_selection(ticks: DataFrame, max_order: int = 10, min_differences: i
 
 
 def _error(forecast: str) -> Column:
-    return (F.col(forecast) - F.col("actual")) / F.col("actual")
+    return (F.expr(forecast) - F.col("actual")) / F.col("actual")
 
 
 def _score_settings(forecasts: DataFrame, names: Sequence[str], settings: Sequence[tuple], *more: Column) -> DataFrame:
     """Mean absolute error per symbol and setting, over the ticks for which every setting has a forecast."""
-    scored = forecasts.where((F.col("actual") > 0) & F.forall("forecasts", is_finite))
+    rivals = [f"forecasts[{setting}]" for setting in range(len(settings))]
+    scored = forecasts.where(reduce(and_, [is_finite(F.expr(rival)) for rival in rivals], F.col("actual") > 0))
+    means = F.array(*[F.avg(F.abs(_error(rival))) for rival in rivals])
+    symbols = scored.groupBy("symbol").agg(F.count("*").alias("scored"), means.alias("means"), *more)
     labels = [F.get(F.lit(list(values)), "setting").alias(name) for name, values in zip(names, zip(*settings))]
-    return (
-        scored.select("*", F.posexplode("forecasts").alias("setting", "forecast"))
-        .groupBy("symbol", *labels)
-        .agg(F.count("*").alias("scored"), F.avg(F.abs(_error("forecast"))).alias("mean_abs_error"), *more)
-    )
+    rows = symbols.select("*", F.posexplode("means").alias("setting", "mean_abs_error"))
+    return rows.select("symbol", *labels, "scored", "mean_abs_error", *symbols.columns[3:])
