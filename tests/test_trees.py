@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -12,6 +13,7 @@ from tests.comparing import assert_same_rows
 from tests.made_up import frame_of, record, stored_row, ticks_of, walk
 from tickloom import schemas
 from tickloom.functions import trees
+from tickloom.kernels import boosting
 from tickloom.operators import backtests, forecast, recovery
 from tickloom.plans.storage import backfill_enriched
 from tickloom.settings import ForecastModel
@@ -114,3 +116,13 @@ def test_the_last_tree_gives_the_value_that_it_has_in_a_longer_run(spark):
     runs = [trees.corrections(spark, F.col("window"), F.lit(99), count, 3) for count in (1, 7, 20)]
     for one, seven, twenty in spark.createDataFrame(windows).select(*runs).collect():
         assert (one, seven) == (twenty[:1], twenty[:7])
+
+
+def test_a_window_gets_the_same_bits_whichever_window_came_before_it(spark):
+    chance, sizes = np.random.default_rng(6), np.full(120, 20)
+    levels = chance.integers(0, 6, 139) / 1e6
+    levels[70] = np.nan
+    targets, volatilities = (sliding_window_view(values, 20) for values in (chance.normal(size=139), levels))
+    in_turn, mixed = grown(spark, targets, volatilities, sizes, 3), chance.permutation(120)
+    assert np.array_equal(grown(spark, targets[mixed], volatilities[mixed], sizes, 3), in_turn[mixed])
+    np.testing.assert_allclose(in_turn, boosting.corrections(targets, volatilities, sizes, 20, 3), atol=1e-10)
