@@ -13,8 +13,9 @@ from tests.comparing import assert_same_rows
 from tests.made_up import frame_of, record, stored_row, ticks_of, walk
 from tickloom import schemas
 from tickloom.functions import trees
-from tickloom.kernels import boosting
+from tickloom.kernels import autoregression, boosting
 from tickloom.operators import backtests, forecast, recovery
+from tickloom.operators.volatility import with_volatility
 from tickloom.plans.storage import backfill_enriched
 from tickloom.settings import ForecastModel
 from tickloom.streaming.enrichment import enrich_topic
@@ -126,3 +127,25 @@ def test_a_window_gets_the_same_bits_whichever_window_came_before_it(spark):
     in_turn, mixed = grown(spark, targets, volatilities, sizes, 3), chance.permutation(120)
     assert np.array_equal(grown(spark, targets[mixed], volatilities[mixed], sizes, 3), in_turn[mixed])
     np.testing.assert_allclose(in_turn, boosting.corrections(targets, volatilities, sizes, 20, 3), atol=1e-10)
+
+
+def test_the_linear_fit_hands_the_trees_no_copy_of_each_window(spark):
+    model = ForecastModel(drop_first_residual=True)
+    series = forecast.split_for_ensemble(frame_of(spark, ticks_of(walk(1500, seed=7))), model)
+    handed = forecast.fit_residuals(series, with_volatility(series), ["seq"], model).toArrow()
+    assert handed.nbytes < 1500 * 200
+
+
+@pytest.mark.parametrize("compiled", [True, False])
+@pytest.mark.parametrize("skipped", [0, 1])
+def test_windows_that_share_a_stretch_get_the_bits_that_they_get_alone(spark, monkeypatch, skipped, compiled):
+    if not compiled:
+        monkeypatch.setattr(trees, "_compiled_jar", lambda: None)
+    ticks = frame_of(spark, ticks_of([*walk(1000, seed=8), 0.0, *walk(299, seed=9)]))
+    found = forecast.enrich(ticks, ForecastModel(drop_first_residual=bool(skipped))).toArrow().sort_by("seq")
+    columns = (np.append(np.zeros(99), found[name].to_numpy()) for name in ("close", "realized_volatility"))
+    prices, volatilities = (sliding_window_view(column, 100)[9:].copy() for column in columns)
+    sizes = np.minimum(np.arange(10, 1301), 100)
+    residuals = autoregression.residuals(prices, sizes, autoregression.fit_windows(prices, sizes, 5))
+    alone = grown(spark, residuals, volatilities, sizes - skipped, 3)[:, -1]
+    assert np.array_equal(found["xgboost_resid"].to_numpy()[9:], alone)

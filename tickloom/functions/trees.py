@@ -1,4 +1,4 @@
-"""Boosted trees on one window per row, as a column function.
+"""Boosted trees on the windows in each row, as column functions.
 
 Growing a tree is a loop with a branch at every row, which a Java function runs several times faster than NumPy.
 So it is compiled on first use and added to the session. A machine without ``javac`` grows the same trees in NumPy.
@@ -9,6 +9,7 @@ import subprocess
 import tempfile
 import warnings
 import zipfile
+from collections.abc import Sequence
 from functools import cache
 from importlib.resources import as_file, files
 from pathlib import Path
@@ -20,33 +21,67 @@ from pyspark.find_spark_home import _find_spark_home
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.kernels import boosting
+from tickloom.kernels import autoregression, boosting
 
 _FUNCTION = "tickloom_boosted_trees"
 _registering = Lock()
 _sessions_with_jar: set[str] = set()
 
 
+def pack_rows(matrix: np.ndarray, is_valid: np.ndarray) -> pa.Array:
+    """Each row of doubles as one binary value; null unless it is valid."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int64) * (matrix.shape[1] * matrix.itemsize)
+    buffers = map(pa.py_buffer, (np.packbits(is_valid, bitorder="little"), offsets, matrix.ravel()))
+    return pa.Array.from_buffers(pa.large_binary(), len(matrix), list(buffers)).cast(pa.binary())
+
+
 def pack_windows(targets: np.ndarray, volatilities: np.ndarray, is_valid: np.ndarray) -> pa.Array:
     """Each window's targets and volatilities as one binary value for ``corrections``; null unless it is valid."""
-    values = np.hstack([targets, volatilities]).ravel()
-    offsets = np.arange(len(targets) + 1, dtype=np.int64) * (2 * targets.shape[1] * values.itemsize)
-    buffers = map(pa.py_buffer, (np.packbits(is_valid, bitorder="little"), offsets, values))
-    return pa.Array.from_buffers(pa.large_binary(), len(targets), list(buffers)).cast(pa.binary())
+    return pack_rows(np.hstack([targets, volatilities]), is_valid)
 
 
 def corrections(spark: SparkSession, window: Column, size: Column, trees: int, depth: int) -> Column:
     """The newest row's fitted value after each tree, trained on the last ``size`` rows of a packed window."""
+    if not _register(spark):
+        return _corrections_in_numpy(window, size, trees, depth)
+    end = (F.length(window) / 16).cast("int")
+    return stretch_corrections(spark, window, F.array(end), F.array(size), F.array(F.lit(b"")), 0, trees, depth)[0]
+
+
+def stretch_corrections(
+    spark: SparkSession,
+    stretch: Column,
+    ends: Column,
+    sizes: Column,
+    terms: Column,
+    skipped: int,
+    trees: int,
+    depth: int,
+) -> Column:
+    """The ``corrections`` of many windows that share one stretch: its prices and then its volatilities, as doubles.
+
+    Window i is the ``sizes[i]`` rows before ``ends[i]``; the ends rise, and no size exceeds the first. Its targets
+    are the residuals that follow from the packed ``terms[i]``, or the prices themselves if those are empty, less the
+    first ``skipped``. It gets null if its terms are null or a residual is not finite.
+    """
+    windows = stretch, ends, sizes, terms
+    if not _register(spark):
+        return _stretches_in_numpy(windows, skipped, trees, depth)
+    return F.call_function(_FUNCTION, *windows, F.lit(skipped), F.lit(trees), F.lit(depth))
+
+
+def _register(spark: SparkSession) -> bool:
+    """Give the session the Java function; false if it cannot be compiled."""
     with _registering:
         if not (jar := _compiled_jar()):
-            return _corrections_in_numpy(window, size, trees, depth)
+            return False
         # A stream runs in a copy of the session, which has the functions of the original but not always its jars.
         if (session := spark._jsparkSession.sessionUUID()) not in _sessions_with_jar:
             spark.sql(f"ADD JAR '{jar.as_uri()}'")
             _sessions_with_jar.add(session)
         if not spark.catalog.functionExists(_FUNCTION):
-            spark.udf.registerJavaFunction(_FUNCTION, "tickloom.kernels.BoostedTrees", "array<double>")
-    return F.call_function(_FUNCTION, window, size, F.lit(trees), F.lit(depth))
+            spark.udf.registerJavaFunction(_FUNCTION, "tickloom.kernels.BoostedTrees", "array<array<double>>")
+    return True
 
 
 @cache
@@ -81,3 +116,29 @@ def _corrections_in_numpy(window: Column, size: Column, trees: int, depth: int)
         return pa.array(list(fitted)).take(pa.array(is_valid.cumsum() - 1, mask=~is_valid))
 
     return boosted_trees(window, size)
+
+
+def _stretches_in_numpy(windows: Sequence[Column], skipped: int, trees: int, depth: int) -> Column:
+    def fit(stretch: pa.Scalar, ends: pa.Scalar, sizes: pa.Scalar, terms: pa.Scalar) -> pa.Array:
+        is_valid = terms.values.is_valid().to_numpy(zero_copy_only=False) & stretch.is_valid
+        if not is_valid.any():
+            return pa.nulls(len(terms), pa.list_(pa.float64()))
+        width = ends[0].as_py()
+        ends, sizes = (column.values.to_numpy()[is_valid].astype(np.int64) for column in (ends, sizes))
+        places = ends[:, None] + np.arange(-width, 0)
+        targets, volatilities = (values[places] for values in np.frombuffer(stretch.as_py()).reshape(2, -1))
+        if packed := b"".join(terms.values.drop_null().to_pylist()):
+            targets = autoregression.residuals_from(targets, sizes, np.frombuffer(packed).reshape(len(sizes), -1))
+        is_finite = np.isfinite(targets).all(axis=1)
+        targets[~is_finite] = 0
+        fitted = boosting.corrections(targets, volatilities, sizes - skipped, trees, depth)
+        found = is_valid.cumsum() - 1
+        return pa.array(list(fitted)).take(pa.array(found, mask=~(is_valid & is_finite[found])))
+
+    @F.arrow_udf("array<array<double>>")
+    def boosted_trees(stretches: pa.Array, ends: pa.Array, sizes: pa.Array, terms: pa.Array) -> pa.Array:
+        with np.errstate(all="ignore"):
+            fits = list(map(fit, stretches, ends, sizes, terms))
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, fits)], dtype=np.int32), pa.concat_arrays(fits))
+
+    return boosted_trees(*windows)

@@ -44,9 +44,7 @@ def yule_walker(sums: np.ndarray) -> list[np.ndarray]:
 
 def fit_windows(prices: np.ndarray, sizes: np.ndarray, order: int) -> LinearFit:
     """Fit every window. A flat one gets zero coefficients; one that overflows gets no forecast."""
-    width = prices.shape[1] - 1
-    differences, short = np.diff(prices).astype(np.float64, copy=False), np.flatnonzero(sizes <= width)
-    differences[short] = np.where(np.arange(width) > (width - sizes[short])[:, None], differences[short], 0.0)
+    width, differences = prices.shape[1] - 1, _differences(prices, sizes)
     sums = np.column_stack([row_dot(differences[:, lag:], differences[:, : width - lag]) for lag in range(order + 1)])
     coefficients = yule_walker(sums)
     forecast = prices[:, -1] + next_difference(differences, coefficients[-1])
@@ -60,16 +58,33 @@ def residuals(prices: np.ndarray, sizes: np.ndarray, fit: LinearFit) -> np.ndarr
     Nothing predicts a window's oldest price, so its error is the price itself. The next few errors
     use the highest order for which they have enough earlier differences.
     """
-    order = len(fit.coefficients) - 1
-    rows, oldest = np.arange(len(prices)), prices.shape[1] - sizes
-    errors = np.zeros(prices.shape)
+    return residuals_from(prices, sizes, residual_terms(prices, sizes, fit))
+
+
+def residual_terms(prices: np.ndarray, sizes: np.ndarray, fit: LinearFit) -> np.ndarray:
+    """All that each window's residuals depend on besides its prices: the coefficients, and then the first errors."""
+    oldest = prices.shape[1] - sizes
+    errors = [prices[np.arange(len(prices)), oldest]]
+    for known, coefficients in enumerate(fit.coefficients[:-1]):
+        early = np.take_along_axis(fit.differences, oldest[:, None] + np.arange(known, -1, -1), axis=1)
+        errors.append(early[:, 0] - row_dot(coefficients, early[:, 1:]))
+    return np.column_stack([fit.coefficients[-1], *errors])
+
+
+def residuals_from(prices: np.ndarray, sizes: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The ``residuals`` that follow from ``residual_terms``."""
+    order, errors = terms.shape[1] // 2, np.zeros(prices.shape)
     for first in range(0, len(prices), _WINDOWS_AT_ONCE):
         group = slice(first, first + _WINDOWS_AT_ONCE)
-        errors[group, 1:] = differences = fit.differences[group]
+        errors[group, 1:] = differences = _differences(prices[group], sizes[group])
         for lag in range(1, order + 1):
-            errors[group, lag + 1 :] -= fit.coefficients[order][group, lag - 1, None] * differences[:, :-lag]
-    for known in range(order):
-        early = np.take_along_axis(fit.differences, oldest[:, None] + np.arange(known, -1, -1), axis=1)
-        errors[rows, oldest + known + 1] = early[:, 0] - row_dot(fit.coefficients[known], early[:, 1:])
-    errors[rows, oldest] = prices[rows, oldest]
+            errors[group, lag + 1 :] -= terms[group, lag - 1, None] * differences[:, :-lag]
+    np.put_along_axis(errors, (prices.shape[1] - sizes)[:, None] + np.arange(order + 1), terms[:, order:], axis=1)
     return errors
+
+
+def _differences(prices: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    width = prices.shape[1] - 1
+    differences, short = np.diff(prices).astype(np.float64, copy=False), np.flatnonzero(sizes <= width)
+    differences[short] = np.where(np.arange(width) > (width - sizes[short])[:, None], differences[short], 0.0)
+    return differences

@@ -6,6 +6,7 @@ Boosted trees learn its in-sample errors from position and volatility, and their
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.numeric import is_finite
-from tickloom.functions.trees import corrections, pack_windows
+from tickloom.functions.trees import pack_rows, stretch_corrections
 from tickloom.kernels import autoregression, likelihood
 from tickloom.kernels.autoregression import LinearFit
 from tickloom.operators.bars import interval_closes
@@ -52,29 +53,29 @@ def diagnostic_fields(model: ForecastModel) -> list[str]:
 
 
 def fit_residuals(series: Series, rows: DataFrame, keep: Sequence[str], model: ForecastModel) -> DataFrame:
-    """``arima_pred``, any diagnostics and the ``training_rows`` of the trees, for rows that have a volatility."""
+    """For rows that have a volatility, in stretches: ``arima_pred``, any diagnostics and the ``residual_terms``."""
 
-    def fit(sizes, prices, volatilities):
+    def fit(sizes, prices, _):
         linear, diagnostics = fit_linear(sizes, prices, model)
-        residuals = autoregression.residuals(prices, sizes, linear)
-        fitted = np.isfinite(linear.forecast) & np.isfinite(residuals).all(axis=1)
-        return linear.forecast, pack_windows(residuals, volatilities, fitted), *diagnostics
+        terms = autoregression.residual_terms(prices, sizes, linear)
+        return linear.forecast, pack_rows(terms, np.isfinite(linear.forecast)), *diagnostics
 
-    outputs = ", ".join(["arima_pred double", "training_rows binary", *diagnostic_fields(model)])
-    return _fit(series, rows, fit, outputs, keep, model, "realized_volatility")
+    outputs = ", ".join(["arima_pred double", "residual_terms binary", *diagnostic_fields(model)])
+    return _fit(series, rows, fit, outputs, keep, model, "realized_volatility", in_stretches=True)
 
 
 def fit_corrections(residuals: DataFrame, *models: ForecastModel) -> DataFrame:
-    """Add ``corrections`` to the rows of ``fit_residuals``: for each of the models, the correction after each tree.
+    """The single rows of ``fit_residuals``, with ``corrections``: for each model, the correction after each tree.
 
     A model's array is null where the linear fit failed.
     """
-    spark, window, fits = residuals.sparkSession, F.col("training_rows"), []
-    for model in models:
-        size = F.col("window_size") - int(model.drop_first_residual)
-        fits.append(corrections(spark, window, size, model.trees, model.tree_depth))
-    # As a plain column, the fit would be copied into every filter on its result.
-    return residuals.withColumn("corrections", F.explode(F.array(F.array(*fits)))).drop("training_rows")
+    windows = [F.col(name) for name in ("values", "rows.window_end", "rows.window_size", "rows.residual_terms")]
+    fit = partial(stretch_corrections, residuals.sparkSession, *windows)
+    fits = [fit(int(model.drop_first_residual), model.trees, model.tree_depth) for model in models]
+    names = [f"fit_{index}" for index in range(len(fits))]
+    # As a plain column, a fit would be copied into every filter on its result.
+    rows = residuals.select(F.inline(F.arrays_zip("rows", *fits)).alias("row", *names))
+    return rows.select("row.*", F.array(*names).alias("corrections")).drop("window_end", "residual_terms")
 
 
 def fit_ensemble(series: Series, rows: DataFrame, keep: Sequence[str], model: ForecastModel) -> DataFrame:
@@ -246,11 +247,11 @@ def _fit(
     keep: Sequence[str],
     model: ForecastModel,
     *features: str,
-    only: Column | None = None,
+    **options,
 ) -> DataFrame:
     at_once = _SEARCHES_AT_ONCE if model.by_likelihood else ROWS_AT_ONCE
     sizes = {"history": model.history, "min_history": model.min_history, "rows_at_once": at_once}
-    return fit_rolling(series, rows, fit, inputs=["price", *features], outputs=outputs, keep=keep, only=only, **sizes)
+    return fit_rolling(series, rows, fit, inputs=["price", *features], outputs=outputs, keep=keep, **sizes, **options)
 
 
 def _fit_every_tick(

@@ -11,8 +11,9 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from tickloom.functions.trees import pack_rows
 from tickloom.operators.series import Series
 
 ROWS_AT_ONCE = 1024  # a fit holds about ten copies of each row's window
@@ -30,6 +31,7 @@ def fit_rolling(
     min_history: int,
     only: Column | None = None,
     rows_at_once: int = ROWS_AT_ONCE,
+    in_stretches: bool = False,
 ) -> DataFrame:
     """The own rows' ``keep`` columns and ``window_size``, with the ``outputs`` of a fit.
 
@@ -38,6 +40,10 @@ def fit_rolling(
     array column. NaN becomes null, and so do all outputs of a row that has fewer than ``min_history``
     values or fails the condition ``only``. No call gets more than ``rows_at_once`` windows, which bounds
     the memory of a Python worker whatever the size of its task and of Spark's Arrow batches.
+
+    ``in_stretches`` serves a later step that needs the windows too, and saves copying a value into each of them.
+    The result then has a row per stretch: its ``rows``, as an array, and its ``values``, the doubles of one input
+    after those of the other. Each of the rows tells where among these it has its ``window_end``.
     """
     wanted = series.own & (F.col("window_size") >= min_history)
     passed = [*keep, "window_size"]
@@ -62,11 +68,28 @@ def fit_rolling(
             with np.errstate(all="ignore"):
                 results = fit(batch["window_size"].to_numpy()[is_fitted].astype(np.int64), *windows)
             own = batch.select(passed).filter(batch["_emit"])
-            has_result = is_fitted[batch["_emit"].to_numpy(zero_copy_only=False)]
-            columns = [*own.columns, *(_spread(_to_arrow(result), has_result) for result in results)]
-            yield from _pieces(pa.RecordBatch.from_arrays(columns, [*passed, *added.names]), ROWS_AT_ONCE)
-
-    return prepared.mapInArrow(run, StructType([*(prepared.schema[name] for name in passed), *added]))
+            places = np.flatnonzero(batch["_emit"].to_numpy(zero_copy_only=False))
+            columns = [*own.columns, *(_spread(_to_arrow(result), is_fitted[places]) for result in results)]
+            fitted = pa.RecordBatch.from_arrays(columns, [*passed, *added.names])
+            if in_stretches:
+                yield from _stretches(fitted, values, places + 1, history)
+            else:
+                yield from _pieces(fitted, ROWS_AT_ONCE)
+
+    schema = StructType([*(prepared.schema[name] for name in passed), *added])
+    if in_stretches:
+        schema = StructType().add("rows", ArrayType(schema.add("window_end", "integer"), False)).add("values", "binary")
+    return prepared.mapInArrow(run, schema)
+
+
+def _stretches(rows: pa.RecordBatch, values: np.ndarray, starts: np.ndarray, history: int) -> Iterator[pa.RecordBatch]:
+    """One row for each piece of the rows, with the values that their windows span."""
+    for first in range(0, len(rows), ROWS_AT_ONCE):
+        ends = starts[first : first + ROWS_AT_ONCE] + history
+        piece = rows.slice(first, ROWS_AT_ONCE).append_column("window_end", _to_arrow(np.int32(ends - starts[first])))
+        gathered = pa.ListArray.from_arrays(np.int32([0, len(piece)]), piece.to_struct_array())
+        spanned = pack_rows(values[:, starts[first] : ends[-1]].reshape(1, -1), np.ones(1, bool))
+        yield pa.RecordBatch.from_arrays([gathered, spanned], ["rows", "values"])
 
 
 def _pieces(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
