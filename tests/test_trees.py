@@ -149,3 +149,19 @@ def test_windows_that_share_a_stretch_get_the_bits_that_they_get_alone(spark, mo
     residuals = autoregression.residuals(prices, sizes, autoregression.fit_windows(prices, sizes, 5))
     alone = grown(spark, residuals, volatilities, sizes - skipped, 3)[:, -1]
     assert np.array_equal(found["xgboost_resid"].to_numpy()[9:], alone)
+
+
+@pytest.mark.parametrize("compiled", [True, False])
+def test_only_the_wanted_stages_leave_the_trees(spark, monkeypatch, compiled):
+    if not compiled:
+        monkeypatch.setattr(trees, "_compiled_jar", lambda: None)
+    model = ForecastModel()
+    series = forecast.split_for_ensemble(frame_of(spark, TICKS), model)
+    residuals = forecast.fit_residuals(series, with_volatility(series), ["seq"], model)
+
+    def newest(**options):
+        return forecast.fit_corrections(residuals, model, **options).where("seq = 29").first().corrections[0]
+
+    assert newest() == [forecast.boosted_residual(frame_of(spark, TICKS)).where("seq = 29").first().xgboost_resid]
+    every = newest(stages=range(1, 21))
+    assert newest(stages=[10, 20, 5]) == [every[9], *newest(), every[4]]

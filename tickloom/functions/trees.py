@@ -44,8 +44,8 @@ def corrections(spark: SparkSession, window: Column, size: Column, trees: int, d
     """The newest row's fitted value after each tree, trained on the last ``size`` rows of a packed window."""
     if not _register(spark):
         return _corrections_in_numpy(window, size, trees, depth)
-    end = (F.length(window) / 16).cast("int")
-    return stretch_corrections(spark, window, F.array(end), F.array(size), F.array(F.lit(b"")), 0, trees, depth)[0]
+    end, stages = (F.length(window) / 16).cast("int"), range(1, trees + 1)
+    return stretch_corrections(spark, window, F.array(end), F.array(size), F.array(F.lit(b"")), 0, stages, depth)[0]
 
 
 def stretch_corrections(
@@ -55,19 +55,20 @@ def stretch_corrections(
     sizes: Column,
     terms: Column,
     skipped: int,
-    trees: int,
+    stages: Sequence[int],
     depth: int,
 ) -> Column:
     """The ``corrections`` of many windows that share one stretch: its prices and then its volatilities, as doubles.
 
     Window i is the ``sizes[i]`` rows before ``ends[i]``; the ends rise, and no size exceeds the first. Its targets
     are the residuals that follow from the packed ``terms[i]``, or the prices themselves if those are empty, less the
-    first ``skipped``. It gets null if its terms are null or a residual is not finite.
+    first ``skipped``. It gets null if its terms are null or a residual is not finite, and otherwise its fitted value
+    after each number of trees in ``stages``.
     """
     windows = stretch, ends, sizes, terms
     if not _register(spark):
-        return _stretches_in_numpy(windows, skipped, trees, depth)
-    return F.call_function(_FUNCTION, *windows, F.lit(skipped), F.lit(trees), F.lit(depth))
+        return _stretches_in_numpy(windows, skipped, stages, depth)
+    return F.call_function(_FUNCTION, *windows, F.lit(skipped), F.lit(list(stages)), F.lit(depth))
 
 
 def _register(spark: SparkSession) -> bool:
@@ -118,7 +119,7 @@ def _corrections_in_numpy(window: Column, size: Column, trees: int, depth: int)
     return boosted_trees(window, size)
 
 
-def _stretches_in_numpy(windows: Sequence[Column], skipped: int, trees: int, depth: int) -> Column:
+def _stretches_in_numpy(windows: Sequence[Column], skipped: int, stages: Sequence[int], depth: int) -> Column:
     def fit(stretch: pa.Scalar, ends: pa.Scalar, sizes: pa.Scalar, terms: pa.Scalar) -> pa.Array:
         is_valid = terms.values.is_valid().to_numpy(zero_copy_only=False) & stretch.is_valid
         if not is_valid.any():
@@ -131,8 +132,8 @@ def _stretches_in_numpy(windows: Sequence[Column], skipped: int, trees: int, dep
             targets = autoregression.residuals_from(targets, sizes, np.frombuffer(packed).reshape(len(sizes), -1))
         is_finite = np.isfinite(targets).all(axis=1)
         targets[~is_finite] = 0
-        fitted = boosting.corrections(targets, volatilities, sizes - skipped, trees, depth)
-        found = is_valid.cumsum() - 1
+        fitted = boosting.corrections(targets, volatilities, sizes - skipped, max(stages), depth)
+        fitted, found = fitted.take(np.subtract(stages, 1), axis=1), is_valid.cumsum() - 1
         return pa.array(list(fitted)).take(pa.array(found, mask=~(is_valid & is_finite[found])))
 
     @F.arrow_udf("array<array<double>>")

@@ -82,8 +82,8 @@ def booster_tuning(
     variants = [replace(model, tree_depth=depth, trees=max(tree_counts)) for depth in depths]
     series = split_for_ensemble(usable(ticks), model, after=1)
     rows = with_volatility(series, model.history).withColumn("actual", series.next("price"))
-    fitted = fit_corrections(fit_residuals(series, rows, ["symbol", "actual"], model), *variants)
-    stages = [F.col("corrections")[fit][count - 1] for fit, count in product(range(len(depths)), tree_counts)]
+    fitted = fit_corrections(fit_residuals(series, rows, ["symbol", "actual"], model), *variants, stages=tree_counts)
+    stages = [F.col("corrections")[fit][stage] for fit, stage in np.ndindex(len(depths), len(tree_counts))]
     sums = F.array(*[F.col("arima_pred") + stage for stage in stages])
     forecasts = fitted.select("symbol", "actual", sums.alias("forecasts"))
     return _score_settings(forecasts, ["max_depth", "trees"], list(product(depths, tree_counts)))

@@ -64,14 +64,15 @@ def fit_residuals(series: Series, rows: DataFrame, keep: Sequence[str], model: F
     return _fit(series, rows, fit, outputs, keep, model, "realized_volatility", in_stretches=True)
 
 
-def fit_corrections(residuals: DataFrame, *models: ForecastModel) -> DataFrame:
-    """The single rows of ``fit_residuals``, with ``corrections``: for each model, the correction after each tree.
+def fit_corrections(residuals: DataFrame, *models: ForecastModel, stages: Sequence[int] = ()) -> DataFrame:
+    """The single rows of ``fit_residuals``, with ``corrections``: for each model, the correction at each stage.
 
-    A model's array is null where the linear fit failed.
+    A stage is a number of trees; the default is just the model's own. A model's array is null where the linear
+    fit failed.
     """
     windows = [F.col(name) for name in ("values", "rows.window_end", "rows.window_size", "rows.residual_terms")]
     fit = partial(stretch_corrections, residuals.sparkSession, *windows)
-    fits = [fit(int(model.drop_first_residual), model.trees, model.tree_depth) for model in models]
+    fits = [fit(int(model.drop_first_residual), stages or [model.trees], model.tree_depth) for model in models]
     names = [f"fit_{index}" for index in range(len(fits))]
     # As a plain column, a fit would be copied into every filter on its result.
     rows = residuals.select(F.inline(F.arrays_zip("rows", *fits)).alias("row", *names))
@@ -81,7 +82,7 @@ def fit_corrections(residuals: DataFrame, *models: ForecastModel) -> DataFrame:
 def fit_ensemble(series: Series, rows: DataFrame, keep: Sequence[str], model: ForecastModel) -> DataFrame:
     """``arima_pred``, ``xgboost_resid`` and any diagnostics for rows that have a volatility; null without a fit."""
     fitted = fit_corrections(fit_residuals(series, rows, keep, model), model)
-    last = F.col("corrections")[0][model.trees - 1]
+    last = F.col("corrections")[0][0]
     correction = F.when(is_finite(last), last).alias("xgboost_resid")
     return fitted.select(*keep, "window_size", "arima_pred", correction, *_diagnostic_names(model))
 
