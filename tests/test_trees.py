@@ -165,3 +165,10 @@ def test_only_the_wanted_stages_leave_the_trees(spark, monkeypatch, compiled):
     assert newest() == [forecast.boosted_residual(frame_of(spark, TICKS)).where("seq = 29").first().xgboost_resid]
     every = newest(stages=range(1, 21))
     assert newest(stages=[10, 20, 5]) == [every[9], *newest(), every[4]]
+
+
+def test_the_backfill_numbers_its_ticks_once_for_volatility_and_forecast(spark):
+    enriched, rejects = [], []
+    backfill_enriched(frame_of(spark, TICKS), *(SimpleNamespace(replace=rows.append) for rows in (enriched, rejects)))
+    plan = enriched[0]._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("row_number()"), plan.count(" Window [")) == (1, 4)

@@ -109,7 +109,7 @@ def with_forecast(series: Series, rows: DataFrame, keep: Sequence[str], model: F
 def enrich_series(series: Series, model: ForecastModel, extra: Sequence[str] = ()) -> DataFrame:
     """The own rows in the shape of the enriched table, followed by their ``extra`` columns."""
     keep = ["seq", *extra, "symbol", "price", "volume", "timestamp", "realized_volatility"]
-    rows = with_tick_ohlc(with_forecast(series, with_volatility(series, model.history), keep, model))
+    rows = with_tick_ohlc(with_forecast(series, with_volatility(series, model.history, numbered=True), keep, model))
     values = schemas.names(schemas.ENRICHED_VALUES)
     return rows.select(*values, "seq", "forecast_status", *_diagnostic_names(model), *extra)
 
@@ -129,14 +129,14 @@ def bar_forecast(ticks: DataFrame, seconds: int = 300, model: ForecastModel = ST
     closes = interval_closes(ticks, seconds).select("symbol", "bar_start", F.col("close").alias("price"))
     series = split_for_ensemble(materialize(closes, "closes"), model, ["bar_start"], distinct=False)
     keep = ["symbol", "bar_start", "price", "realized_volatility"]
-    forecasts = with_forecast(series, with_volatility(series, model.history), keep, model)
+    forecasts = with_forecast(series, with_volatility(series, model.history, numbered=True), keep, model)
     return forecasts.withColumnRenamed("price", "close")
 
 
 def boosted_residual(ticks: DataFrame, model: ForecastModel = STANDARD_MODEL) -> DataFrame:
     """The trees' correction at every tick past the warm-up; null where the fit fails."""
     series = split_for_ensemble(usable(ticks), model)
-    fitted = fit_ensemble(series, with_volatility(series, model.history), ["seq", "symbol"], model)
+    fitted = fit_ensemble(series, with_volatility(series, model.history, numbered=True), ["seq", "symbol"], model)
     return fitted.where(F.col("window_size") >= model.min_history).select("seq", "symbol", "xgboost_resid")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tickloom.functions.trees import pack_rows
-from tickloom.operators.series import Series
+from tickloom.operators.series import ROW_NUMBER, Series
 
 ROWS_AT_ONCE = 1024  # a fit holds about ten copies of each row's window
 
@@ -47,8 +47,9 @@ def fit_rolling(
     """
     wanted = series.own & (F.col("window_size") >= min_history)
     passed = [*keep, "window_size"]
+    size = F.least(ROW_NUMBER, F.lit(history)) if ROW_NUMBER in rows.columns else series.depth(history)
     prepared = (
-        rows.withColumn("window_size", series.depth(history))
+        rows.withColumn("window_size", size)
         .sortWithinPartitions(*series.block, *series.order)
         .select(
             *dict.fromkeys([*passed, *inputs]),

@@ -20,6 +20,8 @@ from tickloom.sources.scratch import cached, materialize
 TRADE_ORDER = ("timestamp", "seq")
 ARRIVAL_ORDER = ("seq",)
 
+ROW_NUMBER = "_row_number"  # in its block, from 1; keeping it saves a later step a pass over the rows
+
 _PARTITION_GROUPS = 4096
 _BYTES_PER_ROW = 64  # more than a stored tick takes, so that a guess from file sizes errs towards a larger sample
 _MOST_UNSAMPLED = 200_000  # rows; so few are read twice faster than a sample is cached

@@ -13,7 +13,7 @@ from tickloom.functions import moments
 from tickloom.functions.numeric import log_price, log_ratio, round_volatility
 from tickloom.functions.times import HOUR, shifted
 from tickloom.operators.recurrence import with_faded_sum
-from tickloom.operators.series import Series, split_series
+from tickloom.operators.series import ROW_NUMBER, Series, split_series
 from tickloom.operators.ticks import priced, usable
 from tickloom.settings import HISTORY
 from tickloom.sources.scratch import materialize
@@ -32,28 +32,28 @@ def with_price_ratios(series: Series) -> DataFrame:
     return series.rows.withColumn("log_return", log_ratio(F.col("price"), series.previous("price")))
 
 
-def with_volatilities(series: Series, windows: Mapping[str, int]) -> DataFrame:
+def with_volatilities(series: Series, windows: Mapping[str, int], numbered: bool = False) -> DataFrame:
     """Add one rounded volatility per named number of prices. Looks back one row less than the largest.
 
     It is the population standard deviation of the window's log returns: 0 on a first tick, and
-    otherwise null while the window holds a price that is not positive.
+    otherwise null while the window holds a price that is not positive. ``numbered`` adds ``ROW_NUMBER``.
     """
     digits = moments.digits("log_return")
     totals = {f"{name}_so_far": F.sum(digit).over(series.so_far) for name, digit in digits.items()}
-    rows = with_log_returns(series).withColumns({**totals, "_prices": F.row_number().over(series.window)})
+    rows = with_log_returns(series).withColumns({**totals, ROW_NUMBER: F.row_number().over(series.window)})
     earlier = {f"{total}_{size}": F.lag(total, size - 1, 0) for total in totals for size in windows.values()}
     rows = rows.withColumns({name: lag.over(series.window) for name, lag in earlier.items()})
     volatility = F.coalesce(round_volatility(moments.deviation()), F.lit(0.0))
     for column, size in windows.items():
         rows = rows.withColumns({name: F.expr(f"{name}_so_far - {name}_so_far_{size}") for name in moments.COLUMNS})
-        has_all_returns = F.col(moments.COUNT) == F.least("_prices", F.lit(size)) - 1
+        has_all_returns = F.col(moments.COUNT) == F.least(ROW_NUMBER, F.lit(size)) - 1
         rows = rows.withColumn(column, F.when(has_all_returns, volatility))
-    return rows.select(*series.rows.columns, *windows)
+    return rows.select(*series.rows.columns, *windows, *([ROW_NUMBER] if numbered else []))
 
 
-def with_volatility(series: Series, history: int = HISTORY) -> DataFrame:
-    """Add ``realized_volatility`` over the last ``history`` prices."""
-    return with_volatilities(series, {"realized_volatility": history})
+def with_volatility(series: Series, history: int = HISTORY, numbered: bool = False) -> DataFrame:
+    """Add ``realized_volatility`` over the last ``history`` prices, and if ``numbered`` also ``ROW_NUMBER``."""
+    return with_volatilities(series, {"realized_volatility": history}, numbered)
 
 
 def log_returns(ticks: DataFrame) -> DataFrame:
