@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
+import random
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -344,3 +345,17 @@ def test_reordering_reads_each_batch_once(table, run, deliver):
     query = reordering.reorder_volatility(deliver(ticks_of(walk(50, seed=1)), schemas.TICK), run, table("output"))
     query.awaitTermination()
     assert sum(progress.numInputRows for progress in query.recentProgress) == 50
+
+
+def test_a_warm_start_decodes_one_large_file_on_several_cores(spark, table, run, deliver):
+    ticks, chance, tasks = ticks_of(walk(60, seed=5)), random.Random(5), []
+    # Random bytes, made up for the test, that give the file its size.
+    garbled = [record(ticks[0], seq=100 + index, value=chance.randbytes(4000)) for index in range(300)]
+    stored = frame_of(spark, list(map(stored_row, ticks[:20])), schemas.STORED_TICK)
+    rejects = SimpleNamespace(
+        exists=lambda: False, append=lambda rows, _: tasks.extend(rows.selectExpr("spark_partition_id()").collect())
+    )
+    stream = deliver([*map(record, ticks[20:]), *garbled])
+    enrich_topic(stream, run, table("enriched"), rejects, warm_start=stored).awaitTermination()
+    assert (len(tasks), len(set(tasks))) == (300, 4)
+    assert_same_rows(table("enriched").read(), enrich(frame_of(spark, ticks)).where("seq >= 20"), rel=0)

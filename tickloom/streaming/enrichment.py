@@ -17,7 +17,7 @@ from tickloom.settings import STANDARD_MODEL, ForecastModel
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import ParquetTable, Table, write_together
 from tickloom.streaming.history import PRICE_HISTORY, advance, behind_history, latest_prices
-from tickloom.streaming.runner import Run
+from tickloom.streaming.runner import Run, spread
 from tickloom.streaming.state import SymbolState
 
 
@@ -49,7 +49,7 @@ def enrich_topic(
     done = done_before.read() if done_before.exists() else None
 
     def handle(rows: DataFrame, batch: str) -> None:
-        rows = rows.select("seq", "value")
+        rows = spread(rows.select("seq", "value"), "seq")
         with cached(decode_records(rows if done is None else unseen_rows(rows, done))) as decoded:
             ticks = usable(decoded).select("seq", *TICK_FIELDS)
             with histories.of(ticks, batch) as history:

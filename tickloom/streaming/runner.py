@@ -13,6 +13,9 @@ from tickloom.sources.folders import Folder
 from tickloom.sources.scratch import clearing_intermediates, scratch_folder
 from tickloom.sources.tables import ParquetTable
 
+_FEWEST_TASK_BYTES, _MOST_TASK_BYTES = 256 << 10, 16 << 20  # of a micro-batch, as it is stored
+_UNKNOWN_BYTES = 1 << 50  # Spark assumes more than this of a source that tells no size
+
 
 @dataclass(frozen=True)
 class Run:
@@ -55,6 +58,14 @@ class Run:
         return f"{stream_id.replace('-', '')}-{batch}"
 
 
+def spread(batch: DataFrame, key: str) -> DataFrame:
+    """Deal a large micro-batch out over the cores. As it is read, its few row groups keep only as many tasks busy."""
+    size = int(str(batch._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(size // _FEWEST_TASK_BYTES, cores), size // _MOST_TASK_BYTES)
+    return batch.repartition(tasks, key) if tasks > 1 and size < _UNKNOWN_BYTES else batch
+
+
 def consecutive_slices(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
     """Cut a table into about equal ranges of a never-null column, lowest first."""
     quantiles = F.percentile_approx(position, [index / count for index in range(1, count)] or [1.0], 100)
