@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tickloom.functions.arrays import to_arrow, to_lists, to_numpy
 from tickloom.functions.trees import pack_rows
 from tickloom.operators.series import ROW_NUMBER, Series
 
@@ -62,15 +63,15 @@ def fit_rolling(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.zeros((len(inputs), history))
         for batch in (piece for whole in batches for piece in _pieces(whole, rows_at_once)):
-            arrived = [batch[name].to_numpy(zero_copy_only=False) for name in inputs]
+            arrived = [to_numpy(batch[name]) for name in inputs]
             values = np.hstack([values[:, -history:], arrived])
-            is_fitted = batch["_fit"].to_numpy(zero_copy_only=False)
+            is_fitted = to_numpy(batch["_fit"])
             windows = [sliding_window_view(column, history)[1:][is_fitted] for column in values]
             with np.errstate(all="ignore"):
-                results = fit(batch["window_size"].to_numpy()[is_fitted].astype(np.int64), *windows)
+                results = fit(to_numpy(batch["window_size"])[is_fitted].astype(np.int64), *windows)
             own = batch.select(passed).filter(batch["_emit"])
-            places = np.flatnonzero(batch["_emit"].to_numpy(zero_copy_only=False))
-            columns = [*own.columns, *(_spread(_to_arrow(result), is_fitted[places]) for result in results)]
+            places = np.flatnonzero(to_numpy(batch["_emit"]))
+            columns = [*own.columns, *(_spread(_as_column(result), is_fitted[places]) for result in results)]
             fitted = pa.RecordBatch.from_arrays(columns, [*passed, *added.names])
             if in_stretches:
                 yield from _stretches(fitted, values, places + 1, history)
@@ -87,8 +88,8 @@ def _stretches(rows: pa.RecordBatch, values: np.ndarray, starts: np.ndarray, his
     """One row for each piece of the rows, with the values that their windows span."""
     for first in range(0, len(rows), ROWS_AT_ONCE):
         ends = starts[first : first + ROWS_AT_ONCE] + history
-        piece = rows.slice(first, ROWS_AT_ONCE).append_column("window_end", _to_arrow(np.int32(ends - starts[first])))
-        gathered = pa.ListArray.from_arrays(np.int32([0, len(piece)]), piece.to_struct_array())
+        piece = rows.slice(first, ROWS_AT_ONCE).append_column("window_end", to_arrow(np.int32(ends - starts[first])))
+        gathered = to_lists(piece.to_struct_array(), 1, len(piece))
         spanned = pack_rows(values[:, starts[first] : ends[-1]].reshape(1, -1), np.ones(1, bool))
         yield pa.RecordBatch.from_arrays([gathered, spanned], ["rows", "values"])
 
@@ -99,13 +100,10 @@ def _pieces(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
 
 def _spread(values: pa.Array, has_value: np.ndarray) -> pa.Array:
     """The values with nulls between them. Mostly none are needed, and then nothing is copied."""
-    return values if has_value.all() else values.take(pa.array(has_value.cumsum() - 1, mask=~has_value))
+    return values if has_value.all() else values.take(to_arrow(has_value.cumsum() - 1, has_value))
 
 
-def _to_arrow(values: np.ndarray | pa.Array) -> pa.Array:
+def _as_column(values: np.ndarray | pa.Array) -> pa.Array:
     if isinstance(values, pa.Array):
         return values
-    flat = pa.array(values.ravel(), from_pandas=True)
-    if values.ndim == 1:
-        return flat
-    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], flat)
+    return to_arrow(values) if values.ndim == 1 else to_lists(to_arrow(values), *values.shape)
