@@ -1,7 +1,7 @@
 """A read-only table from 64-bit hashes to rows of counts, stored as sorted arrays in eight bytes per entry.
 
 The top bits of a hash pick its shard, which is one file. An entry holds the remaining bits, and in its lowest
-bits the number of its row among the shard's few distinct rows (value ranks; Pauls and Klein, 2011). So one binary
+bits the number of its row among the shard's few distinct rows (value ranks; Pauls and Klein, 2011). So one
 search in a memory-mapped array finds both. Less than one lookup in a billion mistakes one hash for another.
 """
 
@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from tickloom.llm.array_files import map_arrays, write_arrays
 from tickloom.llm.hashing import hash_columns
@@ -17,12 +18,42 @@ ENTRY_BYTES = 8
 
 _MAX_MAPPED_SHARDS = 8192
 _MAX_FETCHED_BYTES = 256 << 20
+_FEW_KEYS, _FEW_ENTRIES = 128, 1 << 16  # below either, a plain binary search is the fastest
+_REACH = 8  # how many entries on either side of an estimated position are searched
+
+
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted, distinct hashes; the order that sorts all of them; and where in it each distinct one begins.
+
+    A hash carries its position in its lowest bits, as sorting values is several times faster than ``argsort``.
+    """
+    position_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~position_mask
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= position_mask
+    order = keys.view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():  # some differ in those lowest bits only
+        exact = np.argsort(hashes, kind="stable")
+        hashes, order = hashes.take(exact), order.take(exact)
+    firsts = _run_starts(hashes)
+    return hashes.take(firsts), order, firsts
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct hashes, and the place of each given one among them."""
+    distinct, order, firsts = group_hashes(hashes)
+    ranks, places = np.zeros_like(order), np.empty_like(order)
+    ranks[firsts[1:]] = 1
+    places[order] = np.cumsum(ranks, out=ranks)
+    return distinct, places
 
 
 def shard_ranges(hashes: np.ndarray, shard_bits: int) -> Iterator[tuple[int, slice]]:
     """Each shard that sorted hashes fall into, and where they are."""
     shards = (hashes >> 64 - shard_bits).view(np.int64)
-    for start, stop in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)).tolist(), len(shards)]):
+    for start, stop in pairwise([*_run_starts(shards).tolist(), len(shards)]):
         yield int(shards[start]), slice(start, stop)
 
 
@@ -33,9 +64,10 @@ def entry_ids(positions: np.ndarray, shard: int, shard_bits: int) -> np.ndarray:
 
 def write_shard(folder: str, shard: int, shard_bits: int, hashes: np.ndarray, counts: np.ndarray) -> str:
     """Store one shard's sorted, distinct hashes, each with its column of ``counts``. Returns the file's name."""
-    distinct, ranks = np.unique(hash_columns(counts), return_inverse=True)
-    rows = np.zeros((len(distinct), len(counts)), np.int64)
-    rows[ranks] = counts.T
+    coded = pa.array(hash_columns(counts)).dictionary_encode()
+    ranks, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+    examples[ranks] = np.arange(len(ranks))
+    rows = counts.take(examples, axis=1).T
     entries = _stored_bits(hashes, shard_bits, len(rows).bit_length()) | ranks.astype(np.uint64)
     return write_arrays(folder, f"{shard:06d}", {"entries": entries, "rows": rows})
 
@@ -57,19 +89,25 @@ class HashArrays:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each hash's entry id and row of counts; -1 and zeros if it is not in the table."""
-        distinct, inverse = np.unique(hashes, return_inverse=True)
-        ids, counts = np.full(len(distinct), -1), np.zeros((len(distinct), self.width), np.int64)
-        for shard, part in shard_ranges(distinct, self.shard_bits):
+        distinct, places = distinct_hashes(hashes)
+        ids, counts = self.find_sorted(distinct)
+        return ids.take(places), counts.take(places, axis=0)
+
+    def find_sorted(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``find``, for hashes in ascending order."""
+        ids, counts = np.full(len(hashes), -1), np.zeros((len(hashes), self.width), np.int64)
+        for shard, part in shard_ranges(hashes, self.shard_bits):
             if shard in self._files:
                 entries, rows = self._arrays(shard).values()
                 rank_bits = len(rows).bit_length()
-                wanted = _stored_bits(distinct[part], self.shard_bits, rank_bits)
-                positions = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
-                ranks = entries[positions] ^ wanted
-                found = np.flatnonzero(ranks >> rank_bits == 0)
-                ids[part.start + found] = entry_ids(positions[found], shard, self.shard_bits)
-                counts[part.start + found] = rows.take(ranks[found].view(np.int64), axis=0)
-        return ids[inverse], counts.take(inverse, axis=0)
+                wanted = _stored_bits(hashes[part], self.shard_bits, rank_bits)
+                positions = _search(entries, wanted)
+                ranks = entries.take(positions, mode="clip") ^ wanted
+                ids[part] = entry_ids(positions, shard, self.shard_bits)
+                rows.take(ranks.view(np.int64), axis=0, out=counts[part], mode="clip")
+                missing = part.start + np.flatnonzero(ranks >= len(rows))
+                ids[missing], counts[missing] = -1, 0
+        return ids, counts
 
     def can_keep_open(self, shards: int, size: int) -> bool:
         """Whether a worker has room for so many shards and bytes: mapped ones take an address range, others memory."""
@@ -85,5 +123,33 @@ class HashArrays:
         return self._open[shard]
 
 
+def _search(entries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The result of ``np.searchsorted``, with far fewer reads from distant memory.
+
+    Hashes are spread evenly, so the difference of two tells about how many entries lie between them. A key that is
+    not within reach of the position estimated that way gets a full binary search.
+    """
+    if len(wanted) < _FEW_KEYS or len(entries) < _FEW_ENTRIES:
+        return np.searchsorted(entries, wanted)
+    gap = np.uint64((2**64 - 1) // len(entries))
+    positions = target = (wanted // gap).view(np.int64)
+    for _ in range(3):
+        positions = positions + (target - (entries.take(positions, mode="clip") // gap).view(np.int64))
+    below, step = positions - _REACH, _REACH
+    while step:
+        below += (entries.take(below + step, mode="clip") < wanted) * step
+        step //= 2
+    positions = below + 1
+    wrong = (entries.take(below, mode="clip") >= wanted) | (entries.take(positions, mode="clip") < wanted)
+    positions[wrong] = np.searchsorted(entries, wanted[wrong])
+    return positions
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    is_start = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_start[1:])
+    return np.flatnonzero(is_start)
+
+
 def _stored_bits(hashes: np.ndarray, shard_bits: int, rank_bits: int) -> np.ndarray:
     return hashes << shard_bits >> rank_bits << rank_bits

@@ -10,6 +10,8 @@ from xxhash import xxh3_64_intdigest
 GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+_CHUNK_ROWS = 1 << 14  # so many hashes stay in the processor's cache from one step to the next
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one."""
@@ -24,9 +26,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One hash for each row of equally long columns of 64-bit integers."""
     first, *rest = columns
-    hashes = mix(first)
-    for column in rest:
-        hashes = mix(hashes + column.view(np.uint64))
+    hashes = np.empty(len(first), np.uint64)
+    for start in range(0, len(first), _CHUNK_ROWS):
+        rows = slice(start, start + _CHUNK_ROWS)
+        chunk = mix(first[rows])
+        for column in rest:
+            chunk = mix(chunk + column[rows].view(np.uint64))
+        hashes[rows] = chunk
     return hashes
 
 

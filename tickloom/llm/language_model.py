@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.array_files import folder_uri
 from tickloom.llm.batches import limit_batches, map_texts, once_per_worker, unused_name, utf8
-from tickloom.llm.hash_arrays import ENTRY_BYTES, HashArrays, shard_ranges
+from tickloom.llm.hash_arrays import ENTRY_BYTES, HashArrays, distinct_hashes, shard_ranges
 from tickloom.llm.hashing import hash_columns, owners, windows
 from tickloom.llm.ngram_counts import SLICE_BYTES, Counted, Tokens, count_ngrams
 from tickloom.sources.scratch import clearing_intermediates, clearing_shuffles, materialize, scratch_folder
@@ -76,7 +76,7 @@ class LanguageModel:
     def lookups(self, texts: list[bytes]) -> dict[int, np.ndarray]:
         """For each of the ``ngram_tables``, the sorted, distinct hashes that these texts need."""
         words, codes, _ = Tokens.of(texts)
-        ids = self.words.table.find(hash_columns([words]))[0][codes]
+        ids = self.words.table.find_sorted(words)[0].take(codes)
         return {width: _sorted_set(hash_columns(windows(ids, width))) for width in self.ngram_tables}
 
     def score(self, texts: list[bytes], answers: Mapping[int, np.ndarray] | None = None) -> list[tuple]:
@@ -85,7 +85,7 @@ class LanguageModel:
         With ``answers``, the rows of counts for the texts' ``lookups``, the ``ngram_tables`` are not opened.
         """
         words, codes, lengths = Tokens.of(texts)
-        ids, counts = self.words.table.find(hash_columns([words]))
+        ids, counts = self.words.table.find_sorted(words)
         baseline = np.log10((counts[:, 0] + 1) / (self.train_tokens + self.vocabulary_size + 1))
         rows, begin_marks = owners(lengths), np.cumsum(lengths) - lengths
 
@@ -93,9 +93,9 @@ class LanguageModel:
             values[begin_marks] = 0
             return np.bincount(rows, values)
 
-        known = totals(ids[codes] >= 0).astype(np.int64)
+        known = totals((ids >= 0).take(codes)).astype(np.int64)
         scores = totals(np.log10(self._probabilities(ids, codes, answers)))
-        columns = (lengths - 1, known, totals(baseline[codes]), scores)
+        columns = (lengths - 1, known, totals(baseline.take(codes)), scores)
         return list(zip(*(column.tolist() for column in columns)))
 
     def _probabilities(self, ids: np.ndarray, codes: np.ndarray, answers: Mapping | None) -> np.ndarray:
@@ -103,19 +103,20 @@ class LanguageModel:
         probabilities = np.full(len(codes), 1 / (self.vocabulary_size + 1))  # all unknown words share one place
         unigrams = self.levels[0]
         contexts = np.array([[unigrams.total, *unigrams.spectrum[1:3], sum(unigrams.spectrum[3:])]])
+        context_places, tokens = 0, ids.take(codes)
         for width, level in enumerate(self.levels, 1):
             if width == 1:
-                counts = level.table.find(hash_columns([ids]))[1].take(codes, axis=0)
-            elif answers:
-                places = np.unique(hash_columns(windows(ids[codes], width)), return_inverse=True)[1]
-                counts = answers[width].take(places, axis=0)
+                counts, places = level.table.find(hash_columns([ids]))[1], codes
             else:
-                counts = level.table.find(hash_columns(windows(ids[codes], width)))[1]
+                hashes, places = distinct_hashes(hash_columns(windows(tokens, width)))
+                counts = answers[width] if answers else level.table.find_sorted(hashes)[1]
+            # Rows of counts stay with the distinct n-grams; only the terms made of them are spread over the tokens.
             taken, lower = discounts(level.spectrum), probabilities[width - 1 :]
-            mass = counts[:, 0] - taken[np.minimum(counts[:, 0], 3)]
-            mass += sum(taken[count] * contexts[:, count] for count in (1, 2, 3)) * lower
-            np.divide(mass, contexts[:, 0], out=lower, where=contexts[:, 0] > 0)
-            contexts = counts[:-1, 1:]
+            mass = sum(taken[count] * contexts[:, count] for count in (1, 2, 3)).take(context_places) * lower
+            mass += (counts[:, 0] - taken.take(counts[:, 0], mode="clip")).take(places)
+            total = contexts[:, 0].take(context_places)
+            np.divide(mass, total, out=lower, where=total > 0)
+            contexts, context_places = counts[:, 1:], places[:-1]
         return probabilities
 
 

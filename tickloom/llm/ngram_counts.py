@@ -9,20 +9,21 @@ only once, all of that would follow from the plain count. So the orders are coun
 only the few n-grams that repeat send corrections to the next one.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.llm.batches import map_partitions, once_per_worker
-from tickloom.llm.hash_arrays import HashArrays, entry_ids, shard_ranges, write_shard
+from tickloom.llm.hash_arrays import HashArrays, distinct_hashes, entry_ids, group_hashes, shard_ranges, write_shard
 from tickloom.llm.hashing import hash_columns, hash_words, owners, windows
+from tickloom.llm.word_hashes import split_and_hash
 from tickloom.sources.scratch import materialize
 
 SLICE_BYTES = 4 << 20
@@ -30,6 +31,9 @@ SLICE_BYTES = 4 << 20
 _BEGIN, _END = b"\xffbegin", b"\xffend"  # UTF-8 has no such byte
 _COUNTS = 5  # the adjusted count; then the extensions' total, and how many of them count 1, 2, and 3 or more
 _SPECTRUM = 6
+_SHARDS_PER_TASK = 4  # merged one after the other; starting a task costs as much as merging a small shard
+
+_Records = Sequence[np.ndarray]  # one array of 64-bit integers per field
 
 # A row is either a block of records for a shard, or the report of a shard that has been written.
 _ROW = pa.schema(
@@ -37,6 +41,7 @@ _ROW = pa.schema(
         "shard": pa.int32(),
         "corrects": pa.bool_(),
         "records": pa.int64(),
+        "planes": pa.binary(),
         "block": pa.binary(),
         "file": pa.string(),
         "total": pa.int64(),
@@ -62,18 +67,15 @@ class _Reduced(NamedTuple):
 class Tokens(NamedTuple):
     """The tokens of some texts in a row, with a begin and an end mark around each text."""
 
-    words: np.ndarray  # the hashes of the distinct tokens
+    words: np.ndarray  # the distinct tokens, as sorted keys for the table of their counts
     codes: np.ndarray  # for each token, its place among those
     lengths: np.ndarray  # the tokens of each text
 
     @classmethod
     def of(cls, texts: list[bytes]) -> "Tokens":
         """Split UTF-8 texts."""
-        marked = pa.array([b" ".join([_BEGIN, text.lower(), _END]) for text in texts]).view(pa.string())
-        lists = pc.ascii_split_whitespace(marked)
-        coded = lists.flatten().view(pa.binary()).dictionary_encode()
-        words, _ = hash_words([coded.dictionary.to_numpy(zero_copy_only=False)])
-        return cls(words, coded.indices.to_numpy(), lists.value_lengths().to_numpy())
+        hashes, lengths = _token_hashes(texts)
+        return cls(*distinct_hashes(hash_columns([hashes])), lengths)
 
 
 def count_ngrams(texts: DataFrame, folder: str, order: int, shard_bits: int) -> tuple[Counted, list[Counted]]:
@@ -94,7 +96,7 @@ def count_ngrams(texts: DataFrame, folder: str, order: int, shard_bits: int) ->
     return words, levels
 
 
-def _map(texts: DataFrame, records: Callable[[list[bytes]], np.ndarray], width: int, shard_bits: int) -> DataFrame:
+def _map(texts: DataFrame, records: Callable[[list[bytes]], _Records], width: int, shard_bits: int) -> DataFrame:
     def to_blocks(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices:
             yield pa.RecordBatch.from_pylist(_blocks(records(rows["text"].to_pylist()), width, shard_bits), _ROW)
@@ -116,24 +118,29 @@ def _reduce(blocks: DataFrame, merge: Callable, folder: str, shard_bits: int, st
         }
         return pa.Table.from_pylist([report, *passed_on], _ROW)
 
-    one_shard_per_task = blocks.repartitionById(1 << shard_bits, "shard").groupBy("shard")
-    rows = materialize(one_shard_per_task.applyInArrow(write, from_arrow_schema(_ROW)), "ngram-shards")
+    tasks = max((1 << shard_bits) // _SHARDS_PER_TASK, blocks.sparkSession.sparkContext.defaultParallelism)
+    shards = blocks.repartitionById(tasks, "shard").groupBy("shard")
+    rows = materialize(shards.applyInArrow(write, from_arrow_schema(_ROW)), "ngram-shards")
     reports = rows.where(F.col("file").isNotNull()).select("shard", "file", "total", "spectrum").collect()
     table = HashArrays(folder, {report.shard: report.file for report in reports}, shard_bits, stored)
     spectrum = tuple(sum(report.spectrum[count] for report in reports) for count in range(_SPECTRUM))
     return Counted(table, sum(report.total for report in reports), spectrum), rows.where(F.col("file").isNull())
 
 
-def _word_records(texts: list[bytes]) -> np.ndarray:
-    words, codes, _ = Tokens.of(texts)
-    return np.stack([words.view(np.int64), np.bincount(codes)])
+def _token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return split_and_hash([b" ".join([_BEGIN, text.lower(), _END]) for text in texts])
+
+
+def _word_records(texts: list[bytes]) -> _Records:
+    return np.unique(_token_hashes(texts)[0].view(np.int64), return_counts=True)
 
 
-def _ngram_records(vocabulary: Callable[[], HashArrays], width: int, texts: list[bytes]) -> np.ndarray:
+def _ngram_records(vocabulary: Callable[[], HashArrays], width: int, texts: list[bytes]) -> _Records:
     words, codes, lengths = Tokens.of(texts)
-    ids = vocabulary().find(hash_columns([words]))[0][codes]
+    ids = vocabulary().find_sorted(words)[0].take(codes)
     rows = windows(owners(lengths), width)
-    return np.stack([*windows(ids, width), np.ones_like(rows[0])]).compress(rows[0] == rows[-1], axis=1)
+    within_text = rows[0] == rows[-1]
+    return [column[within_text] for column in windows(ids, width)]
 
 
 def _merge_words(shard_bits: int, shard: int, blocks: list[dict]) -> _Reduced:
@@ -142,7 +149,7 @@ def _merge_words(shard_bits: int, shard: int, blocks: list[dict]) -> _Reduced:
     ids = entry_ids(np.arange(len(words)), shard, shard_bits)
     is_begin = words.view(np.uint64) == hash_words([[_BEGIN]])[0]
     correction = np.pad(np.stack([ids[is_begin], -counts[is_begin]]), ((0, _COUNTS - 1), (0, 0)))
-    passed_on = _blocks(np.stack([ids, counts]), 1, shard_bits) + _blocks(correction, 1, shard_bits, corrects=True)
+    passed_on = _blocks([ids, counts], 1, shard_bits) + _blocks(correction, 1, shard_bits, corrects=True)
     return _Reduced(hashes, counts[None], passed_on)
 
 
@@ -150,52 +157,72 @@ def _merge_ngrams(shard_bits: int, width: int, _shard: int, blocks: list[dict])
     """Applies the corrections from the order above, and passes on those for the order below."""
     hashes, records = _add_up(_records(blocks, False, width + 1), width)
     corrected, corrections = _add_up(_records(blocks, True, width + _COUNTS), width)
-    counts = np.outer([1, 1, 1, 0, 0], records[width])
-    counts[:, np.searchsorted(hashes, corrected)] += corrections[width:]
+    counts = np.zeros((_COUNTS, len(hashes)), np.int64)
+    counts[:3] = records[width]
+    places = np.searchsorted(hashes, corrected)
+    for count, correction in zip(counts, corrections[width:]):
+        count[places] += correction
     if width == 1:
         return _Reduced(hashes, counts, [])
 
-    repeated = records[width] > 1
-    (*ids, plain), adjusted = records[:, repeated], counts[0, repeated]
+    repeated = np.flatnonzero(records[width] > 1)
+    *ids, plain, adjusted = (field.take(repeated) for field in (*records, counts[0]))
     zero = np.zeros_like(plain)
     to_suffix = [*ids[1:], 1 - plain, zero, zero, zero, zero]
     to_context = [*ids[:-1], zero, adjusted - plain, (adjusted == 1) - plain, adjusted == 2, adjusted > 2]
     return _Reduced(hashes, counts, _blocks(np.hstack([to_suffix, to_context]), width - 1, shard_bits, corrects=True))
 
 
-def _blocks(records: np.ndarray, width: int, shard_bits: int, corrects: bool = False) -> list[dict]:
-    """Add up equal records and pack them by shard. Bytes of equal rank go together, as most are zero."""
+def _blocks(records: _Records, width: int, shard_bits: int, corrects: bool = False) -> list[dict]:
+    """Add up equal records and pack them by shard.
+
+    A field's bytes of equal rank go together, as a *plane*. Most planes are all zero, and are left out.
+    """
     hashes, records = _add_up(records, width)
-    zigzag = records << 1 ^ records >> 63  # keeps the high bytes of small negative numbers zero too
-    planes = zigzag.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
+    if corrects:
+        records = [field << 1 ^ field >> 63 for field in records]  # zeroes the high bytes of small negative numbers too
+    used = np.array([np.bitwise_or.reduce(field) for field in records]).view(np.uint8) > 0
+    planes = [_plane(records, number) for number in np.flatnonzero(used)]
+    planes = np.array(planes, np.uint8).reshape(len(planes), len(hashes))
     return [
         {
             "shard": shard,
             "corrects": corrects,
             "records": part.stop - part.start,
-            "block": pa.compress(planes[:, :, part].ravel(), "zstd", asbytes=True),
+            "planes": used.tobytes(),
+            "block": pa.compress(planes[:, part].ravel(), "zstd", asbytes=True),
         }
         for shard, part in shard_ranges(hashes, shard_bits)
     ]
 
 
-def _records(blocks: list[dict], corrects: bool, fields: int) -> np.ndarray:
-    """Unpack the blocks of one kind into a matrix with one row per field."""
-    parts = [np.zeros((fields, 0), np.uint64)]
-    for block in blocks:
-        if block["corrects"] == corrects:
-            content = pa.decompress(block["block"], fields * 8 * block["records"], "zstd", asbytes=True)
-            planes = np.frombuffer(content, np.uint8).reshape(fields, 8, -1)
-            zigzag = np.stack(list(planes.transpose(1, 0, 2)), axis=2).view(np.uint64)[:, :, 0]
-            parts.append(zigzag >> 1 ^ -(zigzag & 1))
-    return np.concatenate(parts, axis=1).view(np.int64)
-
-
-def _add_up(records: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge records whose first ``width`` fields are equal, adding the others. Returns them in order of hash."""
-    hashes = hash_columns(records[:width])
-    order = np.argsort(hashes)
-    hashes = hashes[order]
-    firsts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-    sums = np.add.reduceat(records[width:].take(order, axis=1), firsts, axis=1)
-    return hashes[firsts], np.concatenate([records[:width].take(order[firsts], axis=1), sums])
+def _records(blocks: list[dict], corrects: bool, fields: int) -> _Records:
+    """Unpack the blocks of one kind."""
+    blocks = [block for block in blocks if block["corrects"] == corrects]
+    used = np.frombuffer(b"".join(block["planes"] for block in blocks), bool).reshape(-1, fields * 8)
+    numbers, bounds = np.flatnonzero(used.any(axis=0)), [0, *accumulate(block["records"] for block in blocks)]
+    planes = np.zeros((len(numbers), bounds[-1]), np.uint8)
+    for block, present, (start, stop) in zip(blocks, used[:, numbers], pairwise(bounds)):
+        content = pa.decompress(block["block"], np.count_nonzero(present) * (stop - start), "zstd", asbytes=True)
+        planes[present, start:stop] = np.frombuffer(content, np.uint8).reshape(-1, stop - start)
+    records = [np.zeros(bounds[-1], np.uint64) for _ in range(fields)]
+    for number, plane in zip(numbers, planes):
+        _plane(records, number)[:] = plane
+    if corrects:
+        records = [field >> 1 ^ -(field & 1) for field in records]
+    return [field.view(np.int64) for field in records]
+
+
+def _plane(records: _Records, number: int) -> np.ndarray:
+    return records[number // 8].view(np.uint8)[number % 8 :: 8]
+
+
+def _add_up(records: _Records, width: int) -> tuple[np.ndarray, _Records]:
+    """Merge records whose first ``width`` fields are equal, and return them in order of hash.
+
+    The other fields are added. Records that have none get their number as one.
+    """
+    hashes, order, firsts = group_hashes(hash_columns(records[:width]))
+    kept = order.take(firsts)
+    sums = [np.add.reduceat(field.take(order), firsts) for field in records[width:]]
+    return hashes, [field.take(kept) for field in records[:width]] + (sums or [np.diff(firsts, append=len(order))])
