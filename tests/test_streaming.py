@@ -347,6 +347,31 @@ def test_reordering_reads_each_batch_once(table, run, deliver):
     assert sum(progress.numInputRows for progress in query.recentProgress) == 50
 
 
+def rows_read(query) -> int:
+    """How many rows a stream takes from its source until it ends. A row that is read again counts again."""
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
+def test_spike_alerts_read_each_batch_once_and_keep_none_cached(spark, table, run, deliver):
+    ticks, cached_before = ticks_of(walk(80, seed=1)), set(spark.sparkContext._jsc.getPersistentRDDs())
+    for batch in (ticks[:50], ticks[50:]):
+        assert rows_read(signals.alert_on_spikes(deliver(batch, schemas.TICK), run, table("alerts"))) == len(batch)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_a_spike_is_reported_once_among_nulls_replays_and_empty_batches(table, run, deliver):
+    prices = [100.0, 100.1] * 6
+    calm, spike = ticks_of(prices), tick(20, 150.0)
+    # Broken ticks, made up for the test.
+    broken = [tick(12, 500.0, None), tick(13, None), tick(14, NAN), tick(15, 0.0)]
+    for batch in ([], calm * 2 + broken, [spike, spike, calm[3], calm[3]]):
+        signals.alert_on_spikes(deliver(batch, schemas.TICK), run, table("alerts"), table("rejects")).awaitTermination()
+    alerts = table("alerts").read().select("seq", "previous_price", "prior_volatility")
+    assert alerts.collect() == [(20, 100.1, brute_force.volatilities(prices)[-1])]
+    assert table("rejects").read().select("seq", "reject_reason").collect() == [(3, OUT_OF_ORDER)]
+
+
 def test_a_warm_start_decodes_one_large_file_on_several_cores(spark, table, run, deliver):
     ticks, chance, tasks = ticks_of(walk(60, seed=5)), random.Random(5), []
     # Random bytes, made up for the test, that give the file its size.

Read each micro-batch once when alerting on spikes

Symptom: stream_spike_alerts went back to its source up to six times for every micro-batch.
Evidence: The symbol lookup, the series sizing, the alerts, the rejects and both halves of the history update each scanned the batch; 2.5 million ticks took 19,122,106 rows read and 80.9 CPU seconds.
Fix: Cache the micro-batch until it is written, and fill that cache before the concurrent writes start.
Effect: at 1 GB of input CPU 1054 -> 844 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 6.73 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 4803 -> 2766 s, shuffle 4.76 -> 4.76 GB, spill 0.49 -> 0.84 GB, read 32.60 -> 46.63 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1120 -> 720 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 7.01 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -53,11 +53,13 @@ def alert_on_spikes(
         return rows.select("seq", "symbol", "timestamp", "price", "previous_price", "log_return", "prior_volatility")
 
     def handle(rows: DataFrame, batch: str) -> None:
-        with histories.of(rows, batch) as history:
+        with cached(rows), histories.of(rows, batch) as history:
             arrived, skipped = split_by_progress(rows, history)
+            # Sizing the series fills the cache. Left to the concurrent writes, each would read the source to fill it.
+            found = spikes(arrived, history)
             write_together(
                 rows.sparkSession,
-                lambda: alerts.append(spikes(arrived, history), batch),
+                lambda: alerts.append(found, batch),
                 lambda: rejects.append(skipped, batch),
                 lambda: histories.update(advance(history, arrived, window), batch),
             )
