@@ -8,12 +8,15 @@ from functools import partial
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from tests.made_up import ticks_of, walk
+from tickloom import schemas
 from tickloom.operators.blocks import BLOCK_ROWS_SETTING
 from tickloom.operators.joins import BROADCAST_BYTES_SETTING, SALT_ROWS_SETTING, join_lookup
 from tickloom.operators.series import split_series
 from tickloom.plans.marts import refresh_symbol_marts
 from tickloom.queries.catalog import QUERIES
 from tickloom.sources.datasets import load
+from tickloom.streaming.reordering import release_waiting, reorder_volatility
 
 
 @pytest.fixture
@@ -102,6 +105,14 @@ def test_symbol_marts_read_the_stored_table_once(spark, table, sample_dir):
     assert stored.count() <= scanned_rows(spark, job) < stored.count() + 10
 
 
+@pytest.mark.parametrize("count", [0, 200])
+def test_the_last_waiting_ticks_are_looked_up_once(spark, table, run, deliver, count):
+    reorder_volatility(deliver(ticks_of(walk(count, seed=1)), schemas.TICK), run, table("output")).awaitTermination()
+    # A lookup takes two scans: one for each symbol's latest version, and one for that version's rows.
+    assert 2 * count <= scanned_rows(spark, partial(release_waiting, spark, run, table("output"))) < 2 * count + 50
+    assert table("output").read().count() == count
+
+
 def test_a_large_lookup_is_never_fetched(spark, configured, monkeypatch):
     lookup = spark.range(10).selectExpr("id", "array(repeat('x', 1000)) AS wide")
     monkeypatch.setattr(lookup, "toArrow", None)

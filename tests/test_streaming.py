@@ -372,6 +372,17 @@ def test_a_spike_is_reported_once_among_nulls_replays_and_empty_batches(table, r
     assert table("rejects").read().select("seq", "reject_reason").collect() == [(3, OUT_OF_ORDER)]
 
 
+def test_waiting_ticks_are_released_once_among_nulls_replays_and_empty_batches(spark, table, run, deliver):
+    ticks = [tick(1, 100.0), tick(2, 99.0, seconds=9), tick(6, 110.0)]
+    # Broken ticks, made up for the test.
+    broken = [tick(3, 500.0, None), tick(4, None), tick(5, 500.0, timestamp=None)]
+    for batch in ([], ticks[:2] * 2 + broken, ticks * 2):
+        reordering.reorder_volatility(deliver(batch, schemas.TICK), run, table("output")).awaitTermination()
+    reordering.release_waiting(spark, run, table("output"))
+    found = table("output").read().select("seq", "too_late", "realized_volatility")
+    assert sorted(found.collect()) == [(1, False, 0), (2, False, 0.100335), (6, False, 0)]
+
+
 def test_a_warm_start_decodes_one_large_file_on_several_cores(spark, table, run, deliver):
     ticks, chance, tasks = ticks_of(walk(60, seed=5)), random.Random(5), []
     # Random bytes, made up for the test, that give the file its size.
